@@ -1,0 +1,130 @@
+"""Models that learn from works published before a cut-off day and score the others.
+
+Subjects, institutions and words are hashed into a fixed number of features, so a model's size does
+not grow with the feed, and names never seen in training need no special care.
+"""
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions import work_fields
+from tarnhouse.operators.work_versions import current_works
+from tarnhouse.sources.scratch import materialize, materialize_measured
+
+# Features per kind of name. Each kind has its own, so that ever more institutions cannot blur subjects.
+FEATURES_PER_KIND = {"field": 2**12, "concepts": 2**13, "countries": 2**11, "institutions": 2**14}
+WORD_FEATURES = 2**16
+
+# The tagger holds a weight for every label and word feature: 256 MB at this many labels.
+MAX_LABELS = 512
+
+# The strength of the ridge penalty, in works: a name seen about this often gets half its weight.
+PRIOR_WORKS = 20
+
+# Sums over a cluster come out in varying order. Scores are rounded far above that noise.
+_DECIMALS = 4
+
+
+def predict_open_access(raw: DataFrame, cutoff: date) -> DataFrame:
+    """The ``probability`` of open access, from subjects and affiliations, for each work not trained on."""
+    works = current_works(raw, "publication_date", work_fields.is_open_access(), *_names())
+    works, known = _split(works, F.col("is_open_access").cast("double"), cutoff)
+    scored = _with_features(works.where(~F.col("trains")))
+    if known["spread"]:
+        # The variance of a yes-or-no label is at most a quarter, which scales the penalty.
+        learner = LogisticRegression(regParam=PRIOR_WORKS / 4 / known["works"], **_SOLVER)
+        model = learner.fit(_with_features(works.where("trains")))
+        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
+    else:
+        probability = F.lit(known["mean"] if known["works"] else 0.5)
+    return scored.select("work_id", "is_open_access", F.round(probability, _DECIMALS).alias("probability"))
+
+
+def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
+    """The citations ``predicted`` for each work published since the cut-off.
+
+    A ridge regression explains ln(1 + citations) by subjects, affiliations, team size, access, and the
+    work's age when it was fetched. Negative counts are treated as unknown.
+    """
+    citations = F.col("cited_by_count")
+    numbers = {
+        "team": F.log(F.greatest(F.array_size(work_fields.authors()), F.lit(1))),
+        "age": F.log1p(F.greatest(F.datediff("ingest_ts", "publication_date"), F.lit(0))),
+        "open": F.coalesce(work_fields.is_open_access().cast("double"), F.lit(0.5)),
+    }
+    # Both effects level off, so a saturating form of each keeps giant teams and old works in range.
+    numbers = {name: F.tanh(number / 3) if name != "open" else number for name, number in numbers.items()}
+    works = current_works(
+        raw,
+        "publication_date",
+        F.when(citations >= 0, citations).alias("cited_by_count"),
+        *_names(),
+        *(number.alias(name) for name, number in numbers.items()),
+    )
+    works, known = _split(works, F.log1p(citations), cutoff)
+    scored = _with_features(works.where(F.col("publication_date") >= cutoff), *numbers)
+    if known["spread"]:
+        learner = LinearRegression(regParam=PRIOR_WORKS / known["works"], solver="l-bfgs", **_SOLVER)
+        model = learner.fit(_with_features(works.where("trains"), *numbers))
+        scored, logarithm = model.transform(scored), F.col("prediction")
+    else:
+        logarithm = F.lit(known["mean"] or 0.0)
+    predicted = F.least(F.expm1(F.greatest(logarithm, F.lit(0.0))), F.lit(2.0**31))
+    return scored.select("work_id", "cited_by_count", F.round(predicted, _DECIMALS).alias("predicted"))
+
+
+def tag_work_concepts(raw: DataFrame, cutoff: date) -> DataFrame:
+    """The main subject that naive Bayes reads from the words of its title, for each work not trained on."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    works = current_works(raw, "publication_date", work_fields.main_concept(), "title")
+    works = materialize(works.withColumn("trains", _trains(F.col("concept"), cutoff)), "titles")
+    labels = sorted(row.concept for row in works.where("trains").select("concept").distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"Works have over {MAX_LABELS} main subjects, too many for one model.")
+
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+    works = hasher.transform(works.withColumn("words", words))
+    scored, predicted = works.where(~F.col("trains")), F.lit(None).cast("string")
+    if labels:
+        indexer = StringIndexerModel.from_labels(labels, inputCol="concept", outputCol="label")
+        # Most features stand for no word at all, so each gets only a small pseudo-count.
+        model = NaiveBayes(smoothing=0.1).fit(indexer.transform(works.where("trains")))
+        scored, predicted = model.transform(scored), F.lit(labels)[F.col("prediction").cast("int")]
+    return scored.select("work_id", "concept", predicted.alias("predicted_concept"))
+
+
+_SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
+
+
+def _names() -> list[Column]:
+    field = F.array_compact(F.array(work_fields.main_concept())).alias("field")
+    return [field, work_fields.concepts(), work_fields.countries(), work_fields.institutions()]
+
+
+def _trains(label: Column, cutoff: date) -> Column:
+    return label.isNotNull() & (F.col("publication_date") < cutoff)
+
+
+def _split(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, dict]:
+    """Mark the works that train. Only they get a ``label``; their number, mean and spread are returned."""
+    trains = _trains(label, cutoff)
+    return materialize_measured(
+        works.withColumns({"trains": trains, "label": F.when(trains, label)}),
+        "examples",
+        works=F.count("label"),
+        mean=F.avg("label"),
+        spread=F.max("label") - F.min("label"),
+    )
+
+
+def _with_features(works: DataFrame, *numbers: str) -> DataFrame:
+    for kind, size in FEATURES_PER_KIND.items():
+        works = HashingTF(inputCol=kind, outputCol=f"hashed_{kind}", numFeatures=size, binary=True).transform(works)
+    inputs = [*(f"hashed_{kind}" for kind in FEATURES_PER_KIND), *numbers]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(works)

@@ -1,0 +1,75 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+import posixpath
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+
+def unique_name() -> str:
+    """A folder name that no other writer picks and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark's readers skip. Empty if it is missing."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    names = (status.getPath().getName() for status in store.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a reader would find at least one file at any depth."""
+    paths = (posixpath.join(folder, name) for name in visible_names(spark, folder))
+    return any(is_file(spark, path) or has_data_files(spark, path) for path in paths)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    store, location = _locate(spark, path)
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. An existing file is never replaced."""
+    store, location = _locate(spark, path)
+    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_{unique_name()}"))
+    stream = store.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if store.exists(location) or not store.rename(draft, location):
+        raise FileExistsError(path)

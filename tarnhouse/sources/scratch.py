@@ -1,0 +1,55 @@
+"""Working space for intermediate results, in a folder that outlives any executor."""
+
+import atexit
+import posixpath
+import shutil
+import tempfile
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tarnhouse.sources.filesystem import unique_name
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset. It gets a temporary folder, which is
+    removed when the process ends.
+    """
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    folder = tempfile.mkdtemp(prefix="tarnhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(Path(folder).as_uri())
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return posixpath.join(shared_folder(spark), "tarnhouse", f"{label}-{unique_name()}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, and continue from a Parquet copy in the shared folder.
+
+    This cuts the lineage in a way that survives lost executors. It also tells Spark the true size of
+    the rows, so a later join broadcasts them only if they are in fact small, and shuffles otherwise.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and evaluate the named aggregates over the rows in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, label), observation.get
