@@ -1,5 +1,7 @@
 """Decoding and encoding JSON text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 
 
+def _apply(function: Callable[[Column], Column], costly: Column) -> Column:
+    """As the argument of a lambda, an expression is evaluated once however often the function reads it."""
+    return F.get(F.transform(F.array(costly), function), 0)
+
+
 def decode_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` (in DDL) if ``text`` is one whole JSON object, else null.
 
@@ -38,18 +45,18 @@ def decode_object(text: Column, fields: str) -> Column:
         whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1) & well_formed
         return F.when(whole, F.get(parsed["values"], 0))
 
-    # As the argument of a lambda, the document is parsed once however many of its fields are read.
-    return F.get(F.transform(F.array(F.from_json(document, schema, _STANDARD_JSON)), only_object), 0)
+    return _apply(only_object, F.from_json(document, schema, _STANDARD_JSON))
 
 
 def decode_any_object(text: Column) -> Column:
     """A variant of all fields if ``text`` is one whole JSON object, else null."""
 
-    def only_object(values: Column) -> Column:
-        return F.when(text.rlike(r"^\s*+\{") & (F.array_size(values) == 1), F.get(values, 0))
+    def only_object(parsed: Column) -> Column:
+        closed = F.try_variant_get(parsed, "$.closed", "boolean")
+        first, second = (F.try_variant_get(parsed, f"$.values[{index}]", "variant") for index in (0, 1))
+        return F.when(text.rlike(r"^\s*+\{") & closed & second.isNull(), first)
 
-    values = F.try_variant_get(F.try_parse_json(_enclosed(text)), "$.values", "array<variant>")
-    return F.get(F.transform(F.array(values), only_object), 0)
+    return _apply(only_object, F.try_parse_json(_enclosed(text)))
 
 
 # Null fields are written out, and times keep their microseconds.

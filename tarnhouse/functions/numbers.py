@@ -21,12 +21,13 @@ def to_int(text: Column, data_type: str = "int") -> Column:
     """A decimal number truncated toward zero; null if unreadable or too large for ``data_type``."""
     # Nearly all counts are bare digits, which need no pattern match. A failing cast is slow, so the
     # shortcut is closed to the usual other spellings.
-    bare = (text >= "0") & (text < ":") & ~text.contains(".") & ~text.contains(",")
+    unpadded = (text >= "0") & (text < ":") & (F.substring(text, -1, 1) >= "0")
+    bare = unpadded & ~text.contains(".") & ~text.contains(",")
     # Cutting the fraction off the text is exact, whereas a double reads 0.99999999999999999 as 1.
     whole_part = F.when(matches(text, rf"\s*{INTEGER}(\.\d*+)?\s*"), F.substring_index(text, ".", 1))
     return F.coalesce(
         F.when(bare, text).try_cast(data_type),
-        whole_part.try_cast(data_type),
+        whole_part.when(matches(text, r"\s*[+-]?\.\d++\s*"), "0").try_cast(data_type),
         to_double(text).try_cast("decimal(38, 18)").try_cast(data_type),
     )
 

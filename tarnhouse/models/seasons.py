@@ -32,10 +32,12 @@ def season_profiles(crossings: DataFrame) -> DataFrame:
 def cluster_port_seasons(crossings: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Give each profiled series a ``cluster``, numbered from the flattest year to the most seasonal.
 
-    K-means can get stuck, so it is started several times and the tightest result is kept.
+    K-means can get stuck, so it is started several times and the tightest result is kept. With fewer
+    different profiles than ``clusters``, each is a cluster.
     """
     profiles, found = materialize_measured(season_profiles(crossings), "profiles", series=F.count("*"))
-    if not found["series"]:
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.select(*SERIES, "months", F.lit(0).alias("cluster"))
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))

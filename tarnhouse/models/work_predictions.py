@@ -1,28 +1,30 @@
 """Models that learn from works published before a cut-off day and score the others.
 
-Subjects, institutions and words are hashed into a fixed number of features, so a model's size does
-not grow with the feed, and names never seen in training need no special care.
+Every model has a bounded number of features, so it does not grow with the feed and scoring needs no
+join. Names are hashed into theirs, and those never seen in training need no special care.
 """
 
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
+from tarnhouse.operators.relational import top_k
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.sources.scratch import materialize, materialize_measured
+from tarnhouse.sources.scratch import materialize, materialize_measured, new_folder
 
 # Features per kind of name. Each kind has its own, so that ever more institutions cannot blur subjects.
 FEATURES_PER_KIND = {"field": 2**12, "concepts": 2**13, "countries": 2**11, "institutions": 2**14}
-WORD_FEATURES = 2**16
 
-# The tagger holds a weight for every label and word feature: 256 MB at this many labels.
-MAX_LABELS = 512
+# The tagger has a weight for each subject and word, 128 MB at most. More subjects leave room for fewer words.
+MAX_TAGGER_WEIGHTS = 2**24
+MIN_VOCABULARY, MAX_VOCABULARY = 2**10, 2**17
 
 # The strength of the ridge penalty, in works: a name seen about this often gets half its weight.
 PRIOR_WORKS = 20
@@ -30,6 +32,8 @@ PRIOR_WORKS = 20
 # Sums over a cluster come out in varying order. Scores are rounded far above that noise.
 _DECIMALS = 4
 
+_SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
+
 
 def predict_open_access(raw: DataFrame, cutoff: date) -> DataFrame:
     """The ``probability`` of open access, from subjects and affiliations, for each work not trained on."""
@@ -39,7 +43,7 @@ def predict_open_access(raw: DataFrame, cutoff: date) -> DataFrame:
     if known["spread"]:
         # The variance of a yes-or-no label is at most a quarter, which scales the penalty.
         learner = LogisticRegression(regParam=PRIOR_WORKS / 4 / known["works"], **_SOLVER)
-        model = learner.fit(_with_features(works.where("trains")))
+        model = _stored(learner.fit(_with_features(works.where("trains"))), raw.sparkSession)
         scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(known["mean"] if known["works"] else 0.5)
@@ -53,13 +57,12 @@ def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
     work's age when it was fetched. Negative counts are treated as unknown.
     """
     citations = F.col("cited_by_count")
+    # The effects of team size and age level off, which tanh follows for giant teams and old works.
     numbers = {
-        "team": F.log(F.greatest(F.array_size(work_fields.authors()), F.lit(1))),
-        "age": F.log1p(F.greatest(F.datediff("ingest_ts", "publication_date"), F.lit(0))),
+        "team": F.tanh(F.log(F.greatest(F.array_size(work_fields.authors()), F.lit(1))) / 3),
+        "age": F.tanh(F.log1p(F.greatest(F.datediff("ingest_ts", "publication_date"), F.lit(0))) / 3),
         "open": F.coalesce(work_fields.is_open_access().cast("double"), F.lit(0.5)),
     }
-    # Both effects level off, so a saturating form of each keeps giant teams and old works in range.
-    numbers = {name: F.tanh(number / 3) if name != "open" else number for name, number in numbers.items()}
     works = current_works(
         raw,
         "publication_date",
@@ -71,7 +74,7 @@ def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
     scored = _with_features(works.where(F.col("publication_date") >= cutoff), *numbers)
     if known["spread"]:
         learner = LinearRegression(regParam=PRIOR_WORKS / known["works"], solver="l-bfgs", **_SOLVER)
-        model = learner.fit(_with_features(works.where("trains"), *numbers))
+        model = _stored(learner.fit(_with_features(works.where("trains"), *numbers)), raw.sparkSession)
         scored, logarithm = model.transform(scored), F.col("prediction")
     else:
         logarithm = F.lit(known["mean"] or 0.0)
@@ -80,26 +83,35 @@ def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
 
 
 def tag_work_concepts(raw: DataFrame, cutoff: date) -> DataFrame:
-    """The main subject that naive Bayes reads from the words of its title, for each work not trained on."""
+    """The main subject that the words of its title point to, for each work not trained on.
+
+    The model is complement naive Bayes (Rennie et al., 2003), which copes with subjects of uneven size.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     works = current_works(raw, "publication_date", work_fields.main_concept(), "title")
-    works = materialize(works.withColumn("trains", _trains(F.col("concept"), cutoff)), "titles")
-    labels = sorted(row.concept for row in works.where("trains").select("concept").distinct().take(MAX_LABELS + 1))
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"Works have over {MAX_LABELS} main subjects, too many for one model.")
-
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-    works = hasher.transform(works.withColumn("words", words))
-    scored, predicted = works.where(~F.col("trains")), F.lit(None).cast("string")
-    if labels:
+    trains = _trains(F.col("concept"), cutoff)
+    works = materialize(works.select("work_id", "concept", words.alias("words"), trains.alias("trains")), "titles")
+    training, scored = works.where("trains"), works.where(~F.col("trains"))
+
+    labels = _commonest(training, F.col("concept"), MAX_TAGGER_WEIGHTS // MIN_VOCABULARY + 1)
+    vocabulary_size = min(MAX_TAGGER_WEIGHTS // max(len(labels), 1), MAX_VOCABULARY)
+    if vocabulary_size < MIN_VOCABULARY:
+        raise ValueError(f"Works have at least {len(labels)} main subjects, too many for one model.")
+    vocabulary = _commonest(training, F.explode("words"), vocabulary_size)
+
+    choice = F.lit(0)
+    if len(labels) > 1 and vocabulary:
         indexer = StringIndexerModel.from_labels(labels, inputCol="concept", outputCol="label")
-        # Most features stand for no word at all, so each gets only a small pseudo-count.
-        model = NaiveBayes(smoothing=0.1).fit(indexer.transform(works.where("trains")))
-        scored, predicted = model.transform(scored), F.lit(labels)[F.col("prediction").cast("int")]
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+        model = NaiveBayes(modelType="complement").fit(indexer.transform(counter.transform(training)))
+        scored, choice = model.transform(counter.transform(scored)), F.col("prediction").cast("int")
+    predicted = F.get(F.lit(labels).cast("array<string>"), choice)
     return scored.select("work_id", "concept", predicted.alias("predicted_concept"))
 
 
-_SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
+def _commonest(works: DataFrame, value: Column, limit: int) -> list[str]:
+    counts = works.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in top_k(counts, "count", limit).collect()]
 
 
 def _names() -> list[Column]:
@@ -128,3 +140,10 @@ def _with_features(works: DataFrame, *numbers: str) -> DataFrame:
         works = HashingTF(inputCol=kind, outputCol=f"hashed_{kind}", numFeatures=size, binary=True).transform(works)
     inputs = [*(f"hashed_{kind}" for kind in FEATURES_PER_KIND), *numbers]
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(works)
+
+
+def _stored(model: Model, spark: SparkSession) -> Model:
+    """The model, saved and loaded again. A fresh one holds on to the session and cannot be sent to tasks."""
+    folder = new_folder(spark, "model")
+    model.save(folder)
+    return type(model).load(folder)

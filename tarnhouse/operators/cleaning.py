@@ -30,9 +30,11 @@ def valid_works(raw: DataFrame, *columns: Column | str) -> DataFrame:
     ``id`` is available as ``work_id``, the date as a date and the citations as a 32-bit integer.
     """
     titled = require(raw, "title", "publication_date").withColumnRenamed("id", "work_id")
-    dated = with_column_once(titled, "publication_date", parse_date(F.col("publication_date")))
-    counted = dated.withColumn("cited_by_count", narrow_to_int(F.col("cited_by_count")))
-    return require(counted, "publication_date").select(*columns)
+    typed = {
+        "publication_date": parse_date(F.col("publication_date")),
+        "cited_by_count": narrow_to_int(F.col("cited_by_count")),
+    }
+    return require(titled.withColumns(typed), "publication_date").select(*columns)
 
 
 def flat_work_columns() -> list[Column | str]:

@@ -32,8 +32,8 @@ def compact_landed_files(lines: DataFrame, target: str, bytes_per_file: int = BY
     dealt = join_null_safe(dated, days, [_DAY]).select(_DAY, "line_text", file_no.alias("file_no"))
     dealt.repartition(tasks, _DAY, "file_no").drop("file_no").write.partitionBy(_DAY).text(target)
 
-    written = spark.read.schema(f"value STRING, {_DAY} DATE").text(target, lineSep="\n")
-    after = written.groupBy(_DAY).agg(
+    written = spark.read.schema(f"value STRING, {_DAY} STRING").text(target, lineSep="\n")
+    after = written.groupBy(F.to_date(_DAY).alias(_DAY)).agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("value")).alias("byte_count"),
         F.count_distinct("_metadata.file_name").alias("files_after"),

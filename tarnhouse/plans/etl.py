@@ -38,11 +38,14 @@ class CleaningRun:
         """Any few cleaned rows, read from the written files."""
         return self.table.read().limit(rows)
 
+    def headline(self) -> str:
+        return f"{self.record.job_id} kept {self.record.records_cleaned} of {self.record.records_processed} rows"
+
     def report(self) -> str:
         """The counts, both schemas and the preview, for a person to read."""
         return "\n".join(
             [
-                f"{self.record.job_id} kept {self.record.records_cleaned} of {self.record.records_processed} rows",
+                self.headline(),
                 f"Raw schema: {self.raw_schema.treeString()}",
                 f"Cleaned schema: {self.cleaned_schema.treeString()}",
                 *(str(row.asDict()) for row in self.preview().collect()),

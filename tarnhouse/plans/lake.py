@@ -3,7 +3,6 @@
     raw/         What arrived. Only ever added to.
       crossings/     uploaded CSV files
       works/         JSON lines landed by ingest runs
-      works_stream/  JSON lines landed by the live feed
       *.parquet      raw tables (see ``schemas.RAW_TABLES``); these may also lie elsewhere
     processed/   Staging: compacted files, quarantine and sketches.
     cleaned/     The typed tables that the warehouse serves.
@@ -15,6 +14,7 @@
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +51,6 @@ class Lake:
         self.database = database
         self.uploads = self.path("raw", "crossings")
         self.landed_works = self.path("raw", "works")
-        self.streamed_works = self.path("raw", "works_stream")
         self.run_log = RunLog(spark, self.path("run_log"))
 
     @classmethod
@@ -79,21 +78,23 @@ class Lake:
 
     def raw_crossings(self) -> Source:
         """All raw crossings: the raw table and the uploaded files."""
-        return self._source("crossings_raw", [self.uploads], lambda path: read_crossing_uploads(self.spark, path))
+        return self._source("crossings_raw", self.uploads, read_crossing_uploads)
 
     def raw_works(self) -> Source:
         """All raw works: the raw table and the landed files."""
-        folders = [self.landed_works, self.streamed_works]
-        return self._source("works_raw", folders, lambda path: read_json_tree(self.spark, path, WORK))
+        return self._source("works_raw", self.landed_works, partial(read_json_tree, schema=WORK))
 
-    def _source(self, table: str, folders: list[str], read_folder: Callable[[str], DataFrame]) -> Source:
+    def _source(self, table: str, folder: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> Source:
         table_path = raw_table_path(self.raw_tables, table)
-        found = [table_path] if self.has_raw_table(table) else []
-        found += [folder for folder in folders if filesystem.has_data_files(self.spark, folder)]
+        readers = {}
+        if self.has_raw_table(table):
+            readers[table_path] = partial(self.raw_table, table)
+        if filesystem.has_data_files(self.spark, folder):
+            readers[folder] = partial(read_folder, self.spark, folder)
 
         def read() -> DataFrame:
-            if not found:
-                raise FileNotFoundError(f"No raw data in any of {', '.join([table_path, *folders])}.")
-            return union_batches(*(self.raw_table(table) if path == table_path else read_folder(path) for path in found))
+            if not readers:
+                raise FileNotFoundError(f"There is no raw data in {table_path} or {folder}.")
+            return union_batches(*(reader() for reader in readers.values()))
 
-        return Source(",".join(found) or table_path, read)
+        return Source(",".join(readers) or table_path, read)

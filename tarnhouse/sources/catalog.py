@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnhouse.session import session_settings
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import literal_rows
 
@@ -13,6 +14,8 @@ DATABASE = "data_warehouse"
 
 _DEPRECATED = "deprecated"
 
+_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 @dataclass(frozen=True)
 class Crawl:
@@ -38,11 +41,16 @@ class Warehouse:
         self.spark.catalog.setCurrentDatabase(_identifier(self.database))
 
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL in which tables go by their bare names, without changing the current database."""
+        """Run SQL in which tables go by their bare names, without changing the current database.
+
+        As in standard SQL, double quotes enclose a name. Spark would otherwise take them for text, and
+        silently group by a constant.
+        """
         current = self.spark.catalog.currentDatabase()
         self.use()
         try:
-            return self.spark.sql(statement)
+            with session_settings(self.spark, _STANDARD_QUOTING):
+                return self.spark.sql(statement)
         finally:
             self.spark.catalog.setCurrentDatabase(current)
 
