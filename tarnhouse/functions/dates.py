@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
+NUMBERED_MONTH = "MM/yyyy"
+FULL_MONTH = "MMMM yyyy"
 SHORT_MONTH = "MMM yyyy"
 
 # The spellings accepted in crossing uploads, in the order in which they are tried.
-CROSSING_DATE_FORMATS = ("MM/yyyy", "MMMM yyyy", "yyyy-MM-dd")
+CROSSING_DATE_FORMATS = (NUMBERED_MONTH, FULL_MONTH, ISO_DATE)
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
@@ -25,27 +27,15 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     dominates the run time when a column mixes spellings. The usual formats are therefore recognised
     by their shape and rearranged for the much cheaper cast, which checks the digits and the calendar.
     """
-    length = F.octet_length(text)
-    year = F.substring(text, -4, 4)
     if date_format == ISO_DATE:
-        year, iso = F.substring(text, 1, 4), text
-        dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
-        shaped = (length == 10) & dashes & F.substring(text, 10, 1).between("0", "9")
-    elif date_format == "MM/yyyy":
-        shaped = (length == 7) & (F.substring(text, 3, 1) == "/")
-        iso = _first_of_month(year, F.substring(text, 1, 2))
-    elif date_format in ("MMMM yyyy", SHORT_MONTH):
-        names = [name[:3] for name in MONTH_NAMES] if date_format == SHORT_MONTH else MONTH_NAMES
-        numbers = F.str_to_map(F.lit(",".join(f"{name} :{n:02d}" for n, name in enumerate(names, 1))))
-        shaped = text.contains(" ")
-        iso = _first_of_month(year, numbers[F.lower(F.substring(text, 1, length - 4))])
-    else:
-        return F.try_to_date(text, date_format)
-    return F.when(shaped & (year >= "0001"), iso).try_cast("date")
-
-
-def _first_of_month(year: Column, month: Column) -> Column:
-    return F.concat(year, F.lit("-"), month, F.lit("-01"))
+        return F.try_to_date(_exactly_iso(text))
+    if date_format == NUMBERED_MONTH:
+        return F.try_to_date(_numbered_month_as_iso(text))
+    if date_format == FULL_MONTH:
+        return F.try_to_date(_named_month_as_iso(text, MONTH_NAMES))
+    if date_format == SHORT_MONTH:
+        return F.try_to_date(_named_month_as_iso(text, [name[:3] for name in MONTH_NAMES]))
+    return F.try_to_date(text, date_format)
 
 
 def parse_date_any(text: Column, date_formats: Sequence[str] = CROSSING_DATE_FORMATS) -> Column:
@@ -58,6 +48,11 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_start(number: Column) -> Column:
+    """The first day of the month with that :func:`month_number`."""
+    return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))
+
+
 def lookback(as_of: Column, days: int) -> tuple[Column, Column]:
     """The first and last day of the window that reaches ``days`` back from ``as_of``."""
     return F.date_sub(as_of, days), as_of
@@ -95,3 +90,22 @@ def floor_time(time: Column, seconds: int) -> Column:
 
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def _exactly_iso(text: Column) -> Column:
+    """Rules out what the cast would let pass: padding, a time, a sign, one-digit parts and the year 0."""
+    dashes = (F.instr(text, "-") == 5) & (F.substring(text, 8, 1) == "-")
+    shaped = (F.octet_length(text) == 10) & dashes & F.substring(text, 10, 1).between("0", "9")
+    return F.when(shaped & (text >= "0001"), text)
+
+
+def _numbered_month_as_iso(text: Column) -> Column:
+    shaped = (F.octet_length(text) == 7) & (F.instr(text, "/") == 3) & ~text.endswith("0000")
+    return F.when(shaped, F.concat(F.substring(text, 4, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-01")))
+
+
+def _named_month_as_iso(text: Column, names: Sequence[str]) -> Column:
+    endings = F.str_to_map(F.lit(",".join(f"{name} :-{number:02d}-01" for number, name in enumerate(names, 1))))
+    name_and_space = F.lower(F.substring(text, 1, F.octet_length(text) - 4))
+    shaped = (text >= "A") & ~text.endswith("0000")
+    return F.when(shaped, F.concat(F.substring(text, -4, 4), endings[name_and_space]))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.relational import with_group_aggregates
+from tarnhouse.operators.skew import join_skewed, with_group_aggregates
 from tarnhouse.sources.scratch import materialize, materialize_measured
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
@@ -32,27 +32,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         forest = edges.mapInPandas(partial(_local_roots, seed=seed), "node STRING, root STRING, priority BIGINT")
         forest = materialize(forest, "forest")
-        lowest_root = F.min_by("root", F.struct("priority", "root")).alias("label")
-        parents = materialize(forest.groupBy("node").agg(lowest_root), "parents")
-        levels.append(parents)
-
-        ends = forest.join(parents.toDF("node", "a"), "node").join(parents.toDF("root", "b"), "root")
-        contracted = ends.where(F.col("a") != F.col("b")).select("a", "b").distinct()
-        edges, remaining = materialize_measured(contracted, "edges", edges=F.count("*"))
-        if not remaining["edges"]:
-            break
-
-    labels = levels.pop()
-    for parents in reversed(levels):
-        followed = parents.toDF("member", "node").join(labels, "node", "left")
-        labels = materialize(followed.select("member", F.coalesce("label", "node")).toDF("node", "label"), "labels")
-    return name_groups(labels)
+        parents = forest.groupBy("node").agg(
+            F.min_by("root", F.struct("priority", "root")).alias("label"),
+            (F.min("root") != F.max("root")).alias("is_bridge"),
+        )
+        parents, found = materialize_measured(parents, "parents", bridges=F.count_if("is_bridge"))
+        levels.append(parents.drop("is_bridge"))
+        if not found["bridges"]:
+            return name_groups(_follow_labels(levels))
+        edges = materialize(_contract(forest, parents), "edges")
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """From ``node`` and an arbitrary ``label`` to ``node``, ``group`` (its least node) and ``group_size``."""
-    named = with_group_aggregates(labels, ["label"], "node", group=(F.min, F.col("node")), group_size=(F.sum, F.lit(1)))
-    return named.drop("label")
+    return with_group_aggregates(labels, ["label"], group=F.min("node"), group_size=F.count("*")).drop("label")
+
+
+def _contract(forest: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edges of the next pass: a node that lies in several trees links their roots to its own label."""
+    links = forest.join(parents.where("is_bridge"), "node").where(F.col("label") != F.col("root"))
+    return links.select(F.col("label").alias("a"), F.col("root").alias("b")).distinct()
+
+
+def _follow_labels(levels: list[DataFrame]) -> DataFrame:
+    """Each node of the first pass with the label that it ends up under in the last."""
+    labels = levels[-1]
+    for parents in reversed(levels[:-1]):
+        followed = join_skewed(parents, labels.toDF("label", "final"), ["label"], "left")
+        labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")), "labels")
+    return labels
 
 
 def _local_roots(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:

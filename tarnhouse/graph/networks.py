@@ -10,22 +10,32 @@ from tarnhouse.graph.communities import communities
 from tarnhouse.graph.components import connected_components
 from tarnhouse.graph.distances import distances_from
 from tarnhouse.graph.pagerank import pagerank
-from tarnhouse.graph.teams import partner_counts, team_memberships
-from tarnhouse.operators.relational import require, top_k, with_group_aggregates
+from tarnhouse.graph.teams import Network, partner_counts
+from tarnhouse.operators.relational import require, top_k
+from tarnhouse.operators.skew import join_skewed
 from tarnhouse.operators.work_versions import current_works
 from tarnhouse.sources.scratch import materialize
 
 
 def work_identity_groups(raw: DataFrame) -> DataFrame:
-    """Group the ids that are one paper because they shared a DOI in any fetch, directly or in a chain."""
+    """Group the ids that are one paper because they shared a DOI in any fetch, directly or in a chain.
+
+    Most ids share no DOI. They are groups of their own and never enter the search for chains.
+    """
     # DOIs ignore the case of A to Z only, so lower() would fold too much.
     doi = F.translate(F.trim("doi"), string.ascii_uppercase, string.ascii_lowercase)
-    claims = require(raw, "id").select("id", doi.alias("doi")).distinct()
+    claims = materialize(require(raw, "id").select("id", doi.alias("doi")).distinct(), "dois")
+    with_doi = claims.where(F.col("doi") != "")
+    shared = with_doi.groupBy("doi").agg(F.min("id").alias("least"), F.count("*").alias("ids")).where("ids > 1")
     # Linking each id to the least id of its DOI connects them all without pairing them.
-    linked = with_group_aggregates(claims.where(F.col("doi") != ""), ["doi"], "id", least=(F.min, F.col("id")))
-    unlinked = claims.where(F.col("doi").isNull() | (F.col("doi") == ""))
-    edges = linked.select("id", "least").union(unlinked.select("id", "id")).distinct()
-    return connected_components(edges).toDF("work_id", "group_id", "group_size")
+    groups = connected_components(join_skewed(with_doi, shared, ["doi"]).select("id", "least"))
+
+    ids = claims.select(F.col("id").alias("node")).distinct()
+    return ids.join(groups, "node", "left").select(
+        F.col("node").alias("work_id"),
+        F.coalesce("group", "node").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
 
 
 def coauthor_components(raw: DataFrame) -> DataFrame:
@@ -37,23 +47,23 @@ def coauthor_components(raw: DataFrame) -> DataFrame:
 
 def institution_influence(raw: DataFrame) -> DataFrame:
     """Each institution's number of partners and its PageRank, with ties weighted by shared works."""
-    memberships = team_memberships(current_works(raw, work_fields.institutions()), "institutions")
-    scored = partner_counts(memberships).join(pagerank(memberships), "member")
+    network = Network.of(current_works(raw, work_fields.institutions()), "institutions")
+    scored = partner_counts(network).join(pagerank(network), "member")
     return scored.toDF("institution_name", "partners", "influence")
 
 
 def collaboration_distance(raw: DataFrame) -> DataFrame:
     """Each author's number of co-authors, and their steps from the author who has the most."""
-    memberships = _author_teams(raw)
-    authors = materialize(partner_counts(memberships), "coauthor-counts")
-    distances = distances_from(memberships, top_k(authors, "partners", 1))
+    network = _author_network(raw)
+    authors = materialize(partner_counts(network), "coauthor-counts")
+    distances = distances_from(network, top_k(authors, "partners", 1))
     return authors.join(distances, "member", "left").toDF("author_name", "coauthors", "distance")
 
 
 def research_communities(raw: DataFrame) -> DataFrame:
     """Divide the authors of current works into groups that write mostly among themselves."""
-    return communities(_author_teams(raw)).toDF("author_name", "community", "community_size")
+    return communities(_author_network(raw)).toDF("author_name", "community", "community_size")
 
 
-def _author_teams(raw: DataFrame) -> DataFrame:
-    return team_memberships(current_works(raw, work_fields.authors()), "authors")
+def _author_network(raw: DataFrame) -> Network:
+    return Network.of(current_works(raw, work_fields.authors()), "authors")

@@ -1,28 +1,70 @@
 """Collaboration networks, held as teams and their members instead of as pairs.
 
-A work with n authors is n memberships but n(n-1)/2 pairs, and real works have thousands of authors.
-The algorithms of this package therefore pass values from members to teams and back.
+A work with n authors is n seats but n(n-1)/2 pairs, and real works have thousands of authors. The
+algorithms of this package therefore pass values from members to teams and back. A team is the byline
+of one work, so it always fits in a task; a member may sit in any number of teams.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.skew import HotKeys
 from tarnhouse.sources.scratch import materialize
 
 # One row of pair work covers at most this many members on either side.
 TILE = 128
 
+_WORD_BITS = 64
+
+
+@dataclass(frozen=True)
+class Network:
+    """Who works with whom.
+
+    ``seats`` has a row per ``team`` and ``member``, with the member's ``seat_no``, the team's ``size`` and
+    its number of ``works``. The ``hubs`` are the members with too many seats for one task.
+    """
+
+    seats: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, works: DataFrame, members: str) -> "Network":
+        """From a ``work_id`` and the distinct ``members`` of each work. Works by the same members are one team."""
+        teams = works.groupBy(F.sort_array(members).alias("members")).agg(
+            F.min("work_id").alias("team"), F.count("*").alias("works")
+        )
+        sized = teams.withColumn("size", F.array_size("members"))
+        seats = sized.select("team", F.posexplode("members").alias("seat_no", "member"), "size", "works")
+        seats = materialize(seats, "seats")
+        return cls(seats, HotKeys.of(seats, "member"))
+
+    def seats_of(self, members: DataFrame) -> DataFrame:
+        """The seats of the given members, each with that ``member``'s other columns."""
+        return self.hubs.join(self.seats, members)
 
-def team_memberships(works: DataFrame, members: str) -> DataFrame:
-    """One row per ``team`` and ``member``, with the team's ``size`` and its number of ``works``.
 
-    ``works`` has a ``work_id`` and the distinct ``members`` of each. Works by the same members are one team.
+def partner_counts(network: Network) -> DataFrame:
+    """The exact number of distinct ``partners`` of each ``member``.
+
+    Every member stands for one bit, given by their seat in their largest team. A team's roster is then
+    a few 64-bit words, and a member's partners are the bits set in any of their teams' rosters. People
+    who keep writing in the same large collaboration share their words, so it is never spelt out in pairs.
     """
-    teams = works.groupBy(F.sort_array(members).alias("members")).agg(
-        F.min("work_id").alias("team"), F.count("*").alias("works")
+    largest = network.seats.groupBy("member").agg(F.max(F.struct("size", "team", "seat_no")).alias("largest"))
+    seat_no = F.col("largest.seat_no")
+    member_bits = largest.select(
+        "member",
+        F.col("largest.team").alias("home"),
+        F.floor(seat_no / _WORD_BITS).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), seat_no % _WORD_BITS).alias("bits"),
     )
-    seats = teams.select("team", F.explode("members").alias("member"), F.array_size("members").alias("size"), "works")
-    return materialize(seats, "memberships")
+    union = F.bit_or("bits").alias("bits")
+    rosters = network.seats_of(member_bits).groupBy("team", "home", "word").agg(union)
+    circles = network.seats.join(rosters, "team").groupBy("member", "home", "word").agg(union)
+    return circles.groupBy("member").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
 
 
 def member_pairs(teams: DataFrame, members: str, first: str, second: str, tile: int = TILE) -> DataFrame:
@@ -42,26 +84,3 @@ def member_pairs(teams: DataFrame, members: str, first: str, second: str, tile:
     )
     pairs = tiles.withColumn(first, F.explode(first)).withColumn(second, F.explode(second))
     return pairs.where(F.col(first) < F.col(second))
-
-
-def partner_counts(memberships: DataFrame) -> DataFrame:
-    """The exact number of distinct ``partners`` of each ``member``.
-
-    Everyone in a member's largest team is a partner and is counted from its size alone. Only the
-    smaller teams are searched for further names, so a lone giant team is never expanded.
-    """
-    largest = memberships.groupBy("member").agg(F.max(F.struct("size", "team")).alias("largest"))
-    homes = materialize(largest.select("member", F.col("largest.team").alias("home"), "largest.size"), "homes")
-    rosters = memberships.select("team", F.col("member").alias("partner"))
-    further = (
-        memberships.select("member", "team")
-        .join(homes, "member")
-        .where(F.col("team") != F.col("home"))
-        .join(rosters, "team")
-        .select("member", "home", "partner")
-        .distinct()
-        .join(rosters.withColumnRenamed("team", "home"), ["home", "partner"], "anti")
-    )
-    at_home = homes.select("member", (F.col("size") - 1).alias("partners"))
-    counts = at_home.union(further.select("member", F.lit(1)))
-    return counts.groupBy("member").agg(F.sum("partners").alias("partners"))

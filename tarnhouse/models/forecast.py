@@ -1,66 +1,69 @@
 """A seasonal forecast of monthly traffic for every port and measure.
 
 The model is a level times a factor for the month of the year. Both are medians, because the counts
-have spikes, double filings and sign errors. All series are fitted at once by windows and aggregates
-over their monthly totals, after a single shuffle by series.
+have spikes, double filings and sign errors. All series are fitted at once, in one aggregation over
+their yearly rows.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import month_number
-from tarnhouse.operators.traffic import SERIES, monthly_totals
+from tarnhouse.functions.arrays import array_count, array_mean, array_median
+from tarnhouse.operators.series import MONTHS, SERIES, series_years
 
 MIN_TRAINING_MONTHS = 24
 
+# A month's ratio to its year only means something if most of that year is known.
+MIN_MONTHS_PER_YEAR = 9
+
+# A factor seen in few years is drawn toward 1, as if it had been 1 for this many more years.
+PRIOR_YEARS = 0.5
+
 # The level is taken from this many of the latest totals: enough to average out noise, few enough
 # to follow a trend.
 LEVEL_MONTHS = 18
 
 
-def forecast_port_traffic(crossings: DataFrame, first_month: date, horizon: int = 12) -> DataFrame:
-    """Forecast ``horizon`` months from ``first_month`` on, learning only from the months before it.
+def forecast_port_traffic(crossings: DataFrame, first_month: date) -> DataFrame:
+    """Forecast the twelve months from ``first_month`` on, learning only from the months before it.
 
     There is a row per month for each series with enough history, with the ``actual`` total if known.
     """
-    offset, total = F.col("offset"), F.col("total")
-    totals = monthly_totals(crossings).withColumn("offset", month_number(F.col("month")) - month_number(F.lit(first_month)))
-    totals = totals.where(offset < horizon).repartition(*SERIES)
-    known = F.when(offset < 0, F.greatest(total, F.lit(0)))
-
-    # A month's ratio to its twelve-month period only means something if most of that period is known.
-    period = Window.partitionBy(*SERIES, F.floor(offset / 12))
-    ratio = F.when(F.count(known).over(period) >= 9, F.try_divide(known, F.avg(known).over(period)))
-    # A factor seen in few years is drawn toward 1.
-    season = Window.partitionBy(*SERIES, "season")
-    years = F.count("ratio").over(season)
-    factor = (years * F.zeroifnull(F.median("ratio").over(season)) + 0.5) / (years + 0.5)
-    recency = F.count(known).over(Window.partitionBy(*SERIES).orderBy(F.desc("offset")))
-    described = (
-        totals.withColumns({"season": F.pmod(offset, F.lit(12)), "ratio": ratio})
-        .withColumns({"factor": factor, "recency": recency})
+    models = _fit(series_years(crossings, first_month.month), first_month.year)
+    steps = models.select("*", F.posexplode("factors").alias("index", "factor"))
+    return steps.select(
+        *SERIES,
+        F.add_months(F.lit(first_month.replace(day=1)), F.col("index")).alias("month"),
+        F.get("actuals", "index").alias("actual"),
+        (F.col("level") * F.col("factor")).alias("forecast"),
     )
 
-    # The gathered lists hold at most twelve factors and ``horizon`` totals.
-    models = described.groupBy(*SERIES).agg(
-        F.count(known).alias("months"),
-        F.median(F.when(F.col("recency") <= LEVEL_MONTHS, known / F.col("factor"))).alias("level"),
-        _as_map(F.struct("season", "factor")).alias("factors"),
-        _as_map(F.when(offset >= 0, F.struct("offset", "total"))).alias("actuals"),
-    )
-    steps = models.where(F.col("months") >= MIN_TRAINING_MONTHS).withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
+
+def _fit(years: DataFrame, forecast_year: int) -> DataFrame:
+    """Each series' ``level`` and twelve ``factors``, and the ``actuals`` of the year to forecast."""
+    non_negative = F.transform("totals", lambda total: F.when(total < 0, 0).otherwise(total))
+    training = years.withColumn("known", F.when(F.col("year") < forecast_year, non_negative))
+    training = training.withColumn("mean", F.when(array_count("known") >= MIN_MONTHS_PER_YEAR, array_mean("known")))
+
+    # A series' history has one entry per calendar year, however many counts were filed.
+    series = training.groupBy(*SERIES).agg(
+        F.sum(array_count("known")).alias("months"),
+        F.array(*(_seasonal_factor(index) for index in MONTHS)).alias("factors"),
+        F.sort_array(F.collect_list(F.struct("year", "known")))["known"].alias("history"),
+        F.max(F.when(F.col("year") == forecast_year, F.col("totals"))).alias("actuals"),
     )
-    seasonal_factor = F.coalesce(F.try_element_at("factors", offset % 12), F.lit(1.0))
-    return steps.select(
-        *SERIES,
-        F.add_months(F.lit(first_month.replace(day=1)), offset).alias("month"),
-        F.try_element_at("actuals", offset).alias("actual"),
-        (F.col("level") * seasonal_factor).alias("forecast"),
+    without_seasons = F.transform(F.array_compact("history"), lambda year: F.zip_with(year, "factors", F.try_divide))
+    latest = F.slice(F.array_compact(F.flatten(without_seasons)), -LEVEL_MONTHS, LEVEL_MONTHS)
+    return (
+        series.where(F.col("months") >= MIN_TRAINING_MONTHS)
+        .withColumn("latest", latest)
+        .select(*SERIES, array_median("latest").alias("level"), "factors", "actuals")
     )
 
 
-def _as_map(entry: Column) -> Column:
-    return F.map_from_entries(F.collect_set(entry))
+def _seasonal_factor(index: int) -> Column:
+    ratio = F.try_divide(F.col("known")[index], "mean")
+    years = F.count(ratio)
+    return (years * F.zeroifnull(F.median(ratio)) + PRIOR_YEARS) / (years + PRIOR_YEARS)

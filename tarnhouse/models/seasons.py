@@ -1,6 +1,7 @@
 """Clustering traffic series by the shape of their year."""
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -8,7 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.traffic import SERIES, monthly_totals
+from tarnhouse.functions.arrays import array_count, array_mean
+from tarnhouse.operators.series import MONTHS, SERIES, series_years
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.scratch import materialize_measured
 
 MIN_MONTHS = 36
@@ -21,11 +24,11 @@ def season_profiles(crossings: DataFrame) -> DataFrame:
 
     A series needs ``MIN_MONTHS`` totals that cover the whole year, and a positive mean.
     """
-    means = F.array(*(F.avg(F.when(F.month("month") == month, F.col("total"))) for month in range(1, 13)))
-    series = monthly_totals(crossings).groupBy(*SERIES).agg(F.count("*").alias("months"), means.alias("means"))
-    # A month without any total makes the level null.
-    leveled = series.withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / 12)
-    usable = leveled.where((F.col("months") >= MIN_MONTHS) & (F.col("level") > 0))
+    means = F.array(*(F.avg(F.col("totals")[index]) for index in MONTHS))
+    months = F.sum(array_count("totals"))
+    series = series_years(crossings).groupBy(*SERIES).agg(months.alias("months"), means.alias("means"))
+    covered = series.where((F.col("months") >= MIN_MONTHS) & (array_count("means") == len(MONTHS)))
+    usable = covered.withColumn("level", array_mean("means")).where(F.col("level") > 0)
     return usable.select(*SERIES, "months", F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
 
 
@@ -45,7 +48,8 @@ def cluster_port_seasons(crossings: DataFrame, clusters: int = 4, starts: int =
     tasks = math.ceil(found["series"] / _PROFILES_PER_TASK)
     training = points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES).select("features").persist()
     try:
-        models = [KMeans(k=clusters, seed=seed, tol=0.001).fit(training) for seed in range(starts)]
+        learners = [KMeans(k=clusters, seed=seed, tol=0.001) for seed in range(starts)]
+        models = side_by_side(crossings.sparkSession, *(partial(learner.fit, training) for learner in learners))
     finally:
         training.unpersist()
     best = min(models, key=lambda model: np.float32(model.summary.trainingCost))

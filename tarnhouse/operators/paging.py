@@ -1,8 +1,8 @@
 """From the stored pages of the works API to works.
 
-An ingest run reads its pages in order until something stops it. That loop is stated here as a
-minimum over the pages that would stop it, so that all runs, and all pages of one run, are handled
-in parallel.
+An ingest run reads its pages in order until something stops it: a body that is not JSON, a page without
+results, the cap on works, or a page without a cursor to the next. That loop is stated here as running
+totals over a few facts about each page, so that all runs, and all pages of one run, are decoded in parallel.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import in_lookback, lookback_label, parse_date
 from tarnhouse.functions.json_text import decode_object
-from tarnhouse.operators.relational import top_k_per_group, with_column_once, with_group_aggregates
+from tarnhouse.operators.relational import top_k_per_group, with_column_once
+from tarnhouse.operators.skew import HotKeys, with_group_aggregates
 from tarnhouse.schemas import WORK
 from tarnhouse.sources.scratch import materialize
 
@@ -48,16 +49,19 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     return listed.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), "col.*")
 
 
-def ingested_works(runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
+def ingested_works(
+    runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES, work_fields: str = WORK
+) -> DataFrame:
     """The works that each run takes, with the run's day (``as_of``) and their ``position`` in it.
 
     A failed run takes none. Which pages contribute is settled from their dates alone, and only
     those are then decoded in full.
     """
-    contributing = _pages_read(runs, pages, rules).where(F.col("taken_before").isNotNull() & ~_has_failed())
-    taken = materialize(contributing.select(*PAGE_KEY, "as_of", "taken_before"), "taken-pages")
+    facts = _page_facts(runs, pages, HotKeys.of(pages, "run_id"), rules)
+    contributing = _deciding_pages(facts, rules).where((F.col("recent") > 0) & ~_has_failed())
+    bodies = pages.dropDuplicates(PAGE_KEY).join(contributing.select(*PAGE_KEY, "as_of", "taken_before"), PAGE_KEY)
 
-    decoded = decode_pages(pages.join(taken, PAGE_KEY).dropDuplicates(PAGE_KEY))
+    decoded = decode_pages(bodies, work_fields)
     listed = decoded.select("run_id", "as_of", "taken_before", F.posexplode(_recent_results(rules)))
     position = (F.col("taken_before") + F.col("pos") + 1).cast("int")
     return listed.where(position <= rules.cap).select("run_id", "as_of", position.alias("position"), "col.*")
@@ -65,8 +69,12 @@ def ingested_works(runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAU
 
 def ingest_run_summary(runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """For every run: its status, how many works it took from which dates, and where and why it stopped."""
-    by_run = _pages_read(runs, pages, rules).groupBy("run_id", "stop_reason")
-    totals = by_run.agg(F.count("*").alias("pages"), F.sum("recent").alias("works"))
+    long_runs = HotKeys.of(pages, "run_id")
+    facts = materialize(_page_facts(runs, pages, long_runs, rules), "page-facts")
+    stops = _deciding_pages(facts, rules).where(F.col("page_no") == F.col("stop_page"))
+    read = long_runs.join(facts, stops.select("run_id", "stop_page", "stop_reason"), "left").where(_is_read())
+    totals = read.groupBy("run_id", "stop_reason").agg(F.count("*").alias("pages"), F.sum("recent").alias("works"))
+
     works = F.least(F.zeroifnull("works"), F.lit(rules.cap))
     return runs.join(totals, "run_id", "left").select(
         "run_id",
@@ -87,8 +95,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 def paging_progress(outlines: DataFrame) -> DataFrame:
     """Per run, from its distinct page outlines: what has arrived, and whether all up to the end is there."""
-    if_final = F.when(F.col("final"), F.col("page_no"))
-    pages = with_group_aggregates(outlines, ["run_id"], "page_no", final_page=(F.min, if_final))
+    pages = with_group_aggregates(outlines, ["run_id"], final_page=F.min(F.when(F.col("final"), F.col("page_no"))))
     needed_and_good = F.col("page_no").between(1, F.col("final_page")) & ~F.col("bad")
     return pages.groupBy("run_id").agg(
         F.count("*").alias("pages"),
@@ -105,11 +112,10 @@ def _recent_results(rules: IngestRules) -> Column:
     )
 
 
-def _page_facts(runs: DataFrame, pages: DataFrame, rules: IngestRules) -> DataFrame:
+def _page_facts(runs: DataFrame, pages: DataFrame, long_runs: HotKeys, rules: IngestRules) -> DataFrame:
     """A few bytes about each distinct page of a known run. The bodies are dropped before any shuffle."""
-    dated = decode_pages(pages, "publication_date STRING").join(
-        runs.select("run_id", F.to_date("started_at").alias("as_of")), "run_id"
-    )
+    run_days = runs.select("run_id", F.to_date("started_at").alias("as_of"))
+    dated = long_runs.join(decode_pages(pages, "publication_date STRING"), run_days)
     facts = dated.select(
         *PAGE_KEY,
         "as_of",
@@ -118,19 +124,19 @@ def _page_facts(runs: DataFrame, pages: DataFrame, rules: IngestRules) -> DataFr
         (F.array_size("results") == 0).alias("empty"),
         F.array_size(_recent_results(rules)).alias("recent"),
     )
-    return materialize(facts.distinct(), "page-facts")
+    return facts.distinct()
 
 
-def _pages_read(runs: DataFrame, pages: DataFrame, rules: IngestRules) -> DataFrame:
-    """The facts of each run's pages up to and including the one where it stops, and its ``stop_reason``.
+def _deciding_pages(facts: DataFrame, rules: IngestRules) -> DataFrame:
+    """The pages read by each run that give it works or stop it.
 
-    Pages that give works also tell how many were ``taken_before`` them. Each such page adds at least
-    one, so a run of any length has at most ``cap`` pages to add up.
+    They come with the works ``taken_before`` them, and the run's ``stop_page`` and ``stop_reason`` if it
+    has one. A run is over after ``cap`` such pages at the latest, which bounds its window.
     """
-    facts = _page_facts(runs, pages, rules)
-    productive = top_k_per_group(facts.where(F.col("recent") > 0), ["run_id"], [F.col("page_no")], rules.cap)
-    taken_before = F.sum("recent").over(Window.partitionBy("run_id").orderBy("page_no")) - F.col("recent")
-    counted = facts.join(productive.select(*PAGE_KEY, taken_before.alias("taken_before")), PAGE_KEY, "left")
+    eventful = facts.where((F.col("recent") > 0) | F.col("empty") | ~F.col("has_cursor"))
+    earliest = top_k_per_group(eventful, ["run_id"], [F.col("page_no")], rules.cap)
+    run = Window.partitionBy("run_id")
+    counted = earliest.withColumn("taken_before", F.sum("recent").over(run.orderBy("page_no")) - F.col("recent"))
 
     reason = (
         F.when(F.col("bad"), "bad_page")
@@ -138,10 +144,13 @@ def _pages_read(runs: DataFrame, pages: DataFrame, rules: IngestRules) -> DataFr
         .when(F.col("taken_before") + F.col("recent") >= rules.cap, "cap")
         .when(~F.col("has_cursor"), "no_cursor")
     )
-    stop_here = F.when(reason.isNotNull(), F.struct("page_no", reason.alias("reason")))
-    stopped = with_group_aggregates(counted, ["run_id"], "page_no", stop=(F.min, stop_here))
-    reached = stopped.where(F.col("stop").isNull() | (F.col("page_no") <= F.col("stop.page_no")))
-    return reached.withColumn("stop_reason", F.col("stop.reason"))
+    stopping_page = F.when(reason.isNotNull(), F.col("page_no"))
+    stop = {"stop_page": F.min(stopping_page).over(run), "stop_reason": F.min_by(reason, stopping_page).over(run)}
+    return counted.withColumns(stop).where(_is_read())
+
+
+def _is_read() -> Column:
+    return F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page"))
 
 
 def _has_failed() -> Column:

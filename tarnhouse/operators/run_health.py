@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds, parse_utc_stamp
 from tarnhouse.functions.numbers import matches
-from tarnhouse.operators.relational import require, with_group_aggregates
+from tarnhouse.operators.relational import require
+from tarnhouse.operators.skew import HotKeys
 from tarnhouse.sources.run_log import SUCCESS
 
 SOURCE = ["job_id", "source_file"]
@@ -13,8 +14,7 @@ SOURCE = ["job_id", "source_file"]
 
 def logged_runs(log: DataFrame) -> DataFrame:
     """Each logged run once, with the time it ``ended`` and whether it ``succeeded``."""
-    outcome = {"ended": parse_utc_stamp(F.col("run_timestamp")), "succeeded": F.col("status") == SUCCESS}
-    return require(log.distinct().withColumns(outcome), "ended")
+    return _with_outcome(log.distinct())
 
 
 def run_log_daily_health(log: DataFrame) -> DataFrame:
@@ -37,17 +37,23 @@ def run_log_daily_health(log: DataFrame) -> DataFrame:
 
 
 def latest_run_per_source(log: DataFrame) -> DataFrame:
-    """Per job and source: its last run and last success, the failures since, and how stale its data is."""
-    runs, ended = logged_runs(log), F.col("ended")
-    dated = with_group_aggregates(runs, SOURCE, "ended", success=(F.max, F.when(F.col("succeeded"), ended)))
-    now = log.agg(F.max(parse_utc_stamp(F.col("run_timestamp")))).scalar()
-    sources = dated.groupBy(*SOURCE).agg(
-        F.max(ended).alias("last_run"),
-        F.max("success").alias("last_success"),
-        F.count_if(F.col("success").isNull() | (ended > F.col("success"))).alias("failures_since"),
+    """Per job and source: its last run and last success, the failures since, and how stale its data is.
+
+    Staleness is measured up to the latest run in the whole log, not up to the wall clock.
+    """
+    records, ended, last_success = _with_outcome(log), F.col("ended"), F.col("last_success")
+    sources = records.groupBy(*SOURCE).agg(
+        F.max(ended).alias("last_run"), F.max(F.when(F.col("succeeded"), ended)).alias("last_success")
+    )
+    # Repeats do not change a latest time, so only the failed runs are shuffled to remove them.
+    failed = records.where(~F.col("succeeded"))
+    dated = HotKeys.of(failed, *SOURCE).join(failed.distinct(), sources)
+    failures = dated.where(last_success.isNull() | (ended > last_success)).groupBy(*SOURCE).count()
+
+    stale = epoch_seconds(records.agg(F.max(ended)).scalar()) - epoch_seconds(last_success)
+    return sources.join(failures, SOURCE, "left").select(
+        *sources.columns, F.zeroifnull("count").alias("failures_since"), stale.cast("bigint").alias("stale_seconds")
     )
-    stale = epoch_seconds(now) - epoch_seconds(F.col("last_success"))
-    return sources.withColumn("stale_seconds", stale.cast("bigint"))
 
 
 def run_loss_alerts(log: DataFrame, days: int = 7, tolerated_ratio: float = 0.9) -> DataFrame:
@@ -104,3 +110,8 @@ def missed_ingest_hours(ingest_runs: DataFrame) -> DataFrame:
         (F.col("others_so_far") - F.col("others") - F.col("others_before")).alias("other_runs"),
     )
     return gaps.where(F.col("missed_hours") > 0)
+
+
+def _with_outcome(log: DataFrame) -> DataFrame:
+    outcome = {"ended": parse_utc_stamp(F.col("run_timestamp")), "succeeded": F.col("status") == SUCCESS}
+    return require(log.withColumns(outcome), "ended")

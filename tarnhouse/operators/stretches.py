@@ -1,35 +1,45 @@
-"""Numbering runs of equal values in a key's history, without sorting the whole history in one task."""
+"""Numbering the runs of equal values in each key's history."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.sources.scratch import materialize
 
-def number_stretches(
-    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], block: Column
-) -> DataFrame:
+
+def number_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``stretch``, which starts at 1 for each key and rises whenever the ``values`` change.
 
-    ``block`` cuts a history into consecutive pieces, such as minutes; it must never fall as ``order``
-    rises. Stretches are numbered within each block. A second window over one row per block then
-    finds each block's offset, joining a stretch that continues across the boundary.
+    Each history is sorted by one task. For hot keys there is :func:`number_stretches_in_blocks`.
     """
+    state, history = F.struct(*values), Window.partitionBy(*keys).orderBy(*order)
+    marked = rows.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(history)))
+    return marked.withColumn("stretch", F.count_if("changed").over(history)).drop("changed")
+
+
+def number_stretches_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The result of :func:`number_stretches`, for histories too long for one task.
+
+    Range partitioning cuts them into consecutive blocks of even size, and stretches are numbered within
+    each block. A window over one row per block then finds each block's offset, joining a stretch that
+    continues across the boundary.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    # The ranges are estimated anew in every query, so the blocks are stored before they are used twice.
+    numbered = number_stretches(materialize(ranged, "blocks"), [*keys, "block"], order, values)
+
     state = F.struct(*values)
-    in_block = Window.partitionBy(key, "block").orderBy(*order)
-    numbered = (
-        rows.withColumn("block", block)
-        .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_block)))
-        .withColumn("local", F.count_if("changed").over(in_block))
-    )
-    blocks = numbered.groupBy(key, "block").agg(
-        F.max("local").alias("stretches"),
-        F.min_by(state, "local").alias("opening"),
-        F.max_by(state, "local").alias("closing"),
+    blocks = numbered.groupBy(*keys, "block").agg(
+        F.max("stretch").alias("stretches"),
+        F.min_by(state, "stretch").alias("opening"),
+        F.max_by(state, "stretch").alias("closing"),
     )
-    by_block = Window.partitionBy(key).orderBy("block")
+    by_block = Window.partitionBy(*keys).orderBy("block")
     continued = F.col("opening").eqNullSafe(F.lag("closing").over(by_block)).cast("int")
     begun = blocks.withColumn("begun", F.col("stretches") - continued)
-    offsets = begun.select(key, "block", (F.sum("begun").over(by_block) - F.col("stretches")).alias("offset"))
-    stretch = F.col("offset") + F.col("local")
-    return numbered.join(offsets, [key, "block"]).select(*rows.columns, stretch.alias("stretch"))
+    offsets = begun.select(*keys, "block", (F.sum("begun").over(by_block) - F.col("stretches")).alias("offset"))
+    stretch = F.col("offset") + F.col("stretch")
+    return numbered.join(offsets, [*keys, "block"]).select(*rows.columns, stretch.alias("stretch"))

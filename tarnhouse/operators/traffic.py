@@ -1,33 +1,23 @@
-"""Trends, ranks and anomalies in the cleaned crossings.
-
-Every window here runs over totals rather than counts. A series has one row per month, so even a port
-that files a third of all counts puts only a few hundred rows into any window.
-"""
+"""Trends and ranks of borders and ports. Every window here runs over totals, never over single counts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import month_number
 from tarnhouse.operators.relational import join_null_safe, largest_first, require, top_k_per_group
 from tarnhouse.operators.reports import total_crossings
+from tarnhouse.operators.series import PORT, SERIES
+from tarnhouse.operators.skew import join_skewed
 from tarnhouse.sources.scratch import materialize
 
-PORT = ("port_name", "state")
-SERIES = (*PORT, "measure")
-
-
-def monthly_totals(crossings: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFrame:
-    """The ``total`` of each ``month`` (its first day). A month without a readable count has no row."""
-    by_month = require(crossings, "value").groupBy(*keys, F.trunc("date", "month").alias("month"))
-    return by_month.agg(F.sum("value").alias("total"))
+_CONTEST = ("year", "measure")
 
 
 def border_yearly_trend(crossings: DataFrame) -> DataFrame:
     """Each border's yearly total, its growth on the year before, its share of the year, and its peak."""
-    years = require(crossings, "value").groupBy("border", F.year("date").alias("year")).agg(total_crossings())
+    years = crossings.groupBy("border", F.year("date").alias("year")).agg(total_crossings())
     total, border = F.col("total_crossings"), Window.partitionBy("border")
     year_before = F.max(total).over(border.orderBy("year").rangeBetween(-1, -1))
-    return years.withColumns(
+    return require(years, "total_crossings").withColumns(
         {
             "growth": F.try_divide(total - year_before, year_before),
             "year_share": F.try_divide(total, F.sum(total).over(Window.partitionBy("year"))),
@@ -36,46 +26,13 @@ def border_yearly_trend(crossings: DataFrame) -> DataFrame:
     )
 
 
-def top_ports_per_year(crossings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest ports of each year and measure, with their place in the year before.
-
-    Ranking all ports would sort each year's ports in one task. Instead, a leader's earlier place is
-    counted: it is the number of ports that were ahead of it, and itself.
-    """
-    contest = ("year", "measure")
-    by_year = require(crossings, "value").groupBy(F.year("date").alias("year"), "measure", *PORT)
-    totals = materialize(by_year.agg(F.sum("value").alias("total")), "port-years")
-    leaders = top_k_per_group(totals, contest, largest_first("total", *PORT), k)
-
-    standing = F.struct(-F.col("total"), "port_name", F.col("state").isNull(), "state")
-    earlier = totals.select((F.col("year") + 1).alias("year"), "measure", *PORT, standing.alias("standing"))
-    returning = join_null_safe(leaders, earlier, (*contest, *PORT)).select(*contest, "place", "standing")
-    rivals = join_null_safe(earlier.select(*contest, F.col("standing").alias("rival")), returning, contest)
-    places = rivals.groupBy(*contest, "place").agg(
-        F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("previous_place")
-    )
-    ranking = join_null_safe(leaders, places, (*contest, "place"), "left")
-    return ranking.select(*contest, "place", *PORT, "total", "previous_place")
-
-
-def port_rolling_year(crossings: DataFrame) -> DataFrame:
-    """Each series' monthly total, its trailing twelve calendar months, and the same month a year before."""
-    by_month = Window.partitionBy(*SERIES).orderBy("month_no")
-    trailing_year = by_month.rangeBetween(-11, 0)
-    figures = {
-        "rolling_total": F.sum("total").over(trailing_year),
-        "months_present": F.count("*").over(trailing_year).cast("int"),
-        "year_ago_total": F.max("total").over(by_month.rangeBetween(-12, -12)),
-    }
-    numbered = monthly_totals(crossings).withColumn("month_no", month_number(F.col("month")))
-    return numbered.withColumns(figures).drop("month_no")
-
-
 def seasonal_index(crossings: DataFrame) -> DataFrame:
     """Per border and measure, the mean total of each month of the year relative to the mean month."""
-    totals = monthly_totals(crossings, ("border", "measure"))
-    seasons = totals.groupBy("border", "measure", F.month("month").alias("month_of_year")).agg(
-        F.count("*").alias("years"), F.sum("total").alias("total")
+    months = crossings.groupBy("border", "measure", F.trunc("date", "month").alias("month")).agg(total_crossings())
+    seasons = (
+        require(months, "total_crossings")
+        .groupBy("border", "measure", F.month("month").alias("month_of_year"))
+        .agg(F.count("*").alias("years"), F.sum("total_crossings").alias("total"))
     )
     all_year = Window.partitionBy("border", "measure")
     mean_total = F.col("total") / F.col("years")
@@ -84,17 +41,13 @@ def seasonal_index(crossings: DataFrame) -> DataFrame:
     return seasons.withColumns(figures).drop("total")
 
 
-def port_reporting_gaps(crossings: DataFrame) -> DataFrame:
-    """The stretches of months in which a series has no total, between two months in which it has one."""
-    reported_before = F.lag("month").over(Window.partitionBy(*SERIES).orderBy("month"))
-    steps = monthly_totals(crossings).withColumn("before", reported_before)
-    gaps = steps.select(
-        *SERIES,
-        F.add_months("before", 1).alias("first_month"),
-        F.add_months("month", -1).alias("last_month"),
-        (month_number(F.col("month")) - month_number(F.col("before")) - 1).alias("missing_months"),
-    )
-    return gaps.where(F.col("missing_months") > 0)
+def top_ports_per_year(crossings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest ports of each year and measure, with their place in the year before."""
+    by_year = crossings.groupBy(F.year("date").alias("year"), "measure", *PORT)
+    totals = materialize(require(by_year.agg(F.sum("value").alias("total")), "total"), "port-years")
+    leaders = top_k_per_group(totals, _CONTEST, largest_first("total", *PORT), k)
+    ranking = join_null_safe(leaders, _previous_places(leaders, totals), (*_CONTEST, "place"), "left")
+    return ranking.select(*_CONTEST, "place", *PORT, "total", "previous_place")
 
 
 def port_directory(crossings: DataFrame) -> DataFrame:
@@ -116,13 +69,18 @@ def port_directory(crossings: DataFrame) -> DataFrame:
     )
 
 
-def port_outlier_months(crossings: DataFrame, factor: int = 3, min_peers: int = 5) -> DataFrame:
-    """Monthly totals over ``factor`` times above or below the series' median for that month of the year."""
-    peers = Window.partitionBy(*SERIES, F.month("month"))
-    compared = monthly_totals(crossings).withColumns(
-        {"typical": F.median("total").over(peers), "peers": F.count("*").over(peers)}
-    )
-    total, typical = F.col("total"), F.col("typical")
-    direction = F.when(total > factor * typical, "high").when(factor * total < typical, "low")
-    judged = compared.where((F.col("peers") >= min_peers) & (typical > 0)).drop("peers")
-    return require(judged.withColumn("direction", direction), "direction")
+def _previous_places(leaders: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``previous_place`` of each leader that took part in the year before.
+
+    Ranking all ports would sort each year's ports in one task. A leader's earlier place is counted
+    instead: it is the number of ports that were ahead of it, and itself.
+    """
+    tie_breaker = F.struct("port_name", F.col("state").isNull(), "state").alias("tie_breaker")
+    earlier = totals.select((F.col("year") + 1).alias("year"), "measure", *PORT, "total", tie_breaker)
+    returning = join_null_safe(leaders.drop("total"), earlier, (*_CONTEST, *PORT)).drop(*PORT)
+    rivals = earlier.drop(*PORT).withColumnsRenamed({"total": "rival_total", "tie_breaker": "rival_tie_breaker"})
+
+    tied = F.col("rival_total") == F.col("total")
+    not_behind = (F.col("rival_total") > F.col("total")) | (tied & (F.col("rival_tie_breaker") <= F.col("tie_breaker")))
+    compared = join_skewed(rivals, returning, _CONTEST).where(not_behind)
+    return compared.groupBy(*_CONTEST, "place").agg(F.count("*").cast("int").alias("previous_place"))

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, floor_time, in_lookback
+from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, in_lookback
 from tarnhouse.functions.work_fields import open_access_status
 from tarnhouse.operators.cleaning import flat_work_columns, valid_works
 from tarnhouse.operators.relational import latest_per_key, require
-from tarnhouse.operators.stretches import number_stretches
+from tarnhouse.operators.skew import HotKeys
+from tarnhouse.operators.stretches import number_stretches, number_stretches_in_blocks
 
 FETCH_ORDER = ("ingest_ts", "record_id")
 
+# A change in any of these starts a new version of a work.
+TRACKED = ("title", "cited_by_count", "open_access_status")
+
 
 def fetches(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """Valid records of works with an id: ``work_id``, ``record_id``, ``ingest_ts`` and the given columns."""
@@ -46,25 +50,17 @@ def recent_works(raw: DataFrame, days: int = 30) -> DataFrame:
 
 
 def work_change_history(raw: DataFrame) -> DataFrame:
-    """One version of a work per stretch of fetches with the same title, citation count and access status."""
-    tracked = ("title", "cited_by_count", "open_access_status")
-    fetched = fetches(raw, "title", "cited_by_count", open_access_status()).distinct()
-    numbered = number_stretches(fetched, "work_id", FETCH_ORDER, tracked, floor_time(F.col("ingest_ts"), 60))
+    """One version of a work per stretch of fetches with the same title, citation count and access status.
 
-    # A fetch counts toward its own version and bounds the one before, which saves a window or self-join.
-    version = F.explode(F.sequence(F.greatest(F.col("stretch") - 1, F.lit(1)), "stretch"))
-    own = F.col("version") == F.col("stretch")
-    versions = (
-        numbered.withColumn("version", version)
-        .groupBy("work_id", "version")
-        .agg(
-            *(F.max(F.when(own, F.col(column))).alias(column) for column in tracked),
-            F.min(F.when(own, F.col("ingest_ts"))).alias("valid_from"),
-            F.min(F.when(~own, F.col("ingest_ts"))).alias("valid_to"),
-            F.count_if(own).alias("fetches"),
-        )
-    )
-    return versions.withColumn("version", F.col("version").cast("int"))
+    Ordinary works need a single shuffle. Only those fetched too often for one task take the longer way.
+    """
+    fetched = fetches(raw, "title", "cited_by_count", open_access_status())
+    hot_works = HotKeys.of(require(raw, "id").withColumnRenamed("id", "work_id"), "work_id")
+    ordinary, hot = hot_works.split(fetched)
+    history = _versions(number_stretches(ordinary.repartition("work_id").distinct(), ["work_id"], FETCH_ORDER, TRACKED))
+    if not hot_works:
+        return history
+    return history.union(_versions(number_stretches_in_blocks(hot.distinct(), ["work_id"], FETCH_ORDER, TRACKED)))
 
 
 def citation_growth(raw: DataFrame) -> DataFrame:
@@ -84,3 +80,21 @@ def citation_growth(raw: DataFrame) -> DataFrame:
         gain.alias("gain"),
         (gain / (seconds.cast("double") / SECONDS_PER_DAY)).alias("gain_per_day"),
     )
+
+
+def _versions(numbered: DataFrame) -> DataFrame:
+    """One row per stretch of fetches, valid from its first fetch to the first of the next stretch."""
+    # A fetch counts toward its own version and bounds the one before, which saves a window or self-join.
+    version = F.explode(F.sequence(F.greatest(F.col("stretch") - 1, F.lit(1)), "stretch"))
+    own = F.col("version") == F.col("stretch")
+    versions = (
+        numbered.withColumn("version", version)
+        .groupBy("work_id", "version")
+        .agg(
+            *(F.max(F.when(own, F.col(column))).alias(column) for column in TRACKED),
+            F.min(F.when(own, F.col("ingest_ts"))).alias("valid_from"),
+            F.min(F.when(~own, F.col("ingest_ts"))).alias("valid_to"),
+            F.count_if(own).alias("fetches"),
+        )
+    )
+    return versions.withColumn("version", F.col("version").cast("int"))

@@ -5,11 +5,10 @@ write is complete, and ingest skips what it has landed, so the cure for a failur
 """
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tarnhouse.operators.relational import sort_largest_first
@@ -17,6 +16,7 @@ from tarnhouse.operators.reports import summary_totals
 from tarnhouse.plans.etl import CROSSINGS_JOB, WORKS_JOB, CleaningRun, rebuild_crossings, rebuild_works
 from tarnhouse.plans.ingest import ingest_works
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
+from tarnhouse.session import side_by_side
 from tarnhouse.sources.catalog import Warehouse
 from tarnhouse.sources.exports import export_csv
 from tarnhouse.sources.scratch import materialize
@@ -68,16 +68,16 @@ def export_summary(lake: Lake, crossings: DataFrame) -> tuple[DataFrame, str]:
 
 
 def rebuild_cleaned_tables(lake: Lake) -> dict[str, CleaningRun]:
-    """Run both cleaning jobs side by side, so that the last tasks of one do not leave the cluster idle."""
+    """Run both cleaning jobs side by side, and return their runs by table name."""
 
     def run(stage: str, job: Callable[[Lake], CleaningRun]) -> CleaningRun:
         with _stage(stage):
             return job(lake)
 
-    jobs = {CROSSINGS: (CROSSINGS_JOB, rebuild_crossings), WORKS: (WORKS_JOB, rebuild_works)}
-    with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(lake.spark)(run), *job) for name, job in jobs.items()}
-    return {name: job.result() for name, job in running.items()}
+    crossings, works = side_by_side(
+        lake.spark, partial(run, CROSSINGS_JOB, rebuild_crossings), partial(run, WORKS_JOB, rebuild_works)
+    )
+    return {CROSSINGS: crossings, WORKS: works}
 
 
 def crawl_cleaned_tables(lake: Lake) -> Warehouse:

@@ -1,10 +1,15 @@
-"""Starting a Spark session, and changing its settings for the length of a block."""
+"""Starting a Spark session, changing its settings for a while, and sharing it between jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # None of these changes a result: the library also runs in a session that someone else configured.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,3 +43,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent jobs together, so that the last tasks of one do not leave the cluster idle.
+
+    All of them run to their end. Their results are returned in order, or the first error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
