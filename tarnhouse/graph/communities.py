@@ -12,29 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import name_groups
+from tarnhouse.graph.teams import Network
 from tarnhouse.sources.scratch import materialize, materialize_measured
 
 # Ties are added up as whole multiples of this fraction, so the order of the rows cannot change a choice.
 _TIE_UNITS = 2**20
 
 
-def communities(memberships: DataFrame, sweeps: int = 3) -> DataFrame:
+def communities(network: Network, sweeps: int = 3) -> DataFrame:
     """Each member (``node``) with their community (``group``, its least member) and its ``group_size``.
 
     A sweep first merges communities and then lets single members correct their place. Labels only
     travel along ties, so unconnected members never share one. The result is deterministic.
     """
     degree = F.sum(F.when(F.col("size") > 1, F.col("works")).otherwise(0)).alias("degree")
-    members = memberships.groupBy("member").agg(degree).withColumn("label", F.col("member"))
-    members, network = materialize_measured(members, "communities", volume=F.sum("degree"))
-    shared = memberships.where(F.col("size") > 1)
-    for _ in range(sweeps if network["volume"] else 0):
-        members = _move(members, shared, network["volume"], unit="label", invite_by=["volume"])
-        members = _move(members, shared, network["volume"], unit="member", invite_by=["present", "volume"])
+    members = network.seats.groupBy("member").agg(degree).withColumn("label", F.col("member"))
+    members, whole = materialize_measured(members, "communities", volume=F.sum("degree"))
+    for _ in range(sweeps if whole["volume"] else 0):
+        members = _move(members, network, whole["volume"], unit="label", invite_by=["volume"])
+        members = _move(members, network, whole["volume"], unit="member", invite_by=["present", "volume"])
     return name_groups(members.select(F.col("member").alias("node"), "label"))
 
 
-def _move(members: DataFrame, shared: DataFrame, total_volume: int, unit: str, invite_by: Sequence[str]) -> DataFrame:
+def _move(members: DataFrame, network: Network, total_volume: int, unit: str, invite_by: Sequence[str]) -> DataFrame:
     """Relabel each ``unit``, a member or a community, with the best of its own and the inviting communities.
 
     A team invites into the community that is greatest in ``invite_by``: its seats in the team
@@ -47,7 +47,8 @@ def _move(members: DataFrame, shared: DataFrame, total_volume: int, unit: str, i
     )
     # A team is the byline of one work, which bounds these windows.
     seats = (
-        shared.join(units, "member")
+        network.seats_of(units)
+        .where(F.col("size") > 1)
         .repartition("team")
         .withColumn("present", F.count("*").over(Window.partitionBy("team", "label")))
         .withColumn("community", F.struct("label", "volume", "present"))

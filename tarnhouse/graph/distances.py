@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
 from tarnhouse.sources.scratch import materialize, materialize_measured
 
@@ -12,7 +13,7 @@ from tarnhouse.sources.scratch import materialize, materialize_measured
 LEVELS_PER_PLAN = 32
 
 
-def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+def distances_from(network: Network, origins: DataFrame) -> DataFrame:
     """The ``distance`` in shared teams from the nearest origin to each ``member`` that a chain leads to.
 
     Each pass writes only the members it newly reached. Ties go both ways, so those found from one level
@@ -21,8 +22,8 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     frontier = materialize(origins.select("member", F.lit(0).alias("distance")), "level")
     levels, just_seen = [frontier], frontier
     for distance in count(1):
-        teams = memberships.join(frontier, "member", "semi").select("team")
-        neighbours = memberships.join(teams, "team", "semi").select("member").distinct()
+        teams = network.seats_of(frontier).select("team").distinct()
+        neighbours = network.seats.join(teams, "team", "semi").select("member").distinct()
         reached = neighbours.join(just_seen, "member", "anti").withColumn("distance", F.lit(distance))
         reached, found = materialize_measured(reached, "level", members=F.count("*"))
         if not found["members"]:

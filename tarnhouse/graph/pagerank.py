@@ -9,13 +9,14 @@ iteration needs. The variant is that of Chronopoulos and Gear (1989), which take
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
 from tarnhouse.sources.scratch import materialize_measured
 
 _STATE = ("degree", "x", "residual", "direction", "effect")
 
 
-def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.0004) -> DataFrame:
+def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.0004) -> DataFrame:
     """The ``score`` of each ``member``. Scores add up to 1; a member without ties jumps anywhere.
 
     The system's inverse has no negative entries, so once no residual exceeds ``tolerance``, no
@@ -25,14 +26,14 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0
         raise ValueError("PageRank needs a damping from 0 to below 1, and a positive tolerance.")
     ties = F.sum(F.col("works") * (F.col("size") - 1))
     # A degree of 1 gives a member without ties the unscaled score 1, which is what jumps bring everyone.
-    state = memberships.groupBy("member").agg(F.greatest(ties, F.lit(1)).cast("double").alias("degree"))
+    state = network.seats.groupBy("member").agg(F.greatest(ties, F.lit(1)).cast("double").alias("degree"))
     state = state.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(0.0), "effect": F.lit(0.0)})
 
     scaled = F.col("residual") / F.col("degree")
     last_norm, step = float("inf"), 1.0
     while True:
         state, sums = materialize_measured(
-            _with_product(state, memberships, damping),
+            _with_product(state, network, damping),
             "pagerank",
             norm=F.sum(F.col("residual") * scaled),
             curvature=F.sum(F.col("product") * scaled),
@@ -56,13 +57,13 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0
         )
 
 
-def _with_product(state: DataFrame, memberships: DataFrame, damping: float) -> DataFrame:
+def _with_product(state: DataFrame, network: Network, damping: float) -> DataFrame:
     """Add ``product``, the system's matrix times the scaled residual.
 
     From each team a member receives the team's sum less its own part, so no pairs are formed. A team
     is the byline of one work, which bounds its window.
     """
-    seats = memberships.join(state.select("member", (F.col("residual") / F.col("degree")).alias("sent")), "member")
+    seats = network.seats_of(state.select("member", (F.col("residual") / F.col("degree")).alias("sent")))
     from_team = F.col("works") * (F.sum("sent").over(Window.partitionBy("team")) - F.col("sent"))
     inbox = union_batches(state.select("member", *_STATE), seats.select("member", from_team.alias("received")))
     return inbox.groupBy("member").agg(

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.person_names import fold, initial_form, name_words
-from tarnhouse.operators.relational import largest_first, require, top_k_per_group, with_group_aggregates
+from tarnhouse.operators.relational import largest_first, require, top_k_per_group
+from tarnhouse.operators.skew import with_group_aggregates
 from tarnhouse.operators.work_versions import current_works
 from tarnhouse.sources.scratch import materialize
 
@@ -37,9 +38,7 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
     by_evidence = F.col("full_form").isNotNull()
     preference = F.struct(by_evidence, -F.col("works"), _untidiness(F.col("author_name")), "author_name")
     placed = spellings.join(expansions, "form", "left").select("*", identity)
-    people = with_group_aggregates(
-        placed, ["identity"], "author_name", preferred=(F.min, preference), spellings=(F.sum, F.lit(1))
-    )
+    people = with_group_aggregates(placed, ["identity"], preferred=F.min(preference), spellings=F.count("*"))
     person = F.col("preferred.author_name")
     matched_by = F.when(by_evidence, "evidence").when(person == F.col("author_name"), "itself").otherwise("spelling")
     return people.join(person_works, "identity").select(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.models import forecast, seasons
-from tarnhouse.operators import reports, sketches, traffic
+from tarnhouse.operators import reports, series, sketches, traffic
 from tarnhouse.operators.cleaning import clean_crossings
 from tarnhouse.sources.raw_tables import read_raw_table
 
@@ -48,7 +48,7 @@ def top_ports_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_rolling_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per port and measure, with the trailing year and the month a year before."""
-    return traffic.port_rolling_year(_crossings(spark, data_dir))
+    return series.port_rolling_year(_crossings(spark, data_dir))
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of months in which a port reported nothing, which would pass for dips in a trend."""
-    return traffic.port_reporting_gaps(_crossings(spark, data_dir))
+    return series.port_reporting_gaps(_crossings(spark, data_dir))
 
 
 def port_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def port_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a port reported far more or less than is usual for the season."""
-    return traffic.port_outlier_months(_crossings(spark, data_dir))
+    return series.port_outlier_months(_crossings(spark, data_dir))
 
 
 def approx_crossing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
