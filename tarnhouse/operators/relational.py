@@ -54,6 +54,12 @@ def top_k(rows: DataFrame, measure: str, k: int) -> DataFrame:
     return sort_largest_first(rows, measure).limit(k)
 
 
+def commonest(rows: DataFrame, value: Column, k: int) -> list:
+    """The ``k`` most frequent values of an expression, such as the vocabulary of a model."""
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in top_k(counts, "count", k).collect()]
+
+
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

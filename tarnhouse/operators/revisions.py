@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.cleaning import clean_crossings
-from tarnhouse.operators.relational import join_null_safe, latest_per_key, union_batches
+from tarnhouse.operators.relational import join_null_safe, latest_per_key, require, union_batches
 from tarnhouse.operators.reports import SUMMARY_KEY
 
 REPORT_KEY = ("port_name", "state", "measure", "date")
 
 _SUMMARY_PARTS = ("rows", "values", "total")
+_TIMES = ("before", "after")
 
 
 def winning_revisions(raw_revisions: DataFrame) -> DataFrame:
@@ -21,21 +22,24 @@ def winning_revisions(raw_revisions: DataFrame) -> DataFrame:
 
 
 def unrevised(history: DataFrame) -> DataFrame:
-    """Cleaned crossings with the two empty columns in which :func:`apply_revisions` marks revised rows."""
+    """Cleaned crossings with the two empty columns that mark revised rows."""
     return history.withColumns(
         {"revision_id": F.lit(None).cast("bigint"), "uploaded_at": F.lit(None).cast("timestamp_ntz")}
     )
 
 
-def apply_revisions(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows with the winners merged in.
+def unmatched_history(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows that no revision has replaced, and that none of the winners replaces now."""
+    history = stored.where(F.col("revision_id").isNull())
+    return join_null_safe(history, winners.select(*REPORT_KEY), REPORT_KEY, "anti")
 
-    Revised rows keep their ``revision_id`` and ``uploaded_at`` and compete with later revisions on
-    those. So merging twice changes nothing, and an upload received late does not undo a newer one.
+
+def standing_revisions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The last upload for each count, among the winners and the revisions already stored.
+
+    Because they compete, merging twice changes nothing, and an upload received late does not undo a newer one.
     """
-    was_revised = F.col("revision_id").isNotNull()
-    untouched = join_null_safe(stored.where(~was_revised), winners.select(*REPORT_KEY), REPORT_KEY, "anti")
-    return untouched.unionByName(_last_uploaded(union_batches(stored.where(was_revised), winners)))
+    return _last_uploaded(union_batches(require(stored, "revision_id"), winners))
 
 
 def summarize_history(crossings: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def summarize_history(crossings: DataFrame) -> DataFrame:
     ``values`` counts the readable counts, which tells a total that has become null from one of zero.
     """
     figures = _figures(crossings)
-    columns = (F.col(part).alias(f"{part}_{time}") for time in ("before", "after") for part in _SUMMARY_PARTS)
+    columns = (F.col(part).alias(f"{part}_{time}") for time in _TIMES for part in _SUMMARY_PARTS)
     return figures.select(*SUMMARY_KEY, *columns)
 
 
@@ -61,9 +65,8 @@ def revise_summary(summary: DataFrame, history: DataFrame, winners: DataFrame) -
         *(F.zeroifnull(F.sum(f"{part}_before")).alias(f"{part}_before") for part in _SUMMARY_PARTS),
         *(F.zeroifnull(F.sum(F.coalesce(f"{part}_before", part))).alias(f"{part}_after") for part in _SUMMARY_PARTS),
     )
-    return revised.withColumns(
-        {f"total_{time}": F.when(F.col(f"values_{time}") > 0, F.col(f"total_{time}")) for time in ("before", "after")}
-    )
+    totals = {f"total_{time}": F.when(F.col(f"values_{time}") > 0, F.col(f"total_{time}")) for time in _TIMES}
+    return revised.withColumns(totals)
 
 
 def _last_uploaded(revisions: DataFrame) -> DataFrame:

@@ -13,16 +13,25 @@ from tarnhouse.sources.tables import KeyedTable, PartitionedTable, Table
 
 YEAR = "year"
 
+# Up to this size, the keys of a merge's revisions are sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_HASH_ENTRY = 128
+
+
+def grouped_by_year(rows: DataFrame) -> DataFrame:
+    """Lay rows out for writing: a small year becomes one file, and a large one is split over many tasks."""
+    return rows.hint("rebalance", YEAR)
+
 
 def write_by_year(rows: DataFrame, date_column: str, path: str) -> PartitionedTable:
     """Replace the table at ``path`` with one that has a folder per year, for queries that filter on ``year``."""
     table = PartitionedTable(rows.sparkSession, path, YEAR)
-    table.replace(rows.withColumn(YEAR, F.year(date_column)))
+    table.replace(grouped_by_year(rows.withColumn(YEAR, F.year(date_column))))
     return table
 
 
 class RevisedCrossings:
-    """Stored crossings that take corrections. They are kept by year, so a merge rewrites only the years it touches."""
+    """Stored crossings that take corrections. They are kept by year, and a merge rewrites only those it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, YEAR)
@@ -32,12 +41,22 @@ class RevisedCrossings:
         write_by_year(revisions.unrevised(history), "date", self.table.path)
 
     def merge(self, raw_revisions: DataFrame) -> None:
-        """Upsert corrections and new months. The order of merges and repeats of them do not matter."""
+        """Upsert corrections and new months. The order of merges and repeats of them do not matter.
+
+        With few enough revisions, the history goes from its old files to its new ones without a shuffle.
+        """
         winners = revisions.winning_revisions(raw_revisions).withColumn(YEAR, F.year("date"))
-        winners, touched = materialize_measured(winners, "revisions", years=F.collect_set(YEAR))
-        if touched["years"]:
-            affected = self.table.read().where(F.col(YEAR).isin(touched["years"]))
-            self.table.replace_partitions(revisions.apply_revisions(affected, winners))
+        key_bytes = F.octet_length(F.concat_ws(",", *revisions.REPORT_KEY)) + _BYTES_PER_HASH_ENTRY
+        winners, found = materialize_measured(winners, "revisions", years=F.collect_set(YEAR), size=F.sum(key_bytes))
+        if not found["years"]:
+            return
+        affected = self.table.read().where(F.col(YEAR).isin(found["years"]))
+        if found["size"] <= MAX_BROADCAST_BYTES:
+            history = revisions.unmatched_history(affected, F.broadcast(winners))
+        else:
+            history = grouped_by_year(revisions.unmatched_history(affected, winners))
+        standing = grouped_by_year(revisions.standing_revisions(affected, winners))
+        self.table.replace_partitions(history.unionByName(standing))
 
     def read(self) -> DataFrame:
         """The cleaned columns, and the ``revision_id`` of rows that came from a revision."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.graph import networks
-from tarnhouse.models import author_identity, work_predictions
+from tarnhouse.models import author_identity, predictions, subjects
 from tarnhouse.operators import bibliometrics, cleaning, reports, sketches, work_versions
 from tarnhouse.plans.lake import Lake
 from tarnhouse.sources.raw_tables import read_raw_table
@@ -121,17 +121,17 @@ def approx_frequent_institutions(spark: SparkSession, data_dir: str) -> DataFram
 
 def predict_open_access(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance of open access for new works and for those that lack the flag."""
-    return work_predictions.predict_open_access(_feed(spark, data_dir), cutoff)
+    return predictions.predict_open_access(_feed(spark, data_dir), cutoff)
 
 
 def predict_citations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The citations to expect of each new work, as a yardstick for its actual count."""
-    return work_predictions.predict_citations(_feed(spark, data_dir), cutoff)
+    return predictions.predict_citations(_feed(spark, data_dir), cutoff)
 
 
 def tag_work_concepts(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The main subject that its title suggests, for new works and for those without concepts."""
-    return work_predictions.tag_work_concepts(_feed(spark, data_dir), cutoff)
+    return subjects.tag_work_concepts(_feed(spark, data_dir), cutoff)
 
 
 def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:

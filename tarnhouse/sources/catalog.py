@@ -158,10 +158,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._qualified(name))
 
     def _partition_columns_in(self, folder: str) -> list[str]:
-        for child in filesystem.visible_names(self.spark, folder):
-            if "=" in child:
-                return [child.partition("=")[0], *self._partition_columns_in(f"{folder}/{child}")]
-        return []
+        subfolders = (filesystem.any_data_file(self.spark, folder) or "").split("/")[:-1]
+        return [name.partition("=")[0] for name in subfolders if "=" in name]
 
     def _columns(self, name: str) -> list[tuple[str, str]]:
         """Names and types. Partition columns are described twice, under headings that start with #."""

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,6 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     store, location = _locate(spark, path)
@@ -40,17 +36,31 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers skip. Empty if it is missing."""
-    store, location = _locate(spark, folder)
-    if not store.exists(location):
-        return []
-    names = (status.getPath().getName() for status in store.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible(spark, folder))
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The relative path of some file that a reader would find at any depth. The search stops at the first."""
+    for name in _visible(spark, folder):
+        path = posixpath.join(folder, name)
+        if is_file(spark, path):
+            return name
+        if below := any_data_file(spark, path):
+            return posixpath.join(name, below)
+    return None
 
 
 def has_data_files(spark: SparkSession, folder: str) -> bool:
-    """Whether a reader would find at least one file at any depth."""
-    paths = (posixpath.join(folder, name) for name in visible_names(spark, folder))
-    return any(is_file(spark, path) or has_data_files(spark, path) for path in paths)
+    return any_data_file(spark, folder) is not None
+
+
+def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, empty folder under ``parent``, which is removed when the application ends."""
+    folder = posixpath.join(parent, f"{label}-{unique_name()}")
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -73,3 +83,16 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _visible(spark: SparkSession, folder: str) -> Iterator[str]:
+    store, location = _locate(spark, folder)
+    entries = store.listStatus(location) if store.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tarnhouse.sources.filesystem import unique_name
+from tarnhouse.sources.filesystem import new_temporary_folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,10 +41,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size of
     the rows, so a later join broadcasts them only if they are in fact small, and shuffles otherwise.
+    The copy lasts as long as the application.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    folder = new_temporary_folder(spark, posixpath.join(shared_folder(spark), "tarnhouse"), label)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -32,6 +32,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._versions = posixpath.join(path, "_versions")
+        self._number_seen = 0
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -85,15 +86,23 @@ class Table:
         return _Version(folders, StructType.fromJson(version["schema"]))
 
     def _latest_number(self) -> int:
-        names = filesystem.visible_names(self.spark, self._versions)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        # A stream writes a version per batch, so their folder is listed once and then only probed.
+        if not self._number_seen:
+            names = filesystem.visible_names(self.spark, self._versions)
+            self._number_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while filesystem.exists(self.spark, self._version_file(self._number_seen + 1)):
+            self._number_seen += 1
+        return self._number_seen
 
     def _version_file(self, number: int) -> str:
         return posixpath.join(self._versions, f"{number:09d}.json")
 
 
 class PartitionedTable(Table):
-    """A table with one folder per value of a column. Single partitions can be replaced."""
+    """A table with one folder per value of a column. Single partitions can be replaced.
+
+    Each task writes a file for every partition that it has rows of, so rows should come grouped by it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str):
         super().__init__(spark, path)
@@ -124,9 +133,7 @@ class PartitionedTable(Table):
         return live
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_column)
-        balanced.write.partitionBy(self.partition_column).parquet(folder, compression="snappy")
+        rows.write.partitionBy(self.partition_column).parquet(folder, compression="snappy")
 
 
 class KeyedTable(Table):

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.models import work_predictions
 from tarnhouse.models.author_identity import resolve_author_names
 from tarnhouse.models.forecast import forecast_port_traffic
+from tarnhouse.models.predictions import predict_citations, predict_open_access
 from tarnhouse.models.seasons import cluster_port_seasons
+from tarnhouse.models.subjects import tag_work_concepts
 from tarnhouse.operators.cleaning import clean_crossings
 from tarnhouse.queries import crossings, works
 from tarnhouse.queries.crossings import FIRST_FORECAST_MONTH
@@ -122,7 +123,7 @@ def test_open_access_scores_rank_well_without_seeing_the_answers(spark, sample_d
 
     raw = read_raw_table(spark, sample_dir, "works_raw")
     hidden = raw.withColumn("open_access", F.when(~F.expr(HELD_OUT), F.col("open_access"))).repartition(3)
-    blind = work_predictions.predict_open_access(hidden, TRAINING_CUTOFF).drop("is_open_access")
+    blind = predict_open_access(hidden, TRAINING_CUTOFF).drop("is_open_access")
     assert_same_rows(blind, [(row.work_id, row.probability) for row in rows])
 
 
@@ -140,7 +141,7 @@ def test_predicted_citations_beat_the_mean_without_seeing_the_answers(spark, sam
 
     raw = read_raw_table(spark, sample_dir, "works_raw")
     hidden = raw.withColumn("cited_by_count", F.when(~F.expr(HELD_OUT), F.col("cited_by_count"))).repartition(3)
-    blind = work_predictions.predict_citations(hidden, TRAINING_CUTOFF).drop("cited_by_count")
+    blind = predict_citations(hidden, TRAINING_CUTOFF).drop("cited_by_count")
     assert_same_rows(blind, [(row.work_id, row.predicted) for row in rows])
 
 
@@ -160,7 +161,7 @@ def test_most_subjects_are_read_correctly_from_titles(spark, sample_dir):
 def test_predictions_with_next_to_nothing_to_learn_from(spark, training_works, answers):
     known = fetch("old", open_access={"is_oa": True}, cited_by_count=8, concepts=[{"display_name": "Tides"}])
     raw = frame(spark, "works_raw", [known] * training_works + [fetch("new", title="", publication_date="2026-03-01")])
-    models = (work_predictions.predict_open_access, work_predictions.predict_citations, work_predictions.tag_work_concepts)
+    models = (predict_open_access, predict_citations, tag_work_concepts)
     assert [model(raw, TRAINING_CUTOFF).first()[2] for model in models] == answers
 
 
