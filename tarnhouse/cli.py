@@ -3,17 +3,26 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.dates import CROSSING_DATE_FORMATS
-from tarnhouse.plans import etl, workflow
-from tarnhouse.plans.lake import Lake
+from tarnhouse.operators.quarantine import rejected_work_lines
+from tarnhouse.operators.schema_inference import infer_json_schema, schema_of
+from tarnhouse.plans import crawling, etl, workflow
+from tarnhouse.plans.compaction import compact_landed_files
+from tarnhouse.plans.lake import CLEANED_TABLES, Lake
 from tarnhouse.queries.listing import all_queries
 from tarnhouse.session import build_session
+from tarnhouse.sources.csv_uploads import read_csv
 from tarnhouse.sources.exports import export_csv
+from tarnhouse.sources.json_lines import read_lines, read_numbered_lines
+from tarnhouse.sources.tables import Table
+from tarnhouse.streaming import jobs
+
+ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -21,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (workflow.StageFailed, AnalysisException, FileNotFoundError) as error:
+    except (workflow.StageFailed, etl.TooFewRowsKept, AnalysisException, FileNotFoundError) as error:
         print(error, error.__cause__ or "", file=sys.stderr)
         return 1
     return 0
@@ -31,30 +40,42 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarnhouse", description="Load, clean and query the lake.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, *positionals: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None], *positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, also_dates=[])
         for positional in positionals:
             subparser.add_argument(positional)
         return subparser
 
     refresh = add("refresh", _refresh, "lake")
-    refresh.add_argument("--raw-tables", help="folder of the raw Parquet tables, if not LAKE/raw")
     refresh.add_argument("--no-ingest", action="store_true", help="start at cleaning")
     refresh.add_argument("--no-export", action="store_true", help="stop after cleaning")
-
     crossings = add("clean-crossings", _clean_crossings, "source", "target", "log")
-    crossings.add_argument("--also-dates", nargs="+", default=[], metavar="FORMAT", help="such as 'MMM yyyy'")
-    add("clean-works", _clean_works, "source", "target", "log")
+    works = add("clean-works", _clean_works, "source", "target", "log")
+    works.add_argument("--quarantine", metavar="TABLE", help="also store the rejected lines there")
+    add("compact", _compact, "source", "target")
 
+    follow = add("follow", _follow, "lake")
+    follow.add_argument("stream", choices=jobs.BY_NAME)
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+
+    add("status", _status, "lake")
+    add("infer", _infer, "source").add_argument("--format", choices=("csv", "json"), default="json")
     sql = add("sql", _sql, "lake", "statement")
     run = add("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("raw_tables")
     run.add_argument("--lake", help="where a query that writes keeps its tables and progress")
-    for subparser in (sql, run):
-        subparser.add_argument("--export", metavar="FOLDER", help="write all rows as CSV instead of showing some")
     add("list", _list)
+
+    for command in (refresh, follow):
+        command.add_argument("--raw-tables", help="folder of the raw Parquet tables, if not LAKE/raw")
+    for command in (refresh, crossings):
+        command.add_argument("--also-dates", nargs="+", metavar="FORMAT", help="more spellings, such as 'MMM yyyy'")
+    for command in (refresh, crossings, works):
+        command.add_argument("--min-kept", type=float, default=0, metavar="SHARE", help="fail if fewer rows are kept")
+    for command in (sql, run):
+        command.add_argument("--export", metavar="FOLDER", help="write all rows as CSV instead of showing some")
     return parser
 
 
@@ -62,7 +83,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Ingest new works, rebuild the cleaned tables, catalog them and export the summary."""
     lake = Lake(build_session(), options.lake, options.raw_tables)
     run_workflow = workflow.refresh_lake if options.no_export else workflow.refresh_warehouse
-    refresh = run_workflow(lake, ingest=not options.no_ingest)
+    refresh = run_workflow(lake, not options.no_ingest, _cleaning_rules(options))
     print(f"Ingested {refresh.works_ingested} works", *(run.headline() for run in refresh.runs.values()), sep="\n")
     if refresh.export:
         print(f"Exported to {refresh.export}")
@@ -70,18 +91,53 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _clean_crossings(options: argparse.Namespace) -> None:
     """Clean a folder of CSV uploads into a table, and log the run."""
-    formats = (*CROSSING_DATE_FORMATS, *options.also_dates)
-    print(etl.crossings_csv_etl(build_session(), options.source, options.target, options.log, formats).report())
+    run = etl.crossings_csv_etl(build_session(), options.source, options.target, options.log, _cleaning_rules(options))
+    print(run.report())
 
 
 def _clean_works(options: argparse.Namespace) -> None:
     """Clean a tree of JSON lines into a table, and log the run."""
-    print(etl.works_json_etl(build_session(), options.source, options.target, options.log).report())
+    spark = build_session()
+    if options.quarantine:
+        Table(spark, options.quarantine).replace(rejected_work_lines(read_numbered_lines(spark, options.source)))
+    print(etl.works_json_etl(spark, options.source, options.target, options.log, _cleaning_rules(options)).report())
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Copy a tree of small JSON files into a new folder with few large files per day."""
+    days = compact_landed_files(read_lines(build_session(), options.source), options.target)
+    days.orderBy("delivery_date").show(ROWS_SHOWN)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    lake = Lake(build_session(), options.lake, options.raw_tables)
+    jobs.BY_NAME[options.stream].start(lake, options.every).awaitTermination()
+
+
+def _status(options: argparse.Namespace) -> None:
+    """Crawl the cleaned tables, show their state, and list the folders that they no longer need."""
+    lake = Lake(build_session(), options.lake)
+    crawling.table_states(crawling.crawl_cleaned_tables(lake)).show()
+    for table in filter(Table.exists, map(lake.cleaned, CLEANED_TABLES)):
+        for folder in table.superseded():
+            print(f"Superseded: {folder}")
+
+
+def _infer(options: argparse.Namespace) -> None:
+    """Show the schema that the values in raw files suggest."""
+    spark = build_session()
+    if options.format == "csv":
+        fields = schema_of(read_csv(spark, options.source))
+    else:
+        fields = infer_json_schema(read_lines(spark, options.source))
+    for path, data_type in fields.toLocalIterator():
+        print(f"{path}: {data_type}")
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL over the lake's tables border_crossing and works."""
-    warehouse = workflow.crawl_cleaned_tables(Lake(build_session(), options.lake))
+    warehouse = crawling.crawl_cleaned_tables(Lake(build_session(), options.lake))
     _deliver(warehouse.sql(options.statement), options)
 
 
@@ -98,8 +154,12 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _cleaning_rules(options: argparse.Namespace) -> etl.CleaningRules:
+    return etl.CleaningRules((*CROSSING_DATE_FORMATS, *options.also_dates), options.min_kept)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.export:
         print(f"Exported to {export_csv(result, options.export)}")
     else:
-        result.show(50, truncate=False)
+        result.show(ROWS_SHOWN, truncate=False)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.binding import let
+
 
 def array_count(numbers: Column | str) -> Column:
     """How many numbers there are."""
@@ -17,6 +19,10 @@ def array_mean(numbers: Column | str) -> Column:
 
 def array_median(numbers: Column | str) -> Column:
     """Their median, which for an even count is the mean of the middle two. Null if there are none."""
-    ordered, count = F.sort_array(F.array_compact(numbers)), array_count(numbers)
-    lower, upper = (F.get(ordered, (middle / 2).cast("int")) for middle in (count - 1, count))
-    return (lower + upper) / 2
+
+    def middle(ordered: Column) -> Column:
+        count = F.array_size(ordered)
+        lower, upper = (F.get(ordered, (place / 2).cast("int")) for place in (count - 1, count))
+        return (lower + upper) / 2
+
+    return let(F.sort_array(F.array_compact(numbers)), middle)

@@ -11,15 +11,22 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
 
 def positional_schema(width: int) -> str:
     """A schema of ``width`` text cells, for files whose columns are only known from their header."""
     return ", ".join(f"cell_{index} STRING" for index in range(width))
 
 
+def cell_count(line: Column) -> Column:
+    """How many cells a line has. A comma inside quotes separates nothing."""
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+
+
 def header_cells(line: Column) -> Column:
     """All cells of a header line, however many there are, with their quoting removed."""
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'("(?:[^"]++|"")*+"|[^,]*+),'))
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -43,6 +43,17 @@ def parse_date_any(text: Column, date_formats: Sequence[str] = CROSSING_DATE_FOR
     return F.coalesce(*(parse_date(text, date_format) for date_format in date_formats))
 
 
+def tidy_date(text: Column) -> Column:
+    """A date's text without padding or a time of day, and with two digits for day and month."""
+    day_only = F.regexp_replace(F.trim(text), r"[ T]\d\d:\d\d(:\d\d)?\z", "")
+    return F.regexp_replace(day_only, r"(?<!\d)(\d)(?!\d)", "0$1")
+
+
+def folder_date(path: Column) -> Column:
+    """The date in the leading ``yyyy/MM/dd`` folders of a relative path, else null."""
+    return parse_date(F.translate(F.regexp_extract(path, r"^(\d{4}/\d\d/\d\d)/", 1), "/", "-"))
+
+
 def month_number(date: Column) -> Column:
     """A number that rises by one with each calendar month, for month arithmetic and range frames."""
     return F.year(date) * 12 + F.month(date) - 1

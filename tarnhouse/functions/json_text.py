@@ -1,10 +1,13 @@
 """Decoding and encoding JSON text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.binding import let
+
+# Null fields are written out, and times keep their microseconds.
+ENCODING_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,11 +29,6 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 
 
-def _apply(function: Callable[[Column], Column], costly: Column) -> Column:
-    """As the argument of a lambda, an expression is evaluated once however often the function reads it."""
-    return F.get(F.transform(F.array(costly), function), 0)
-
-
 def decode_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` (in DDL) if ``text`` is one whole JSON object, else null.
 
@@ -45,7 +43,7 @@ def decode_object(text: Column, fields: str) -> Column:
         whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1) & well_formed
         return F.when(whole, F.get(parsed["values"], 0))
 
-    return _apply(only_object, F.from_json(document, schema, _STANDARD_JSON))
+    return let(F.from_json(document, schema, _STANDARD_JSON), only_object)
 
 
 def decode_any_object(text: Column) -> Column:
@@ -56,11 +54,7 @@ def decode_any_object(text: Column) -> Column:
         first, second = (F.try_variant_get(parsed, f"$.values[{index}]", "variant") for index in (0, 1))
         return F.when(text.rlike(r"^\s*+\{") & closed & second.isNull(), first)
 
-    return _apply(only_object, F.try_parse_json(_enclosed(text)))
-
-
-# Null fields are written out, and times keep their microseconds.
-ENCODING_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return let(F.try_parse_json(_enclosed(text)), only_object)
 
 
 def encode_object(*columns: Column | str) -> Column:

@@ -32,6 +32,12 @@ def to_int(text: Column, data_type: str = "int") -> Column:
     )
 
 
+def without_thousands_separators(text: Column) -> Column:
+    """``1,234`` as ``1234``. Commas that do not set off groups of three stay, as ``1,5`` may be a fraction."""
+    grouped = matches(text, r" *[+-]?[1-9]\d{0,2}(,\d{3})++(\.\d*+)? *")
+    return F.when(grouped, F.replace(text, F.lit(","))).otherwise(text)
+
+
 def narrow_to_int(number: Column) -> Column:
     """A whole number as a 32-bit integer, or null if it does not fit."""
     return F.when(number.between(-(2**31), 2**31 - 1), number).cast("int")

@@ -8,7 +8,7 @@ each team invites its members into one of its communities, which keeps a pass li
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import name_groups
@@ -29,41 +29,59 @@ def communities(network: Network, sweeps: int = 3) -> DataFrame:
     members = network.seats.groupBy("member").agg(degree).withColumn("label", F.col("member"))
     members, whole = materialize_measured(members, "communities", volume=F.sum("degree"))
     for _ in range(sweeps if whole["volume"] else 0):
-        members = _move(members, network, whole["volume"], unit="label", invite_by=["volume"])
-        members = _move(members, network, whole["volume"], unit="member", invite_by=["present", "volume"])
+        members = _merge_communities(members, network, whole["volume"])
+        members = _move_members(members, network, whole["volume"])
     return name_groups(members.select(F.col("member").alias("node"), "label"))
 
 
-def _move(members: DataFrame, network: Network, total_volume: int, unit: str, invite_by: Sequence[str]) -> DataFrame:
-    """Relabel each ``unit``, a member or a community, with the best of its own and the inviting communities.
+def _merge_communities(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
+    """Let each community join another as a whole. A team invites into its largest community."""
+    units = _with_volumes(members).withColumns({"unit": F.col("label"), "weight": F.col("volume")})
+    moves = _best_moves(_invitations(network.seats_of(units), prefer=["volume"]), F.col("present"), total_volume)
+    targets = materialize(moves.select(F.col("unit").alias("label"), "target"), "moves")
+    return members.join(targets, "label").select("member", "degree", F.col("target").alias("label"))
 
-    A team invites into the community that is greatest in ``invite_by``: its seats in the team
-    (``present``) or its summed degree (``volume``).
-    """
+
+def _move_members(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
+    """Let each member change community. A team invites into the one that holds most of its seats."""
+    units = _with_volumes(members).withColumns({"unit": F.col("member"), "weight": F.col("degree")})
+    moves = _best_moves(_invitations(network.seats_of(units), prefer=["present", "volume"]), F.lit(1), total_volume)
+    return materialize(moves.toDF("member", "degree", "label"), "communities")
+
+
+def _with_volumes(members: DataFrame) -> DataFrame:
+    """Add the ``volume`` of each member's community, which is the sum of its degrees."""
     volumes = materialize(members.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-    weight = F.col("volume" if unit == "label" else "degree")
-    units = members.join(volumes, "label").select(
-        "member", "label", "volume", F.col(unit).alias("unit"), weight.alias("weight")
-    )
-    # A team is the byline of one work, which bounds these windows.
-    seats = (
-        network.seats_of(units)
-        .where(F.col("size") > 1)
-        .repartition("team")
+    return members.join(volumes, "label")
+
+
+def _invitations(seats: DataFrame, prefer: Sequence[str]) -> DataFrame:
+    """A row per seat and ``choice`` of community: its own, and the one of its team that is greatest in ``prefer``.
+
+    ``present`` counts a community's seats in the team. A team is the byline of one work, which bounds the windows.
+    """
+    inviting = F.max_by("community", F.struct(*prefer, "label")).over(Window.partitionBy("team"))
+    return (
+        seats.repartition("team")
         .withColumn("present", F.count("*").over(Window.partitionBy("team", "label")))
         .withColumn("community", F.struct("label", "volume", "present"))
-        .withColumn("inviting", F.max_by("community", F.struct(*invite_by, "label")).over(Window.partitionBy("team")))
+        .withColumn("inviting", inviting)
+        .withColumn("choice", F.explode(F.array_distinct(F.array("community", "inviting"))))
     )
-    choices = seats.withColumn("choice", F.explode(F.array_distinct(F.array("community", "inviting"))))
+
+
+def _best_moves(choices: DataFrame, own_seats: Column, total_volume: int) -> DataFrame:
+    """For each ``unit`` that can move, with its ``weight``, the ``target`` community where modularity gains most.
+
+    A unit that stays is not tied to itself, so its ``own_seats`` in a team and its weight are left out there.
+    """
     stays = F.col("choice.label") == F.col("label")
-    own_seats = F.col("present") if unit == "label" else F.lit(1)
     companions = F.col("choice.present") - F.when(stays, own_seats).otherwise(0)
     other_volume = F.col("choice.volume") - F.when(stays, F.col("weight")).otherwise(0)
+    tie = F.floor(F.col("works") * companions * _TIE_UNITS / F.greatest(F.col("size") - 1, F.lit(1)))
     ties = choices.groupBy(
         "unit", "weight", F.col("choice.label").alias("target"), stays.alias("stays"), other_volume.alias("others")
-    ).agg(F.sum(F.floor(F.col("works") * companions * _TIE_UNITS / (F.col("size") - 1))).alias("tie"))
+    ).agg(F.sum(tie).alias("tie"))
 
     gain = F.col("tie") / _TIE_UNITS - F.col("weight") / total_volume * F.col("others")
-    best = ties.groupBy("unit").agg(F.max_by("target", F.struct(gain, "stays", "target")).alias("target"))
-    moved = members.join(materialize(best, "moves"), F.col(unit) == F.col("unit"), "left")
-    return materialize(moved.select("member", "degree", F.coalesce("target", "label").alias("label")), "communities")
+    return ties.groupBy("unit", "weight").agg(F.max_by("target", F.struct(gain, "stays", "target")).alias("target"))

@@ -18,13 +18,14 @@ def distances_from(network: Network, origins: DataFrame) -> DataFrame:
 
     Each pass writes only the members it newly reached. Ties go both ways, so those found from one level
     lie in the level before, the same or the next, and no set of all visited members has to be joined.
+    Both sides of every join are stored, so a level that proves small is found without shuffling the seats.
     """
     frontier = materialize(origins.select("member", F.lit(0).alias("distance")), "level")
     levels, just_seen = [frontier], frontier
     for distance in count(1):
-        teams = network.seats_of(frontier).select("team").distinct()
-        neighbours = network.seats.join(teams, "team", "semi").select("member").distinct()
-        reached = neighbours.join(just_seen, "member", "anti").withColumn("distance", F.lit(distance))
+        teams = materialize(network.seats.join(frontier, "member", "semi").select("team"), "teams")
+        neighbours = network.seats.join(teams, "team", "semi").join(just_seen, "member", "anti")
+        reached = neighbours.select("member").distinct().withColumn("distance", F.lit(distance))
         reached, found = materialize_measured(reached, "level", members=F.count("*"))
         if not found["members"]:
             return union_batches(*levels)

@@ -32,12 +32,11 @@ class Network:
 
     @classmethod
     def of(cls, works: DataFrame, members: str) -> "Network":
-        """From a ``work_id`` and the distinct ``members`` of each work. Works by the same members are one team."""
-        teams = works.groupBy(F.sort_array(members).alias("members")).agg(
-            F.min("work_id").alias("team"), F.count("*").alias("works")
-        )
-        sized = teams.withColumn("size", F.array_size("members"))
-        seats = sized.select("team", F.posexplode("members").alias("seat_no", "member"), "size", "works")
+        """From each work's list of distinct ``members``. Works by the same members are one team."""
+        teams = works.groupBy(F.sort_array(members).alias("members")).agg(F.count("*").alias("works"))
+        # A team's number only tells it from the others, and is stored before anything relies on it.
+        numbered = teams.withColumns({"team": F.monotonically_increasing_id(), "size": F.array_size("members")})
+        seats = numbered.select("team", F.posexplode("members").alias("seat_no", "member"), "size", "works")
         seats = materialize(seats, "seats")
         return cls(seats, HotKeys.of(seats, "member"))
 

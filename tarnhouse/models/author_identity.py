@@ -30,7 +30,9 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
     spellings = materialize(_spellings(mentions), "spellings")
     mentions = mentions.join(spellings.select("author_name", "form", "initial_form"), "author_name")
 
-    expansions = materialize(_expansions(_clues(mentions)), "expansions")
+    in_question = spellings.where(F.col("form") == F.col("initial_form")).select("initial_form")
+    clues = materialize(_clues(mentions, in_question), "clues")
+    expansions = materialize(_expansions(clues), "expansions")
     identity = F.coalesce("full_form", "form").alias("identity")
     credited = mentions.join(expansions, "form", "left").groupBy(identity)
     person_works = materialize(credited.agg(F.count_distinct("work_id").alias("person_works")), "person-works")
@@ -66,8 +68,11 @@ def _spellings(mentions: DataFrame) -> DataFrame:
     return read.select("author_name", "works", form.alias("form"), initial_form(words).alias("initial_form"))
 
 
-def _clues(mentions: DataFrame) -> DataFrame:
-    """What is known of each form: its institutions, and who led, closed or stood next to it in a byline."""
+def _clues(mentions: DataFrame, in_question: DataFrame) -> DataFrame:
+    """What is known of each form whose ``initial_form`` is in question.
+
+    A ``clue`` is one of its institutions, or someone who led, closed or stood next to it in a byline.
+    """
     byline = Window.partitionBy("work_id").orderBy("pos")
     whole_byline = byline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     close = F.array(
@@ -76,12 +81,12 @@ def _clues(mentions: DataFrame) -> DataFrame:
         F.lag("form").over(byline),
         F.lead("form").over(byline),
     )
+    questioned = mentions.withColumn("close", close).join(in_question, "initial_form", "semi")
+
     coauthors = F.transform(F.array_remove("close", F.col("form")), lambda form: F.concat(F.lit("with "), form))
-    posts = F.transform(F.coalesce("institutions", F.array()), lambda name: F.concat(F.lit("at "), F.lower(F.trim(name))))
-    clues = mentions.withColumn("close", close).select(
-        "form", "initial_form", F.explode(F.concat(coauthors, posts)).alias("clue")
-    )
-    return require(clues, "initial_form", "clue").distinct()
+    posts = F.transform("institutions", lambda name: F.concat(F.lit("at "), F.lower(F.trim(name))))
+    clue = F.explode(F.concat(coauthors, F.coalesce(posts, F.array()))).alias("clue")
+    return require(questioned.select("form", "initial_form", clue), "clue").distinct()
 
 
 def _expansions(clues: DataFrame) -> DataFrame:

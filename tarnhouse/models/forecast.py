@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import array_count, array_mean, array_median
+from tarnhouse.functions.binding import let
+from tarnhouse.operators.relational import with_column_once
 from tarnhouse.operators.series import MONTHS, SERIES, series_years
 
 MIN_TRAINING_MONTHS = 24
@@ -43,27 +45,36 @@ def forecast_port_traffic(crossings: DataFrame, first_month: date) -> DataFrame:
 
 def _fit(years: DataFrame, forecast_year: int) -> DataFrame:
     """Each series' ``level`` and twelve ``factors``, and the ``actuals`` of the year to forecast."""
-    non_negative = F.transform("totals", lambda total: F.when(total < 0, 0).otherwise(total))
-    training = years.withColumn("known", F.when(F.col("year") < forecast_year, non_negative))
-    training = training.withColumn("mean", F.when(array_count("known") >= MIN_MONTHS_PER_YEAR, array_mean("known")))
-
-    # A series' history has one entry per calendar year, however many counts were filed.
-    series = training.groupBy(*SERIES).agg(
-        F.sum(array_count("known")).alias("months"),
-        F.array(*(_seasonal_factor(index) for index in MONTHS)).alias("factors"),
-        F.sort_array(F.collect_list(F.struct("year", "known")))["known"].alias("history"),
+    # A series' list has one entry per calendar year, however many counts were filed.
+    series = years.groupBy(*SERIES).agg(
+        F.collect_list(F.when(F.col("year") < forecast_year, F.struct("year", "totals"))).alias("training"),
         F.max(F.when(F.col("year") == forecast_year, F.col("totals"))).alias("actuals"),
     )
-    without_seasons = F.transform(F.array_compact("history"), lambda year: F.zip_with(year, "factors", F.try_divide))
+    history = F.transform(F.sort_array("training")["totals"], _non_negative)
+    known = series.where(array_count(F.flatten("training.totals")) >= MIN_TRAINING_MONTHS)
+    seasonal = with_column_once(known.withColumn("history", history), "factors", _seasonal_factors(F.col("history")))
+
+    without_seasons = F.transform("history", lambda year: F.zip_with(year, "factors", F.try_divide))
     latest = F.slice(F.array_compact(F.flatten(without_seasons)), -LEVEL_MONTHS, LEVEL_MONTHS)
-    return (
-        series.where(F.col("months") >= MIN_TRAINING_MONTHS)
-        .withColumn("latest", latest)
-        .select(*SERIES, array_median("latest").alias("level"), "factors", "actuals")
-    )
+    return seasonal.select(*SERIES, array_median(latest).alias("level"), "factors", "actuals")
+
+
+def _non_negative(totals: Column) -> Column:
+    return F.transform(totals, lambda total: F.when(total < 0, 0).otherwise(total))
+
+
+def _seasonal_factors(history: Column) -> Column:
+    """For each month of the year, the median of its ratios to the mean month of their years."""
+
+    def ratios_within(year: Column) -> Column:
+        mean = F.when(array_count(year) >= MIN_MONTHS_PER_YEAR, array_mean(year))
+        return F.zip_with(year, F.array_repeat(mean, len(MONTHS)), F.try_divide)
+
+    def factor(ratios: Column) -> Column:
+        seen = F.array_size(ratios)
+        return (seen * F.zeroifnull(array_median(ratios)) + PRIOR_YEARS) / (seen + PRIOR_YEARS)
 
+    def by_month(ratios: Column) -> Column:
+        return F.transform(F.lit(list(MONTHS)), lambda index: F.array_compact(F.transform(ratios, lambda r: r[index])))
 
-def _seasonal_factor(index: int) -> Column:
-    ratio = F.try_divide(F.col("known")[index], "mean")
-    years = F.count(ratio)
-    return (years * F.zeroifnull(F.median(ratio)) + PRIOR_YEARS) / (years + PRIOR_YEARS)
+    return F.transform(let(F.transform(history, ratios_within), by_month), factor)

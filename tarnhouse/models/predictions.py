@@ -2,12 +2,11 @@
 
 The models learn from works published before a cut-off day and score the others. Each has one weight per
 common trait. That is few enough to solve for exactly in a handful of passes, however many works there
-are, and scoring is a sum inside the plan. A rare or unseen trait weighs nothing.
+are. A rare or unseen trait weighs nothing.
 """
 
-import json
-from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
@@ -16,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
-from tarnhouse.operators.relational import commonest
-from tarnhouse.operators.work_versions import current_works
+from tarnhouse.operators.relational import commonest, require
+from tarnhouse.operators.work_versions import fetches, last_fetches
 from tarnhouse.sources.scratch import materialize_measured
 
 # The solver adds up a matrix of traits by traits in each task: 1 MB at this size.
@@ -30,39 +29,18 @@ PRIOR_WORKS = 20
 _DECIMALS = 6
 
 
-@dataclass(frozen=True)
-class TraitModel:
-    """A linear model: the ``intercept`` plus the ``weights`` of a work's traits."""
-
-    intercept: float
-    weights: dict[str, float] = field(default_factory=dict)
-
-    @classmethod
-    def fit(cls, learner: Estimator, training: DataFrame) -> "TraitModel":
-        """Learn the ``label`` from the commonest ``traits``."""
-        vocabulary = commonest(training, F.explode("traits"), MAX_TRAITS)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
-        model = learner.fit(encoder.transform(training))
-        return cls(model.intercept, dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)))
-
-    def score(self) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "MAP<STRING, DOUBLE>")
-        return F.aggregate("traits", F.lit(self.intercept), lambda total, trait: total + F.zeroifnull(weights[trait]))
-
-
 def predict_open_access(raw: DataFrame, cutoff: date) -> DataFrame:
     """The ``probability`` of open access for each work not trained on, by logistic regression."""
-    works = current_works(raw, "publication_date", work_fields.is_open_access(), _traits())
+    works = _described_works(raw).select("work_id", "publication_date", "is_open_access", _traits())
     works, known = _label_before(works, F.col("is_open_access").cast("double"), cutoff)
     if known["spread"]:
         # The variance of a yes-or-no label is at most a quarter, which scales the penalty.
         learner = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_WORKS / 4 / known["works"], tol=0.01)
-        model = TraitModel.fit(learner, works.where(F.col("label").isNotNull()))
-        probability = 1 / (1 + F.exp(-model.score()))
+        scored = _fit_and_score(learner, works)
     else:
-        probability = F.lit(known["mean"] if known["works"] else 0.5)
-    scored = works.where(F.col("label").isNull())
-    return scored.select("work_id", "is_open_access", F.round(probability, _DECIMALS).alias("probability"))
+        scored = works.withColumn("prediction", F.lit(known["mean"] if known["works"] else 0.5))
+    probability = F.round("prediction", _DECIMALS).alias("probability")
+    return scored.where(F.col("label").isNull()).select("work_id", "is_open_access", probability)
 
 
 def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
@@ -73,19 +51,27 @@ def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
     """
     citations = F.col("cited_by_count")
     traits = _traits(
-        age=F.array(_magnitude(F.datediff("ingest_ts", "publication_date"))),
-        open=F.array(work_fields.is_open_access()),
+        age=F.array(_magnitude(F.datediff("ingest_ts", "publication_date"))), open=F.array("is_open_access")
+    )
+    works = _described_works(raw).select(
+        "work_id", "publication_date", F.when(citations >= 0, citations).alias("cited_by_count"), traits
     )
-    works = current_works(raw, "publication_date", F.when(citations >= 0, citations).alias("cited_by_count"), traits)
     works, known = _label_before(works, F.log1p(citations), cutoff)
     if known["spread"]:
         learner = LinearRegression(solver="normal", regParam=PRIOR_WORKS / known["works"], standardization=False)
-        model = TraitModel.fit(learner, works.where(F.col("label").isNotNull()))
+        scored = _fit_and_score(learner, works)
     else:
-        model = TraitModel(known["mean"] or 0.0)
-    predicted = F.least(F.expm1(F.greatest(model.score(), F.lit(0.0))), F.lit(2.0**31))
-    scored = works.where(F.col("publication_date") >= cutoff)
-    return scored.select("work_id", "cited_by_count", F.round(predicted, _DECIMALS).alias("predicted"))
+        scored = works.withColumn("prediction", F.lit(known["mean"] or 0.0))
+    expected = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(2.0**31))
+    predicted = F.round(expected, _DECIMALS).alias("predicted")
+    return scored.where(F.col("publication_date") >= cutoff).select("work_id", "cited_by_count", predicted)
+
+
+def _described_works(raw: DataFrame) -> DataFrame:
+    """Each work's last fetch with the fields that traits come from, so that they are worked out once per work."""
+    return last_fetches(
+        fetches(raw, "publication_date", "cited_by_count", "authorships", "concepts", work_fields.is_open_access())
+    )
 
 
 def _traits(**further: Column) -> Column:
@@ -110,7 +96,7 @@ def _magnitude(number: Column) -> Column:
     return F.floor(F.log2(F.greatest(number, F.lit(1))))
 
 
-def _label_before(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, dict]:
+def _label_before(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, dict[str, Any]]:
     """Give a ``label`` only to works published before the cut-off. Also returns their number, mean and spread."""
     return materialize_measured(
         works.withColumn("label", F.when(F.col("publication_date") < cutoff, label)),
@@ -119,3 +105,10 @@ def _label_before(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFr
         mean=F.avg("label"),
         spread=F.max("label") - F.min("label"),
     )
+
+
+def _fit_and_score(learner: Estimator, works: DataFrame) -> DataFrame:
+    """Learn from the commonest ``traits`` of the works with a ``label``, and give every work a ``prediction``."""
+    vocabulary = commonest(require(works, "label"), F.explode("traits"), MAX_TRAITS)
+    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(works)
+    return learner.fit(require(encoded, "label")).transform(encoded)

@@ -59,9 +59,10 @@ def ingested_works(
     """
     facts = _page_facts(runs, pages, HotKeys.of(pages, "run_id"), rules)
     contributing = _deciding_pages(facts, rules).where((F.col("recent") > 0) & ~_has_failed())
-    bodies = pages.dropDuplicates(PAGE_KEY).join(contributing.select(*PAGE_KEY, "as_of", "taken_before"), PAGE_KEY)
+    # JSON compresses so well that Spark could take the bodies for small enough to broadcast.
+    bodies = pages.dropDuplicates(PAGE_KEY).hint("merge")
 
-    decoded = decode_pages(bodies, work_fields)
+    decoded = decode_pages(bodies.join(contributing.select(*PAGE_KEY, "as_of", "taken_before"), PAGE_KEY), work_fields)
     listed = decoded.select("run_id", "as_of", "taken_before", F.posexplode(_recent_results(rules)))
     position = (F.col("taken_before") + F.col("pos") + 1).cast("int")
     return listed.where(position <= rules.cap).select("run_id", "as_of", position.alias("position"), "col.*")

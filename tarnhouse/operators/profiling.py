@@ -1,17 +1,14 @@
-"""Measurements of the raw data's quality, taken before it is trusted."""
+"""Measurements of the crossing counts' quality, taken before they are trusted."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tarnhouse.functions import work_fields
 from tarnhouse.functions.dates import CROSSING_DATE_FORMATS, SHORT_MONTH, parse_date, parse_date_any
-from tarnhouse.functions.numbers import matches
+from tarnhouse.functions.places import parse_point
 
 POINT_TOLERANCE_DEGREES = 0.0001
 
-_POINT = r"POINT \(-?\d++(\.\d++)? -?\d++(\.\d++)?\)"
-
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column: the rows, the nulls, the exact distinct values and the count of the commonest.
@@ -63,11 +60,10 @@ def date_spellings(raw_crossings: DataFrame) -> DataFrame:
 def point_coordinate_check(raw_crossings: DataFrame, tolerance: float = POINT_TOLERANCE_DEGREES) -> DataFrame:
     """Per port, how many rows have a point that agrees with their coordinates, differs, or is lacking."""
     places = raw_crossings.groupBy("port_name", "state", "latitude", "longitude", "point_text").count()
-    point = F.col("point_text")
-    has_point = F.coalesce(matches(point, _POINT), F.lit(False))
+    latitude, longitude = parse_point(F.col("point_text"))
+    has_point = latitude.isNotNull()
     has_coordinates = _is_number(F.col("latitude")) & _is_number(F.col("longitude"))
-    x, y = (F.split(point, r"[ ()]+")[part].cast("double") for part in (1, 2))
-    close = (F.abs(x - F.col("longitude")) <= tolerance) & (F.abs(y - F.col("latitude")) <= tolerance)
+    close = F.greatest(F.abs(latitude - F.col("latitude")), F.abs(longitude - F.col("longitude"))) <= tolerance
     verdict = (
         F.when(has_point & has_coordinates, F.when(close, "same").otherwise("different"))
         .when(has_point, "point_only")
@@ -89,43 +85,5 @@ def repeated_crossing_reports(crossings: DataFrame) -> DataFrame:
     return reports.where(F.col("row_count") > 1)
 
 
-def work_field_coverage(raw_works: DataFrame) -> DataFrame:
-    """Per day of arrival, how many records lack each field, and how many lose institutions when flattened."""
-    has_institution = F.array_max(work_fields.affiliations()["display_name"]).isNotNull()
-    gaps = {
-        "no_id": F.col("id").isNull(),
-        "no_title": F.col("title").isNull(),
-        "no_doi": F.col("doi").isNull(),
-        "no_access_flag": work_fields.is_open_access().isNull(),
-        "no_authors": F.array_max(work_fields.byline()).isNull(),
-        "no_institutions": ~has_institution,
-        "institutions_lost": F.flatten("authorships.institutions").isNull() & has_institution,
-    }
-    return raw_works.groupBy(F.to_date("ingest_ts").alias("ingest_date")).agg(
-        F.count("*").alias("records"), *(F.count_if(gap).alias(name) for name, gap in gaps.items())
-    )
-
-
-def refetch_rate_by_day(raw_works: DataFrame) -> DataFrame:
-    """Per day of arrival, how much of the feed was new and how much fetched known works again."""
-    known = raw_works.where(F.col("id").isNotNull())
-    work_days = known.groupBy("id", F.to_date("ingest_ts").alias("ingest_date")).agg(
-        F.count("*").alias("deliveries"), F.count_distinct("record_id").alias("fetches")
-    )
-    # However often a work is fetched, its window holds one row per day.
-    is_new = F.col("ingest_date") == F.min("ingest_date").over(Window.partitionBy("id"))
-    days = (
-        work_days.withColumn("is_new", is_new)
-        .groupBy("ingest_date")
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("fetches").alias("fetches"),
-            F.count("*").alias("works"),
-            F.count_if("is_new").alias("new_works"),
-        )
-    )
-    return days.withColumn("refetch_rate", (F.col("fetches") - F.col("new_works")) / F.col("fetches"))
-
-
 def _is_number(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import CROSSING_DATE_FORMATS, parse_date, parse_date_any
+from tarnhouse.functions.csv_text import cell_count
+from tarnhouse.functions.dates import CROSSING_DATE_FORMATS, SHORT_MONTH, parse_date, parse_date_any, tidy_date
 from tarnhouse.functions.json_text import decode_object, is_blank
-from tarnhouse.functions.numbers import to_int
+from tarnhouse.functions.numbers import to_int, without_thousands_separators
+from tarnhouse.operators.cleaning import clean_crossings
+from tarnhouse.operators.csv_lines import data_lines, file_headers
 from tarnhouse.operators.relational import require, with_column_once
+from tarnhouse.sources.scratch import materialize
 
 
 def faulty_crossings(raw: DataFrame, date_formats: Sequence[str] = CROSSING_DATE_FORMATS) -> DataFrame:
@@ -24,6 +28,36 @@ def faulty_crossings(raw: DataFrame, date_formats: Sequence[str] = CROSSING_DATE
     return faulty.withColumn("dropped", F.col("reason") != "bad_value")
 
 
+def rescued_crossings(faulty: DataFrame) -> DataFrame:
+    """The rows of :func:`faulty_crossings` that have a date and a count when read leniently, cleaned.
+
+    Only spellings with one possible meaning are accepted: padding, a time of day, one-digit days and
+    months, short month names and thousands separators. Each row keeps its ``reason`` and ``dropped``.
+    """
+    repairs = {
+        "date_text": tidy_date(F.col("date_text")),
+        "value_text": without_thousands_separators(F.col("value_text")),
+    }
+    return require(clean_crossings(faulty.withColumns(repairs), (*CROSSING_DATE_FORMATS, SHORT_MONTH)), "value")
+
+
+def misshapen_csv_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that do not fit their file's header, with their cells, the header's, and the ``reason``.
+
+    Loading pads short lines and cuts long ones without a word, though a stray comma shifts every cell after it.
+    """
+    cells, expected = F.col("cells"), F.array_size("names")
+    reason = (
+        F.when(F.col("line_text") == F.col("header"), "repeated_header")
+        .when(cells < expected, "too_few_cells")
+        .when(cells > expected, "too_many_cells")
+    )
+    data = data_lines(lines, materialize(file_headers(lines), "csv-headers"))
+    counted = with_column_once(data, "cells", cell_count(F.col("line_text")))
+    judged = counted.select(*lines.columns, cells, expected.alias("header_cells"), reason.alias("reason"))
+    return require(judged, "reason")
+
+
 def rejected_work_lines(lines: DataFrame) -> DataFrame:
     """The non-blank landed lines that give no cleaned work, each with the first ``reason``."""
     text = F.col("line_text")

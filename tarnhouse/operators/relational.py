@@ -1,7 +1,7 @@
 """General building blocks. None of them sends all rows of one key to one task."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +27,11 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def union_labelled(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Concatenate parts under a first column, named ``label``, that holds each part's key."""
+    return union_batches(*(part.select(F.lit(key).alias(label), "*") for key, part in parts.items()))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys with null matching null. The result has the left side's key columns."""
     renamed = {key: f"right_{key}" for key in keys}

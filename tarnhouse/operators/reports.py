@@ -6,7 +6,7 @@ Totals add up all measures alike, and are null where a group has no readable cou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.relational import ascending, sort_largest_first, top_k
+from tarnhouse.operators.relational import ascending, require, sort_largest_first, top_k
 
 SUMMARY_KEY = ("state", "border", "measure")
 
@@ -29,12 +29,12 @@ def top_cited_works(works: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most-cited distinct rows. A work fetched with two different counts is two rows.
 
     Those rows are all among the ones with the ``k`` highest counts. Finding these counts first, in a
-    narrow scan, spares the shuffle of every title and byline that removing repeats would take.
+    narrow scan, spares the shuffle of every title and byline that removing repeats would take, and lets
+    Parquet's statistics skip the parts of a stored table that hold none of them.
     """
-    # Unknown counts rank below every 32-bit number.
-    rank = F.coalesce(F.col("cited_by_count"), F.lit(-(2**32)))
-    highest = top_k(works.select(rank.alias("rank")).distinct(), "rank", k)
-    contenders = works.where(rank >= highest.agg(F.min("rank")).scalar())
+    counts = require(works, "cited_by_count").select("cited_by_count").distinct()
+    highest = [count for (count,) in top_k(counts, "cited_by_count", k).collect()]
+    contenders = works.where(F.col("cited_by_count") >= min(highest)) if 0 < k == len(highest) else works
     listed = contenders.select("title", "cited_by_count", "author_names", "institution_names")
     return top_k(listed.distinct(), "cited_by_count", k)
 

@@ -42,6 +42,24 @@ def standing_revisions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return _last_uploaded(union_batches(require(stored, "revision_id"), winners))
 
 
+def revision_audit(history: DataFrame, winners: DataFrame) -> DataFrame:
+    """What each winning revision does to the history: the rows and total it replaces, and the net ``change``."""
+    replaced = (
+        _replaced_history(history, winners)
+        .groupBy(*REPORT_KEY)
+        .agg(F.count("*").alias("replaced_rows"), F.sum("value").alias("old_total"))
+    )
+    return join_null_safe(winners, replaced, REPORT_KEY, "left").select(
+        "revision_id",
+        "uploaded_at",
+        *REPORT_KEY,
+        F.zeroifnull("replaced_rows").alias("replaced_rows"),
+        "old_total",
+        F.col("value").alias("new_value"),
+        (F.zeroifnull("value") - F.zeroifnull("old_total")).alias("change"),
+    )
+
+
 def summarize_history(crossings: DataFrame) -> DataFrame:
     """The charting summary in a form that can be updated: each figure ``_before`` and ``_after`` revisions.
 
@@ -58,8 +76,8 @@ def revise_summary(summary: DataFrame, history: DataFrame, winners: DataFrame) -
     Only the winners and the history rows that they replace are added up. The update starts from the
     ``_before`` figures, so running it again does not count a revision twice.
     """
-    replaced = join_null_safe(history, winners.select(*REPORT_KEY), REPORT_KEY, "semi")
-    removed = _figures(replaced).withColumns({part: -F.col(part) for part in _SUMMARY_PARTS})
+    replaced = _figures(_replaced_history(history, winners))
+    removed = replaced.withColumns({part: -F.col(part) for part in _SUMMARY_PARTS})
     groups = union_batches(summary, removed, _figures(winners)).groupBy(*SUMMARY_KEY)
     revised = groups.agg(
         *(F.zeroifnull(F.sum(f"{part}_before")).alias(f"{part}_before") for part in _SUMMARY_PARTS),
@@ -69,6 +87,10 @@ def revise_summary(summary: DataFrame, history: DataFrame, winners: DataFrame) -
     return revised.withColumns(totals)
 
 
+def _replaced_history(history: DataFrame, winners: DataFrame) -> DataFrame:
+    return join_null_safe(history, winners.select(*REPORT_KEY), REPORT_KEY, "semi")
+
+
 def _last_uploaded(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, REPORT_KEY, ("uploaded_at", "revision_id"))
 

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tarnhouse.functions.csv_text import CSV_DIALECT, header_cells, positional_schema
-from tarnhouse.functions.dates import parse_date
+from tarnhouse.functions.csv_text import CSV_DIALECT, positional_schema
+from tarnhouse.functions.dates import folder_date, parse_date
 from tarnhouse.functions.json_text import decode_any_object
 from tarnhouse.functions.numbers import DECIMAL, INTEGER, matches, narrow_to_int
+from tarnhouse.operators.csv_lines import data_lines, file_headers
 from tarnhouse.operators.relational import with_column_once
+from tarnhouse.schemas import WORK
 from tarnhouse.session import session_settings
 from tarnhouse.sources.literals import literal_rows
 from tarnhouse.sources.scratch import materialize_measured
@@ -23,6 +25,9 @@ _NARROWEST_FIRST = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _
 # How the merged types of JSON values are reported. Mixed and always-null values are text.
 _JSON_LEAF_TYPES = {"boolean": "boolean", "long": "bigint", "decimal": "double", "double": "double"}
 
+# The kinds of JSON values, by the type that Spark gives them. All other types are numbers.
+_JSON_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "text", "ARRAY": "list", "OBJECT": "object"}
+
 # Names that differ in case are different fields, and of a repeated name the last counts.
 _JSON_NAME_RULES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -41,15 +46,9 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``; a file's first non-blank line is its
     header. All files are inferred in the same job, and a large file is spread over many tasks.
     """
-    filled = lines.where(F.trim("line_text") != "")
-    headers = filled.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), header_cells(F.min_by("line_text", "line_no")).alias("names")
-    )
-    headers, widest = materialize_measured(headers, "csv-headers", width=F.max(F.array_size("names")))
-
-    data = filled.join(headers.drop("names"), "file_name").where(F.col("line_no") > F.col("header_no"))
-    width = widest["width"] or 1
-    parsed = with_column_once(data, "row", F.from_csv("line_text", positional_schema(width), CSV_DIALECT))
+    headers, widest = materialize_measured(file_headers(lines), "csv-headers", width=F.max(F.array_size("names")))
+    row = F.from_csv("line_text", positional_schema(widest["width"] or 1), CSV_DIALECT)
+    parsed = with_column_once(data_lines(lines, headers), "row", row)
     cells = parsed.select("file_name", F.posexplode(F.array("row.*")).alias("index", "cell"))
     fits = cells.groupBy("file_name", "index").agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fits"))
 
@@ -79,6 +78,28 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     return literal_rows(spark, rows, _FIELDS)
 
 
+def json_field_drift(lines: DataFrame, declared: str = WORK) -> DataFrame:
+    """For each top-level ``field`` and ``kind`` of value: its lines, and the first and last day it was delivered.
+
+    This shows when the feed began or ceased to send a field, which fields change their type, and which
+    ones cleaning skips because they are not ``declared``. ``lines`` has ``file_path`` and ``line_text``.
+    """
+    spark = lines.sparkSession
+    with session_settings(spark, _JSON_NAME_RULES):
+        records = lines.select(
+            folder_date(F.col("file_path")).alias("day"), decode_any_object(F.col("line_text")).alias("record")
+        )
+    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
+    typed = fields.select("day", "key", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type"))
+    kind = F.coalesce(*(F.when(F.col("type") == name, kind) for name, kind in _JSON_KINDS.items()), F.lit("number"))
+    return typed.groupBy(F.col("key").alias("field"), kind.alias("kind")).agg(
+        F.col("key").isin(StructType.fromDDL(declared).names).alias("is_declared"),
+        F.count("*").alias("line_count"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    )
+
+
 def _fitting_types(cell: Column) -> Column:
     """The bits of all types that a cell fits; null for an empty cell, which says nothing."""
     whole = cell.try_cast("bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.relational import join_null_safe
+from tarnhouse.sources.scratch import materialize
 
 # Rows are counted per hash slot rather than per key, so finding hot keys shuffles and collects little.
 SLOTS = 2**14
@@ -74,5 +75,12 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return join_skewed(rows, groups, keys)
 
 
+def in_ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut rows into consecutive blocks of even size, numbered in ``block``, for windows too long for one task."""
+    ranged = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    # The ranges are estimated anew in every query, so the blocks are stored before they are used twice.
+    return materialize(ranged, "blocks")
+
+
 def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.operators.skew import in_ordered_blocks
 
 
 def number_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -23,13 +23,10 @@ def number_stretches_in_blocks(
 ) -> DataFrame:
     """The result of :func:`number_stretches`, for histories too long for one task.
 
-    Range partitioning cuts them into consecutive blocks of even size, and stretches are numbered within
-    each block. A window over one row per block then finds each block's offset, joining a stretch that
-    continues across the boundary.
+    They are cut into consecutive blocks, and stretches are numbered within each block. A window over one
+    row per block then finds each block's offset, joining a stretch that continues across the boundary.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
-    # The ranges are estimated anew in every query, so the blocks are stored before they are used twice.
-    numbered = number_stretches(materialize(ranged, "blocks"), [*keys, "block"], order, values)
+    numbered = number_stretches(in_ordered_blocks(rows, *keys, *order), [*keys, "block"], order, values)
 
     state = F.struct(*values)
     blocks = numbered.groupBy(*keys, "block").agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.places import is_plausible_position
 from tarnhouse.operators.relational import join_null_safe, largest_first, require, top_k_per_group
 from tarnhouse.operators.reports import total_crossings
 from tarnhouse.operators.series import PORT, SERIES
@@ -56,8 +57,7 @@ def port_directory(crossings: DataFrame) -> DataFrame:
     sites = crossings.groupBy(*SERIES, "latitude", "longitude").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), total_crossings()
     )
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    placed = latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    placed = is_plausible_position(F.col("latitude"), F.col("longitude"))
     position = F.max(F.when(placed, F.struct("last_date", "latitude", "longitude")))
     return sites.groupBy(*PORT).agg(
         F.min("first_date").alias("first_date"),

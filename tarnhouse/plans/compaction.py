@@ -1,9 +1,9 @@
 """Gathering the feed's many small files into few large ones per delivery day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import parse_date
+from tarnhouse.functions.dates import folder_date
 from tarnhouse.operators.relational import join_null_safe
 from tarnhouse.sources.scratch import materialize_measured
 
@@ -20,7 +20,7 @@ def compact_landed_files(lines: DataFrame, target: str, bytes_per_file: int = BY
     is written by many tasks. The report's lines, bytes and ``files_after`` are read from the new files.
     """
     spark = lines.sparkSession
-    dated = lines.where(F.trim("line_text") != "").withColumn(_DAY, _delivery_date(F.col("file_path")))
+    dated = lines.where(F.trim("line_text") != "").withColumn(_DAY, folder_date(F.col("file_path")))
     days = dated.groupBy(_DAY).agg(
         F.count_distinct("file_path").alias("files_before"),
         F.ceil(F.sum(F.octet_length("line_text")) / bytes_per_file).alias("files"),
@@ -31,15 +31,15 @@ def compact_landed_files(lines: DataFrame, target: str, bytes_per_file: int = BY
     tasks = max(planned["files"] // 4, spark.sparkContext.defaultParallelism)
     dealt = join_null_safe(dated, days, [_DAY]).select(_DAY, "line_text", file_no.alias("file_no"))
     dealt.repartition(tasks, _DAY, "file_no").drop("file_no").write.partitionBy(_DAY).text(target)
-
-    written = spark.read.schema(f"value STRING, {_DAY} STRING").text(target, lineSep="\n")
-    after = written.groupBy(F.to_date(_DAY).alias(_DAY)).agg(
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("value")).alias("byte_count"),
-        F.count_distinct("_metadata.file_name").alias("files_after"),
-    )
-    return join_null_safe(days.drop("files"), after, [_DAY])
+    return join_null_safe(days.drop("files"), _written_days(spark, target), [_DAY])
 
 
-def _delivery_date(file_path: Column) -> Column:
-    return parse_date(F.translate(F.regexp_extract(file_path, r"^(\d{4}/\d\d/\d\d)/", 1), "/", "-"))
+def _written_days(spark: SparkSession, target: str) -> DataFrame:
+    lines = spark.read.text(target, lineSep="\n", recursiveFileLookup=True)
+    files = lines.groupBy("_metadata.file_path").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes")
+    )
+    day = parse_date(F.regexp_extract("file_path", f"/{_DAY}=([^/]+)/[^/]+$", 1))
+    return files.groupBy(day.alias(_DAY)).agg(
+        F.sum("lines").alias("line_count"), F.sum("bytes").alias("byte_count"), F.count("*").alias("files_after")
+    )

@@ -25,6 +25,25 @@ WORKS_JOB = "works-clean"
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CleaningRules:
+    """The spellings accepted for crossing dates, and the least share of its rows that a run must keep.
+
+    An upload in an unforeseen spelling loses most of its rows without any error. With a
+    ``min_kept_share``, such a run fails instead of replacing a good table.
+    """
+
+    date_formats: Sequence[str] = CROSSING_DATE_FORMATS
+    min_kept_share: float = 0.0
+
+
+DEFAULT_RULES = CleaningRules()
+
+
+class TooFewRowsKept(RuntimeError):
+    """A cleaning run dropped more rows than its rules allow."""
+
+
 @dataclass(frozen=True)
 class CleaningRun:
     """A successful run: its log record, the table it wrote, and the schemas before and after."""
@@ -39,6 +58,7 @@ class CleaningRun:
         return self.table.read().limit(rows)
 
     def headline(self) -> str:
+        """The row counts in one line."""
         return f"{self.record.job_id} kept {self.record.records_cleaned} of {self.record.records_processed} rows"
 
     def report(self) -> str:
@@ -54,7 +74,12 @@ class CleaningRun:
 
 
 def run_cleaning(
-    job_id: str, source: Source, clean: Callable[[DataFrame], DataFrame], target: Table, log: RunLog
+    job_id: str,
+    source: Source,
+    clean: Callable[[DataFrame], DataFrame],
+    target: Table,
+    log: RunLog,
+    min_kept_share: float = 0.0,
 ) -> CleaningRun:
     """Replace ``target`` with the cleaned source. Both row counts are taken during that one pass.
 
@@ -62,40 +87,59 @@ def run_cleaning(
     """
     started = time.monotonic()
     read, kept, rows = Observation(), Observation(), F.count("*").alias("rows")
+
+    def audit() -> None:
+        if kept.get["rows"] < min_kept_share * read.get["rows"]:
+            raise TooFewRowsKept(f"{job_id} kept only {kept.get['rows']} of {read.get['rows']} rows.")
+
     try:
         raw = source.read()
         cleaned = clean(raw.observe(read, rows))
-        target.replace(cleaned.observe(kept, rows))
+        target.replace(cleaned.observe(kept, rows), audit)
     except Exception:
         log.record(job_id, source.path, FAILED, time.monotonic() - started)
         raise
     record = log.record(job_id, source.path, SUCCESS, time.monotonic() - started, read.get["rows"], kept.get["rows"])
     run = CleaningRun(record, target, raw.schema, cleaned.schema)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info(run.report())
+    logger.info(run.headline())
     return run
 
 
 def crossings_csv_etl(
-    spark: SparkSession, source: str, target: str, log: str, date_formats: Sequence[str] = CROSSING_DATE_FORMATS
+    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = DEFAULT_RULES
 ) -> CleaningRun:
     """Clean the CSV uploads under ``source`` into the table at ``target``. Unknown columns pass through."""
     uploads = Source(source, partial(read_crossing_uploads, spark, source))
-    clean = partial(clean_crossings, date_formats=date_formats)
-    return run_cleaning(CROSSINGS_JOB, uploads, clean, Table(spark, target), RunLog(spark, log))
+    return _clean_crossings(uploads, Table(spark, target), RunLog(spark, log), rules)
 
 
-def works_json_etl(spark: SparkSession, source: str, target: str, log: str) -> CleaningRun:
-    """Flatten the JSON lines at any depth under ``source`` into the table at ``target``."""
+def works_json_etl(
+    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = DEFAULT_RULES
+) -> CleaningRun:
+    """Flatten the JSON lines at any depth under ``source`` into the table at ``target``.
+
+    The schemas before and after and five cleaned rows go to the application's log.
+    """
     landed = Source(source, partial(read_json_tree, spark, source, WORK))
-    return run_cleaning(WORKS_JOB, landed, clean_works, Table(spark, target), RunLog(spark, log))
+    run = _clean_works(landed, Table(spark, target), RunLog(spark, log), rules)
+    logger.info(run.report())
+    return run
 
 
-def rebuild_crossings(lake: Lake) -> CleaningRun:
+def rebuild_crossings(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> CleaningRun:
     """Rebuild a lake's cleaned crossings from its whole raw zone."""
-    return run_cleaning(CROSSINGS_JOB, lake.raw_crossings(), clean_crossings, lake.cleaned(CROSSINGS), lake.run_log)
+    return _clean_crossings(lake.raw_crossings(), lake.cleaned(CROSSINGS), lake.run_log, rules)
 
 
-def rebuild_works(lake: Lake) -> CleaningRun:
+def rebuild_works(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> CleaningRun:
     """Rebuild a lake's cleaned works from its whole raw zone."""
-    return run_cleaning(WORKS_JOB, lake.raw_works(), clean_works, lake.cleaned(WORKS), lake.run_log)
+    return _clean_works(lake.raw_works(), lake.cleaned(WORKS), lake.run_log, rules)
+
+
+def _clean_crossings(source: Source, target: Table, log: RunLog, rules: CleaningRules) -> CleaningRun:
+    clean = partial(clean_crossings, date_formats=rules.date_formats)
+    return run_cleaning(CROSSINGS_JOB, source, clean, target, log, rules.min_kept_share)
+
+
+def _clean_works(source: Source, target: Table, log: RunLog, rules: CleaningRules) -> CleaningRun:
+    return run_cleaning(WORKS_JOB, source, clean_works, target, log, rules.min_kept_share)

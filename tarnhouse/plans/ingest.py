@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.paging import DEFAULT_RULES, IngestRules, ingested_works, unpack_pages
+from tarnhouse.operators.skew import join_skewed
 from tarnhouse.schemas import BACKFILLED_WORK, INGESTED_WORK
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.json_lines import RECORDS_PER_DELIVERY, append_json_lines
+from tarnhouse.sources.scratch import materialize
 
 _FOLDER = "run_month"
 
@@ -21,13 +23,15 @@ def ingest_works(
     """Append the works of all runs that have not landed any yet, and return their number.
 
     Each line has a work's eight fields, plus the run and position it came from. Those let a restarted
-    workflow skip what it already landed; only the month folders of the given runs are searched.
+    workflow skip what it already landed, without decoding those pages again. Only the month folders of
+    the given runs are searched.
     """
     spark = runs.sparkSession
     runs = runs.withColumn(_FOLDER, F.trunc(F.to_date("started_at"), "month"))
     if filesystem.has_data_files(spark, landing):
         landed = read_ingested(spark, landing).where(F.col(_FOLDER) >= runs.agg(F.min(_FOLDER)).scalar())
-        runs = runs.join(landed.select("run_id").distinct(), "run_id", "anti")
+        runs = materialize(runs.join(landed.select("run_id").distinct(), "run_id", "anti"), "new-runs")
+        pages = join_skewed(pages, runs.select("run_id"), ["run_id"], "semi")
 
     works = ingested_works(runs, pages, rules).withColumn(_FOLDER, F.trunc("as_of", "month")).drop("as_of")
     appended = Observation()

@@ -31,6 +31,7 @@ from tarnhouse.sources.tables import Table
 
 CROSSINGS = "border_crossing"
 WORKS = "works"
+CLEANED_TABLES = (CROSSINGS, WORKS)
 
 
 @dataclass(frozen=True)
@@ -59,15 +60,19 @@ class Lake:
         return cls(spark, root or new_folder(spark, "lake"), raw_tables)
 
     def path(self, *parts: str) -> str:
+        """A path below the root."""
         return posixpath.join(self.root, *parts)
 
     def cleaned(self, name: str) -> Table:
+        """A table of the cleaned zone, which need not exist yet."""
         return Table(self.spark, self.path("cleaned", name))
 
     def staged(self, name: str) -> Table:
+        """A table of the staging zone, which need not exist yet."""
         return Table(self.spark, self.path("processed", name))
 
     def warehouse(self) -> Warehouse:
+        """The catalog database that serves the cleaned tables."""
         return Warehouse(self.spark, self.path("warehouse"), self.database)
 
     def has_raw_table(self, name: str) -> bool:

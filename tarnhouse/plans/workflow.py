@@ -4,6 +4,7 @@ Stages run one after the other, and the first that fails stops the rest. Tables
 write is complete, and ingest skips what it has landed, so the cure for a failure is to start again.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -13,16 +14,23 @@ from pyspark.sql import DataFrame
 
 from tarnhouse.operators.relational import sort_largest_first
 from tarnhouse.operators.reports import summary_totals
-from tarnhouse.plans.etl import CROSSINGS_JOB, WORKS_JOB, CleaningRun, rebuild_crossings, rebuild_works
+from tarnhouse.plans import etl
+from tarnhouse.plans.crawling import crawl_cleaned_tables
+from tarnhouse.plans.etl import DEFAULT_RULES, CleaningRules, CleaningRun
 from tarnhouse.plans.ingest import ingest_works
-from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
+from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
 from tarnhouse.session import side_by_side
-from tarnhouse.sources.catalog import Warehouse
-from tarnhouse.sources.exports import export_csv
+from tarnhouse.sources.exports import export_csv, finished_exports
+from tarnhouse.sources.literals import literal_rows
+from tarnhouse.sources.run_log import FAILED, SUCCESS
 from tarnhouse.sources.scratch import materialize
 
 SUMMARY = "crossings_summary"
 
+_OUTCOME = "status STRING, failed_stage STRING, exports INT, crossing_rows BIGINT, works_rows BIGINT"
+
+logger = logging.getLogger(__name__)
+
 
 class StageFailed(RuntimeError):
     """A workflow stopped at ``stage``. The error that stopped it is the cause."""
@@ -42,18 +50,18 @@ class Refresh:
     export: str | None = None
 
 
-def refresh_lake(lake: Lake, ingest: bool = True) -> Refresh:
+def refresh_lake(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> Refresh:
     """Land the works of new ingest runs, if the lake has any, then rebuild both cleaned tables."""
     ingested = 0
     if ingest and lake.has_raw_table("ingest_runs"):
         with _stage("ingest"):
             ingested = ingest_works(lake.raw_table("ingest_runs"), lake.raw_table("api_pages"), lake.landed_works)
-    return Refresh(ingested, rebuild_cleaned_tables(lake))
+    return Refresh(ingested, rebuild_cleaned_tables(lake, rules))
 
 
-def refresh_warehouse(lake: Lake, ingest: bool = True) -> Refresh:
+def refresh_warehouse(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> Refresh:
     """Refresh the lake, update the catalog, and export the crossings summary as a new CSV result."""
-    refresh = refresh_lake(lake, ingest)
+    refresh = refresh_lake(lake, ingest, rules)
     with _stage("catalog"):
         warehouse = crawl_cleaned_tables(lake)
     with _stage("export"):
@@ -61,37 +69,44 @@ def refresh_warehouse(lake: Lake, ingest: bool = True) -> Refresh:
     return replace(refresh, summary=summary, export=export)
 
 
+def attempt_refresh(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Like :func:`refresh_warehouse`, but a failure is reported instead of raised.
+
+    The one row has the ``status``, any ``failed_stage``, and what readers now find: the number of
+    finished exports, and the rows of each cleaned table, which are null if it has never been written.
+    """
+    try:
+        refresh_warehouse(lake, ingest, rules)
+        status, failed_stage = SUCCESS, None
+    except StageFailed as failure:
+        logger.warning("%s %s", failure, failure.__cause__)
+        status, failed_stage = FAILED, failure.stage
+    exports = finished_exports(lake.spark, lake.path("results", SUMMARY))
+    rows = (table.read().count() if table.exists() else None for table in map(lake.cleaned, CLEANED_TABLES))
+    return literal_rows(lake.spark, [(status, failed_stage, len(exports), *rows)], _OUTCOME)
+
+
 def export_summary(lake: Lake, crossings: DataFrame) -> tuple[DataFrame, str]:
     """Write the crossings summary as a new CSV result. Returns the exported rows and their folder."""
     summary = sort_largest_first(materialize(summary_totals(crossings), "summary"), "total_crossings")
     return summary, export_csv(summary, lake.path("results", SUMMARY))
 
 
-def rebuild_cleaned_tables(lake: Lake) -> dict[str, CleaningRun]:
+def rebuild_cleaned_tables(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> dict[str, CleaningRun]:
     """Run both cleaning jobs side by side, and return their runs by table name."""
 
-    def run(stage: str, job: Callable[[Lake], CleaningRun]) -> CleaningRun:
+    def run(stage: str, job: Callable[[Lake, CleaningRules], CleaningRun]) -> CleaningRun:
         with _stage(stage):
-            return job(lake)
+            return job(lake, rules)
 
     crossings, works = side_by_side(
-        lake.spark, partial(run, CROSSINGS_JOB, rebuild_crossings), partial(run, WORKS_JOB, rebuild_works)
+        lake.spark,
+        partial(run, etl.CROSSINGS_JOB, etl.rebuild_crossings),
+        partial(run, etl.WORKS_JOB, etl.rebuild_works),
     )
     return {CROSSINGS: crossings, WORKS: works}
 
 
-def crawl_cleaned_tables(lake: Lake) -> Warehouse:
-    """Register or update both cleaned tables in the catalog. One that has gone is marked as deprecated."""
-    warehouse = lake.warehouse()
-    for name in (CROSSINGS, WORKS):
-        table = lake.cleaned(name)
-        if table.exists():
-            warehouse.crawl(name, table.location())
-        elif warehouse.has_table(name):
-            warehouse.deprecate(name)
-    return warehouse
-
-
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     try:

@@ -31,6 +31,11 @@ def yearly_by_border(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_by_border(_crossings(spark, data_dir))
 
 
+def crossings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by state, border and measure, largest first, without exporting them."""
+    return reports.crossings_summary(_crossings(spark, data_dir))
+
+
 def crossings_summary_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals over every combination of state, border and measure, for dashboards to drill into."""
     return reports.crossings_summary_slices(_crossings(spark, data_dir))

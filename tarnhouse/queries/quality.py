@@ -2,10 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.operators import paging, profiling, quarantine, run_health, schema_inference
-from tarnhouse.operators.cleaning import clean_crossings
-from tarnhouse.plans.lake import Lake
+from tarnhouse.operators import (
+    expectations,
+    feed_health,
+    paging,
+    port_names,
+    profiling,
+    quarantine,
+    revisions,
+    run_health,
+    schema_inference,
+)
+from tarnhouse.operators.cleaning import clean_crossings, clean_works
+from tarnhouse.operators.relational import union_labelled
+from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
 from tarnhouse.sources.raw_tables import read_raw_table
+from tarnhouse.sources.scratch import materialize
 
 
 def quarantine_crossings(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -15,6 +27,21 @@ def quarantine_crossings(spark: SparkSession, data_dir: str, lake_root: str | No
     return table.read().drop("border", "latitude", "longitude", "point_text")
 
 
+def rescue_crossings(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store and list the quarantined counts that a lenient reading recovers, which all totals now lack."""
+    table = Lake.over(spark, data_dir, lake_root).staged("rescued_crossings")
+    faulty = quarantine.faulty_crossings(read_raw_table(spark, data_dir, "crossings_raw"))
+    table.replace(quarantine.rescued_crossings(faulty))
+    return table.read()
+
+
+def quarantine_csv_lines(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store the uploaded lines that do not fit their file's header, and list them with their place."""
+    table = Lake.over(spark, data_dir, lake_root).staged("quarantined_csv_lines")
+    table.replace(quarantine.misshapen_csv_lines(read_raw_table(spark, data_dir, "crossing_csv_lines")))
+    return table.read()
+
+
 def quarantine_work_lines(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the landed lines that cleaning rejects, and list them with their place and the reason."""
     table = Lake.over(spark, data_dir, lake_root).staged("quarantined_work_lines")
@@ -27,6 +54,34 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_inference.infer_csv_schemas(read_raw_table(spark, data_dir, "crossing_csv_lines"))
 
 
+def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the landed files had on which days, and with which kinds of values."""
+    return schema_inference.json_field_drift(read_raw_table(spark, data_dir, "work_json_lines"))
+
+
+def check_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the rows that cleaning keeps are doubtful all the same, rule by rule."""
+    crossings = clean_crossings(read_raw_table(spark, data_dir, "crossings_raw"))
+    works = clean_works(read_raw_table(spark, data_dir, "works_raw"))
+    outcomes = {
+        CROSSINGS: expectations.check(crossings, expectations.crossing_expectations()),
+        WORKS: expectations.check(works, expectations.work_expectations()),
+    }
+    return union_labelled("table_name", outcomes)
+
+
+def resolve_port_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual name and state behind each spelling of a port, so that its totals are not split."""
+    return port_names.resolve_port_names(read_raw_table(spark, data_dir, "crossings_raw"))
+
+
+def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction that a merge would apply, beside the count that it would replace."""
+    history = clean_crossings(read_raw_table(spark, data_dir, "crossings_raw"))
+    winners = revisions.winning_revisions(read_raw_table(spark, data_dir, "crossing_revisions"))
+    return revisions.revision_audit(history, materialize(winners, "revisions"))
+
+
 def crossing_date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per date spelling, including those that accepting short month names would rescue."""
     return profiling.date_spellings(read_raw_table(spark, data_dir, "crossings_raw"))
@@ -49,12 +104,23 @@ def point_coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many of the feed's records lack each field."""
-    return profiling.work_field_coverage(read_raw_table(spark, data_dir, "works_raw"))
+    return feed_health.work_field_coverage(read_raw_table(spark, data_dir, "works_raw"))
 
 
 def refetch_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the part of the feed that only fetched known works again."""
-    return profiling.refetch_rate_by_day(read_raw_table(spark, data_dir, "works_raw"))
+    return feed_health.refetch_rate_by_day(read_raw_table(spark, data_dir, "works_raw"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the feed each watermark delay could drop, for choosing one."""
+    return feed_health.feed_lateness(read_raw_table(spark, data_dir, "works_raw"))
+
+
+def ingest_run_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its cap each ingest run spent on works that were new."""
+    runs, pages = (read_raw_table(spark, data_dir, name) for name in ("ingest_runs", "api_pages"))
+    return feed_health.ingest_run_novelty(runs, pages)
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,17 @@
 Called again with the same ``lake_root``, a job resumes where it stopped.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.plans.lake import Lake
-from tarnhouse.sources.raw_tables import stream_raw_table
 from tarnhouse.sources.tables import Table
-from tarnhouse.streaming import crossings, landing, pages, works
-
-
-def _catch_up(lake: Lake, source: str, job: Callable[..., StreamingQuery], zone: str, name: str) -> str:
-    """Run a job until it has seen all of a raw table, and return the path of its target."""
-    target = lake.path(zone, name)
-    job(stream_raw_table(lake.spark, lake.raw_tables, source), target, lake.path("streams", name)).awaitTermination()
-    return target
+from tarnhouse.streaming import jobs, landing, pages, works
 
 
 def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the feed as JSON lines in folders by arrival date."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", landing.land_works, "raw", "works_stream")
+    target = jobs.LAND_WORKS.catch_up(Lake.over(spark, data_dir, lake_root))
     return landing.read_landed_works(spark, target).select(
         "ingest_date",
         "record_id",
@@ -39,48 +27,41 @@ def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None
 
 def stream_buffer_flush(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the feed in files of at most five minutes or 5 MB, and list the files."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", landing.land_works_buffered, "raw", "works_buffered")
+    target = jobs.BUFFER_WORKS.catch_up(Lake.over(spark, data_dir, lake_root))
     return landing.describe_buffered_files(spark, target)
 
 
 def stream_dedupe_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Pass on only new works and changed titles, dates or citation counts."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", works.dedupe_works, "cleaned", "distinct_works")
-    return spark.read.schema("work_id STRING, title STRING, publication_date DATE, cited_by_count INT").parquet(target)
+    target = jobs.DEDUPE_WORKS.catch_up(Lake.over(spark, data_dir, lake_root))
+    return works.read_distinct_works(spark, target)
 
 
 def stream_latest_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep a table of each work's latest state."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", works.track_latest_works, "cleaned", "live_works")
+    target = jobs.LATEST_WORKS.catch_up(Lake.over(spark, data_dir, lake_root))
     return works.latest_works_table(spark, target).read()
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Count the feed's records and rejects per five minutes of arrival."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", works.monitor_arrivals, "processed", "arrival_windows")
+    target = jobs.ARRIVALS.catch_up(Lake.over(spark, data_dir, lake_root))
     return works.arrival_windows_table(spark, target).read()
 
 
 def stream_top_cited(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep a live list of the twenty works with the highest citation counts."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "works_raw", works.track_top_cited, "cleaned", "top_cited")
+    target = jobs.TOP_CITED.catch_up(Lake.over(spark, data_dir, lake_root))
     return Table(spark, target).read().drop("record_id")
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Track which paging runs have all their pages."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "api_pages", pages.track_paging, "processed", "paging")
+    target = jobs.PAGING.catch_up(Lake.over(spark, data_dir, lake_root))
     return pages.progress_table(spark, target).read()
 
 
 def stream_crossings_summary(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep the charting summary current without rebuilding it."""
-    lake = Lake.over(spark, data_dir, lake_root)
-    target = _catch_up(lake, "crossings_raw", crossings.track_summary, "cleaned", "live_summary")
+    target = jobs.SUMMARY.catch_up(Lake.over(spark, data_dir, lake_root))
     return Table(spark, target).read()

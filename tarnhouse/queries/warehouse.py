@@ -5,21 +5,19 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.json_text import encode_object
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
-from tarnhouse.operators.relational import union_batches
+from tarnhouse.operators.relational import union_labelled
 from tarnhouse.operators.reports import SUMMARY_KEY, summary_totals, total_crossings
-from tarnhouse.plans import updates, workflow
-from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
+from tarnhouse.plans import crawling, updates, workflow
+from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
 from tarnhouse.sources import exports
 from tarnhouse.sources.catalog import Warehouse
 from tarnhouse.sources.literals import literal_rows
 
-_TABLES = (CROSSINGS, WORKS)
-
 
 def _fill_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None) -> Warehouse:
     lake = Lake.over(spark, data_dir, lake_root)
     workflow.rebuild_cleaned_tables(lake)
-    return workflow.crawl_cleaned_tables(lake)
+    return crawling.crawl_cleaned_tables(lake)
 
 
 def _register_by_year(lake: Lake, name: str, rows: DataFrame, date_column: str) -> DataFrame:
@@ -56,26 +54,20 @@ def register_warehouse_tables(spark: SparkSession, data_dir: str, lake_root: str
     """Register both cleaned folders as external tables, make them current, and report what the catalog holds."""
     warehouse = _fill_warehouse(spark, data_dir, lake_root)
     warehouse.use()
-    rows = []
-    for name in _TABLES:
-        details, table = warehouse.details(name), spark.table(name)
-        rows.append((name, details["Type"], details["Provider"], len(table.columns), table.count()))
-    return literal_rows(
-        spark, rows, "table_name STRING, table_type STRING, data_format STRING, column_count INT, row_count BIGINT"
-    )
+    return crawling.table_states(warehouse).drop("deprecated")
 
 
 def describe_warehouse_tables(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The columns and types that the catalog applies to the files of each cleaned table."""
     warehouse = _fill_warehouse(spark, data_dir, lake_root)
-    return union_batches(*(warehouse.describe(name).select(F.lit(name).alias("table_name"), "*") for name in _TABLES))
+    return union_labelled("table_name", {name: warehouse.describe(name) for name in CLEANED_TABLES})
 
 
 def show_table_definitions(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each table's definition, proven by dropping the table and declaring it again over the same files."""
     warehouse = _fill_warehouse(spark, data_dir, lake_root)
     rows = []
-    for name in _TABLES:
+    for name in CLEANED_TABLES:
         definition = warehouse.definition(name)
         warehouse.drop(name)
         warehouse.sql(definition)

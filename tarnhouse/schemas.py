@@ -1,4 +1,4 @@
-"""Declared schemas of the raw zone. Declaring them spares every job a pass of type inference."""
+"""Declared schemas of the lake's files. Declaring them spares every job a pass of type inference."""
 
 # The eight fields that are kept of each work in the feed.
 WORK = """
@@ -16,6 +16,11 @@ FETCHED_WORK = f"record_id BIGINT, ingest_ts TIMESTAMP_NTZ, {WORK}"
 INGESTED_WORK = f"run_id BIGINT, position INT, {WORK}"
 BACKFILLED_WORK = f"run_id BIGINT, page_no BIGINT, position INT, {WORK}"
 
+CLEANED_WORK = """
+    work_id STRING, title STRING, publication_date DATE, cited_by_count INT, is_open_access BOOLEAN,
+    open_access_status STRING, author_names STRING, institution_names STRING
+"""
+
 # Dates and counts stay text until cleaning, so that unreadable cells can be counted and quarantined.
 RAW_CROSSING = """
     port_name STRING, state STRING, port_code BIGINT, border STRING, date_text STRING,

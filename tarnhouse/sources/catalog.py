@@ -60,9 +60,15 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
+    def columns(self, name: str) -> list[tuple[str, str]]:
+        """The names and types of a table's columns. The files are not touched."""
+        rows = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
+        # Partition columns are described a second time, under headings that start with #.
+        return list({row.col_name: row.data_type for row in rows if not row.col_name.startswith("# ")}.items())
+
     def describe(self, name: str) -> DataFrame:
         """The columns that the catalog applies to the files: position from 1, name and type."""
-        columns = [(position, *column) for position, column in enumerate(self._columns(name), 1)]
+        columns = [(position, *column) for position, column in enumerate(self.columns(name), 1)]
         return literal_rows(self.spark, columns, "position INT, column_name STRING, data_type STRING")
 
     def details(self, name: str) -> dict[str, str]:
@@ -103,7 +109,7 @@ class Warehouse:
                 return self.deprecate(name)
             schema = self.spark.read.parquet(folder, mergeSchema=True).schema
 
-        old_columns = self._columns(name) if known else []
+        old_columns = self.columns(name) if known else []
         old_partitions = set(self.partitions(name)) if known else set()
         if known:
             self._update(name, folder, schema, old_columns)
@@ -161,11 +167,6 @@ class Warehouse:
         subfolders = (filesystem.any_data_file(self.spark, folder) or "").split("/")[:-1]
         return [name.partition("=")[0] for name in subfolders if "=" in name]
 
-    def _columns(self, name: str) -> list[tuple[str, str]]:
-        """Names and types. Partition columns are described twice, under headings that start with #."""
-        rows = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
-        return list({row.col_name: row.data_type for row in rows if not row.col_name.startswith("# ")}.items())
-
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect())
 

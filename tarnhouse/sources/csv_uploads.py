@@ -54,10 +54,10 @@ def read_crossing_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The column ``names`` in the first non-blank line of each ``file``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = lines.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+    """The column ``names`` in the first non-blank line of each ``file``, which lies in the file's first split."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    placed = opening.withColumns({"file": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()})
     first = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
     return first.select("file", F.transform(header_cells(F.col("header")), snake_case).alias("names"))
 

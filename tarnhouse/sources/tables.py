@@ -45,9 +45,9 @@ class Table:
     def schema(self) -> StructType:
         return self._current().schema
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content. If the write fails, the earlier content stays."""
-        self._publish(rows, on_top_of=[])
+    def replace(self, rows: DataFrame, audit: Callable[[], None] | None = None) -> None:
+        """Make ``rows`` the table's content. If the write or the ``audit`` after it fails, the old content stays."""
+        self._publish(rows, on_top_of=[], audit=audit)
 
     def location(self) -> str:
         """The plain Parquet folder with the current rows, for a catalog or another tool to read."""
@@ -71,10 +71,12 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, compression="snappy")
 
-    def _publish(self, rows: DataFrame, on_top_of: Sequence[str]) -> None:
+    def _publish(self, rows: DataFrame, on_top_of: Sequence[str], audit: Callable[[], None] | None = None) -> None:
         number = self._latest_number() + 1
         name = f"data-{number:09d}-{filesystem.unique_name()}"
         self._write(rows, posixpath.join(self.path, name))
+        if audit:
+            audit()
         version = {"folders": [*map(posixpath.basename, on_top_of), name], "schema": rows.schema.jsonValue()}
         filesystem.create_small_file(self.spark, self._version_file(number), json.dumps(version))
 

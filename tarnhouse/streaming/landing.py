@@ -19,13 +19,18 @@ from tarnhouse.streaming.runner import append_to_files
 BUFFER_SECONDS = 300
 BUFFER_BYTES = 5_000_000
 
-# A burst is split among buffers by delivery number, so no task handles more distinct records than this.
+# A burst is split into lanes by delivery number, so no buffer handles more distinct records than this.
+# Copies share their number, so each input partition has lanes of its own.
 RECORDS_PER_LANE = 100_000
 
 
 def land_works(feed: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append every record to the folder of its ``ingest_date``, in one or more files per batch."""
-    dated = feed.withColumn("ingest_date", F.to_date("ingest_ts"))
+    """Append every record to the folder of its ``ingest_date``.
+
+    A batch is regrouped by day first: its few late records of a day become one file instead of one per
+    task, and a heavy day is split among many tasks.
+    """
+    dated = feed.withColumn("ingest_date", F.to_date("ingest_ts")).hint("rebalance", "ingest_date")
     return append_to_files(dated, target, checkpoint, every, "json", ("ingest_date",), **ENCODING_OPTIONS)
 
 
@@ -52,7 +57,7 @@ def land_works_buffered(
     lines = feed.select(
         F.to_date("ingest_ts").alias("ingest_date"),
         floor_time(F.col("ingest_ts"), max_seconds).cast("string").alias("period"),
-        F.floor(F.col("record_id") / RECORDS_PER_LANE).alias("lane"),
+        F.concat_ws("/", F.spark_partition_id(), F.floor(F.col("record_id") / RECORDS_PER_LANE)).alias("lane"),
         encode_object("ingest_ts", *feed.drop("ingest_ts").columns).cast("binary").alias("line"),
     )
     files = lines.groupBy("ingest_date", "period", "lane").applyInPandasWithState(
@@ -68,7 +73,7 @@ def land_works_buffered(
 
 def describe_buffered_files(spark: SparkSession, target: str, max_seconds: int = BUFFER_SECONDS) -> DataFrame:
     """One row per file of :func:`land_works_buffered`: its period, why it was closed, and what it holds."""
-    records = spark.read.schema("record_id BIGINT, ingest_ts TIMESTAMP_NTZ, ingest_date DATE, closed_by STRING").json(target)
+    records = spark.read.json(target, "record_id BIGINT, ingest_ts TIMESTAMP_NTZ, ingest_date DATE, closed_by STRING")
     files = records.groupBy("_metadata.file_path", "closed_by", F.col("_metadata.file_size").alias("byte_count")).agg(
         F.count("*").alias("records"),
         F.min("ingest_ts").alias("first_ts"),

@@ -13,6 +13,7 @@ from tarnhouse.functions.json_text import encode_object
 from tarnhouse.operators import cleaning
 from tarnhouse.operators.relational import largest_first, latest_per_key, require
 from tarnhouse.operators.work_versions import fetches, last_fetches
+from tarnhouse.schemas import CLEANED_WORK
 from tarnhouse.session import session_settings
 from tarnhouse.sources.tables import KeyedTable, Table
 from tarnhouse.streaming.landing import BUFFER_SECONDS
@@ -26,6 +27,11 @@ def clean_works(landed: DataFrame, target: str, checkpoint: str, every: str | No
     return append_to_files(cleaning.clean_works(landed), target, checkpoint, every, compression="snappy")
 
 
+def read_cleaned_works(spark: SparkSession, target: str) -> DataFrame:
+    """What :func:`clean_works` has committed so far."""
+    return spark.read.schema(CLEANED_WORK).parquet(target)
+
+
 def dedupe_works(
     feed: DataFrame, target: str, checkpoint: str, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
@@ -45,6 +51,11 @@ def dedupe_works(
         return append_to_files(unseen.select(*COPY_COLUMNS), target, checkpoint, every, compression="snappy")
 
 
+def read_distinct_works(spark: SparkSession, target: str) -> DataFrame:
+    """What :func:`dedupe_works` has committed so far."""
+    return read_cleaned_works(spark, target).select(*COPY_COLUMNS)
+
+
 def latest_works_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`track_latest_works` maintains."""
     return KeyedTable(spark, path, last_fetches)
@@ -84,13 +95,17 @@ def track_top_cited(
     """After each batch, publish the ``k`` works with the highest citation count ever fetched.
 
     A peak never falls, so a work that has dropped off the list can only return with a new record.
-    The published list is therefore all the state there is.
+    The published list is therefore all the state there is, and records below it are not even shuffled.
     """
     table = Table(feed.sparkSession, target)
     order = largest_first("peak_citations", "work_id")
 
-    def publish(batch: DataFrame) -> None:
-        contenders = batch.unionByName(table.read().drop("place")) if table.exists() else batch
+    def publish(contenders: DataFrame) -> None:
+        if table.exists():
+            listed = table.read()
+            lowest = listed.where(F.col("place") == k).agg(F.min("peak_citations")).scalar()
+            in_reach = F.coalesce(F.col("peak_citations") >= lowest, F.lit(True))
+            contenders = contenders.where(in_reach).unionByName(listed.drop("place"))
         best = latest_per_key(contenders, ["work_id"], ["peak_citations", "record_id"]).orderBy(*order).limit(k)
         table.replace(best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*"))
 

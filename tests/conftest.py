@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tarnhouse.plans.lake import Lake
 from tarnhouse.schemas import RAW_TABLES
 from tarnhouse.session import build_session
 from tests.awkward import awkward_tables
-from tests.rows import deliver
+from tests.rows import crossing, deliver, fetch, page, run, write_file
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny plans, so they wait for compilers far longer than for data.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -52,3 +56,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    """A lake with a few rows of every kind in its raw zone."""
+    raw = tmp_path / "raw"
+    deliver(raw, "crossings_raw", [crossing(), crossing(date_text="unknown")])
+    write_file(raw / "crossings" / "upload.csv", "Date,Port Name,Value", "04/2020,Birch,5")
+    deliver(raw, "works_raw", [fetch(), fetch(title=None)])
+    deliver(raw, "ingest_runs", [run(1)])
+    deliver(raw, "api_pages", [page(1, 1, 3)])
+    return Lake(spark, str(tmp_path))

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tarnhouse.operators import reports
+from tarnhouse.plans import crawling
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
 from tarnhouse.queries import warehouse as queries
 from tarnhouse.queries.expected import expected_sql
@@ -82,6 +83,23 @@ def test_new_partitions_are_discovered_and_pruned(spark, warehouse, folder):
     assert one_year.count() == 2 and "PartitionFilters" in plan_of(one_year)
 
 
+def test_crawls_report_what_they_added(spark, warehouse, folder):
+    def write(state, **further):
+        rows = spark.range(2).withColumns({**further, "state": F.lit(state).cast("string")})
+        rows.write.parquet(folder, mode="append", partitionBy="state")
+
+    write("North")
+    warehouse.crawl("counts", folder)
+    write("a/b=c")
+    write(None)
+    partitions = crawling.crawl_partitions(warehouse, "counts", folder, "state")
+    assert_same_rows(partitions, [("North", False, 2), ("a/b=c", True, 2), (None, True, 2)])
+
+    write("North", lane=F.lit(1))
+    columns = [("id", "bigint", "kept", 8), ("lane", "int", "added", 2), ("state", "string", "kept", 6)]
+    assert_same_rows(crawling.crawl_columns(warehouse, "counts", folder), columns)
+
+
 def test_a_table_that_owns_its_files_is_left_alone(spark, warehouse, folder):
     spark.range(3).write.saveAsTable(f"{warehouse.database}.owned")
     spark.range(1).select(F.lit("x").alias("id")).write.parquet(folder)

@@ -85,7 +85,7 @@ def test_buffered_files_hold_the_whole_feed_within_their_limits(spark, data_dir,
         assert file.byte_count <= landing.BUFFER_BYTES
         assert file.window_start <= file.first_ts <= file.last_ts < file.window_start + timedelta(minutes=5)
     raw = read_raw_table(spark, data_dir, "works_raw")
-    landed = spark.read.schema(FETCHED_WORK).json(str(tmp_path / "raw" / "works_buffered"))
+    landed = spark.read.schema(FETCHED_WORK).json(str(tmp_path / "raw" / "buffered_works"))
     assert_same_rows(landed.select(*raw.columns), raw)
     assert sum(file.records for file in files) == raw.count()
 

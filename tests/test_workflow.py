@@ -2,27 +2,16 @@ import re
 
 import pytest
 
-from tarnhouse.cli import main
 from tarnhouse.plans import workflow
+from tarnhouse.plans.etl import CleaningRules
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
 from tarnhouse.queries import loading
 from tarnhouse.queries.expected import expected_sql
 from tarnhouse.sources.exports import finished_exports
-from tests.rows import crossing, deliver, fetch, page, run, write_file
+from tests.rows import write_file
 from tests.support import assert_same_rows, duck
 
 
-@pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    raw = tmp_path / "raw"
-    deliver(raw, "crossings_raw", [crossing(), crossing(date_text="unknown")])
-    write_file(raw / "crossings" / "upload.csv", "Date,Port Name,Value", "04/2020,Birch,5")
-    deliver(raw, "works_raw", [fetch(), fetch(title=None)])
-    deliver(raw, "ingest_runs", [run(1)])
-    deliver(raw, "api_pages", [page(1, 1, 3)])
-    return Lake(spark, str(tmp_path))
-
-
 def published(lake: Lake) -> tuple[int, int, int]:
     """The rows of both catalog tables, and the number of exports."""
     exports = finished_exports(lake.spark, lake.path("results", workflow.SUMMARY))
@@ -74,14 +63,17 @@ def test_new_runs_are_added_to_the_earlier_log(spark, data_dir, tmp_path):
     assert_same_rows(Lake(spark, str(tmp_path)).run_log.read(), [*rows("FROM job_runs"), *added])
 
 
-def test_the_command_line_refreshes_queries_and_reports_failure(lake, monkeypatch, capsys):
-    monkeypatch.setattr("tarnhouse.cli.build_session", lambda: lake.spark)
-    assert main(["refresh", lake.root]) == 0
-    assert main(["sql", lake.root, "SELECT sum(value) AS all_crossings FROM border_crossing"]) == 0
-    assert main(["run", "busiest_ports", lake.raw_tables, "--export", lake.path("results", "ports")]) == 0
-    assert main(["refresh", lake.path("nowhere")]) == 1
+def test_a_run_that_loses_too_many_rows_does_not_replace_the_table(lake, tmp_path):
+    strict = CleaningRules(min_kept_share=0.6)
+    assert workflow.attempt_refresh(lake, rules=strict).collect() == [("SUCCESS", None, 1, 2, 4)]
+
+    short_months = [f"{month} 2020,Cedar,1" for month in ("Mar", "Apr", "May", "Jun")]
+    write_file(tmp_path / "raw" / "crossings" / "later.csv", "Date,Port Name,Value", *short_months)
+    assert workflow.attempt_refresh(lake, False, strict).collect() == [("FAILED", "border-clean", 1, 2, 4)]
+
+    widened = CleaningRules((*strict.date_formats, "MMM yyyy"), strict.min_kept_share)
+    assert workflow.attempt_refresh(lake, False, widened).collect() == [("SUCCESS", None, 2, 6, 4)]
+
 
-    printed = capsys.readouterr()
-    assert "Ingested 3 works" in printed.out and "|15 " in printed.out
-    assert "stage 'border-clean'" in printed.err
-    assert len(finished_exports(lake.spark, lake.path("results", "ports"))) == 1
+def test_a_lake_without_data_reports_its_failure(spark, tmp_path):
+    assert workflow.attempt_refresh(Lake(spark, str(tmp_path))).collect() == [("FAILED", "border-clean", 0, None, None)]
