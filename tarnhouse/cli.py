@@ -4,11 +4,13 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.dates import CROSSING_DATE_FORMATS
+from tarnhouse.operators.paging import USUAL_INGEST, IngestRules
 from tarnhouse.operators.quarantine import rejected_work_lines
 from tarnhouse.operators.schema_inference import infer_json_schema, schema_of
 from tarnhouse.plans import crawling, etl, workflow
@@ -50,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, "lake")
     refresh.add_argument("--no-ingest", action="store_true", help="start at cleaning")
     refresh.add_argument("--no-export", action="store_true", help="stop after cleaning")
+    refresh.add_argument("--cap", type=int, help="the most works that an ingest run takes")
+    refresh.add_argument("--days", type=int, help="how far back an ingest run looks")
+    refresh.add_argument("--records-per-file", type=int, help="the most works in a landed file")
+    refresh.set_defaults(**asdict(USUAL_INGEST))
+
     crossings = add("clean-crossings", _clean_crossings, "source", "target", "log")
     works = add("clean-works", _clean_works, "source", "target", "log")
     works.add_argument("--quarantine", metavar="TABLE", help="also store the rejected lines there")
@@ -83,7 +90,8 @@ def _refresh(options: argparse.Namespace) -> None:
     """Ingest new works, rebuild the cleaned tables, catalog them and export the summary."""
     lake = Lake(build_session(), options.lake, options.raw_tables)
     run_workflow = workflow.refresh_lake if options.no_export else workflow.refresh_warehouse
-    refresh = run_workflow(lake, not options.no_ingest, _cleaning_rules(options))
+    ingest = None if options.no_ingest else IngestRules(options.cap, options.days, options.records_per_file)
+    refresh = run_workflow(lake, ingest, _cleaning_rules(options))
     print(f"Ingested {refresh.works_ingested} works", *(run.headline() for run in refresh.runs.values()), sep="\n")
     if refresh.export:
         print(f"Exported to {refresh.export}")

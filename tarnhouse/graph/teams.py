@@ -46,10 +46,15 @@ class Network:
 
 
 def partner_counts(network: Network) -> DataFrame:
-    """The exact number of distinct ``partners`` of each ``member``.
+    """The exact number of distinct ``partners`` of each ``member``."""
+    return circles(network).groupBy("member").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
+
+
+def circles(network: Network) -> DataFrame:
+    """The set of each ``member`` and all their partners, as ``bits`` in words named by ``home`` and ``word``.
 
     Every member stands for one bit, given by their seat in their largest team. A team's roster is then
-    a few 64-bit words, and a member's partners are the bits set in any of their teams' rosters. People
+    a few 64-bit words, and a member's circle is the bits set in any of their teams' rosters. People
     who keep writing in the same large collaboration share their words, so it is never spelt out in pairs.
     """
     largest = network.seats.groupBy("member").agg(F.max(F.struct("size", "team", "seat_no")).alias("largest"))
@@ -62,8 +67,7 @@ def partner_counts(network: Network) -> DataFrame:
     )
     union = F.bit_or("bits").alias("bits")
     rosters = network.seats_of(member_bits).groupBy("team", "home", "word").agg(union)
-    circles = network.seats.join(rosters, "team").groupBy("member", "home", "word").agg(union)
-    return circles.groupBy("member").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
+    return network.seats.join(rosters, "team").groupBy("member", "home", "word").agg(union)
 
 
 def member_pairs(teams: DataFrame, members: str, first: str, second: str, tile: int = TILE) -> DataFrame:

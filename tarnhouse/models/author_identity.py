@@ -2,22 +2,25 @@
 
 Spellings that differ only in case, spacing, accents or order share a ``form`` and are one person. A
 form with just an initial, such as ``j doe``, could be Jane or John. It joins the full form with which
-it shares the most institutions and close co-authors, and stays on its own if there is no such
-evidence or two candidates have equally much.
+it shares the most institutions and co-authors, but none that it shares a byline with. It stays on its
+own if there is no such evidence or two candidates have equally much.
 
 Each full form has exactly one initial form, so evidence is matched many-to-one: names are never
 compared in pairs, however common a family name is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.person_names import fold, initial_form, name_words
+from tarnhouse.graph.teams import Network, circles
 from tarnhouse.operators.relational import largest_first, require, top_k_per_group
 from tarnhouse.operators.skew import with_group_aggregates
 from tarnhouse.operators.work_versions import current_works
 from tarnhouse.sources.scratch import materialize
 
+_FORMS = ("form", "initial_form")
+
 
 def resolve_author_names(raw: DataFrame) -> DataFrame:
     """One row per ``author_name`` on a current work.
@@ -28,11 +31,10 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(raw), "mentions")
     spellings = materialize(_spellings(mentions), "spellings")
-    mentions = mentions.join(spellings.select("author_name", "form", "initial_form"), "author_name")
+    mentions = mentions.join(spellings.select("author_name", *_FORMS), "author_name")
 
-    in_question = spellings.where(F.col("form") == F.col("initial_form")).select("initial_form")
-    clues = materialize(_clues(mentions, in_question), "clues")
-    expansions = materialize(_expansions(clues), "expansions")
+    doubtful = materialize(mentions.join(_open_initials(spellings), "initial_form", "semi"), "doubtful-mentions")
+    expansions = materialize(_clear_winners(_evidence(doubtful, mentions)), "expansions")
     identity = F.coalesce("full_form", "form").alias("identity")
     credited = mentions.join(expansions, "form", "left").groupBy(identity)
     person_works = materialize(credited.agg(F.count_distinct("work_id").alias("person_works")), "person-works")
@@ -49,12 +51,11 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
 
 
 def _mentions(raw: DataFrame) -> DataFrame:
-    authorships = current_works(raw, "authorships").select("work_id", F.posexplode("authorships"))
+    authorships = current_works(raw, "authorships").select("work_id", F.explode("authorships").alias("authorship"))
     mentions = authorships.select(
         "work_id",
-        "pos",
-        F.col("col.author.display_name").alias("author_name"),
-        F.col("col.institutions.display_name").alias("institutions"),
+        F.col("authorship.author.display_name").alias("author_name"),
+        F.col("authorship.institutions.display_name").alias("institutions"),
     )
     return require(mentions, "author_name")
 
@@ -68,40 +69,56 @@ def _spellings(mentions: DataFrame) -> DataFrame:
     return read.select("author_name", "works", form.alias("form"), initial_form(words).alias("initial_form"))
 
 
-def _clues(mentions: DataFrame, in_question: DataFrame) -> DataFrame:
-    """What is known of each form whose ``initial_form`` is in question.
+def _open_initials(spellings: DataFrame) -> DataFrame:
+    """The initial forms that occur as a name, and that some full name could stand behind."""
+    kinds = require(spellings, "initial_form").groupBy("initial_form")
+    both = kinds.agg((F.bool_or(_is_abbreviated()) & ~F.bool_and(_is_abbreviated())).alias("both"))
+    return materialize(both.where("both").select("initial_form"), "open-initials")
 
-    A ``clue`` is one of its institutions, or someone who led, closed or stood next to it in a byline.
-    """
-    byline = Window.partitionBy("work_id").orderBy("pos")
-    whole_byline = byline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    close = F.array(
-        F.first("form").over(whole_byline),
-        F.last("form").over(whole_byline),
-        F.lag("form").over(byline),
-        F.lead("form").over(byline),
-    )
-    questioned = mentions.withColumn("close", close).join(in_question, "initial_form", "semi")
 
-    coauthors = F.transform(F.array_remove("close", F.col("form")), lambda form: F.concat(F.lit("with "), form))
-    posts = F.transform("institutions", lambda name: F.concat(F.lit("at "), F.lower(F.trim(name))))
-    clue = F.explode(F.concat(coauthors, F.coalesce(posts, F.array()))).alias("clue")
-    return require(questioned.select("form", "initial_form", clue), "clue").distinct()
+def _evidence(doubtful: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For each full form that could be its initial form, the institutions and co-authors ``shared`` with it."""
+    clues = materialize(_institution_clues(doubtful).unionByName(_coauthor_clues(doubtful, mentions)), "clues")
+    of_initials = clues.where(_is_abbreviated()).select("initial_form", "clue", F.col("bits").alias("their_bits"))
+    matches = clues.where(~_is_abbreviated()).join(of_initials, ["initial_form", "clue"])
+    shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("their_bits")))).alias("shared")
+
+    same_byline = ["work_id", "initial_form"]
+    colleagues = doubtful.where(~_is_abbreviated()).join(doubtful.where(_is_abbreviated()), same_byline, "semi")
+    return matches.groupBy(*_FORMS).agg(shared).join(colleagues.select("form").distinct(), "form", "anti")
+
 
+def _institution_clues(doubtful: DataFrame) -> DataFrame:
+    """Each form's institutions, as sets of one bit."""
+    posts = require(doubtful.select(*_FORMS, F.explode("institutions").alias("institution")), "institution")
+    clue = F.concat_ws(" ", F.lit("at"), F.lower(F.trim("institution"))).alias("clue")
+    return posts.select(*_FORMS, clue, F.lit(1).cast("bigint").alias("bits")).distinct()
 
-def _expansions(clues: DataFrame) -> DataFrame:
+
+def _coauthor_clues(doubtful: DataFrame, mentions: DataFrame) -> DataFrame:
+    """All co-authors of each form, as sets of up to 64 bits."""
+    on_their_works = mentions.join(doubtful.select("work_id"), "work_id", "semi")
+    # A list holds the byline of one work.
+    bylines = on_their_works.groupBy("work_id").agg(F.collect_set("form").alias("forms"))
+    partners = circles(Network.of(bylines, "forms")).withColumnRenamed("member", "form")
+    clue = F.concat_ws(" ", F.lit("with"), "home", "word").alias("clue")
+    return partners.join(doubtful.select(*_FORMS).distinct(), "form").select(*_FORMS, clue, "bits")
+
+
+def _clear_winners(evidence: DataFrame) -> DataFrame:
     """The ``full_form`` of each initial ``form`` for which one candidate has more evidence than any other."""
-    abbreviated = F.col("form") == F.col("initial_form")
-    shared = clues.where(~abbreviated).join(clues.where(abbreviated), ["initial_form", "clue"], "semi")
-    evidence = shared.groupBy("initial_form", "form").count()
-    best_two = top_k_per_group(evidence, ["initial_form"], largest_first("count", "form"), 2)
-    verdicts = best_two.groupBy(F.col("initial_form")).agg(
+    best_two = top_k_per_group(evidence.where("shared > 0"), ["initial_form"], largest_first("shared", "form"), 2)
+    verdicts = best_two.groupBy("initial_form").agg(
         F.min_by("form", "place").alias("full_form"),
-        ((F.count("*") == 1) | (F.max("count") > F.min("count"))).alias("clear"),
+        ((F.count("*") == 1) | (F.max("shared") > F.min("shared"))).alias("clear"),
     )
     return verdicts.where("clear").select(F.col("initial_form").alias("form"), "full_form")
 
 
+def _is_abbreviated() -> Column:
+    return F.col("form") == F.col("initial_form")
+
+
 def _untidiness(name: Column) -> Column:
     """Settles ties between equally used spellings against padded, all-capital and inverted ones."""
     faults = (name != F.trim(name), name == F.upper(name), name.contains(","))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.arrays import array_count, array_mean
 from tarnhouse.operators.series import MONTHS, SERIES, series_years
 from tarnhouse.session import side_by_side
-from tarnhouse.sources.scratch import materialize_measured
+from tarnhouse.sources.scratch import cached, materialize_measured
 
 MIN_MONTHS = 36
 
@@ -46,12 +46,9 @@ def cluster_port_seasons(crossings: DataFrame, clusters: int = 4, starts: int =
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The starting centres are drawn per partition, so the layout is made to depend on the data alone.
     tasks = math.ceil(found["series"] / _PROFILES_PER_TASK)
-    training = points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES).select("features").persist()
-    try:
+    with cached(points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES).select("features")) as training:
         learners = [KMeans(k=clusters, seed=seed, tol=0.001) for seed in range(starts)]
         models = side_by_side(crossings.sparkSession, *(partial(learner.fit, training) for learner in learners))
-    finally:
-        training.unpersist()
     best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
 
     numbers = np.argsort(np.argsort([centre.std() for centre in best.clusterCenters()])).tolist()

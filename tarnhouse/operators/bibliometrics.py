@@ -52,8 +52,8 @@ def open_access_by_month(raw: DataFrame) -> DataFrame:
         F.try_divide(F.sum(citations * F.col("counted")), F.sum("counted")).alias("mean_citations"),
         (lower_middle / 2 + upper_middle / 2).alias("median_citations"),
     )
-    share = F.col("works") / F.sum("works").over(Window.partitionBy("month"))
-    return groups.select(*group, "works", share.alias("month_share"), "open_works", "mean_citations", "median_citations")
+    share = (F.col("works") / F.sum("works").over(Window.partitionBy("month"))).alias("month_share")
+    return groups.select(*group, "works", share, "open_works", "mean_citations", "median_citations")
 
 
 def top_cited_per_concept(raw: DataFrame, k: int = 20) -> DataFrame:

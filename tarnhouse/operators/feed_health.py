@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
 from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds
-from tarnhouse.operators.paging import DEFAULT_RULES, IngestRules, ingested_works
+from tarnhouse.operators.paging import USUAL_INGEST, IngestRules, ingested_works
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.skew import in_ordered_blocks
 from tarnhouse.sources.scratch import materialize
@@ -54,7 +54,7 @@ def refetch_rate_by_day(raw_works: DataFrame) -> DataFrame:
     return days.withColumn("refetch_rate", (F.col("fetches") - F.col("new_works")) / F.col("fetches"))
 
 
-def ingest_run_novelty(runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
+def ingest_run_novelty(runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST) -> DataFrame:
     """For every ingest run: the records it took, and how many of them were works that no earlier run took.
 
     Each run starts paging from the top, so a low ``new_share`` means that its cap is spent on known works.

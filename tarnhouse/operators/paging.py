@@ -22,13 +22,17 @@ PAGE_KEY = ["run_id", "page_no"]
 
 @dataclass(frozen=True)
 class IngestRules:
-    """A run takes up to ``cap`` works that were published in the ``days`` before it started."""
+    """A run takes up to ``cap`` works that were published in the ``days`` before it started.
+
+    They are landed ``records_per_file`` at a time, which a large backlog should raise to avoid small files.
+    """
 
     cap: int = 200
     days: int = 30
+    records_per_file: int = 500
 
 
-DEFAULT_RULES = IngestRules()
+USUAL_INGEST = IngestRules()
 
 
 def decode_pages(pages: DataFrame, work_fields: str = WORK) -> DataFrame:
@@ -50,7 +54,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
 
 def ingested_works(
-    runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES, work_fields: str = WORK
+    runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST, work_fields: str = WORK
 ) -> DataFrame:
     """The works that each run takes, with the run's day (``as_of``) and their ``position`` in it.
 
@@ -68,7 +72,7 @@ def ingested_works(
     return listed.where(position <= rules.cap).select("run_id", "as_of", position.alias("position"), "col.*")
 
 
-def ingest_run_summary(runs: DataFrame, pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
+def ingest_run_summary(runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST) -> DataFrame:
     """For every run: its status, how many works it took from which dates, and where and why it stopped."""
     long_runs = HotKeys.of(pages, "run_id")
     facts = materialize(_page_facts(runs, pages, long_runs, rules), "page-facts")

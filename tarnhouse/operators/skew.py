@@ -5,9 +5,11 @@ key or when the next step groups by it. Joins of that kind are salted here inste
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return join_skewed(rows, groups, keys)
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` within each Arrow batch, without a shuffle or any state.
+
+    In a stream, Spark removes duplicates only after the shuffle, so all copies of a row would meet in one task.
+    """
+
+    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def in_ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Cut rows into consecutive blocks of even size, numbered in ``block``, for windows too long for one task."""
     ranged = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import folder_date
+from tarnhouse.functions.dates import folder_date, parse_date
 from tarnhouse.operators.relational import join_null_safe
 from tarnhouse.sources.scratch import materialize_measured
 
 BYTES_PER_FILE = 256 * 2**20
 
+_FILES_PER_TASK = 4
+
 _DAY = "delivery_date"
 
 
@@ -27,9 +29,10 @@ def compact_landed_files(lines: DataFrame, target: str, bytes_per_file: int = BY
     )
     days, planned = materialize_measured(days, "delivery-days", files=F.zeroifnull(F.sum("files")))
 
-    file_no = F.pmod(F.xxhash64(*lines.columns), F.col("files"))
-    tasks = max(planned["files"] // 4, spark.sparkContext.defaultParallelism)
-    dealt = join_null_safe(dated, days, [_DAY]).select(_DAY, "line_text", file_no.alias("file_no"))
+    # The input partition is part of the draw so that copies of one line are dealt out too.
+    drawn = dated.withColumn("lot", F.xxhash64(F.spark_partition_id(), *lines.columns))
+    dealt = join_null_safe(drawn, days, [_DAY]).select(_DAY, "line_text", F.pmod("lot", "files").alias("file_no"))
+    tasks = max(planned["files"] // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
     dealt.repartition(tasks, _DAY, "file_no").drop("file_no").write.partitionBy(_DAY).text(target)
     return join_null_safe(days.drop("files"), _written_days(spark, target), [_DAY])
 

@@ -37,7 +37,7 @@ class CleaningRules:
     min_kept_share: float = 0.0
 
 
-DEFAULT_RULES = CleaningRules()
+USUAL_CLEANING = CleaningRules()
 
 
 class TooFewRowsKept(RuntimeError):
@@ -106,7 +106,7 @@ def run_cleaning(
 
 
 def crossings_csv_etl(
-    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = USUAL_CLEANING
 ) -> CleaningRun:
     """Clean the CSV uploads under ``source`` into the table at ``target``. Unknown columns pass through."""
     uploads = Source(source, partial(read_crossing_uploads, spark, source))
@@ -114,7 +114,7 @@ def crossings_csv_etl(
 
 
 def works_json_etl(
-    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, source: str, target: str, log: str, rules: CleaningRules = USUAL_CLEANING
 ) -> CleaningRun:
     """Flatten the JSON lines at any depth under ``source`` into the table at ``target``.
 
@@ -126,12 +126,12 @@ def works_json_etl(
     return run
 
 
-def rebuild_crossings(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> CleaningRun:
+def rebuild_crossings(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> CleaningRun:
     """Rebuild a lake's cleaned crossings from its whole raw zone."""
     return _clean_crossings(lake.raw_crossings(), lake.cleaned(CROSSINGS), lake.run_log, rules)
 
 
-def rebuild_works(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> CleaningRun:
+def rebuild_works(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> CleaningRun:
     """Rebuild a lake's cleaned works from its whole raw zone."""
     return _clean_works(lake.raw_works(), lake.cleaned(WORKS), lake.run_log, rules)
 

@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.paging import DEFAULT_RULES, IngestRules, ingested_works, unpack_pages
+from tarnhouse.operators.paging import USUAL_INGEST, IngestRules, ingested_works, unpack_pages
 from tarnhouse.operators.skew import join_skewed
 from tarnhouse.schemas import BACKFILLED_WORK, INGESTED_WORK
 from tarnhouse.sources import filesystem
-from tarnhouse.sources.json_lines import RECORDS_PER_DELIVERY, append_json_lines
+from tarnhouse.sources.json_lines import append_json_lines
 from tarnhouse.sources.scratch import materialize
 
 _FOLDER = "run_month"
 
 
-def ingest_works(
-    runs: DataFrame,
-    pages: DataFrame,
-    landing: str,
-    rules: IngestRules = DEFAULT_RULES,
-    records_per_file: int = RECORDS_PER_DELIVERY,
-) -> int:
+def ingest_works(runs: DataFrame, pages: DataFrame, landing: str, rules: IngestRules = USUAL_INGEST) -> int:
     """Append the works of all runs that have not landed any yet, and return their number.
 
     Each line has a work's eight fields, plus the run and position it came from. Those let a restarted
@@ -35,7 +29,7 @@ def ingest_works(
 
     works = ingested_works(runs, pages, rules).withColumn(_FOLDER, F.trunc("as_of", "month")).drop("as_of")
     appended = Observation()
-    append_json_lines(works.observe(appended, F.count("*").alias("works")), landing, records_per_file, _FOLDER)
+    append_json_lines(works.observe(appended, F.count("*").alias("works")), landing, rules.records_per_file, _FOLDER)
     return appended.get["works"]
 
 
@@ -46,5 +40,5 @@ def read_ingested(spark: SparkSession, landing: str) -> DataFrame:
 
 def backfill_from_pages(pages: DataFrame, target: str) -> DataFrame:
     """Write every work of every readable page as JSON lines, with no window or cap, and read them back."""
-    append_json_lines(unpack_pages(pages), target, records_per_file=None)
+    append_json_lines(unpack_pages(pages), target)
     return pages.sparkSession.read.schema(BACKFILLED_WORK).json(target)

@@ -12,11 +12,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tarnhouse.operators.paging import USUAL_INGEST, IngestRules
 from tarnhouse.operators.relational import sort_largest_first
 from tarnhouse.operators.reports import summary_totals
 from tarnhouse.plans import etl
 from tarnhouse.plans.crawling import crawl_cleaned_tables
-from tarnhouse.plans.etl import DEFAULT_RULES, CleaningRules, CleaningRun
+from tarnhouse.plans.etl import USUAL_CLEANING, CleaningRules, CleaningRun
 from tarnhouse.plans.ingest import ingest_works
 from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
 from tarnhouse.session import side_by_side
@@ -50,18 +51,23 @@ class Refresh:
     export: str | None = None
 
 
-def refresh_lake(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> Refresh:
-    """Land the works of new ingest runs, if the lake has any, then rebuild both cleaned tables."""
+def refresh_lake(
+    lake: Lake, ingest: IngestRules | None = USUAL_INGEST, cleaning: CleaningRules = USUAL_CLEANING
+) -> Refresh:
+    """Land the works of any new ingest runs, unless ``ingest`` is None, then rebuild both cleaned tables."""
     ingested = 0
     if ingest and lake.has_raw_table("ingest_runs"):
         with _stage("ingest"):
-            ingested = ingest_works(lake.raw_table("ingest_runs"), lake.raw_table("api_pages"), lake.landed_works)
-    return Refresh(ingested, rebuild_cleaned_tables(lake, rules))
+            runs, pages = lake.raw_table("ingest_runs"), lake.raw_table("api_pages")
+            ingested = ingest_works(runs, pages, lake.landed_works, ingest)
+    return Refresh(ingested, rebuild_cleaned_tables(lake, cleaning))
 
 
-def refresh_warehouse(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> Refresh:
+def refresh_warehouse(
+    lake: Lake, ingest: IngestRules | None = USUAL_INGEST, cleaning: CleaningRules = USUAL_CLEANING
+) -> Refresh:
     """Refresh the lake, update the catalog, and export the crossings summary as a new CSV result."""
-    refresh = refresh_lake(lake, ingest, rules)
+    refresh = refresh_lake(lake, ingest, cleaning)
     with _stage("catalog"):
         warehouse = crawl_cleaned_tables(lake)
     with _stage("export"):
@@ -69,14 +75,16 @@ def refresh_warehouse(lake: Lake, ingest: bool = True, rules: CleaningRules = DE
     return replace(refresh, summary=summary, export=export)
 
 
-def attempt_refresh(lake: Lake, ingest: bool = True, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def attempt_refresh(
+    lake: Lake, ingest: IngestRules | None = USUAL_INGEST, cleaning: CleaningRules = USUAL_CLEANING
+) -> DataFrame:
     """Like :func:`refresh_warehouse`, but a failure is reported instead of raised.
 
     The one row has the ``status``, any ``failed_stage``, and what readers now find: the number of
     finished exports, and the rows of each cleaned table, which are null if it has never been written.
     """
     try:
-        refresh_warehouse(lake, ingest, rules)
+        refresh_warehouse(lake, ingest, cleaning)
         status, failed_stage = SUCCESS, None
     except StageFailed as failure:
         logger.warning("%s %s", failure, failure.__cause__)
@@ -92,7 +100,7 @@ def export_summary(lake: Lake, crossings: DataFrame) -> tuple[DataFrame, str]:
     return summary, export_csv(summary, lake.path("results", SUMMARY))
 
 
-def rebuild_cleaned_tables(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> dict[str, CleaningRun]:
+def rebuild_cleaned_tables(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> dict[str, CleaningRun]:
     """Run both cleaning jobs side by side, and return their runs by table name."""
 
     def run(stage: str, job: Callable[[Lake, CleaningRules], CleaningRun]) -> CleaningRun:

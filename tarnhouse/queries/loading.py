@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators import cleaning
 from tarnhouse.operators.reports import SUMMARY_KEY
 from tarnhouse.plans import compaction, etl, ingest, updates, workflow
-from tarnhouse.plans.lake import WORKS, Lake
+from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
 from tarnhouse.schemas import RUN_LOG
 from tarnhouse.sources.filesystem import unique_name
 from tarnhouse.sources.literals import literal_rows
@@ -63,11 +63,14 @@ def backfill_from_pages(spark: SparkSession, data_dir: str, lake_root: str | Non
 def refresh_lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Ingest new works, rebuild both cleaned tables, and report the counts for each."""
     refresh = workflow.refresh_lake(Lake.over(spark, data_dir, lake_root))
-    records = {dataset: run.record for dataset, run in refresh.runs.items()}
-    ingested = {WORKS: refresh.works_ingested}
+    ingested = {CROSSINGS: 0, WORKS: refresh.works_ingested}
+    counts = [
+        (name, ingested[name], run.record.records_processed, run.record.records_cleaned, run.record.status)
+        for name, run in refresh.runs.items()
+    ]
     return literal_rows(
         spark,
-        [(name, ingested.get(name, 0), r.records_processed, r.records_cleaned, r.status) for name, r in records.items()],
+        counts,
         "dataset STRING, records_ingested BIGINT, records_processed BIGINT, records_cleaned BIGINT, status STRING",
     )
 
@@ -98,7 +101,9 @@ def update_summary_from_revisions(spark: SparkSession, data_dir: str, lake_root:
     return summary.read().select(*SUMMARY_KEY, "rows_before", "rows_after", "total_before", "total_after")
 
 
-def upsert_latest_works(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_latest_works(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the feed, batch by batch, into a stored table with one current row per work."""
     lake = Lake.over(spark, data_dir, lake_root)
     latest = updates.LatestWorks(spark, lake.path("cleaned", "latest_works"))

@@ -3,13 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 # None of these changes a result: the library also runs in a session that someone else configured.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -18,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw text compresses tenfold and is costly to parse, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every column takes longer than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
@@ -45,7 +49,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs together, so that the last tasks of one do not leave the cluster idle.
 
     All of them run to their end. Their results are returned in order, or the first error is raised.

@@ -35,7 +35,7 @@ def export_documents(result: DataFrame, key: Sequence[str], root: str) -> str:
     documents = result.select(
         F.sha2(encode_object(*key), 256).alias("document_id"), F.struct(*result.columns).alias("document")
     )
-    append_json_lines(documents, folder, records_per_file=None)
+    append_json_lines(documents, folder)
     return _finish(result.sparkSession, folder)
 
 

@@ -11,8 +11,6 @@ from tarnhouse.sources import filesystem
 from tarnhouse.sources.file_streams import BYTES_PER_BATCH, follow_files
 from tarnhouse.sources.scratch import materialize
 
-RECORDS_PER_DELIVERY = 500
-
 _TREE = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -67,10 +65,7 @@ def stream_json_tree(
 
 
 def append_json_lines(
-    records: DataFrame,
-    folder: str,
-    records_per_file: int | None = RECORDS_PER_DELIVERY,
-    partition_by: str | None = None,
+    records: DataFrame, folder: str, records_per_file: int | None = None, partition_by: str | None = None
 ) -> None:
     """Add records to a folder as UTF-8 JSON lines with null fields kept. Earlier files stay as they are."""
     writer = records.write.options(**ENCODING_OPTIONS, maxRecordsPerFile=records_per_file or 0)

@@ -4,11 +4,14 @@ import atexit
 import posixpath
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tarnhouse.session import is_local
 from tarnhouse.sources.filesystem import new_temporary_folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="tarnhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -54,3 +57,12 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors inside a ``with`` block. Their lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

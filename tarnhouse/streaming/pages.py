@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.paging import page_outlines, paging_progress
 from tarnhouse.operators.relational import latest_per_key
+from tarnhouse.operators.skew import join_skewed
+from tarnhouse.sources.scratch import cached
 from tarnhouse.sources.tables import KeyedTable
 from tarnhouse.streaming.runner import for_each_batch
 
@@ -27,12 +29,10 @@ def track_paging(pages: DataFrame, target: str, checkpoint: str, every: str | No
     progress = progress_table(spark, target)
 
     def update(batch: DataFrame) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             outlines.upsert(batch)
-            touched = outlines.read().join(batch.select("run_id").distinct(), "run_id", "semi")
-            progress.upsert(paging_progress(touched))
-        finally:
-            batch.unpersist()
+            touched = join_skewed(outlines.read(), batch.select("run_id").distinct(), ["run_id"], "semi")
+            with cached(touched):
+                progress.upsert(paging_progress(touched))
 
     return for_each_batch(page_outlines(pages), update, checkpoint, every)

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarnhouse.session import session_settings
+from tarnhouse.session import is_local, session_settings
 
 # State that grows with the feed is kept on disk rather than on the heap, and only its changes are uploaded.
 LARGE_STATE = {
@@ -43,11 +43,16 @@ def for_each_batch(
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     spark = rows.sparkSession
     settings = {
-        # A checkpoint keeps its number of state partitions for good. Unless one is set, fit the cluster.
-        _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(_fitting_partitions(spark)),
         # Batches without input serve timers, and would keep a job that should stop from stopping.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(bool(every)),
     }
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _fitting_partitions(spark: SparkSession) -> int:
+    """One per core. A checkpoint keeps its number for good and a cluster may grow, so there Spark's is the least."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))

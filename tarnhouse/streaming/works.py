@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.functions import work_fields
+from tarnhouse.functions.dates import epoch_seconds
 from tarnhouse.functions.json_text import encode_object
 from tarnhouse.operators import cleaning
 from tarnhouse.operators.relational import largest_first, latest_per_key, require
+from tarnhouse.operators.skew import without_nearby_copies
 from tarnhouse.operators.work_versions import fetches, last_fetches
 from tarnhouse.schemas import CLEANED_WORK
 from tarnhouse.session import session_settings
@@ -42,7 +44,8 @@ def dedupe_works(
     ``ingest_ts`` lags the feed by more is dropped.
     """
     digest = F.unhex(F.sha2(encode_object(*COPY_COLUMNS), 256)).alias("digest")
-    works = cleaning.valid_works(feed, *COPY_COLUMNS, digest, F.col("ingest_ts").cast("timestamp").alias("arrived"))
+    arrived = F.timestamp_seconds(epoch_seconds(F.col("ingest_ts"))).alias("arrived")
+    works = without_nearby_copies(cleaning.valid_works(feed, *COPY_COLUMNS, digest, arrived), "digest")
     if horizon:
         unseen = works.withWatermark("arrived", horizon).dropDuplicatesWithinWatermark(["digest"])
     else:

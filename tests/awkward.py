@@ -24,13 +24,15 @@ VALUES = [
     *["1d", "0x10", "2147483647", "2147483648", "-2147483648", "-2147483649", "2147483647.9", "1e400", "", "-", None],
 ]
 PLACES = [(1.5, 2.5), (1.5, 3.5), (0.0, 0.0), (-0.0, 4.0), (91.0, 2.0), (float("nan"), 1.0), (None, 2.5), (None, None)]
-POINTS = ["POINT (2.5 1.5)", "POINT (2.50005 1.5)", "POINT (0 0)", "POINT(2.5 1.5)", "POINT (2. 1)", "POINT (x y)", "", None]
+POINTS = ["POINT (2.5 1.5)", "POINT (2.50005 1.5)", "POINT (0 0)"]
+POINTS += ["POINT(2.5 1.5)", "POINT (2. 1)", "POINT (x y)", "", None]
 
 AUTHORS = ["Ana Lind", "ana lind", "Lind, A.", "Bo; Berg", "Zoë", "Zoë", "￮", "\U0001f30d", "", None]
 AUTHORS += [f"Author {n}" for n in range(25)]
 INSTITUTIONS = ["North College", "north college", "College, West; East", "", None, *(f"Lab {n}" for n in range(8))]
 TITLES = ["Tides", "Tides", "tides", 'On "quotes"\\', "Tab\tand\r\nbreak", " \U0001f30d", "Long " * 900, "", None]
-WORK_DATES = ["2026-03-01", "2026-02-05", "2026-02-06", "2026-03-07", "2026-03-08", "2026-01-31", "2025-11-30", "1500-02-28"]
+WORK_DATES = ["2026-03-01", "2026-02-05", "2026-02-06", "2026-03-07", "2026-03-08", "2026-01-31"]
+WORK_DATES += ["2025-11-30", "1500-02-28"]
 WORK_DATES = [*WORK_DATES * 3, "2030-01-01", "2026-02-30", "2026-3-1", " 2026-03-01", "2026-03-01T00:00", "", None]
 CITATIONS = [0, 0, 1, 1, 2, 5, 5, 40, -3, 2**31 - 1, -(2**31), 2**31, None]
 NOT_OBJECTS = ["null", "[]", '[{"title": "t"}]', "42", "upstream gave up", '{"title": "cut', "{'title': 't'}"]
@@ -52,7 +54,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for n in range(400)
         ],
         "crossing_csv_lines": _csv_lines(dice),
-        "works_raw": _with_repeats(dice, [{"record_id": n, "ingest_ts": _time(dice), **_work(dice)} for n in range(700)]),
+        "works_raw": _with_repeats(dice, [_fetch(dice, n) for n in range(700)]),
         "work_json_lines": _json_lines(dice),
         "ingest_runs": [run(n, _time(dice), dice.choice(["schedule", "workflow", "Schedule"])) for n in range(40)],
         "api_pages": _with_repeats(dice, _pages(dice)),
@@ -72,7 +74,8 @@ def _time(dice: random.Random) -> datetime:
 
 
 def _crossing(dice: random.Random) -> dict:
-    year, (month, name) = dice.choice([2012, *range(2014, 2021)]), dice.choice([(1, "JANUARY"), (2, "february"), (5, "May")])
+    year = dice.choice([2012, *range(2014, 2021)])
+    month, name = dice.choice([(1, "JANUARY"), (2, "february"), (5, "May")])
     dates = [f"{month:02d}/{year}", f"{name} {year}", f"{year}-{month:02d}-01", f"{year}-{month:02d}-29"]
     latitude, longitude = dice.choice(PLACES)
     return {
@@ -144,15 +147,21 @@ def _work(dice: random.Random) -> dict:
     }
 
 
+def _fetch(dice: random.Random, record_id: int) -> dict:
+    return {"record_id": record_id, "ingest_ts": _time(dice), **_work(dice)}
+
+
 def _json_lines(dice: random.Random) -> list[dict]:
     def line() -> str:
         fields = {name: value for name, value in _work(dice).items() if dice.random() < 0.95}
-        extra = {"volume": dice.choice([1, "", None]), "Volume": 1.0, "empty": [], "mixed": dice.choice([[1], {"a": 1}])}
+        extra = {"volume": dice.choice([1, "", None]), "Volume": 1.0, "empty": []}
+        extra["mixed"] = dice.choice([[1], {"a": 1}])
         whole = json.dumps({**fields, **extra}, ensure_ascii=dice.random() < 0.5)
         broken = [*NOT_OBJECTS, whole[:-1], f"{whole} tail", f"{whole}{whole}", f"{whole},{whole}", f"{whole}]"]
         return dice.choice([whole, f" {whole} "] if dice.random() < 0.7 else [*broken, "{}", "", "  ", "\t"])
 
-    paths = ["2026/03/01/04/a.json", "2026/03/01/b c.json", "2026/02/30/c.json", "2026/3/1/d.json", "2025/12/31/e.json", "f.json"]
+    paths = ["2026/03/01/04/a.json", "2026/03/01/b c.json", "2026/02/30/c.json", "2026/3/1/d.json"]
+    paths += ["2025/12/31/e.json", "f.json"]
     return [{"file_path": path, "line_no": number, "line_text": line()} for path in paths for number in range(1, 70)]
 
 

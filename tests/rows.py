@@ -20,7 +20,8 @@ _record_ids = count(1)
 
 
 def crossing(port_name="Alder", date_text="03/2020", value_text="10", **cells) -> dict:
-    usual = {"state": "North", "port_code": 1, "border": "Northern", "measure": "Cars", "latitude": 1.0, "longitude": 2.0}
+    usual = {"state": "North", "port_code": 1, "border": "Northern", "measure": "Cars"}
+    usual |= {"latitude": 1.0, "longitude": 2.0}
     return {"port_name": port_name, "date_text": date_text, "value_text": value_text, **usual, **cells}
 
 
@@ -37,7 +38,8 @@ def work(work_id="W1", authors: Iterable[str] = (), **fields) -> dict:
 
 def fetch(work_id="W1", authors: Iterable[str] = (), minute: float = 0, **fields) -> dict:
     """A work as the feed delivers it, some minutes after noon."""
-    return {"record_id": next(_record_ids), "ingest_ts": NOON + timedelta(minutes=minute), **work(work_id, authors, **fields)}
+    delivery = {"record_id": next(_record_ids), "ingest_ts": NOON + timedelta(minutes=minute)}
+    return delivery | work(work_id, authors, **fields)
 
 
 def run(run_id: int, started_at: datetime = NOON, started_by: str = "schedule") -> dict:
@@ -47,7 +49,8 @@ def run(run_id: int, started_at: datetime = NOON, started_by: str = "schedule")
 def page(run_id: int, page_no: int, works: int | list | None, cursor: str | None = "next") -> dict:
     """A stored API page with the given works, or with that many recent ones."""
     results = [work(f"W{page_no}-{n}") for n in range(works)] if isinstance(works, int) else works
-    return {"run_id": run_id, "page_no": page_no, "body": json.dumps({"meta": {"next_cursor": cursor}, "results": results})}
+    body = json.dumps({"meta": {"next_cursor": cursor}, "results": results})
+    return {"run_id": run_id, "page_no": page_no, "body": body}
 
 
 def _arrow(table: str, rows: Iterable[dict]) -> pa.Table:

@@ -32,10 +32,15 @@ def paths(tmp_path) -> list[str]:
 
 def test_each_upload_is_read_by_its_own_header(spark, tmp_path, paths):
     raw = tmp_path / "raw"
-    write_file(raw / "a.csv", "Port Name,Date,Value,Point,Lane No.", '" The ""Gate"", East",03/2020,1,POINT (1 2),7,surplus')
-    write_file(raw / "b c+d%.csv", "", "Value,Date,Port Name,Port Code", "2,May 2020,Birch,x", "", "Value,Date,Port Name,Port Code")
-    write_file(raw / "old" / "c.csv", "\ufeffDate,Value,Port Name,Latitude\r", '03/2020,3.0,Cedar\r', '03/2020,"",Cedar,1\r')
-    write_file(raw / "d.csv", "Port Name,Date,Value")
+    reordered = "Value,Date,Port Name,Port Code"
+    files = {
+        "a.csv": ["Port Name,Date,Value,Point,Lane No.", '" The ""Gate"", East",03/2020,1,POINT (1 2),7,surplus'],
+        "b c+d%.csv": ["", reordered, "2,May 2020,Birch,x", "", reordered],
+        "old/c.csv": ["﻿Date,Value,Port Name,Latitude\r", "03/2020,3.0,Cedar\r", '03/2020,"",Cedar,1\r'],
+        "d.csv": ["Port Name,Date,Value"],
+    }
+    for name, lines in files.items():
+        write_file(raw / name, *lines)
     uploads = {path: path.read_bytes() for path in raw.rglob("*.csv")}
 
     for _ in range(2):
@@ -63,7 +68,8 @@ def test_a_large_upload_is_split_without_losing_its_header(spark, tmp_path):
 def test_types_can_be_inferred_instead_of_declared(spark, tmp_path):
     write_file(tmp_path / "csv" / "a.csv", "Port Name,Value,Latitude", "Alder,3,1.5")
     write_file(tmp_path / "json" / "2026" / "01" / "a", '{"open_access": {"is_oa": true}}')
-    assert read_csv(spark, str(tmp_path / "csv")).dtypes == [("Port Name", "string"), ("Value", "int"), ("Latitude", "double")]
+    uploaded = read_csv(spark, str(tmp_path / "csv"))
+    assert uploaded.dtypes == [("Port Name", "string"), ("Value", "int"), ("Latitude", "double")]
     assert read_json_tree(spark, str(tmp_path / "json")).dtypes == [("open_access", "struct<is_oa:boolean>")]
 
 
@@ -101,7 +107,8 @@ def test_compaction_keeps_every_line_and_splits_a_heavy_day(spark, tmp_path):
     write_file(tmp_path / "raw" / "2026" / "01" / "02" / "b.json", heavy[0], "", "  ", "\t", "cut\roff")
     write_file(tmp_path / "raw" / "stray.json", "null")
 
-    report = compact_landed_files(read_lines(spark, str(tmp_path / "raw")), str(tmp_path / "out"), bytes_per_file=10_000)
+    lines = read_lines(spark, str(tmp_path / "raw"))
+    report = compact_landed_files(lines, str(tmp_path / "out"), bytes_per_file=10_000)
     days = {row.delivery_date: row for row in report.collect()}
     assert (days[date(2026, 1, 2)].files_before, days[None].files_after) == (2, 1)
     assert 2 <= days[date(2026, 1, 2)].files_after <= 4

@@ -10,6 +10,8 @@ from tests.rows import frame, page, run, work
 # A deliberately corrupted body, made up for the test.
 BROKEN = {"run_id": 1, "page_no": 2, "body": '{"results": ['}
 
+EVERY_THIRD_PAGE_RECENT = [page(1, n, [work(publication_date=f"202{n % 3 + 4}-01-10")]) for n in range(1, 700)]
+
 
 @pytest.mark.parametrize(
     ("pages", "outcome"),
@@ -20,7 +22,7 @@ BROKEN = {"run_id": 1, "page_no": 2, "body": '{"results": ['}
         ([page(1, 1, 200), BROKEN], ("success", 200, 1, "cap")),
         ([page(1, 1, 199), BROKEN], ("failed", 0, 2, "bad_page")),
         ([page(1, 1, 5), page(1, 1, 5), page(1, 7, 5), page(2, 1, 5)], ("success", 10, 2, "no_more_pages")),
-        ([page(1, n, [work(publication_date=f"202{n % 3 + 4}-01-10")]) for n in range(1, 700)], ("success", 200, 599, "cap")),
+        (EVERY_THIRD_PAGE_RECENT, ("success", 200, 599, "cap")),
         ([], ("success", 0, 0, "no_more_pages")),
     ],
 )
@@ -41,7 +43,8 @@ def test_the_window_includes_both_ends_and_applies_before_the_cap(spark):
 
 def test_landing_appends_small_files_of_the_chosen_fields_and_skips_landed_runs(spark, tmp_path):
     pages = frame(spark, "api_pages", [page(run_id, 1, [work(title="Zoë", volume=3)] * 5) for run_id in (1, 2)])
-    assert ingest_works(frame(spark, "ingest_runs", [run(1)]), pages, str(tmp_path), records_per_file=2) == 5
+    first_run = frame(spark, "ingest_runs", [run(1)])
+    assert ingest_works(first_run, pages, str(tmp_path), IngestRules(records_per_file=2)) == 5
     landed = {path: path.read_bytes() for path in tmp_path.rglob("*.json")}
     assert sorted(content.count(b"\n") for content in landed.values()) == [1, 2, 2]
 

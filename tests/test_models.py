@@ -75,7 +75,8 @@ def test_the_forecast_of_odd_series(spark):
     forecasts = defaultdict(list)
     for row in forecast_port_traffic(cleaned, date(2025, 1, 1)).orderBy("month").collect():
         forecasts[row.port_name].append(row.forecast)
-    assert forecasts == {"summer": pytest.approx(summer, rel=0.2), "zero": [0] * 12, "negative": [0] * 12, "half": [7] * 12}
+    assert forecasts.pop("summer") == pytest.approx(summer, rel=0.2)
+    assert forecasts == {"zero": [0] * 12, "negative": [0] * 12, "half": [7] * 12}
 
 
 def test_season_clusters_are_tight_and_repeatable(spark, sample_dir):
@@ -106,7 +107,8 @@ def test_season_clusters_are_tight_and_repeatable(spark, sample_dir):
     ],
 )
 def test_fewer_shapes_than_clusters(spark, patterns, expected):
-    assert dict(cluster_port_seasons(yearly_pattern(spark, **patterns)).select("port_name", "cluster").collect()) == expected
+    clusters = cluster_port_seasons(yearly_pattern(spark, **patterns))
+    assert dict(clusters.select("port_name", "cluster").collect()) == expected
 
 
 def test_open_access_is_scored_for_every_work_not_trained_on(spark, data_dir):
@@ -129,7 +131,8 @@ def test_open_access_scores_rank_well_without_seeing_the_answers(spark, sample_d
 
 def test_citations_are_predicted_for_every_new_work(spark, data_dir):
     rows = works.predict_citations(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], current(data_dir, "work_id, if(cited_by_count >= 0, cited_by_count, NULL)", HELD_OUT))
+    expected = current(data_dir, "work_id, if(cited_by_count >= 0, cited_by_count, NULL)", HELD_OUT)
+    assert_same_rows([row[:2] for row in rows], expected)
     assert all(0 <= row.predicted < math.inf for row in rows)
 
 
@@ -148,7 +151,8 @@ def test_predicted_citations_beat_the_mean_without_seeing_the_answers(spark, sam
 def test_every_work_not_trained_on_gets_a_known_subject(spark, data_dir):
     label = "concepts[1].display_name"
     rows = works.tag_work_concepts(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], current(data_dir, f"work_id, {label}", f"{HELD_OUT} OR {label} IS NULL"))
+    expected = current(data_dir, f"work_id, {label}", f"{HELD_OUT} OR {label} IS NULL")
+    assert_same_rows([row[:2] for row in rows], expected)
     assert {row[2:] for row in rows} <= set(current(data_dir, label, f"NOT {HELD_OUT} AND {label} IS NOT NULL"))
 
 
@@ -190,6 +194,16 @@ def test_spellings_and_initials_are_resolved_only_with_evidence(spark):
     assert (rows["Jané Doe"].works, rows["Jané Doe"].spellings, rows["Jané Doe"].person_works) == (2, 4, 4)
 
 
+def test_any_coauthor_of_a_long_byline_is_evidence_but_sharing_a_byline_rules_a_match_out(spark):
+    def crowd(name: str) -> list[str]:
+        return [*(f"{name}{n}" for n in range(70)), "Max Poe", *(f"{name}{n}" for n in range(70, 140))]
+
+    bylines = [["Ada Roe", *crowd("x")], ["A. Roe", *crowd("y")], ["Al Roe", "z"], ["Kim Lee", "K. Lee", "z"]]
+    raw = frame(spark, "works_raw", [fetch(f"W{n}", byline) for n, byline in enumerate(bylines)])
+    merged = resolve_author_names(raw).where("person <> author_name").select("author_name", "person")
+    assert merged.collect() == [("A. Roe", "Ada Roe")]
+
+
 def test_every_author_is_resolved_once(spark, data_dir):
     rows = works.resolve_author_names(spark, data_dir).collect()
     counted = f"SELECT author_name, count(*) FROM ({expected_sql('work_authors')}) GROUP BY ALL"
@@ -209,5 +223,6 @@ def test_most_abbreviated_names_find_their_owner_again(spark, sample_dir):
             owners[first["display_name"]].add(" ".join(words))
 
     person = dict(resolve_author_names(frame(spark, "works_raw", raw)).select("author_name", "person").collect())
-    found = [person[short] == person[full] for short in owners for full in owners[short] if {short, full} <= person.keys()]
+    pairs = [(short, full) for short in owners for full in owners[short] if {short, full} <= person.keys()]
+    found = [person[short] == person[full] for short, full in pairs]
     assert len(found) > 50 and statistics.mean(found) >= 0.9

@@ -33,7 +33,8 @@ def test_components_of_long_chains_scattered_over_many_small_chunks(spark):
 
 
 def test_dois_link_ids_in_chains_ignoring_only_ascii_case(spark):
-    claims = [("c", "10/X"), ("b", " 10/x "), ("b", "10/y"), ("a", "10/Y"), ("d", "10/É"), ("e", "10/é"), ("f", ""), ("g", " ")]
+    claims = [("c", "10/X"), ("b", " 10/x "), ("b", "10/y"), ("a", "10/Y")]
+    claims += [("d", "10/É"), ("e", "10/é"), ("f", ""), ("g", " ")]
     groups = networks.work_identity_groups(frame(spark, "works_raw", [fetch(name, doi=doi) for name, doi in claims]))
     assert_same_rows(groups, [*((name, "a", 3) for name in "abc"), *((name, name, 1) for name in "defg")])
 
@@ -46,9 +47,12 @@ def test_institution_influence(spark, data_dir):
     assert sum(row.influence for row in rows) == pytest.approx(1 if rows else 0)
 
 
-@pytest.mark.parametrize("teams", [["a", "b"], ["ab"], ["ab", "ac", "ad", "ad", "e", "fg"], list(pairwise("abcdefghijklmnop"))])
+@pytest.mark.parametrize(
+    "teams", [["a", "b"], ["ab"], ["ab", "ac", "ad", "ad", "e", "fg"], list(pairwise("abcdefghijklmnop"))]
+)
 def test_influence_in_degenerate_networks(spark, teams):
-    raw = frame(spark, "works_raw", [fetch(f"W{n}", authorships=[authorship("Ana", *team)]) for n, team in enumerate(teams)])
+    fetched = [fetch(f"W{n}", authorships=[authorship("Ana", *team)]) for n, team in enumerate(teams)]
+    raw = frame(spark, "works_raw", fetched)
     scores = dict(networks.institution_influence(raw).drop("partners").collect())
     assert scores == pytest.approx(pagerank_of(teams), rel=0.001)
 

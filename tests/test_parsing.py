@@ -77,7 +77,8 @@ def test_dates_are_read_exactly(evaluate):
 
 
 def test_further_date_formats_can_be_added(evaluate):
-    parsed = evaluate(lambda text: dates.parse_date_any(text, ["MMM yyyy", "d.M.yyyy"]), ["sep 2020", "5.3.2020", "03/2020"])
+    texts = ["sep 2020", "5.3.2020", "03/2020"]
+    parsed = evaluate(lambda text: dates.parse_date_any(text, ["MMM yyyy", "d.M.yyyy"]), texts)
     assert parsed == {"sep 2020": date(2020, 9, 1), "5.3.2020": date(2020, 3, 5), "03/2020": None}
 
 
@@ -89,7 +90,8 @@ def test_counts_are_truncated_or_null(evaluate):
 
 @pytest.mark.parametrize("decode", [lambda text: decode_object(text, "a INT, b STRUCT<c: STRING>"), decode_any_object])
 def test_only_whole_json_objects_are_decoded(evaluate, decode):
-    seeds = ['{"a": 1, "b": {"c": "x"}, "z": [1.5, null, {}]}', "{}", "[{}]", "null", '{"a": NaN}', "{}{}", "{},{}", "{}]}"]
+    seeds = ['{"a": 1, "b": {"c": "x"}, "z": [1.5, null, {}]}', "{}", "[{}]", "null", '{"a": NaN}']
+    seeds += ["{}{}", "{},{}", "{}]}"]
     texts = near(seeds, "{}[]\",:'\\ x0")
     found = evaluate(lambda text: decode(text).isNotNull(), texts)
     assert found == {text: is_json_object(text) for text in texts}
@@ -112,5 +114,6 @@ def test_header_cells_follow_csv_quoting(evaluate):
 
 def test_times_ignore_daylight_saving(evaluate):
     skipped_locally = "2026-03-08T02:34:56Z"
-    floored = evaluate(lambda text: dates.floor_time(dates.parse_utc_stamp(text), 300), [skipped_locally, "1969-12-31T23:59:59Z"])
+    stamps = [skipped_locally, "1969-12-31T23:59:59Z"]
+    floored = evaluate(lambda text: dates.floor_time(dates.parse_utc_stamp(text), 300), stamps)
     assert sorted(floored.values()) == [datetime(1969, 12, 31, 23, 55), datetime(2026, 3, 8, 2, 30)]

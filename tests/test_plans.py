@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter at scale and that small data would never reveal."""
 
+import inspect
 import re
 
 import pytest
@@ -13,7 +14,9 @@ from tarnhouse.sources.json_lines import decode_lines
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.support import plan_of
 
-REPORTS = [query for query in all_queries().values() if query.__module__ in (crossings.__name__, works.__name__, quality.__name__)]
+REPORTS = [query for query in all_queries().values() if inspect.getmodule(query) in (crossings, works, quality)]
+
+FETCH_FIELDS = "record_id ingest_ts id title publication_date cited_by_count"
 
 
 def columns_read(rows) -> set[str]:
@@ -25,7 +28,9 @@ def steps(rows, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(rows), re.MULTILINE))
 
 
-@pytest.mark.parametrize(("clean", "table"), [(cleaning.clean_crossings, "crossings_raw"), (cleaning.clean_works, "works_raw")])
+@pytest.mark.parametrize(
+    ("clean", "table"), [(cleaning.clean_crossings, "crossings_raw"), (cleaning.clean_works, "works_raw")]
+)
 def test_cleaning_is_one_pass_with_its_null_checks_in_the_scan(spark, sample_dir, clean, table):
     cleaned = clean(read_raw_table(spark, sample_dir, table))
     assert (steps(cleaned, "Scan"), steps(cleaned, "Exchange")) == (1, 0)
@@ -38,8 +43,8 @@ def test_cleaning_is_one_pass_with_its_null_checks_in_the_scan(spark, sample_dir
         (crossings.yearly_crossings, "port_name date_text value_text"),
         (crossings.busiest_ports, "port_name state date_text value_text"),
         (quality.refetch_rate_by_day, "record_id ingest_ts id"),
-        (works.citation_growth, "record_id ingest_ts id title publication_date cited_by_count"),
-        (works.author_impact, "record_id ingest_ts id title publication_date cited_by_count authorships author display_name"),
+        (works.citation_growth, FETCH_FIELDS),
+        (works.author_impact, f"{FETCH_FIELDS} authorships author display_name"),
     ],
 )
 def test_only_the_needed_fields_are_read(spark, sample_dir, query, needed):

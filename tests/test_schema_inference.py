@@ -60,7 +60,8 @@ def test_a_csv_column_gets_the_narrowest_type_that_fits_all_cells(spark):
         "date": ["2020-02-29", '""', ""],
         "string": ["2020-02-29", "1", ""],
     }
-    lines = [",".join([*columns, "padded", "absent"]), *(",".join([*row, " 1"]) for row in zip(*columns.values(), strict=True))]
+    lines = [",".join([*columns, "padded", "absent"])]
+    lines += [",".join([*row, " 1"]) for row in zip(*columns.values(), strict=True)]
     rows = [{"file_name": "a.csv", "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
     inferred = infer_csv_schemas(frame(spark, "crossing_csv_lines", rows)).select("column_name", "data_type")
     assert dict(inferred.collect()) == {**{name: name for name in columns}, "padded": "string", "absent": "string"}

@@ -56,7 +56,8 @@ def test_stored_sketches_combine_into_any_range(spark, sample_dir, tmp_path):
 
 def test_quantiles(spark, data_dir):
     grouped = f"SELECT border, measure, list(value ORDER BY value) FROM ({expected_sql('clean_crossings')})"
-    exact = {row[:2]: row[2] for row in duck(data_dir).sql(f"{grouped} WHERE value IS NOT NULL GROUP BY ALL").fetchall()}
+    groups = duck(data_dir).sql(f"{grouped} WHERE value IS NOT NULL GROUP BY ALL")
+    exact = {row[:2]: row[2] for row in groups.fetchall()}
     rows = crossings.approx_crossing_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.value_count for row in rows} == {key: len(values) for key, values in exact.items()}
     for row in rows:

@@ -57,6 +57,11 @@ def test_only_hot_keys_are_split_off(skewed):
     assert_same_rows(hot.groupBy("key").count(), [(0, 300), (None, 300)])
 
 
+def test_copies_are_thinned_out_within_each_task(skewed):
+    first_in_task = skewed.groupBy(F.floor(F.col("id") / 30), "key").agg(F.min("id").alias("id"))
+    assert_same_rows(skew.without_nearby_copies(skewed, "key"), first_in_task.select("id", "key"))
+
+
 def test_stretches_continue_across_blocks(spark):
     dice = random.Random(3)
     rows = [(dice.choice("aaab"), time, dice.choice([1, 1, 1, 1, 1, 2, None])) for time in range(400)]

@@ -80,7 +80,12 @@ def test_latest_works_do_not_depend_on_batch_order_or_replays(spark, awkward_dir
 
 @pytest.mark.parametrize(
     "job",
-    [loading.clean_crossings, loading.clean_works, loading.merge_crossing_revisions, loading.update_summary_from_revisions],
+    [
+        loading.clean_crossings,
+        loading.clean_works,
+        loading.merge_crossing_revisions,
+        loading.update_summary_from_revisions,
+    ],
 )
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))

@@ -65,14 +65,14 @@ def test_new_runs_are_added_to_the_earlier_log(spark, data_dir, tmp_path):
 
 def test_a_run_that_loses_too_many_rows_does_not_replace_the_table(lake, tmp_path):
     strict = CleaningRules(min_kept_share=0.6)
-    assert workflow.attempt_refresh(lake, rules=strict).collect() == [("SUCCESS", None, 1, 2, 4)]
+    assert workflow.attempt_refresh(lake, cleaning=strict).collect() == [("SUCCESS", None, 1, 2, 4)]
 
     short_months = [f"{month} 2020,Cedar,1" for month in ("Mar", "Apr", "May", "Jun")]
     write_file(tmp_path / "raw" / "crossings" / "later.csv", "Date,Port Name,Value", *short_months)
-    assert workflow.attempt_refresh(lake, False, strict).collect() == [("FAILED", "border-clean", 1, 2, 4)]
+    assert workflow.attempt_refresh(lake, None, strict).collect() == [("FAILED", "border-clean", 1, 2, 4)]
 
     widened = CleaningRules((*strict.date_formats, "MMM yyyy"), strict.min_kept_share)
-    assert workflow.attempt_refresh(lake, False, widened).collect() == [("SUCCESS", None, 2, 6, 4)]
+    assert workflow.attempt_refresh(lake, None, widened).collect() == [("SUCCESS", None, 2, 6, 4)]
 
 
 def test_a_lake_without_data_reports_its_failure(spark, tmp_path):
