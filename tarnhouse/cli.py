@@ -17,7 +17,7 @@ from tarnhouse.plans import crawling, etl, workflow
 from tarnhouse.plans.compaction import compact_landed_files
 from tarnhouse.plans.lake import CLEANED_TABLES, Lake
 from tarnhouse.queries.listing import all_queries
-from tarnhouse.session import build_session
+from tarnhouse.runtime.session import build_session
 from tarnhouse.sources.csv_uploads import read_csv
 from tarnhouse.sources.exports import export_csv
 from tarnhouse.sources.json_lines import read_lines, read_numbered_lines

@@ -111,12 +111,15 @@ def _exactly_iso(text: Column) -> Column:
 
 
 def _numbered_month_as_iso(text: Column) -> Column:
+    """``03/2020`` as ``2020-03-01``."""
     shaped = (F.octet_length(text) == 7) & (F.instr(text, "/") == 3) & ~text.endswith("0000")
-    return F.when(shaped, F.concat(F.substring(text, 4, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-01")))
+    month, year = F.substring(text, 1, 2), F.substring(text, 4, 4)
+    return F.when(shaped, F.concat(year, F.lit("-"), month, F.lit("-01")))
 
 
 def _named_month_as_iso(text: Column, names: Sequence[str]) -> Column:
-    endings = F.str_to_map(F.lit(",".join(f"{name} :-{number:02d}-01" for number, name in enumerate(names, 1))))
-    name_and_space = F.lower(F.substring(text, 1, F.octet_length(text) - 4))
-    shaped = (text >= "A") & ~text.endswith("0000")
-    return F.when(shaped, F.concat(F.substring(text, -4, 4), endings[name_and_space]))
+    """``March 2020`` as ``2020-03-01``, given the twelve ``names`` in lower case."""
+    month_and_day = F.str_to_map(F.lit(",".join(f"{name} :-{number:02d}-01" for number, name in enumerate(names, 1))))
+    name_and_space, year = F.substring(text, 1, F.octet_length(text) - 4), F.substring(text, -4, 4)
+    may_be_named = (text >= "A") & ~text.endswith("0000")
+    return F.when(may_be_named, F.concat(year, month_and_day[F.lower(name_and_space)]))

@@ -19,17 +19,12 @@ def to_double(text: Column) -> Column:
 
 def to_int(text: Column, data_type: str = "int") -> Column:
     """A decimal number truncated toward zero; null if unreadable or too large for ``data_type``."""
-    # Nearly all counts are bare digits, which need no pattern match. A failing cast is slow, so the
-    # shortcut is closed to the usual other spellings.
-    unpadded = (text >= "0") & (text < ":") & (F.substring(text, -1, 1) >= "0")
-    bare = unpadded & ~text.contains(".") & ~text.contains(",")
     # Cutting the fraction off the text is exact, whereas a double reads 0.99999999999999999 as 1.
     whole_part = F.when(matches(text, rf"\s*{INTEGER}(\.\d*+)?\s*"), F.substring_index(text, ".", 1))
-    return F.coalesce(
-        F.when(bare, text).try_cast(data_type),
-        whole_part.when(matches(text, r"\s*[+-]?\.\d++\s*"), "0").try_cast(data_type),
-        to_double(text).try_cast("decimal(38, 18)").try_cast(data_type),
-    )
+    without_exponent = whole_part.when(matches(text, r"\s*[+-]?\.\d++\s*"), "0")
+    with_exponent = to_double(text).try_cast("decimal(38, 18)")
+    readings = (F.when(_looks_like_bare_digits(text), text), without_exponent, with_exponent)
+    return F.coalesce(*(reading.try_cast(data_type) for reading in readings))
 
 
 def without_thousands_separators(text: Column) -> Column:
@@ -41,3 +36,14 @@ def without_thousands_separators(text: Column) -> Column:
 def narrow_to_int(number: Column) -> Column:
     """A whole number as a 32-bit integer, or null if it does not fit."""
     return F.when(number.between(-(2**31), 2**31 - 1), number).cast("int")
+
+
+def starts_with_digit(text: Column) -> Column:
+    """Whether the first character is 0 to 9. Comparing is cheaper than matching, and the colon follows the 9."""
+    return (text >= "0") & (text < ":")
+
+
+def _looks_like_bare_digits(text: Column) -> Column:
+    """A cheap test that nearly all counts pass, and the usual other spellings fail. The cast checks the rest."""
+    unpadded = starts_with_digit(text) & (F.substring(text, -1, 1) >= "0")
+    return unpadded & ~text.contains(".") & ~text.contains(",")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import name_groups
 from tarnhouse.graph.teams import Network
-from tarnhouse.sources.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 
 # Ties are added up as whole multiples of this fraction, so the order of the rows cannot change a choice.
 _TIE_UNITS = 2**20

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.skew import join_skewed, with_group_aggregates
-from tarnhouse.sources.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
 BATCHES_PER_CHUNK = 100

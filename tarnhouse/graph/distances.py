@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.sources.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 
 # Finished levels are gathered into one table this often, so that a long chain does not make a long plan.
 LEVELS_PER_PLAN = 32

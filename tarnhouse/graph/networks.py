@@ -14,7 +14,7 @@ from tarnhouse.graph.teams import Network, partner_counts
 from tarnhouse.operators.relational import require, top_k
 from tarnhouse.operators.skew import join_skewed
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 
 def work_identity_groups(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.sources.scratch import materialize_measured
+from tarnhouse.runtime.scratch import materialize_measured
 
 _STATE = ("degree", "x", "residual", "direction", "effect")
 

@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.skew import HotKeys
-from tarnhouse.sources.scratch import materialize
-
-# One row of pair work covers at most this many members on either side.
-TILE = 128
+from tarnhouse.runtime.scratch import materialize
 
 _WORD_BITS = 64
 
@@ -68,22 +65,3 @@ def circles(network: Network) -> DataFrame:
     union = F.bit_or("bits").alias("bits")
     rosters = network.seats_of(member_bits).groupBy("team", "home", "word").agg(union)
     return network.seats.join(rosters, "team").groupBy("member", "home", "word").agg(union)
-
-
-def member_pairs(teams: DataFrame, members: str, first: str, second: str, tile: int = TILE) -> DataFrame:
-    """Each two of a team's sorted ``members``, with the team's other columns, for results that are pairs.
-
-    A team's triangle of pairs is cut into square tiles that are spread over the cluster before they
-    are expanded, so a huge team is not the work of one task.
-    """
-    others = [column for column in teams.columns if column != members]
-    size = F.array_size(members)
-    tiles = (
-        teams.where(size > 1)
-        .withColumn("row", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
-        .withColumn("column", F.explode(F.sequence("row", size, F.lit(tile))))
-        .select(*others, F.slice(members, "row", tile).alias(first), F.slice(members, "column", tile).alias(second))
-        .repartition(first, second)
-    )
-    pairs = tiles.withColumn(first, F.explode(first)).withColumn(second, F.explode(second))
-    return pairs.where(F.col(first) < F.col(second))

@@ -17,7 +17,7 @@ from tarnhouse.graph.teams import Network, circles
 from tarnhouse.operators.relational import largest_first, require, top_k_per_group
 from tarnhouse.operators.skew import with_group_aggregates
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 _FORMS = ("form", "initial_form")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions import work_fields
 from tarnhouse.operators.relational import commonest, require
 from tarnhouse.operators.work_versions import fetches, last_fetches
-from tarnhouse.sources.scratch import materialize_measured
+from tarnhouse.runtime.scratch import materialize_measured
 
 # The solver adds up a matrix of traits by traits in each task: 1 MB at this size.
 MAX_TRAITS = 512

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import array_count, array_mean
 from tarnhouse.operators.series import MONTHS, SERIES, series_years
-from tarnhouse.session import side_by_side
-from tarnhouse.sources.scratch import cached, materialize_measured
+from tarnhouse.runtime.scratch import cached, materialize_measured
+from tarnhouse.runtime.session import side_by_side
 
 MIN_MONTHS = 36
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions import work_fields
 from tarnhouse.operators.relational import commonest
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 # The model has a weight for each subject and word, 128 MB at most. More subjects leave room for fewer words.
 MAX_WEIGHTS = 2**24

@@ -1,13 +1,12 @@
-"""Output and impact of authors, institutions, countries and subjects, counting each work once."""
+"""Output and impact of authors, institutions and subjects, counting each work once."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
-from tarnhouse.graph.teams import member_pairs
 from tarnhouse.operators.relational import largest_first, require, top_k_per_group
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 
 def authorship_rows(raw: DataFrame) -> DataFrame:
@@ -109,48 +108,6 @@ def institution_ranking(raw: DataFrame) -> DataFrame:
     return totals.join(F.broadcast(places), "works").select(*totals.columns, "place")
 
 
-def country_collaboration(raw: DataFrame) -> DataFrame:
-    """For each two countries that share works: how many, and their part of the works of either."""
-    works = current_works(raw, F.sort_array(work_fields.countries()).alias("countries"))
-    # Works with the same countries are counted first, so pairs are formed once per combination.
-    combinations = materialize(works.groupBy("countries").count(), "country-sets")
-    pairs = member_pairs(combinations, "countries", "country_a", "country_b")
-    shared = pairs.groupBy("country_a", "country_b").agg(F.sum("count").alias("shared_works"))
-    totals = combinations.select(F.explode("countries"), "count").groupBy("col").sum("count")
-    either = F.col("works_a") + F.col("works_b") - F.col("shared_works")
-    return (
-        shared.join(totals.toDF("country_a", "works_a"), "country_a")
-        .join(totals.toDF("country_b", "works_b"), "country_b")
-        .select("country_a", "country_b", "shared_works", (F.col("shared_works") / either).alias("overlap"))
-    )
-
-
-def coauthor_pairs(raw: DataFrame) -> DataFrame:
-    """Every two authors who wrote together. Each shared work adds 1/(n-1) to their tie, for n authors."""
-    works = current_works(raw, "publication_date", F.sort_array(work_fields.authors()).alias("authors"))
-    # A team that publishes again and again is expanded into pairs only once.
-    teams = (
-        works.where(F.array_size("authors") > 1)
-        .groupBy("authors")
-        .agg(
-            F.count("*").alias("shared_works"),
-            (F.count("*") / (F.array_size("authors") - 1)).alias("strength"),
-            F.min("publication_date").alias("first_date"),
-            F.max("publication_date").alias("last_date"),
-        )
-    )
-    return (
-        member_pairs(teams, "authors", "author_a", "author_b")
-        .groupBy("author_a", "author_b")
-        .agg(
-            F.sum("shared_works").alias("shared_works"),
-            F.sum("strength").alias("strength"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
-
-
 def concept_trends(raw: DataFrame) -> DataFrame:
     """Each concept's share of a month's works, next to its share in the month before."""
     works = current_works(raw, _publication_month(), work_fields.concepts())

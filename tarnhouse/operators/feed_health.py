@@ -10,7 +10,7 @@ from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from tarnhouse.operators.paging import USUAL_INGEST, IngestRules, ingested_works
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.skew import in_ordered_blocks
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 # In seconds, from no tolerance at all to two months.
 WATERMARK_DELAYS = (0, 60, 300, 3600, *(days * SECONDS_PER_DAY for days in (1, 7, 31, 62)))

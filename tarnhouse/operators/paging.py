@@ -14,8 +14,8 @@ from tarnhouse.functions.dates import in_lookback, lookback_label, parse_date
 from tarnhouse.functions.json_text import decode_object
 from tarnhouse.operators.relational import top_k_per_group, with_column_once
 from tarnhouse.operators.skew import HotKeys, with_group_aggregates
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.schemas import WORK
-from tarnhouse.sources.scratch import materialize
 
 PAGE_KEY = ["run_id", "page_no"]
 

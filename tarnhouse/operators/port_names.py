@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.series import PORT
 from tarnhouse.operators.skew import with_group_aggregates
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 
 def resolve_port_names(raw_crossings: DataFrame) -> DataFrame:

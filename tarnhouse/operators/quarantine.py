@@ -12,7 +12,7 @@ from tarnhouse.functions.numbers import to_int, without_thousands_separators
 from tarnhouse.operators.cleaning import clean_crossings
 from tarnhouse.operators.csv_lines import data_lines, file_headers
 from tarnhouse.operators.relational import require, with_column_once
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 
 def faulty_crossings(raw: DataFrame, date_formats: Sequence[str] = CROSSING_DATE_FORMATS) -> DataFrame:

@@ -7,7 +7,7 @@ from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, from_epoch
 from tarnhouse.functions.numbers import matches
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.skew import HotKeys
-from tarnhouse.sources.run_log import SUCCESS
+from tarnhouse.schemas import SUCCESS
 
 SOURCE = ["job_id", "source_file"]
 

@@ -10,13 +10,13 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from tarnhouse.functions.csv_text import CSV_DIALECT, positional_schema
 from tarnhouse.functions.dates import folder_date, parse_date
 from tarnhouse.functions.json_text import decode_any_object
-from tarnhouse.functions.numbers import DECIMAL, INTEGER, matches, narrow_to_int
+from tarnhouse.functions.numbers import DECIMAL, INTEGER, matches, narrow_to_int, starts_with_digit
 from tarnhouse.operators.csv_lines import data_lines, file_headers
 from tarnhouse.operators.relational import with_column_once
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.scratch import materialize_measured
+from tarnhouse.runtime.session import session_settings
 from tarnhouse.schemas import WORK
-from tarnhouse.session import session_settings
-from tarnhouse.sources.literals import literal_rows
-from tarnhouse.sources.scratch import materialize_measured
 
 # The types that a CSV cell fits, as bits. A column fits the types that all its cells fit.
 _INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
@@ -108,12 +108,14 @@ def _fitting_types(cell: Column) -> Column:
         .when(whole.isNotNull(), _BIGINT | _DOUBLE)
         .otherwise(_DOUBLE)
     )
-    return (
-        F.when(cell >= ":", 0)
+    could_be_typed = starts_with_digit(cell) | F.substring(cell, 1, 1).isin("+", "-", ".")
+    return F.when(
+        cell != "",
+        F.when(~could_be_typed, 0)
         .when(matches(cell, INTEGER), as_integer)
         .when(matches(cell, DECIMAL), _DOUBLE)
         .when(parse_date(cell).isNotNull(), _DATE)
-        .when(cell != "", 0)
+        .otherwise(0),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.relational import join_null_safe
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 # Rows are counted per hash slot rather than per key, so finding hot keys shuffles and collects little.
 SLOTS = 2**14

@@ -8,7 +8,7 @@ from tarnhouse.operators.relational import join_null_safe, largest_first, requir
 from tarnhouse.operators.reports import total_crossings
 from tarnhouse.operators.series import PORT, SERIES
 from tarnhouse.operators.skew import join_skewed
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 _CONTEST = ("year", "measure")
 

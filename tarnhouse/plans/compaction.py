@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import folder_date, parse_date
 from tarnhouse.operators.relational import join_null_safe
-from tarnhouse.sources.scratch import materialize_measured
+from tarnhouse.runtime.scratch import materialize_measured
 
 BYTES_PER_FILE = 256 * 2**20
 

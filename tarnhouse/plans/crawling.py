@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake import CLEANED_TABLES, Lake
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.catalog import Warehouse
-from tarnhouse.sources.literals import literal_rows
 
 # What Spark calls the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

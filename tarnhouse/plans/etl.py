@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from tarnhouse.functions.dates import CROSSING_DATE_FORMATS
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake, Source
-from tarnhouse.schemas import WORK
+from tarnhouse.schemas import FAILED, SUCCESS, WORK
 from tarnhouse.sources.csv_uploads import read_crossing_uploads
 from tarnhouse.sources.json_lines import read_json_tree
-from tarnhouse.sources.run_log import FAILED, SUCCESS, RunLog, RunRecord
+from tarnhouse.sources.run_log import RunLog, RunRecord
 from tarnhouse.sources.tables import Table
 
 CROSSINGS_JOB = "border-clean"

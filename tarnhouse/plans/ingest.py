@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.paging import USUAL_INGEST, IngestRules, ingested_works, unpack_pages
 from tarnhouse.operators.skew import join_skewed
+from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.schemas import BACKFILLED_WORK, INGESTED_WORK
-from tarnhouse.sources import filesystem
 from tarnhouse.sources.json_lines import append_json_lines
-from tarnhouse.sources.scratch import materialize
 
 _FOLDER = "run_month"
 

@@ -19,14 +19,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.operators.relational import union_batches
+from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.scratch import new_folder
 from tarnhouse.schemas import WORK
-from tarnhouse.sources import filesystem
 from tarnhouse.sources.catalog import DATABASE, Warehouse
 from tarnhouse.sources.csv_uploads import read_crossing_uploads
 from tarnhouse.sources.json_lines import read_json_tree
 from tarnhouse.sources.raw_tables import raw_table_path, read_raw_table
 from tarnhouse.sources.run_log import RunLog
-from tarnhouse.sources.scratch import new_folder
 from tarnhouse.sources.tables import Table
 
 CROSSINGS = "border_crossing"

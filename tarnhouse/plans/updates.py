@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import epoch_seconds, from_epoch_seconds
 from tarnhouse.operators import revisions
 from tarnhouse.operators.work_versions import merge_work_states, work_states
-from tarnhouse.sources.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 from tarnhouse.sources.tables import KeyedTable, PartitionedTable, Table
 
 YEAR = "year"

@@ -20,11 +20,11 @@ from tarnhouse.plans.crawling import crawl_cleaned_tables
 from tarnhouse.plans.etl import USUAL_CLEANING, CleaningRules, CleaningRun
 from tarnhouse.plans.ingest import ingest_works
 from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
-from tarnhouse.session import side_by_side
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.scratch import materialize
+from tarnhouse.runtime.session import side_by_side
+from tarnhouse.schemas import FAILED, SUCCESS
 from tarnhouse.sources.exports import export_csv, finished_exports
-from tarnhouse.sources.literals import literal_rows
-from tarnhouse.sources.run_log import FAILED, SUCCESS
-from tarnhouse.sources.scratch import materialize
 
 SUMMARY = "crossings_summary"
 

@@ -7,9 +7,9 @@ from tarnhouse.operators import cleaning
 from tarnhouse.operators.reports import SUMMARY_KEY
 from tarnhouse.plans import compaction, etl, ingest, updates, workflow
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
+from tarnhouse.runtime.filesystem import unique_name
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.schemas import RUN_LOG
-from tarnhouse.sources.filesystem import unique_name
-from tarnhouse.sources.literals import literal_rows
 
 _WORK_HEAD = ("id", "title", "publication_date", "doi", "cited_by_count")
 

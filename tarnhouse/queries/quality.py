@@ -16,8 +16,8 @@ from tarnhouse.operators import (
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
 from tarnhouse.operators.relational import union_labelled
 from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.sources.raw_tables import read_raw_table
-from tarnhouse.sources.scratch import materialize
 
 
 def quarantine_crossings(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

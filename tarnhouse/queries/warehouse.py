@@ -9,9 +9,9 @@ from tarnhouse.operators.relational import union_labelled
 from tarnhouse.operators.reports import SUMMARY_KEY, summary_totals, total_crossings
 from tarnhouse.plans import crawling, updates, workflow
 from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources import exports
 from tarnhouse.sources.catalog import Warehouse
-from tarnhouse.sources.literals import literal_rows
 
 
 def _fill_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None) -> Warehouse:

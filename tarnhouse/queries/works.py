@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.graph import networks
+from tarnhouse.graph import networks, ties
 from tarnhouse.models import author_identity, predictions, subjects
 from tarnhouse.operators import bibliometrics, cleaning, reports, sketches, work_versions
 from tarnhouse.plans.lake import Lake
@@ -69,7 +69,7 @@ def institution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each two countries publish together."""
-    return bibliometrics.country_collaboration(_feed(spark, data_dir))
+    return ties.country_collaboration(_feed(spark, data_dir))
 
 
 def concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge list of the co-author network, with the strength and period of each tie."""
-    return bibliometrics.coauthor_pairs(_feed(spark, data_dir))
+    return ties.coauthor_pairs(_feed(spark, data_dir))
 
 
 def work_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tarnhouse.session import is_local
-from tarnhouse.sources.filesystem import new_temporary_folder, unique_name
+from tarnhouse.runtime.filesystem import new_temporary_folder, unique_name
+from tarnhouse.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -32,6 +32,10 @@ RUN_LOG = """
     records_cleaned BIGINT, processing_duration_seconds STRING, status STRING
 """
 
+# The statuses in the run log.
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+
 RAW_TABLES = {
     "crossings_raw": RAW_CROSSING,
     "crossing_revisions": f"revision_id BIGINT, uploaded_at TIMESTAMP_NTZ, {RAW_CROSSING}",

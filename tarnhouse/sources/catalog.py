@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnhouse.session import session_settings
-from tarnhouse.sources import filesystem
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 
 DATABASE = "data_warehouse"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.csv_text import CSV_DIALECT, header_cells, positional_schema, snake_case
 from tarnhouse.functions.numbers import to_double, to_int
-from tarnhouse.sources.scratch import materialize
+from tarnhouse.runtime.scratch import materialize
 
 # The columns that a crossings upload usually has, in their usual order.
 CROSSING_COLUMNS = "port_name state port_code border date measure value latitude longitude point".split()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.csv_text import CSV_DIALECT
 from tarnhouse.functions.json_text import encode_object
-from tarnhouse.sources import filesystem
+from tarnhouse.runtime import filesystem
 from tarnhouse.sources.json_lines import append_json_lines
 
 _FINISHED = "_EXPORTED"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.json_text import ENCODING_OPTIONS, decode_object, is_blank
 from tarnhouse.operators.relational import with_column_once
-from tarnhouse.sources import filesystem
+from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.sources.file_streams import BYTES_PER_BATCH, follow_files
-from tarnhouse.sources.scratch import materialize
 
 _TREE = {"recursiveFileLookup": "true", "lineSep": "\n"}
 

@@ -4,8 +4,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.runtime import filesystem
 from tarnhouse.schemas import RAW_TABLES
-from tarnhouse.sources import filesystem
 from tarnhouse.sources.file_streams import BYTES_PER_BATCH, follow_files
 
 

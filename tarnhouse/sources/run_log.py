@@ -6,12 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.schemas import RUN_LOG
-from tarnhouse.sources import filesystem
-from tarnhouse.sources.literals import literal_rows
-
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
 
 
 class RunRecord(NamedTuple):

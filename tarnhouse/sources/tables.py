@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnhouse.sources import filesystem
+from tarnhouse.runtime import filesystem
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnhouse.operators.paging import page_outlines, paging_progress
 from tarnhouse.operators.relational import latest_per_key
 from tarnhouse.operators.skew import join_skewed
-from tarnhouse.sources.scratch import cached
+from tarnhouse.runtime.scratch import cached
 from tarnhouse.sources.tables import KeyedTable
 from tarnhouse.streaming.runner import for_each_batch
 

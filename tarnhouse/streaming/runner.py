@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarnhouse.session import is_local, session_settings
+from tarnhouse.runtime.session import is_local, session_settings
 
 # State that grows with the feed is kept on disk rather than on the heap, and only its changes are uploaded.
 LARGE_STATE = {

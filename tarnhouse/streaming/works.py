@@ -15,8 +15,8 @@ from tarnhouse.operators import cleaning
 from tarnhouse.operators.relational import largest_first, latest_per_key, require
 from tarnhouse.operators.skew import without_nearby_copies
 from tarnhouse.operators.work_versions import fetches, last_fetches
+from tarnhouse.runtime.session import session_settings
 from tarnhouse.schemas import CLEANED_WORK
-from tarnhouse.session import session_settings
 from tarnhouse.sources.tables import KeyedTable, Table
 from tarnhouse.streaming.landing import BUFFER_SECONDS
 from tarnhouse.streaming.runner import LARGE_STATE, append_to_files, for_each_batch

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tarnhouse.plans.lake import Lake
+from tarnhouse.runtime.session import build_session
 from tarnhouse.schemas import RAW_TABLES
-from tarnhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import crossing, deliver, fetch, page, run, write_file
 
@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny plans, so they wait for compilers far longer than for data.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Tests run the same plans on several sets of tables, so their compiled code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -52,6 +51,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir) -> list[str]:
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each of the three sets of tables in turn."""

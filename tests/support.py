@@ -1,17 +1,42 @@
 """Comparing results, and looking into plans."""
 
+import inspect
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial, wraps
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.runtime.session import side_by_side
 from tarnhouse.schemas import RAW_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def on_all_tables(test: Callable[..., None]) -> Callable[..., None]:
+    """Run a test of ``spark`` and ``data_dir`` on the sample, awkward and empty tables at the same time.
+
+    Tiny jobs leave most cores idle. Each run has its own session, but they all share the catalog.
+    """
+
+    def run(spark: SparkSession, data_dir: str, **others) -> None:
+        try:
+            test(spark.newSession(), data_dir, **others)
+        except Exception as error:
+            error.add_note(f"On the tables in {data_dir}")
+            raise
+
+    @wraps(test)
+    def run_all(spark: SparkSession, data_dirs: list[str], **others) -> None:
+        side_by_side(spark, *(partial(run, spark, data_dir, **others) for data_dir in data_dirs))
+
+    spark, data_dir, *others = inspect.signature(test).parameters.values()
+    run_all.__signature__ = inspect.Signature([spark, data_dir.replace(name="data_dirs"), *others])
+    return run_all
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table in the folder."""
     connection = duckdb.connect()

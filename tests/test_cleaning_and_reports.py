@@ -6,7 +6,7 @@ from tarnhouse.functions.dates import CROSSING_DATE_FORMATS, SHORT_MONTH
 from tarnhouse.operators import quarantine, reports
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.rows import authorship, crossing, fetch, frame
 from tests.support import assert_same_rows

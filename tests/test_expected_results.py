@@ -4,17 +4,24 @@ import pytest
 
 from tarnhouse.queries.expected import SQL_FOLDER, expected_sql
 from tarnhouse.queries.listing import all_queries
-from tests.support import assert_matches_sql, duck
+from tests.support import assert_matches_sql, duck, on_all_tables
 
 STATED_IN_SQL = [name for name in all_queries() if (SQL_FOLDER / f"{name}.sql").exists()]
+CATALOGED = ["refresh_warehouse", "register_warehouse_tables", "write_crossings_by_year", "write_works_by_year"]
 ORDERED = ["yearly_crossings", "busiest_ports", "top_cited_works", "yearly_by_border", "export_crossings_summary"]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name not in CATALOGED])
+@on_all_tables
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), expected_sql(name), data_dir)
 
 
+@pytest.mark.parametrize("name", CATALOGED)
+def test_query_through_the_catalog_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(all_queries()[name](spark, data_dir), expected_sql(name), data_dir)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_awkward_tables_give_every_query_something_to_find(awkward_dir, name):
     assert duck(awkward_dir).sql(expected_sql(name)).fetchall()

@@ -13,11 +13,11 @@ from tarnhouse.operators.quarantine import rejected_work_lines
 from tarnhouse.plans.compaction import compact_landed_files
 from tarnhouse.plans.etl import crossings_csv_etl, works_json_etl
 from tarnhouse.queries.expected import expected_sql
-from tarnhouse.session import session_settings
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 from tarnhouse.sources import exports
 from tarnhouse.sources.csv_uploads import read_csv, read_uploads
 from tarnhouse.sources.json_lines import read_json_tree, read_lines, read_numbered_lines
-from tarnhouse.sources.literals import literal_rows
 from tarnhouse.sources.run_log import RunLog
 from tests.rows import work, write_file
 from tests.support import assert_matches_sql, assert_same_rows, duck

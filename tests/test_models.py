@@ -21,7 +21,7 @@ from tarnhouse.queries.expected import expected_sql
 from tarnhouse.queries.works import TRAINING_CUTOFF
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.rows import authorship, crossing, fetch, frame
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, on_all_tables
 
 HELD_OUT = f"publication_date >= '{TRAINING_CUTOFF}'"
 
@@ -111,6 +111,7 @@ def test_fewer_shapes_than_clusters(spark, patterns, expected):
     assert dict(clusters.select("port_name", "cluster").collect()) == expected
 
 
+@on_all_tables
 def test_open_access_is_scored_for_every_work_not_trained_on(spark, data_dir):
     rows = works.predict_open_access(spark, data_dir).collect()
     expected = current(data_dir, "work_id, is_open_access", f"{HELD_OUT} OR is_open_access IS NULL")
@@ -129,6 +130,7 @@ def test_open_access_scores_rank_well_without_seeing_the_answers(spark, sample_d
     assert_same_rows(blind, [(row.work_id, row.probability) for row in rows])
 
 
+@on_all_tables
 def test_citations_are_predicted_for_every_new_work(spark, data_dir):
     rows = works.predict_citations(spark, data_dir).collect()
     expected = current(data_dir, "work_id, if(cited_by_count >= 0, cited_by_count, NULL)", HELD_OUT)
@@ -148,6 +150,7 @@ def test_predicted_citations_beat_the_mean_without_seeing_the_answers(spark, sam
     assert_same_rows(blind, [(row.work_id, row.predicted) for row in rows])
 
 
+@on_all_tables
 def test_every_work_not_trained_on_gets_a_known_subject(spark, data_dir):
     label = "concepts[1].display_name"
     rows = works.tag_work_concepts(spark, data_dir).collect()
@@ -204,6 +207,7 @@ def test_any_coauthor_of_a_long_byline_is_evidence_but_sharing_a_byline_rules_a_
     assert merged.collect() == [("A. Roe", "Ada Roe")]
 
 
+@on_all_tables
 def test_every_author_is_resolved_once(spark, data_dir):
     rows = works.resolve_author_names(spark, data_dir).collect()
     counted = f"SELECT author_name, count(*) FROM ({expected_sql('work_authors')}) GROUP BY ALL"

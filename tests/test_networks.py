@@ -8,16 +8,17 @@ import pytest
 
 from tarnhouse.graph import distances, networks
 from tarnhouse.graph.components import connected_components
-from tarnhouse.graph.teams import member_pairs
+from tarnhouse.graph.ties import member_pairs
 from tarnhouse.queries import works
-from tarnhouse.session import session_settings
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.brute_networks import components_of, modularity, pagerank_of, partners_of, steps_from, teams_in
 from tests.rows import authorship, fetch, frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, on_all_tables
 
 
+@on_all_tables
 def test_coauthor_components(spark, data_dir):
     assert_same_rows(works.coauthor_components(spark, data_dir), components_of(teams_in(data_dir, "author_name")))
 
@@ -39,6 +40,7 @@ def test_dois_link_ids_in_chains_ignoring_only_ascii_case(spark):
     assert_same_rows(groups, [*((name, "a", 3) for name in "abc"), *((name, name, 1) for name in "defg")])
 
 
+@on_all_tables
 def test_institution_influence(spark, data_dir):
     teams = teams_in(data_dir, "institution_name")
     rows = works.institution_influence(spark, data_dir).collect()
@@ -57,6 +59,7 @@ def test_influence_in_degenerate_networks(spark, teams):
     assert scores == pytest.approx(pagerank_of(teams), rel=0.001)
 
 
+@on_all_tables
 def test_collaboration_distance(spark, data_dir):
     partners = partners_of(teams_in(data_dir, "author_name"))
     steps = steps_from(min(partners, key=lambda name: (-len(partners[name]), name)), partners) if partners else {}
@@ -78,6 +81,7 @@ def test_tiles_cover_each_pair_once(spark):
     assert_same_rows(member_pairs(teams, "members", "a", "b", tile=3), combinations(members, 2))
 
 
+@on_all_tables
 def test_communities_divide_all_authors_within_their_networks(spark, data_dir):
     network = {name: group for name, group, _ in components_of(teams_in(data_dir, "author_name"))}
     rows = works.research_communities(spark, data_dir).collect()

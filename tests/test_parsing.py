@@ -14,8 +14,8 @@ from tarnhouse.functions import dates
 from tarnhouse.functions.csv_text import header_cells, snake_case
 from tarnhouse.functions.json_text import decode_any_object, decode_object, encode_object
 from tarnhouse.functions.numbers import to_int
-from tarnhouse.session import session_settings
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

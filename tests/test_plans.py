@@ -2,14 +2,16 @@
 
 import inspect
 import re
+from functools import partial
+from itertools import chain
 
 import pytest
 
-from tarnhouse.operators import cleaning, paging
-from tarnhouse.queries import crossings, quality, works
+from tarnhouse.operators import cleaning, paging, reports
+from tarnhouse.queries import crossings, loading, quality, works
 from tarnhouse.queries.listing import all_queries
+from tarnhouse.runtime.session import side_by_side
 from tarnhouse.schemas import WORK
-from tarnhouse.session import session_settings
 from tarnhouse.sources.json_lines import decode_lines
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.support import plan_of
@@ -63,7 +65,16 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
 
 
-@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
-def test_no_report_needs_a_cross_join_or_python_per_row(spark, empty_dir, query):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query(spark, empty_dir)))
+def test_only_contenders_for_the_most_cited_are_read_from_a_stored_table(spark, sample_dir):
+    most_cited = reports.top_cited_works(loading.clean_works(spark, sample_dir))
+    assert "GreaterThanOrEqual(cited_by_count" in plan_of(most_cited)
+
+
+def test_no_report_needs_a_cross_join_or_python_per_row(spark, empty_dir):
+    def unwanted_steps(query) -> list[str]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query(session, empty_dir)))
+        return [f"{query.__name__}: {step}" for step in found]
+
+    assert not list(chain(*side_by_side(spark, *(partial(unwanted_steps, query) for query in REPORTS))))

@@ -3,10 +3,10 @@ import json
 import pytest
 
 from tarnhouse.operators.schema_inference import infer_csv_schemas, infer_json_schema, schema_of
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.rows import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, on_all_tables
 
 
 def leaves(values: list, path: str = "") -> list[tuple[str, str]]:
@@ -32,6 +32,7 @@ def objects_in(lines) -> list[dict]:
     return [value for value in map(parsed, lines) if isinstance(value, dict)]
 
 
+@on_all_tables
 def test_json_schema_of_the_landed_lines(spark, data_dir):
     lines = read_raw_table(spark, data_dir, "work_json_lines")
     assert_same_rows(infer_json_schema(lines), leaves(objects_in(row.line_text for row in lines.collect())))

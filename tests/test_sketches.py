@@ -10,7 +10,7 @@ from tarnhouse.operators import sketches
 from tarnhouse.plans.lake import Lake
 from tarnhouse.queries import crossings, works
 from tarnhouse.queries.expected import expected_sql
-from tests.support import duck
+from tests.support import duck, on_all_tables
 
 EXACT_DISTINCT = """
     SELECT ['day', 'month', NULL, 'all'][grouping(month, day) + 1], coalesce(day, month), count(*), count(DISTINCT id),
@@ -36,6 +36,7 @@ def assert_frequent(rows, exact: dict[str, int]) -> None:
         assert exact[name] >= 0.0025 * total >= abs(estimate - exact[name])
 
 
+@on_all_tables
 def test_distinct_works_and_authors(spark, data_dir):
     exact = {row[:2]: row[2:] for row in duck(data_dir).sql(EXACT_DISTINCT).fetchall()}
     found = {row[:2]: row[2:] for row in works.approx_distinct_works(spark, data_dir).collect()}
@@ -54,6 +55,7 @@ def test_stored_sketches_combine_into_any_range(spark, sample_dir, tmp_path):
     assert (found.records, found.approx_works) == (records, pytest.approx(ids, rel=0.05))
 
 
+@on_all_tables
 def test_quantiles(spark, data_dir):
     grouped = f"SELECT border, measure, list(value ORDER BY value) FROM ({expected_sql('clean_crossings')})"
     groups = duck(data_dir).sql(f"{grouped} WHERE value IS NOT NULL GROUP BY ALL")
@@ -68,6 +70,7 @@ def test_quantiles(spark, data_dir):
             assert first <= last and first - slack <= quantile * len(values) <= last + slack
 
 
+@on_all_tables
 def test_frequent_institutions(spark, data_dir):
     exact = dict(duck(data_dir).sql(EXACT_MENTIONS).fetchall())
     assert_frequent(works.approx_frequent_institutions(spark, data_dir).collect(), exact)

@@ -12,8 +12,8 @@ from tarnhouse.plans import updates
 from tarnhouse.queries import works
 from tarnhouse.queries.expected import expected_sql
 from tarnhouse.queries.listing import all_queries
-from tarnhouse.session import session_settings
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 from tests.brute_networks import pagerank_of, teams_in
 from tests.support import assert_matches_sql, assert_same_rows
 

@@ -9,9 +9,9 @@ from tarnhouse.operators.relational import latest_per_key
 from tarnhouse.plans.updates import LatestWorks, RevisedCrossings
 from tarnhouse.queries import loading
 from tarnhouse.queries.expected import expected_sql
-from tarnhouse.sources.literals import literal_rows
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.sources.raw_tables import read_raw_table
-from tarnhouse.sources.scratch import materialize
 from tarnhouse.sources.tables import KeyedTable, Table
 from tests.rows import NOON, crossing, frame
 from tests.support import assert_matches_sql, assert_same_rows
