@@ -94,11 +94,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return _epoch() + seconds.cast("interval second")
 
 
-def floor_time(time: Column, seconds: int) -> Column:
-    """The start of the clock-aligned period of ``seconds`` that holds a zone-less time."""
-    return from_epoch_seconds(F.floor(epoch_seconds(time) / seconds).cast("bigint") * seconds)
-
-
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

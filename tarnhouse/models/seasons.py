@@ -16,7 +16,8 @@ from tarnhouse.runtime.session import side_by_side
 
 MIN_MONTHS = 36
 
-_PROFILES_PER_TASK = 250_000
+_PROFILES_PER_TASK = 5_000
+_MAX_TASKS = 4_096
 
 
 def season_profiles(crossings: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def cluster_port_seasons(crossings: DataFrame, clusters: int = 4, starts: int =
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The starting centres are drawn per partition, so the layout is made to depend on the data alone.
-    tasks = math.ceil(found["series"] / _PROFILES_PER_TASK)
+    tasks = min(math.ceil(found["series"] / _PROFILES_PER_TASK), _MAX_TASKS)
     with cached(points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES).select("features")) as training:
         learners = [KMeans(k=clusters, seed=seed, tol=0.001) for seed in range(starts)]
         models = side_by_side(crossings.sparkSession, *(partial(learner.fit, training) for learner in learners))

@@ -1,9 +1,13 @@
-"""Estimates from fixed-size sketches: one scan, and a shuffle that does not grow with the rows."""
+"""Estimates from fixed-size sketches: one scan, and only sketches are shuffled.
+
+Every task makes a sketch per group. On a large table those are too many for one task to merge, so they
+are first merged within lanes of neighbouring tasks.
+"""
 
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
@@ -12,18 +16,26 @@ from tarnhouse.operators.relational import require
 # 2^14 HyperLogLog buckets take 16 kB and have a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# A KLL sketch of this size takes about 100 kB, and places a quantile to within 0.1% of all values.
+KLL_SIZE = 4_000
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+TASKS_PER_LANE = 512
+
 
 def daily_sketches(raw_works: DataFrame) -> DataFrame:
     """Per ``day`` of arrival: the number of records, and sketches of their work ids and author names."""
     names = raw_works.select(F.to_date("ingest_ts").alias("day"), "id", F.posexplode_outer(work_fields.byline()))
     once_per_record = F.zeroifnull("pos") == 0
-    return names.groupBy("day").agg(
+    lanes = _by_lane(names, "day").agg(
         F.count_if(once_per_record).alias("records"),
         _sketch(F.when(once_per_record, F.col("id"))).alias("works"),
         _sketch(F.col("col")).alias("authors"),
     )
+    return lanes.groupBy("day").agg(
+        F.sum("records").alias("records"), *(F.hll_union_agg(name).alias(name) for name in ("works", "authors"))
+    )
 
 
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
@@ -38,14 +50,19 @@ def distinct_between(sketches: DataFrame, first_day: date, last_day: date) -> Da
     return sketches.where(F.col("day").between(first_day, last_day)).agg(*_estimates())
 
 
-def crossing_quantiles(crossings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per border and measure, the median and upper quantiles of the counts, to within ``rank_error``."""
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    return (
-        require(crossings, "value")
-        .groupBy("border", "measure")
-        .agg(F.count("*").alias("value_count"), *(estimates[n].alias(name) for n, name in enumerate(QUANTILES)))
+def crossing_quantiles(crossings: DataFrame) -> DataFrame:
+    """Per border and measure, the median and upper quantiles of the counts.
+
+    Each is a count that was reported. The sketch draws lots, so they may vary a little between runs.
+    """
+    counts = require(crossings.select("border", "measure", "value"), "value")
+    lanes = _by_lane(counts, "border", "measure").agg(F.kll_sketch_agg_bigint("value", KLL_SIZE).alias("sketch"))
+    groups = lanes.groupBy("border", "measure").agg(F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("int").alias(name)
+        for name, rank in QUANTILES.items()
     )
+    return groups.select("border", "measure", F.kll_sketch_get_n_bigint("sketch").alias("value_count"), *quantiles)
 
 
 def frequent_institutions(raw_works: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -56,14 +73,22 @@ def frequent_institutions(raw_works: DataFrame, min_share: float = 0.005) -> Dat
     """
     mentions = require(raw_works.select(F.explode(work_fields.affiliations()["display_name"]).alias("name")), "name")
     most_that_qualify, counters = math.ceil(2 / min_share), math.ceil(3.5 * 5 / min_share)
-    sketch = mentions.agg(
-        F.call_function("approx_top_k", "name", F.lit(most_that_qualify), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_mentions"),
+    lanes = _by_lane(mentions).agg(
+        F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"), F.count("*").alias("mentions")
+    )
+    # Grouping by a constant gives no row for no mentions, where there would be no sketch to read.
+    merged = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("mentions").alias("total_mentions")
     )
-    estimates = sketch.select(F.inline("top").alias("institution_name", "approx_mentions"), "total_mentions")
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")
+    estimates = merged.select(F.inline(top).alias("institution_name", "approx_mentions"), "total_mentions")
     return estimates.where(F.col("approx_mentions") >= 0.75 * min_share * F.col("total_mentions"))
 
 
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.floor(F.spark_partition_id() / TASKS_PER_LANE)).groupBy(*keys, "lane")
+
+
 def _sketch(text: Column) -> Column:
     # The sketch skips empty text, which is a value like any other here. Null stays null.
     return F.hll_sketch_agg(F.concat(F.lit("."), text), HLL_PRECISION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake import Lake
 from tarnhouse.sources.tables import Table
-from tarnhouse.streaming import jobs, landing, pages, works
+from tarnhouse.streaming import crossings, jobs, landing, pages, works
 
 
 def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -61,6 +61,12 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake_root: str | Non
     return pages.progress_table(spark, target).read()
 
 
+def stream_clean_crossings(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep the cleaned counts current, in a folder per year, without reading old files again."""
+    target = jobs.CLEAN_CROSSINGS.catch_up(Lake.over(spark, data_dir, lake_root))
+    return crossings.read_cleaned(spark, target)
+
+
 def stream_crossings_summary(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep the charting summary current without rebuilding it."""
     target = jobs.SUMMARY.catch_up(Lake.over(spark, data_dir, lake_root))

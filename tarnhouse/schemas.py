@@ -27,6 +27,11 @@ RAW_CROSSING = """
     measure STRING, value_text STRING, latitude DOUBLE, longitude DOUBLE, point_text STRING
 """
 
+CLEANED_CROSSING = """
+    port_name STRING, state STRING, port_code BIGINT, border STRING, date DATE,
+    measure STRING, value INT, latitude DOUBLE, longitude DOUBLE
+"""
+
 RUN_LOG = """
     job_id STRING, run_timestamp STRING, source_file STRING, records_processed BIGINT,
     records_cleaned BIGINT, processing_duration_seconds STRING, status STRING

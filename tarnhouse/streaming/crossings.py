@@ -1,13 +1,26 @@
-"""Keeping the charting summary current as crossing uploads arrive."""
+"""Keeping the cleaned counts and the charting summary current as crossing uploads arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.cleaning import clean_crossings
 from tarnhouse.operators.reports import SUMMARY_KEY, total_crossings
+from tarnhouse.plans.updates import YEAR, grouped_by_year
+from tarnhouse.schemas import CLEANED_CROSSING
 from tarnhouse.sources.tables import Table
-from tarnhouse.streaming.runner import for_each_batch
+from tarnhouse.streaming.runner import append_to_files, for_each_batch
+
+
+def append_cleaned(uploads: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append each batch of raw crossings, cleaned, to a folder per year. The rows always equal a full rebuild."""
+    by_year = grouped_by_year(clean_crossings(uploads).withColumn(YEAR, F.year("date")))
+    return append_to_files(by_year, target, checkpoint, every, partition_by=(YEAR,), compression="snappy")
+
+
+def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
+    """What :func:`append_cleaned` has committed so far, with the ``year`` of each row's folder."""
+    return spark.read.schema(f"{CLEANED_CROSSING}, {YEAR} INT").parquet(target)
 
 
 def track_summary(uploads: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

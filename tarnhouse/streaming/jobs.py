@@ -41,6 +41,7 @@ def _landed_files(lake: Lake) -> DataFrame:
 
 
 _FEED = _raw_table("works_raw")
+_COUNTS = _raw_table("crossings_raw")
 
 LAND_WORKS = StreamJob(_FEED, landing.land_works, "raw", "streamed_works")
 BUFFER_WORKS = StreamJob(_FEED, landing.land_works_buffered, "raw", "buffered_works")
@@ -50,9 +51,8 @@ LATEST_WORKS = StreamJob(_FEED, works.track_latest_works, "cleaned", "live_works
 TOP_CITED = StreamJob(_FEED, works.track_top_cited, "cleaned", "top_cited")
 ARRIVALS = StreamJob(_FEED, works.monitor_arrivals, "processed", "arrival_windows")
 PAGING = StreamJob(_raw_table("api_pages"), pages.track_paging, "processed", "paging")
-SUMMARY = StreamJob(_raw_table("crossings_raw"), crossings.track_summary, "cleaned", "live_summary")
+CLEAN_CROSSINGS = StreamJob(_COUNTS, crossings.append_cleaned, "cleaned", "appended_crossings")
+SUMMARY = StreamJob(_COUNTS, crossings.track_summary, "cleaned", "live_summary")
 
-BY_NAME = {
-    job.name: job
-    for job in (LAND_WORKS, BUFFER_WORKS, CLEAN_WORKS, DEDUPE_WORKS, LATEST_WORKS, TOP_CITED, ARRIVALS, PAGING, SUMMARY)
-}
+_OVER_THE_FEED = (LAND_WORKS, BUFFER_WORKS, DEDUPE_WORKS, LATEST_WORKS, TOP_CITED, ARRIVALS)
+BY_NAME = {job.name: job for job in (*_OVER_THE_FEED, CLEAN_WORKS, PAGING, CLEAN_CROSSINGS, SUMMARY)}

@@ -1,6 +1,5 @@
 """Landing the live feed in the raw zone as JSON lines, uncleaned and with its repeats."""
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarnhouse.functions.dates import floor_time
+from tarnhouse.functions.dates import epoch_seconds
 from tarnhouse.functions.json_text import ENCODING_OPTIONS, encode_object
 from tarnhouse.schemas import FETCHED_WORK
 from tarnhouse.streaming.runner import append_to_files
@@ -19,10 +18,6 @@ from tarnhouse.streaming.runner import append_to_files
 BUFFER_SECONDS = 300
 BUFFER_BYTES = 5_000_000
 
-# A burst is split into lanes by delivery number, so no buffer handles more distinct records than this.
-# Copies share their number, so each input partition has lanes of its own.
-RECORDS_PER_LANE = 100_000
-
 
 def land_works(feed: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every record to the folder of its ``ingest_date``.
@@ -49,21 +44,23 @@ def land_works_buffered(
 ) -> StreamingQuery:
     """Land the feed in files that are closed by size or by time, however small the batches are.
 
-    Records wait in streaming state, in a buffer per ``max_seconds`` of arrival time. A buffer becomes a
-    file when the next record would overfill it, or ``max_seconds`` after it was opened, even if the feed
-    has gone quiet. Without ``every`` nothing is held back: each batch closes the buffers it touches.
-    A record larger than ``max_bytes`` gets a file of its own.
+    Records wait in streaming state. A buffer becomes a file when the next record would overfill it, or
+    when ``max_seconds`` have passed since it opened: on the clock, even if the feed has gone quiet, or
+    by the records' own ``ingest_ts``, as when a backlog is worked off. Late records join the open buffer.
+    Without ``every`` nothing is held back, and a record over ``max_bytes`` gets a file of its own.
+
+    Each input partition has its own buffer per day, so a burst is spread over as many tasks as read it.
     """
     lines = feed.select(
         F.to_date("ingest_ts").alias("ingest_date"),
-        floor_time(F.col("ingest_ts"), max_seconds).cast("string").alias("period"),
-        F.concat_ws("/", F.spark_partition_id(), F.floor(F.col("record_id") / RECORDS_PER_LANE)).alias("lane"),
-        encode_object("ingest_ts", *feed.drop("ingest_ts").columns).cast("binary").alias("line"),
+        F.spark_partition_id().alias("shard"),
+        epoch_seconds(F.col("ingest_ts")).cast("double").alias("second"),
+        encode_object(*feed.columns).cast("binary").alias("line"),
     )
-    files = lines.groupBy("ingest_date", "period", "lane").applyInPandasWithState(
-        partial(_fill_buffer, max_bytes=max_bytes, hold_ms=max_seconds * 1000 if every else 0),
+    files = lines.groupBy("ingest_date", "shard").applyInPandasWithState(
+        partial(_fill_buffer, max_bytes=max_bytes, max_seconds=max_seconds, may_wait=bool(every)),
         outputStructType="ingest_date DATE, closed_by STRING, content STRING",
-        stateStructType="content BINARY, opened_ms BIGINT",
+        stateStructType="content BINARY, first_second DOUBLE, opened_ms BIGINT",
         outputMode="append",
         timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
     )
@@ -71,44 +68,48 @@ def land_works_buffered(
     return append_to_files(files, target, checkpoint, every, "text", ("ingest_date", "closed_by"), maxRecordsPerFile=1)
 
 
-def describe_buffered_files(spark: SparkSession, target: str, max_seconds: int = BUFFER_SECONDS) -> DataFrame:
-    """One row per file of :func:`land_works_buffered`: its period, why it was closed, and what it holds."""
+def describe_buffered_files(spark: SparkSession, target: str) -> DataFrame:
+    """One row per file of :func:`land_works_buffered`: why it was closed, its size, and the time that it covers."""
     records = spark.read.json(target, "record_id BIGINT, ingest_ts TIMESTAMP_NTZ, ingest_date DATE, closed_by STRING")
-    files = records.groupBy("_metadata.file_path", "closed_by", F.col("_metadata.file_size").alias("byte_count")).agg(
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    placed = records.select("*", "_metadata.file_path", F.col("_metadata.file_size").alias("byte_count"), place)
+    files = placed.groupBy("file_path", "ingest_date", "closed_by", "byte_count").agg(
         F.count("*").alias("records"),
-        F.min("ingest_ts").alias("first_ts"),
-        F.max("ingest_ts").alias("last_ts"),
-        F.min("record_id").alias("first_record_id"),
+        F.min_by("record_id", "place").alias("first_record_id"),
+        F.min_by("ingest_ts", "place").alias("opened_at"),
+        F.max("ingest_ts").alias("newest_ts"),
     )
-    window_start = floor_time(F.col("first_ts"), max_seconds).alias("window_start")
-    return files.select(window_start, "first_record_id", "closed_by", "records", "byte_count", "first_ts", "last_ts")
+    return files.drop("file_path")
 
 
 def _fill_buffer(
-    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, max_bytes: int, hold_ms: int
+    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, max_bytes: int, max_seconds: int, may_wait: bool
 ) -> Iterator[pd.DataFrame]:
-    now = state.getCurrentProcessingTimeMs()
-    held, opened_ms = state.get if state.exists else (b"", now)
+    """Add a batch's lines to one buffer and yield the files that this closes. At most one file is in memory."""
+    now_ms = state.getCurrentProcessingTimeMs()
+    held, first_second, opened_ms = state.get if state.exists else (b"", 0.0, now_ms)
     content = bytearray(held)
 
-    def file(closed_by: str) -> pd.DataFrame:
+    def close(reason: str) -> pd.DataFrame:
         # The writer adds the last line break.
-        return pd.DataFrame({"ingest_date": [key[0]], "closed_by": [closed_by], "content": [content[:-1].decode()]})
-
-    # Copies are counted, not kept. Lines start with their time, so sorting restores the order of arrival
-    # and makes a retried task cut the same files.
-    arrived = Counter(line for batch in batches for line in batch["line"] if line)
-    for line, copies in sorted(arrived.items()):
-        for _ in range(copies):
-            if content and len(content) + len(line) + 1 > max_bytes:
-                yield file("size")
-                content, opened_ms = bytearray(), now
-            content += line + b"\n"
-
-    remaining_ms = opened_ms + hold_ms - now
-    if remaining_ms > 0 and len(content) < max_bytes:
-        state.update((bytes(content), opened_ms))
+        text = content[:-1].decode()
+        content.clear()
+        return pd.DataFrame({"ingest_date": [key[0]], "closed_by": [reason], "content": [text]})
+
+    for batch in () if state.hasTimedOut else batches:
+        for second, line in zip(batch["second"], batch["line"], strict=True):
+            if content and second - first_second >= max_seconds:
+                yield close("time")
+            elif content and len(content) + len(line) + 1 > max_bytes:
+                yield close("size")
+            if not content:
+                first_second, opened_ms = second, now_ms
+            content.extend(line + b"\n")
+
+    remaining_ms = opened_ms + max_seconds * 1000 - now_ms
+    if may_wait and remaining_ms > 0 and len(content) < max_bytes:
+        state.update((bytes(content), first_second, opened_ms))
         state.setTimeoutDuration(remaining_ms)
     else:
         state.remove()
-        yield file("size" if len(content) >= max_bytes else "time")
+        yield close("size" if len(content) >= max_bytes else "time")

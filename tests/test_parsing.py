@@ -115,5 +115,9 @@ def test_header_cells_follow_csv_quoting(evaluate):
 def test_times_ignore_daylight_saving(evaluate):
     skipped_locally = "2026-03-08T02:34:56Z"
     stamps = [skipped_locally, "1969-12-31T23:59:59Z"]
-    floored = evaluate(lambda text: dates.floor_time(dates.parse_utc_stamp(text), 300), stamps)
+
+    def floor_to_five_minutes(text):
+        return dates.from_epoch_seconds(F.floor(dates.epoch_seconds(dates.parse_utc_stamp(text)) / 300) * 300)
+
+    floored = evaluate(floor_to_five_minutes, stamps)
     assert sorted(floored.values()) == [datetime(1969, 12, 31, 23, 55), datetime(2026, 3, 8, 2, 30)]

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tarnhouse.operators.schema_inference import infer_csv_schemas, infer_json_schema, schema_of
+from tarnhouse.operators.schema_inference import infer_csv_schemas, infer_json_schema, json_field_drift, schema_of
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.rows import frame
@@ -71,3 +71,9 @@ def test_a_csv_column_gets_the_narrowest_type_that_fits_all_cells(spark):
 def test_a_dataframes_own_schema(spark):
     fields = dict(schema_of(frame(spark, "works_raw", [])).collect())
     assert (fields["ingest_ts"], fields["authorships[].institutions[].country_code"]) == ("timestamp_ntz", "string")
+
+
+def test_field_drift_counts_a_repeated_name_once_as_its_last_value(spark):
+    lines = [{"file_path": "2026/01/02/a.json", "line_no": 1, "line_text": '{"id": 1, "ID": [], "id": "W1"}'}]
+    drift = json_field_drift(frame(spark, "work_json_lines", lines).repartition(2))
+    assert sorted(row[:4] for row in drift.collect()) == [("ID", "list", False, 1), ("id", "text", True, 1)]

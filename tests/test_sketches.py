@@ -28,6 +28,11 @@ EXACT_MENTIONS = """
 """
 
 
+@pytest.fixture(autouse=True)
+def a_lane_per_task(monkeypatch):
+    monkeypatch.setattr("tarnhouse.operators.sketches.TASKS_PER_LANE", 1)
+
+
 def assert_frequent(rows, exact: dict[str, int]) -> None:
     total = sum(exact.values())
     assert {name for name, n in exact.items() if n >= 0.005 * total} <= {row.institution_name for row in rows}

@@ -14,7 +14,7 @@ from tarnhouse.sources.json_lines import read_json_tree, stream_json_tree
 from tarnhouse.sources.raw_tables import read_raw_table, stream_raw_table
 from tarnhouse.streaming import landing, works
 from tests.awkward import awkward_tables
-from tests.rows import deliver, fetch, work, write_file
+from tests.rows import NOON, deliver, fetch, work, write_file
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -34,6 +34,7 @@ def forget_last_commit(checkpoints: Path) -> None:
         (streams.stream_arrival_windows, "works_raw"),
         (streams.stream_top_cited, "works_raw"),
         (streams.stream_ingest_pages, "api_pages"),
+        (streams.stream_clean_crossings, "crossings_raw"),
         (streams.stream_crossings_summary, "crossings_raw"),
     ],
 )
@@ -83,13 +84,24 @@ def test_buffered_files_hold_the_whole_feed_within_their_limits(spark, data_dir,
     files = streams.stream_buffer_flush(spark, data_dir, str(tmp_path)).collect()
     for file in files:
         assert file.byte_count <= landing.BUFFER_BYTES
-        assert file.window_start <= file.first_ts <= file.last_ts < file.window_start + timedelta(minutes=5)
+        assert file.opened_at <= file.newest_ts < file.opened_at + timedelta(minutes=5)
     raw = read_raw_table(spark, data_dir, "works_raw")
     landed = spark.read.schema(FETCHED_WORK).json(str(tmp_path / "raw" / "buffered_works"))
     assert_same_rows(landed.select(*raw.columns), raw)
     assert sum(file.records for file in files) == raw.count()
 
 
+def test_a_backlog_is_cut_every_five_minutes_and_late_records_join_the_open_file(spark, tmp_path):
+    minutes = [0, 4.9, 5, 1, 9.9, 60]
+    deliver(tmp_path, "works_raw", [fetch(minute=minute, record_id=n * 10**9) for n, minute in enumerate(minutes)])
+    files = streams.stream_buffer_flush(spark, str(tmp_path)).orderBy("opened_at").collect()
+    assert [(file.opened_at - NOON, file.records) for file in files] == [
+        (timedelta(0), 2),
+        (timedelta(minutes=5), 3),
+        (timedelta(hours=1), 1),
+    ]
+
+
 def test_a_live_buffer_closes_by_size_at_once_and_by_time_after_a_restart(spark, tmp_path):
     target = str(tmp_path / "landed")
 
