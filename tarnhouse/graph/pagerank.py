@@ -13,6 +13,7 @@ from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
 from tarnhouse.runtime.scratch import materialize_measured
 
+# Per member: D, the estimate, what it still misses of 1, the search direction, and the matrix times that.
 _STATE = ("degree", "x", "residual", "direction", "effect")
 
 
@@ -24,37 +25,43 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.0004)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs a damping from 0 to below 1, and a positive tolerance.")
-    ties = F.sum(F.col("works") * (F.col("size") - 1))
-    # A degree of 1 gives a member without ties the unscaled score 1, which is what jumps bring everyone.
-    state = network.seats.groupBy("member").agg(F.greatest(ties, F.lit(1)).cast("double").alias("degree"))
-    state = state.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(0.0), "effect": F.lit(0.0)})
+    degree, x, residual, direction, effect = map(F.col, _STATE)
+    scaled, product = residual / degree, F.col("product")
+    measures = {
+        "norm": F.sum(residual * scaled),
+        "curvature": F.sum(product * scaled),
+        "worst": F.zeroifnull(F.max(F.abs(residual))),
+        "total": F.sum(degree * x),
+    }
 
-    scaled = F.col("residual") / F.col("degree")
-    last_norm, step = float("inf"), 1.0
+    state, last_norm, step = _first_guess(network, damping), float("inf"), 1.0
     while True:
-        state, sums = materialize_measured(
-            _with_product(state, network, damping),
-            "pagerank",
-            norm=F.sum(F.col("residual") * scaled),
-            curvature=F.sum(F.col("product") * scaled),
-            worst=F.max(F.abs("residual")),
-            total=F.sum(F.col("degree") * F.col("x")),
-        )
-        if (sums["worst"] or 0.0) <= tolerance:
-            return state.select("member", (F.col("degree") * F.col("x") / F.lit(sums["total"])).alias("score"))
+        state, sums = materialize_measured(_with_product(state, network, damping), "pagerank", **measures)
+        if sums["worst"] <= tolerance:
+            return state.select("member", (degree * x / F.lit(sums["total"])).alias("score"))
 
         momentum = sums["norm"] / last_norm
         last_norm, step = sums["norm"], sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / step)
-        direction = scaled + momentum * F.col("direction")
-        effect = F.col("product") + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "x": F.col("x") + step * direction,
-                "residual": F.col("residual") - step * effect,
-                "direction": direction,
-                "effect": effect,
-            }
-        )
+        state = state.withColumns({"direction": scaled + momentum * direction, "effect": product + momentum * effect})
+        state = state.withColumns({"x": x + step * direction, "residual": residual - step * effect})
+
+
+def _first_guess(network: Network, damping: float) -> DataFrame:
+    """Scores in proportion to the members' ties, which is where a walker who never jumped would settle."""
+    members = network.seats.groupBy("member").agg(F.sum(F.col("works") * (F.col("size") - 1)).alias("ties"))
+    ties = F.when(F.col("ties") > 0, F.col("ties"))
+    members, usual = materialize_measured(members, "ties", ties=F.avg(ties))
+    relative = ties / F.lit(usual["ties"])
+    # A member without ties gets the degree 1 and the unscaled score 1, which is what jumps bring everyone.
+    return members.withColumns(
+        {
+            "degree": F.coalesce(ties, F.lit(1.0)),
+            "x": F.coalesce(relative / ties / (1 - damping), F.lit(1.0)),
+            "residual": F.zeroifnull(1 - relative),
+            "direction": F.lit(0.0),
+            "effect": F.lit(0.0),
+        }
+    )
 
 
 def _with_product(state: DataFrame, network: Network, damping: float) -> DataFrame:

@@ -17,7 +17,8 @@ from tarnhouse.graph.teams import Network, circles
 from tarnhouse.operators.relational import largest_first, require, top_k_per_group
 from tarnhouse.operators.skew import with_group_aggregates
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.runtime.scratch import materialize
+from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 
 _FORMS = ("form", "initial_form")
 
@@ -33,8 +34,7 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
     spellings = materialize(_spellings(mentions), "spellings")
     mentions = mentions.join(spellings.select("author_name", *_FORMS), "author_name")
 
-    doubtful = materialize(mentions.join(_open_initials(spellings), "initial_form", "semi"), "doubtful-mentions")
-    expansions = materialize(_clear_winners(_evidence(doubtful, mentions)), "expansions")
+    expansions = _expansions(mentions, spellings)
     identity = F.coalesce("full_form", "form").alias("identity")
     credited = mentions.join(expansions, "form", "left").groupBy(identity)
     person_works = materialize(credited.agg(F.count_distinct("work_id").alias("person_works")), "person-works")
@@ -69,11 +69,15 @@ def _spellings(mentions: DataFrame) -> DataFrame:
     return read.select("author_name", "works", form.alias("form"), initial_form(words).alias("initial_form"))
 
 
-def _open_initials(spellings: DataFrame) -> DataFrame:
-    """The initial forms that occur as a name, and that some full name could stand behind."""
+def _expansions(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The ``full_form`` behind each initial ``form``. Evidence is only sought where both kinds of name occur."""
     kinds = require(spellings, "initial_form").groupBy("initial_form")
-    both = kinds.agg((F.bool_or(_is_abbreviated()) & ~F.bool_and(_is_abbreviated())).alias("both"))
-    return materialize(both.where("both").select("initial_form"), "open-initials")
+    mixed = kinds.agg((F.bool_or(_is_abbreviated()) & ~F.bool_and(_is_abbreviated())).alias("mixed")).where("mixed")
+    mixed, found = materialize_measured(mixed, "open-initials", forms=F.count("*"))
+    if not found["forms"]:
+        return literal_rows(mentions.sparkSession, [], "form STRING, full_form STRING")
+    doubtful = materialize(mentions.join(mixed, "initial_form", "semi"), "doubtful-mentions")
+    return materialize(_clear_winners(_evidence(doubtful, mentions)), "expansions")
 
 
 def _evidence(doubtful: DataFrame, mentions: DataFrame) -> DataFrame:

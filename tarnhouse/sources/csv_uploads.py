@@ -24,7 +24,8 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's CSV reader applies one header to all files and would mix up reordered columns. So cells
     are read by position, and each file's own header says which position holds which column. Empty
-    and absent cells are null, and surplus cells are ignored.
+    and absent cells are null, and surplus cells are ignored. Spark's warning that a header does not
+    match the positional names is expected.
     """
     headers = materialize(_headers(spark, path), "csv-headers")
     last_index = _last_index_by_name(headers)
