@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM and work in batch and streaming plans alike."""
+"""Column expressions, for batch and streaming plans alike. All but the folding of names run inside the JVM."""

@@ -1,4 +1,4 @@
-"""General building blocks. None of them sends all rows of one key to one task."""
+"""General building blocks. The ranking ones reduce their rows within each task before any shuffle."""
 
 import operator
 from collections.abc import Mapping, Sequence

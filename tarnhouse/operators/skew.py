@@ -4,6 +4,7 @@ Adaptive execution can split a skewed join, but declines to when a side has just
 key or when the next step groups by it. Joins of that kind are salted here instead.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -62,8 +63,9 @@ class HotKeys:
     def _piece_count(self) -> Column:
         if not self:
             return F.lit(1)
-        pieces = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.coalesce(F.try_element_at(pieces, _slot(self.keys)), F.lit(1))
+        # As one constant array this is a single lookup per row, whereas Spark searches a map key by key.
+        by_slot = json.dumps([self.pieces.get(slot, 1) for slot in range(SLOTS)])
+        return F.from_json(F.lit(by_slot), "ARRAY<INT>")[_slot(self.keys)]
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,17 +79,18 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return join_skewed(rows, groups, keys)
 
 
-def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each ``key`` within each Arrow batch, without a shuffle or any state.
+def without_nearby_copies(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Within each Arrow batch, keep the row of each ``key`` that is greatest in ``order``. Nothing is shuffled.
 
     In a stream, Spark removes duplicates only after the shuffle, so all copies of a row would meet in one task.
     """
 
-    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+            ranked = batch.sort_by([(order, "descending")])
+            yield ranked.take(pc.index_in(pc.unique(ranked[key]), value_set=ranked[key]))
 
-    return rows.mapInArrow(first_rows, rows.schema)
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def in_ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:

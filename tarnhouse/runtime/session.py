@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw text compresses tenfold and is costly to parse, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Workflows, iterations and streams repeat their plans, and should find the compiled code again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column takes longer than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

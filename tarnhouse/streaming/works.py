@@ -45,7 +45,7 @@ def dedupe_works(
     """
     digest = F.unhex(F.sha2(encode_object(*COPY_COLUMNS), 256)).alias("digest")
     arrived = F.timestamp_seconds(epoch_seconds(F.col("ingest_ts"))).alias("arrived")
-    works = without_nearby_copies(cleaning.valid_works(feed, *COPY_COLUMNS, digest, arrived), "digest")
+    works = without_nearby_copies(cleaning.valid_works(feed, *COPY_COLUMNS, digest, arrived), "digest", "arrived")
     if horizon:
         unseen = works.withWatermark("arrived", horizon).dropDuplicatesWithinWatermark(["digest"])
     else:

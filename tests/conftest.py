@@ -17,9 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Tests run the same plans on several sets of tables, so their compiled code is worth keeping.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -58,8 +58,8 @@ def test_only_hot_keys_are_split_off(skewed):
 
 
 def test_copies_are_thinned_out_within_each_task(skewed):
-    first_in_task = skewed.groupBy(F.floor(F.col("id") / 30), "key").agg(F.min("id").alias("id"))
-    assert_same_rows(skew.without_nearby_copies(skewed, "key"), first_in_task.select("id", "key"))
+    last_in_task = skewed.groupBy(F.floor(F.col("id") / 30), "key").agg(F.max("id").alias("id"))
+    assert_same_rows(skew.without_nearby_copies(skewed, "key", "id"), last_in_task.select("id", "key"))
 
 
 def test_stretches_continue_across_blocks(spark):

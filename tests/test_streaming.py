@@ -80,6 +80,15 @@ def test_a_horizon_forgets_old_works(spark, tmp_path, horizon, passed):
     assert spark.read.parquet(target).where("work_id = 'W1'").count() == passed
 
 
+def test_a_copy_behind_the_horizon_does_not_hide_a_timely_one(spark, tmp_path):
+    target, day = str(tmp_path / "distinct"), 24 * 60
+    for work_id, days in [("W1", [100]), ("W2", [101]), ("W3", [0, 102, 1])]:
+        deliver(tmp_path, "works_raw", [fetch(work_id, minute=number * day) for number in days])
+        feed = stream_raw_table(spark, str(tmp_path), "works_raw")
+        works.dedupe_works(feed, target, str(tmp_path / "checkpoint"), horizon="31 days").awaitTermination()
+    assert_same_rows(works.read_distinct_works(spark, target).select("work_id"), [("W1",), ("W2",), ("W3",)])
+
+
 def test_buffered_files_hold_the_whole_feed_within_their_limits(spark, data_dir, tmp_path):
     files = streams.stream_buffer_flush(spark, data_dir, str(tmp_path)).collect()
     for file in files:
