@@ -7,6 +7,7 @@ from tarnhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, from_epoch
 from tarnhouse.functions.numbers import matches
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.skew import HotKeys
+from tarnhouse.runtime.scratch import materialize
 from tarnhouse.schemas import SUCCESS
 
 SOURCE = ["job_id", "source_file"]
@@ -45,12 +46,13 @@ def latest_run_per_source(log: DataFrame) -> DataFrame:
     sources = records.groupBy(*SOURCE).agg(
         F.max(ended).alias("last_run"), F.max(F.when(F.col("succeeded"), ended)).alias("last_success")
     )
+    sources = materialize(sources, "sources")
     # Repeats do not change a latest time, so only the failed runs are shuffled to remove them.
     failed = records.where(~F.col("succeeded"))
     dated = HotKeys.of(failed, *SOURCE).join(failed.distinct(), sources)
     failures = dated.where(last_success.isNull() | (ended > last_success)).groupBy(*SOURCE).count()
 
-    stale = epoch_seconds(records.agg(F.max(ended)).scalar()) - epoch_seconds(last_success)
+    stale = epoch_seconds(sources.agg(F.max("last_run")).scalar()) - epoch_seconds(last_success)
     return sources.join(failures, SOURCE, "left").select(
         *sources.columns, F.zeroifnull("count").alias("failures_since"), stale.cast("bigint").alias("stale_seconds")
     )

@@ -44,9 +44,11 @@ def merge_work_states(states: DataFrame) -> DataFrame:
 def recent_works(raw: DataFrame, days: int = 30) -> DataFrame:
     """Current works published in the ``days`` up to the feed's latest arrival, with their age."""
     as_of = raw.agg(F.to_date(F.max("ingest_ts"))).scalar()
-    works = current_works(raw, "title", "publication_date", "cited_by_count")
-    recent = works.where(in_lookback(F.col("publication_date"), as_of, days))
-    return recent.withColumn("age_days", F.datediff(as_of, "publication_date"))
+    age = F.datediff(as_of, "publication_date").alias("age_days")
+    # A fetch outside the window can still be a work's last, but its details need not be shuffled.
+    in_window = in_lookback(F.col("publication_date"), as_of, days)
+    details = F.when(in_window, F.struct("title", "publication_date", "cited_by_count", age)).alias("details")
+    return require(current_works(raw, details), "details").select("work_id", "details.*")
 
 
 def work_change_history(raw: DataFrame) -> DataFrame:

@@ -70,6 +70,15 @@ def test_the_streaming_cleaner_reads_only_new_files_and_equals_a_rebuild(spark,
     assert spark.read.parquet(target).count() == 6
 
 
+@pytest.mark.parametrize("land", [landing.land_works, landing.land_works_buffered])
+def test_what_a_stream_lands_can_be_cleaned_by_a_stream_or_a_batch(spark, awkward_dir, tmp_path, land):
+    landed, cleaned = str(tmp_path / "landed"), str(tmp_path / "cleaned")
+    land(stream_raw_table(spark, awkward_dir, "works_raw"), landed, str(tmp_path / "landing")).awaitTermination()
+    works.clean_works(stream_json_tree(spark, landed, WORK), cleaned, str(tmp_path / "cleaning")).awaitTermination()
+    for rows in (works.read_cleaned_works(spark, cleaned), clean_works(read_json_tree(spark, landed, WORK))):
+        assert_matches_sql(rows, expected_sql("clean_works"), awkward_dir)
+
+
 @pytest.mark.parametrize(("horizon", "passed"), [(None, 1), ("31 days", 2)])
 def test_a_horizon_forgets_old_works(spark, tmp_path, horizon, passed):
     target = str(tmp_path / "distinct")
