@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.skew import join_skewed, with_group_aggregates
-from tarnhouse.runtime.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
 BATCHES_PER_CHUNK = 100
@@ -25,13 +25,15 @@ BATCHES_PER_CHUNK = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``group``, named after its least node, and the ``group_size``.
 
-    ``edges`` has two text columns. A node without links is given as an edge to itself.
+    ``edges`` has two columns, both text or both integers. A node without links is given as an edge to itself.
     """
     edges = edges.toDF("a", "b")
+    kind = edges.schema["a"].dataType.simpleString()
     levels = []
     for seed in count():
-        forest = edges.mapInPandas(partial(_local_roots, seed=seed), "node STRING, root STRING, priority BIGINT")
+        forest = edges.mapInPandas(partial(_local_roots, seed=seed), f"node {kind}, root {kind}, priority BIGINT")
         forest = materialize(forest, "forest")
+        release(edges)
         parents = forest.groupBy("node").agg(
             F.min_by("root", F.struct("priority", "root")).alias("label"),
             (F.min("root") != F.max("root")).alias("is_bridge"),
@@ -39,8 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents, found = materialize_measured(parents, "parents", bridges=F.count_if("is_bridge"))
         levels.append(parents.drop("is_bridge"))
         if not found["bridges"]:
+            release(forest)
             return name_groups(_follow_labels(levels))
         edges = materialize(_contract(forest, parents), "edges")
+        release(forest)
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def _local_roots(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.Data
     for chunk in batched(batches, BATCHES_PER_CHUNK):
         edges = pd.concat(chunk)
         codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        priorities = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+        priorities = pd.util.hash_array(nodes.astype(object), hash_key=f"{seed:016d}", categorize=False).view(np.int64)
         by_priority = np.argsort(priorities, kind="stable")
         a, b = np.split(np.argsort(by_priority)[codes], 2)
         roots = by_priority[_lowest_connected(a, b, len(nodes))]

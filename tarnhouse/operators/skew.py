@@ -23,6 +23,8 @@ SLOTS = 2**14
 # One task handles this many rows of a key without falling behind the others.
 MIN_ROWS_PER_PIECE = 100_000
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -73,6 +75,11 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys.of(rows, *keys).join(rows, lookup, how)
 
 
+def broadcast_if_small(lookup: DataFrame, measured_bytes: int) -> DataFrame:
+    """Send a lookup of known size to every executor if that is cheap, so the other side is not shuffled."""
+    return F.broadcast(lookup) if measured_bytes <= MAX_BROADCAST_BYTES else lookup
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each stored row aggregates of its whole group, as a window would, but with large groups split."""
     groups = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))

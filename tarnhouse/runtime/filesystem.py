@@ -54,13 +54,18 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
     return any_data_file(spark, folder) is not None
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, empty folder under ``parent``, which is removed when the application ends."""
-    folder = posixpath.join(parent, f"{label}-{unique_name()}")
-    store, location = _locate(spark, folder)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, empty folder under ``parent``, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = posixpath.join(parent, f"{label}-{unique_name()}")
+        self._store, self._location = _locate(spark, self.path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

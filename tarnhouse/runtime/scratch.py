@@ -8,14 +8,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tarnhouse.runtime.filesystem import new_temporary_folder, unique_name
-from tarnhouse.runtime.session import is_local
+from tarnhouse.runtime.filesystem import TemporaryFolder, unique_name
+from tarnhouse.runtime.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COPIES: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -44,21 +47,41 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size of
     the rows, so a later join broadcasts them only if they are in fact small, and shuffles otherwise.
-    The copy lasts as long as the application.
+    The copy lasts until :func:`release` or the end of the application.
     """
     spark = rows.sparkSession
-    folder = new_temporary_folder(spark, posixpath.join(shared_folder(spark), "tarnhouse"), label)
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, posixpath.join(shared_folder(spark), "tarnhouse"), label)
+    rows.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _COPIES[stored] = folder
+    return stored
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregates over the rows in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
 
 
+def release(*stored: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned, once nothing reads them. Other DataFrames are ignored."""
+    for rows in stored:
+        if folder := _COPIES.pop(rows, None):
+            folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside a ``with`` block, let Spark drop a query's shuffle files as soon as it ends.
+
+    This suits a chain of steps that each store their result. Otherwise the files of all steps pile up
+    until the next garbage collection.
+    """
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors inside a ``with`` block. Their lineage stays, so lost parts are computed again."""
