@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.arrays import binary_array, offsets_of, owners
 from tarnhouse.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from tarnhouse.llm.texts import PerWorker, chunk_ranges, text_bytes, unused_name
-from tarnhouse.llm.tokenizing import TOKEN, Encoder, shared_encoder
+from tarnhouse.llm.tokenizing import BYTES_AT_ONCE, TOKEN, Encoder, shared_encoder
 from tarnhouse.runtime.scratch import materialize_measured
 
 CAPACITY = 2048
@@ -79,7 +79,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], capacity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunk_ranges(batch["text"]):
+        for rows in chunk_ranges(batch["text"], BYTES_AT_ONCE):
             ids, offsets = encoder.get().encode(batch["text"][rows])
             first_piece = offsets_of(-(-np.diff(offsets) // capacity))
             document = owners(first_piece)

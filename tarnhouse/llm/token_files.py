@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm import addressable_codes
 from tarnhouse.llm.addressable_codes import WORD, Codes
-from tarnhouse.llm.arrays import binary_array, offsets_of
+from tarnhouse.llm.arrays import binary_array
 from tarnhouse.llm.texts import PerWorker, chunk_ranges, text_bytes
-from tarnhouse.llm.tokenizing import TOKEN, Encoder, shared_encoder
+from tarnhouse.llm.tokenizing import BYTES_AT_ONCE, TOKEN, Encoder, shared_encoder
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.scratch import materialize, release
 
 MAGIC = b"TOKDAC01"
-TOKENS_PER_FILE = 2**21
+
+# Positions are matched to files through stretches of the stream that are about as long as a file.
+_STRETCH = 2**21
 
 _MANIFEST = "file STRING, start BIGINT, n_tokens BIGINT, first_doc_id BIGINT, last_doc_id BIGINT"
 
@@ -43,11 +45,11 @@ class TokenFiles:
     spark: SparkSession
     folder: str
 
-    def write(self, docs: DataFrame, tokenizer: str, end_id: int = 0, tokens_per_file: int = TOKENS_PER_FILE) -> None:
+    def write(self, docs: DataFrame, tokenizer: str, end_id: int = 0, text_per_file: int = BYTES_AT_ONCE) -> None:
         """Encode every ``text`` with the vocabulary file ``tokenizer``, and store the ids by ascending ``doc_id``.
 
-        Each document ends with ``end_id``, which is all that a null or empty text gives. A file is closed once
-        it has ``tokens_per_file``, and never splits a document. Rows that share an id are all written, ordered
+        Each document ends with ``end_id``, which is all that a null or empty text gives. A file holds whole
+        documents, up to about ``text_per_file`` bytes of text. Rows that share an id are all written, ordered
         by a hash of their text, and null ids come last. Other columns are ignored. An empty table gives an
         empty manifest. A folder that already has a manifest is refused.
         """
@@ -56,7 +58,7 @@ class TokenFiles:
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), F.hash("text").alias("variant"))
         order = [F.col("doc_id").asc_nulls_last(), "variant"]
         encoder = shared_encoder(self.spark, tokenizer, end_id)
-        write = partial(_write_files, encoder=encoder, folder=self._codes_path, tokens_per_file=tokens_per_file)
+        write = partial(_write_files, encoder=encoder, folder=self._codes_path, text_per_file=text_per_file)
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         files = materialize(ordered.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id()), "files")
 
@@ -81,9 +83,9 @@ class TokenFiles:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token`` at each ``position`` of the stream, without decoding any other. Positions outside give no row."""
         position, end = F.col("position"), F.col("start") + F.col("n_tokens")
-        stretches = F.sequence(F.floor(F.col("start") / TOKENS_PER_FILE), F.floor((end - 1) / TOKENS_PER_FILE))
+        stretches = F.sequence(F.floor(F.col("start") / _STRETCH), F.floor((end - 1) / _STRETCH))
         files = self.manifest().withColumn("stretch", F.explode(stretches))
-        wanted = positions.select(position.cast("long"), F.floor(position / TOKENS_PER_FILE).alias("stretch"))
+        wanted = positions.select(position.cast("long"), F.floor(position / _STRETCH).alias("stretch"))
         placed = wanted.join(files, "stretch").where((position >= F.col("start")) & (position < end))
         placed = placed.select("file", "start", "position").sortWithinPartitions("file")
         return placed.mapInArrow(partial(_look_up, folder=self._codes_path), "position BIGINT, token BIGINT")
@@ -125,43 +127,26 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def _file_contents(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, tokens_per_file: int
-) -> Iterator[list[tuple[pa.Array, np.ndarray, np.ndarray]]]:
-    """For each file, the document ids, tokens and document lengths of its chunks."""
-    pending, n_tokens = [], 0
-    for batch in batches:
-        for rows in chunk_ranges(batch["text"], min(tokens_per_file, TOKENS_PER_FILE)):
-            tokens, offsets = encoder.encode(batch["text"][rows])
-            pending.append((batch["doc_id"][rows], tokens, np.diff(offsets)))
-            n_tokens += len(tokens)
-            if n_tokens >= tokens_per_file:
-                yield pending
-                pending, n_tokens = [], 0
-    if pending:
-        yield pending
-
-
 def _write_files(
-    batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], folder: str, tokens_per_file: int
+    batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], folder: str, text_per_file: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents under names that no other attempt picks, and describe each file."""
     store, path = _locate(folder)
     store.create_dir(path)
     start = 0
-    for contents in _file_contents(batches, encoder.get(), tokens_per_file):
-        doc_ids, tokens, lengths = zip(*contents, strict=True)
-        named, offsets = pa.concat_arrays(doc_ids).drop_null(), offsets_of(np.concatenate(lengths))
-        name = f"{uuid.uuid4().hex}.dac"
-        with store.open_output_stream(posixpath.join(path, name)) as file:
-            file.write(MAGIC)
-            file.write(np.concatenate([[len(offsets) - 1, len(named)], named.to_numpy(), offsets]).astype("<i8"))
-            file.write(addressable_codes.encode(np.concatenate(tokens)))
-        first, last = (pa.array([extreme], pa.int64()) for extreme in pc.min_max(named).values())
-        yield pa.record_batch(
-            {"file": [name], "start": [start], "n_tokens": offsets[-1:], "first_doc_id": first, "last_doc_id": last}
-        )
-        start += int(offsets[-1])
+    for batch in batches:
+        for rows in chunk_ranges(batch["text"], text_per_file):
+            tokens, offsets = encoder.get().encode(batch["text"][rows])
+            named, name = batch["doc_id"][rows].drop_null(), f"{uuid.uuid4().hex}.dac"
+            with store.open_output_stream(posixpath.join(path, name)) as file:
+                file.write(MAGIC)
+                file.write(np.concatenate([[len(offsets) - 1, len(named)], named.to_numpy(), offsets]).astype("<i8"))
+                file.write(addressable_codes.encode(tokens))
+            first, last = (pa.array([extreme], pa.int64()) for extreme in pc.min_max(named).values())
+            yield pa.record_batch(
+                {"file": [name], "start": [start], "n_tokens": [len(tokens)], "first_doc_id": first, "last_doc_id": last}
+            )
+            start += len(tokens)
 
 
 def _read_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

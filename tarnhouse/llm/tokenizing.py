@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from array import array
-from itertools import batched
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +17,13 @@ from tarnhouse.llm.texts import PerWorker
 
 TOKEN = np.dtype("<u4")
 
+# The more text is encoded at once, the fewer of its words are distinct.
+BYTES_AT_ONCE = 2**23
+
 # What one worker remembers: this many pieces of text, none longer than this many bytes.
 MEMO_PIECES, MEMO_PIECE_BYTES = 1_300_000, 48
 
-# The normalizers and pre-tokenizers of two families of BPE vocabularies that never join text across a word's end.
+# The steps before the model in two families of BPE vocabularies, neither of which joins text across a word's end.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -27,11 +31,11 @@ _SPLITTING = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     _BYTE_LEVEL | {"use_regex": False},
 ]
-_WORD_BY_WORD = (
-    (None, _BYTE_LEVEL | {"use_regex": True}),
-    ({"type": "Sequence", "normalizers": _FOLDING}, {"type": "Sequence", "pretokenizers": _SPLITTING}),
-)
-_STOPS = ".,\n "
+_KEEPS_SPACES = (None, _BYTE_LEVEL | {"use_regex": True})
+_FOLDS_WORDS = ({"type": "Sequence", "normalizers": _FOLDING}, {"type": "Sequence", "pretokenizers": _SPLITTING})
+
+_PUNCTUATION = b'!"#$%&)*,.:;?'
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,11 +59,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _treats_words_independently(json.loads(definition))
         self._end_id = end_id
         self._memo: dict[bytes, bytes] = {}
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._is_plain = re.compile(_PLAIN_WORD).fullmatch
+        self._by_words = _treats_words_independently(json.loads(definition))
+        self._model_spelling = _model_spelling(self._tokenizer, self._is_plain) if self._by_words else {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, given as UTF-8 bytes, and the offsets at which each text's ids begin."""
@@ -68,45 +72,63 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = zip(distinct, list(map(self._memo.get, distinct)), strict=True)
+        encoded = [self._encode_piece(piece) if ids is None else ids for piece, ids in known]
         ids, byte_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         offsets = byte_offsets[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
         return np.insert(ids.view(TOKEN), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._memo.get, pieces))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._memo) + len(unknown) > MEMO_PIECES:
-            self._memo.clear()
-        for places in batched(unknown, 1024):
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, found in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = ids = array("I", found.ids).tobytes()
-                if len(pieces[place]) <= MEMO_PIECE_BYTES:
-                    self._memo[pieces[place]] = ids
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._by_words and self._is_plain(text):
+            ids = [token.id for token in self._tokenizer.model.tokenize(text.translate(self._model_spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(piece) <= MEMO_PIECE_BYTES:
+            if len(self._memo) >= MEMO_PIECES:
+                self._memo.clear()
+            self._memo[piece] = encoded
         return encoded
 
 
 def _treats_words_independently(definition: dict) -> bool:
-    plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_STOPS)
+    cut_at = set(_PUNCTUATION.decode() + " \n")
+    plain_specials = all(
+        not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        and cut_at.isdisjoint(token["content"])
+        and not token["content"].isalpha()
         for token in definition["added_tokens"]
     )
     steps = (definition["normalizer"], definition["pre_tokenizer"])
-    return plain_specials and steps in _WORD_BY_WORD and not definition["model"].get("dropout")
+    return plain_specials and steps in (_KEEPS_SPACES, _FOLDS_WORDS) and not definition["model"].get("dropout")
+
+
+def _model_spelling(tokenizer: Tokenizer, is_plain: Callable[[str], object]) -> dict[int, str]:
+    """What the steps before the model make of each character of a plain word, which they never split."""
+    spelling = {}
+    for character in [" ", *filter(is_plain, map(chr, range(256)))]:
+        normalized = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+        spelling[ord(character)] = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+    return spelling
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, whether no token can span it, whatever the rest of the text is.
 
-    That holds between a visible character and a space or line break, and between an ASCII letter and a full
-    stop or comma. Characters of two bytes from U+00C0 on are visible; longer ones are not looked into.
+    That holds between a visible character and a space or line break, after a line break between visible
+    characters, and between a letter and punctuation. Only ASCII and the Latin-1 letters are recognised.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF) & (data[1:] >= 0x80)
     folded = data | 0x20
     letter = (folded >= ord("a")) & (folded <= ord("z"))
+    # After the byte C3 come the letters from À to ÿ, with the signs × and ÷ among them.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & 0xC0 == 0x80) & (folded[1:] != 0xB7)
+    visible, line_break = letter | ((data > 0x20) & (data < 0x7F)), data == ord("\n")
+    punctuation = np.zeros(len(data), bool)
+    for mark in _PUNCTUATION:
+        punctuation |= data == mark
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = visible[:-1] & ((data == ord(" ")) | (data == ord("\n")))[1:]
-    ends[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    ends[1:-1] = (visible[:-1] & ((data == ord(" ")) | line_break)[1:]) | (letter[:-1] & punctuation[1:])
+    ends[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
     return ends
