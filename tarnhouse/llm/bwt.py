@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tarnhouse.llm.arrays import offsets_of, run_heads, spread
+from tarnhouse.llm.arrays import offsets_of, owners, run_heads, spread
 
 # Two ranks and a position must fit into one sort key.
 _RANK_BITS = 21
@@ -26,14 +26,15 @@ _NOTHING = -1
 
 @dataclass(frozen=True)
 class Transform:
-    """One row per suffix in sorted order: the symbol before it (``last``) and where it starts (``positions``).
+    """One row per suffix in sorted order: the symbol before it (``last``), its ``string`` and its ``start`` there.
 
     Symbols are places in the sorted ``alphabet``. The first rows are the ends of the strings.
     """
 
     alphabet: np.ndarray
     last: np.ndarray
-    positions: np.ndarray
+    string: np.ndarray
+    start: np.ndarray
 
     def last_to_first(self) -> np.ndarray:
         """For each row with a symbol before it, the row of the suffix that starts with that symbol."""
@@ -46,8 +47,9 @@ class Transform:
 class Merged:
     """What a merge finds, with rows numbered through all shards in turn.
 
-    ``common`` is each row's longest common prefix with another suffix, in symbols and up to the depth of the
-    merge. ``rows`` are those that reach the depth, in merged order, and ``intervals`` numbers their prefixes.
+    ``rows`` are those that share a prefix as long as the depth of the merge, in merged order, and ``intervals``
+    numbers these prefixes. If all rows took part, ``common`` is each one's longest common prefix with another
+    suffix, in symbols and up to the depth.
     """
 
     common: np.ndarray
@@ -92,21 +94,24 @@ def transform(data: np.ndarray, offsets: np.ndarray, width: int) -> Transform:
 
     before = symbols[slots - width]
     before[starts] = _NOTHING
-    return Transform(alphabet, before[order], positions[order])
+    string = owners(bounds)[order]
+    return Transform(alphabet, before[order], string, order - bounds[string])
 
 
-def merge(shards: Sequence[Transform], depth: int, has_twin: np.ndarray) -> Merged:
+def merge(shards: Sequence[Transform], depth: int, has_twin: np.ndarray, takes_part: np.ndarray) -> Merged:
     """Refine the interleave of the shards ``depth`` times.
 
-    ``has_twin`` marks the rows of strings that stand for several copies, and so are tied with themselves. A
-    row that is alone in its interval has found its place, as have all that lead to it; it is skipped from then on.
+    ``has_twin`` marks the rows of strings that stand for several copies, and so are tied with themselves. Each
+    pass steps from a suffix to the next longer one, so only rows with ``depth`` symbols before them need be
+    marked in ``takes_part``. A row that is alone in its interval has found its place, and is skipped from then on.
     """
     last = _in_common_alphabet(shards)
     first_rows = offsets_of(np.array([len(shard.last) for shard in shards]))
     earlier = np.concatenate([first + shard.last_to_first() for first, shard in zip(first_rows, shards, strict=False)])
 
     common = np.zeros(len(last), np.int32)
-    rows, intervals = np.arange(len(last)), np.zeros(len(last), np.int32)
+    rows = np.flatnonzero(takes_part)
+    intervals = np.zeros(len(rows), np.int32)
     for length in range(1, depth + 1):
         symbols, order = _stable_sort(last[rows])
         extensible = np.searchsorted(symbols, _NOTHING, side="right")

@@ -168,19 +168,17 @@ def _search_partition(batches: Iterable[pa.RecordBatch], window: int) -> Iterato
 
 def _merge_shards(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     strings, width = segments["bytes"], bwt.symbol_width(window)
-    _, offsets = flat_bytes(strings)
     ranges = list(chunk_ranges(strings, SHARD_BYTES))
     shards = [bwt.transform(*flat_bytes(strings[rows]), width) for rows in ranges]
-    positions = np.concatenate([offsets[rows.start] + shard.positions for rows, shard in zip(ranges, shards)])
-    has_twin = np.append(np.repeat(segments["copies"].to_numpy() > 1, np.diff(offsets)), False)
-    merged = bwt.merge(shards, window // width, has_twin[positions])
-
-    starts = np.sort(positions[merged.rows])
-    segment = np.searchsorted(offsets, starts, "right") - 1
-    heads = np.flatnonzero(run_heads(starts - np.arange(len(starts))) | run_heads(segment))
-    begin = starts[heads] - offsets[segment[heads]]
-    end = begin + np.diff(heads, append=len(starts)) + window - 1
-    found = segments.select(_SEGMENT).take(segment[heads])
+    segment = np.concatenate([rows.start + shard.string for rows, shard in zip(ranges, shards, strict=True)])
+    start = np.concatenate([shard.start for shard in shards])
+    merged = bwt.merge(shards, window // width, (segments["copies"].to_numpy() > 1)[segment], start >= window)
+
+    windows = np.sort(segment[merged.rows] << 32 | start[merged.rows])
+    heads = np.flatnonzero(run_heads(windows - np.arange(len(windows))))
+    segment, begin = np.divmod(windows[heads], 2**32)
+    end = begin + np.diff(heads, append=len(windows)) + window - 1
+    found = segments.select(_SEGMENT).take(segment)
     return found.append_column("begin", pa.array(begin, pa.int32())).append_column("end", pa.array(end, pa.int32()))
 
 

@@ -8,6 +8,7 @@ cannot be repeated.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tarnhouse.llm.arrays import flat_bytes, run_heads, scramble, spread
+from tarnhouse.llm.arrays import flat_bytes, run_heads, scramble
 from tarnhouse.llm.bwt import symbols_at_each_byte
 
+MAX_WINDOW = 2**12
+_PLACE_BITS = 15
+
 # Windows are scanned this many at a time, however long a text is.
-_BLOCK = 2**16
-_PLACE_BITS = np.uint64(20)
+_BLOCK, _BLOCKS_PER_BATCH = 2**_PLACE_BITS - MAX_WINDOW, 64
 
-MAX_WINDOW = 2**12
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -63,50 +66,54 @@ def split_segments(segments: DataFrame, window: int, offsets_per_part: int) -> D
 def _scan(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        for begin in range(0, len(data) - window + 1, _BLOCK):
-            block = data[begin : begin + _BLOCK + window - 1]
-            hashes = _anchor_hashes(block, window)
-            anchors = _leftmost_minima(hashes, window - (len(block) - len(hashes)))
-
-            # The windows that start in this block and end in the text where they start.
-            texts = np.arange(np.searchsorted(bounds, begin, "right") - 1, np.searchsorted(bounds, begin + len(anchors)))
-            first = np.maximum(bounds[texts] - begin, 0)
-            counts = np.maximum(np.minimum(bounds[texts + 1] - begin - window + 1, len(anchors)) - first, 0)
-            windows = spread(first, counts)
-
-            heads = np.flatnonzero(run_heads(anchors[windows]))
-            starts, lengths = windows[heads], np.diff(heads, append=len(windows)) + window - 1
-            owner = np.searchsorted(bounds, begin + starts, "right") - 1
-            raw = block.tobytes()
-            digests = [xxh3_64_intdigest(raw[at : at + size]) for at, size in zip(starts.tolist(), lengths.tolist())]
+        for begins in batched(range(0, len(data) - window + 1, _BLOCK), _BLOCKS_PER_BATCH):
+            blocks = (_runs_of_one_anchor(data[begin : begin + _BLOCK + window - 1], begin, window) for begin in begins)
+            first, stop, anchor_at, anchor = map(np.concatenate, zip(*blocks, strict=True))
+
+            # A window that lies within a text has its anchor there, so a run is cut back to its anchor's text.
+            text = np.searchsorted(bounds, anchor_at, "right") - 1
+            start, end = np.maximum(first, bounds[text]), np.minimum(stop + window - 1, bounds[text + 1])
+            kept = np.flatnonzero(end - start >= window)
+            text, start, end = text[kept], start[kept], end[kept]
+            contents = map(memoryview(data).__getitem__, map(slice, start.tolist(), end.tolist()))
             yield pa.record_batch(
                 {
-                    "key": batch["key"].take(owner),
-                    "start": (begin + starts - bounds[owner]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "lead": (anchors[starts] - starts).astype(np.int32),
-                    "anchor": hashes[anchors[starts]].view(np.int64),
-                    "digest": np.array(digests, np.uint64).view(np.int64),
+                    "key": batch["key"].take(text),
+                    "start": (start - bounds[text]).astype(np.int32),
+                    "length": (end - start).astype(np.int32),
+                    "lead": (anchor_at[kept] - start).astype(np.int32),
+                    "anchor": anchor[kept].view(np.int64),
+                    "digest": np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(kept)).view(np.int64),
                 }
             )
 
 
+def _runs_of_one_anchor(block: np.ndarray, begin: int, window: int) -> tuple[np.ndarray, ...]:
+    """Where each run of the block's windows starts and stops, where its anchor is, and that anchor's hash."""
+    hashes = _anchor_hashes(block, window)
+    anchors = _leftmost_minima(hashes, window - (len(block) - len(hashes)))
+    first = np.flatnonzero(run_heads(anchors))
+    anchor_at = (anchors[first] & (2**_PLACE_BITS - 1)).astype(np.int64)
+    return begin + first, begin + np.append(first[1:], len(anchors)), begin + anchor_at, scramble(hashes[anchor_at])
+
+
 def _anchor_hashes(block: np.ndarray, window: int) -> np.ndarray:
     """The hash of every possible anchor. Anchors are up to a third of a window long, so few are equal by chance."""
     length = min(8, window)
-    hashes = scramble(symbols_at_each_byte(block, length)[: len(block) - length + 1])
+    hashes = symbols_at_each_byte(block, length)[: len(block) - length + 1] * _MULTIPLIER
     while 2 * length <= window // 3:
-        hashes = scramble(hashes[:-length] * np.uint64(3) + hashes[length:])
+        hashes = ((hashes[:-length] ^ hashes[:-length] >> np.uint64(32)) + hashes[length:]) * _MULTIPLIER
         length *= 2
     return hashes
 
 
 def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
-    """For every ``span`` consecutive hashes, the place of the first that is least in its high bits."""
-    least = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    """For every ``span`` consecutive hashes, the first that is least in its high bits, with its place as the low bits."""
+    least = (hashes >> np.uint64(32 + _PLACE_BITS)).astype(np.uint32) << _PLACE_BITS
+    least |= np.arange(len(hashes), dtype=np.uint32)
     covered = 1
     while covered < span:
         step = min(covered, span - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (least & np.uint64(2 ** int(_PLACE_BITS) - 1)).view(np.int64)
+    return least
