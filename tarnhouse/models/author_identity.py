@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.person_names import fold, initial_form, name_words
 from tarnhouse.graph.teams import Network, circles
 from tarnhouse.operators.relational import largest_first, require, top_k_per_group
-from tarnhouse.operators.skew import with_group_aggregates
+from tarnhouse.operators.skew import join_skewed, with_group_aggregates
 from tarnhouse.operators.work_versions import current_works
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.runtime.scratch import materialize, materialize_measured
@@ -32,11 +32,11 @@ def resolve_author_names(raw: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(raw), "mentions")
     spellings = materialize(_spellings(mentions), "spellings")
-    mentions = mentions.join(spellings.select("author_name", *_FORMS), "author_name")
+    mentions = materialize(join_skewed(mentions, spellings.select("author_name", *_FORMS), ["author_name"]), "mentions")
 
     expansions = _expansions(mentions, spellings)
     identity = F.coalesce("full_form", "form").alias("identity")
-    credited = mentions.join(expansions, "form", "left").groupBy(identity)
+    credited = join_skewed(mentions, expansions, ["form"], "left").groupBy(identity)
     person_works = materialize(credited.agg(F.count_distinct("work_id").alias("person_works")), "person-works")
 
     by_evidence = F.col("full_form").isNotNull()
@@ -76,7 +76,7 @@ def _expansions(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
     mixed, found = materialize_measured(mixed, "open-initials", forms=F.count("*"))
     if not found["forms"]:
         return literal_rows(mentions.sparkSession, [], "form STRING, full_form STRING")
-    doubtful = materialize(mentions.join(mixed, "initial_form", "semi"), "doubtful-mentions")
+    doubtful = materialize(join_skewed(mentions, mixed, ["initial_form"], "semi"), "doubtful-mentions")
     return materialize(_clear_winners(_evidence(doubtful, mentions)), "expansions")
 
 

@@ -1,49 +1,50 @@
 """Predicting a work's access and citations from its traits, such as ``country=DE`` or ``team=2``.
 
-The models learn from works published before a cut-off day and score the others. Each has one weight per
-common trait. That is few enough to solve for exactly in a handful of passes, however many works there
-are. A rare or unseen trait weighs nothing.
+The models learn from works published before a cut-off day and score the others. Every trait, however rare,
+is hashed to one of their weights, and a ridge penalty keeps those with little evidence small.
 """
 
 from datetime import date
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
-from tarnhouse.operators.relational import commonest, require
+from tarnhouse.operators.relational import require
 from tarnhouse.operators.work_versions import fetches, last_fetches
 from tarnhouse.runtime.scratch import materialize_measured
 
-# The solver adds up a matrix of traits by traits in each task: 1 MB at this size.
-MAX_TRAITS = 512
+# The number of weights. Raise it where traits run into the hundreds of thousands, so that few share one.
+HASH_BUCKETS = 2**17
 
 # The strength of the ridge penalty, in works: a trait seen about this often gets half its weight.
 PRIOR_WORKS = 20
 
 # Sums over a cluster come out in varying order. Scores are rounded far above that noise.
-_DECIMALS = 6
+_DECIMALS = 4
 
 
-def predict_open_access(raw: DataFrame, cutoff: date) -> DataFrame:
+def predict_open_access(raw: DataFrame, cutoff: date, buckets: int = HASH_BUCKETS) -> DataFrame:
     """The ``probability`` of open access for each work not trained on, by logistic regression."""
     works = _described_works(raw).select("work_id", "publication_date", "is_open_access", _traits())
     works, known = _label_before(works, F.col("is_open_access").cast("double"), cutoff)
     if known["spread"]:
         # The variance of a yes-or-no label is at most a quarter, which scales the penalty.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_WORKS / 4 / known["works"], tol=0.01)
-        scored = _fit_and_score(learner, works)
+        learner = LogisticRegression(regParam=PRIOR_WORKS / 4 / known["works"], standardization=False)
+        scored = _fit_and_score(learner, works, buckets).withColumn("prediction", vector_to_array("probability")[1])
     else:
         scored = works.withColumn("prediction", F.lit(known["mean"] if known["works"] else 0.5))
     probability = F.round("prediction", _DECIMALS).alias("probability")
     return scored.where(F.col("label").isNull()).select("work_id", "is_open_access", probability)
 
 
-def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
+def predict_citations(raw: DataFrame, cutoff: date, buckets: int = HASH_BUCKETS) -> DataFrame:
     """The citations ``predicted`` for each work published since the cut-off.
 
     A ridge regression explains ln(1 + citations), also by the work's access and its age when it was
@@ -58,8 +59,8 @@ def predict_citations(raw: DataFrame, cutoff: date) -> DataFrame:
     )
     works, known = _label_before(works, F.log1p(citations), cutoff)
     if known["spread"]:
-        learner = LinearRegression(solver="normal", regParam=PRIOR_WORKS / known["works"], standardization=False)
-        scored = _fit_and_score(learner, works)
+        learner = LinearRegression(solver="l-bfgs", regParam=PRIOR_WORKS / known["works"], standardization=False)
+        scored = _fit_and_score(learner, works, buckets)
     else:
         scored = works.withColumn("prediction", F.lit(known["mean"] or 0.0))
     expected = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(2.0**31))
@@ -107,8 +108,7 @@ def _label_before(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFr
     )
 
 
-def _fit_and_score(learner: Estimator, works: DataFrame) -> DataFrame:
-    """Learn from the commonest ``traits`` of the works with a ``label``, and give every work a ``prediction``."""
-    vocabulary = commonest(require(works, "label"), F.explode("traits"), MAX_TRAITS)
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(works)
+def _fit_and_score(learner: Estimator, works: DataFrame, buckets: int) -> DataFrame:
+    """Learn from the ``traits`` of the works with a ``label``, and apply the model to every work."""
+    encoded = HashingTF(numFeatures=buckets, inputCol="traits", outputCol="features").transform(works)
     return learner.fit(require(encoded, "label")).transform(encoded)

@@ -1,24 +1,16 @@
 """Clustering traffic series by the shape of their year."""
 
-import math
-from functools import partial
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.arrays import array_count, array_mean
+from tarnhouse.models.kmeans import fit_centres, nearest_centre
 from tarnhouse.operators.series import MONTHS, SERIES, series_years
-from tarnhouse.runtime.scratch import cached, materialize_measured
-from tarnhouse.runtime.session import side_by_side
+from tarnhouse.runtime.scratch import materialize
 
 MIN_MONTHS = 36
 
-_PROFILES_PER_TASK = 5_000
-_MAX_TASKS = 4_096
-
 
 def season_profiles(crossings: DataFrame) -> DataFrame:
     """The ``profile`` of each series: its twelve monthly means, scaled to a mean of 1.
@@ -39,18 +31,10 @@ def cluster_port_seasons(crossings: DataFrame, clusters: int = 4, starts: int =
     K-means can get stuck, so it is started several times and the tightest result is kept. With fewer
     different profiles than ``clusters``, each is a cluster.
     """
-    profiles, found = materialize_measured(season_profiles(crossings), "profiles", series=F.count("*"))
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    points = materialize(season_profiles(crossings).withColumnRenamed("profile", "point"), "profiles")
+    clusters = points.select("point").distinct().limit(clusters).count()
     if clusters < 2:
-        return profiles.select(*SERIES, "months", F.lit(0).alias("cluster"))
-
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # The starting centres are drawn per partition, so the layout is made to depend on the data alone.
-    tasks = min(math.ceil(found["series"] / _PROFILES_PER_TASK), _MAX_TASKS)
-    with cached(points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES).select("features")) as training:
-        learners = [KMeans(k=clusters, seed=seed, tol=0.001) for seed in range(starts)]
-        models = side_by_side(crossings.sparkSession, *(partial(learner.fit, training) for learner in learners))
-    best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
-
-    numbers = np.argsort(np.argsort([centre.std() for centre in best.clusterCenters()])).tolist()
-    return best.transform(points).select(*SERIES, "months", F.lit(numbers)[F.col("prediction")].alias("cluster"))
+        return points.select(*SERIES, "months", F.lit(0).alias("cluster"))
+    centres = fit_centres(points, SERIES, clusters, starts)
+    flattest_first = centres[np.argsort(centres.std(axis=1), kind="stable")]
+    return points.select(*SERIES, "months", nearest_centre(flattest_first).alias("cluster"))

@@ -1,45 +1,67 @@
 """Telling a work's main subject from the words of its title.
 
-The model is complement naive Bayes (Rennie et al., 2003), which copes with subjects of uneven size. It
-only counts words, so it is trained in one pass and does not depend on the order of the rows.
+The model is complement naive Bayes (Rennie et al., 2003), which copes with subjects of uneven size: a title
+gets the subject without which its words would be least likely. It only counts words, so it is trained in one
+pass and does not depend on the order of the rows. The counts are a table, and titles are scored by a join
+with it, so there is no limit to the number of words or subjects.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
-from tarnhouse.operators.relational import commonest
+from tarnhouse.operators.skew import join_skewed
 from tarnhouse.operators.work_versions import current_works
-from tarnhouse.runtime.scratch import materialize
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 
-# The model has a weight for each subject and word, 128 MB at most. More subjects leave room for fewer words.
-MAX_WEIGHTS = 2**24
-MIN_VOCABULARY, MAX_VOCABULARY = 2**10, 2**17
+# Evidence is added up as whole multiples of this fraction, so the order of the rows cannot change a choice.
+_UNITS = 2**30
 
 
 def tag_work_concepts(raw: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the labelled works published before the cut-off, and give all others a ``predicted_concept``."""
+    """Learn from the labelled works published before the cut-off, and give all others a ``predicted_concept``.
+
+    The choice is among the subjects that any word of the title was seen with. A title without a known word
+    gets the commonest subject.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     trains = F.col("concept").isNotNull() & (F.col("publication_date") < cutoff)
     works = current_works(raw, "publication_date", work_fields.main_concept(), "title")
     works = materialize(works.select("work_id", "concept", words.alias("words"), trains.alias("trains")), "titles")
     training, scored = works.where("trains"), works.where(~F.col("trains"))
 
-    labels = commonest(training, F.col("concept"), MAX_WEIGHTS // MIN_VOCABULARY + 1)
-    vocabulary_size = min(MAX_WEIGHTS // max(len(labels), 1), MAX_VOCABULARY)
-    if vocabulary_size < MIN_VOCABULARY:
-        raise ValueError(f"Works have at least {len(labels)} main subjects, too many for one model.")
-    vocabulary = commonest(training, F.explode("words"), vocabulary_size)
-
-    choice = F.lit(0)
-    if len(labels) > 1 and vocabulary:
-        indexer = StringIndexerModel.from_labels(labels, inputCol="concept", outputCol="label")
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        model = NaiveBayes(modelType="complement").fit(indexer.transform(counter.transform(training)))
-        scored, choice = model.transform(counter.transform(scored)), F.col("prediction").cast("int")
-    predicted = F.get(F.lit(labels).cast("array<string>"), choice)
-    return scored.select("work_id", "concept", predicted.alias("predicted_concept"))
+    met = join_skewed(scored.select("work_id", F.explode("words").alias("word")), _word_evidence(training), ["word"])
+    candidates = met.groupBy("work_id", "subject", "per_word").agg(
+        F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("first_met")
+    )
+    known_words = F.sum("first_met").over(Window.partitionBy("work_id"))
+    candidates = candidates.withColumn("score", F.col("evidence") / _UNITS + known_words * F.col("per_word"))
+    best = candidates.groupBy("work_id").agg(F.max_by("subject", F.struct("score", "subject")).alias("subject"))
+
+    commonest = training.groupBy("concept").count().agg(F.max_by("concept", F.struct("count", "concept"))).scalar()
+    predicted = F.coalesce("subject", commonest).alias("predicted_concept")
+    return scored.join(best, "work_id", "left").select("work_id", "concept", predicted)
+
+
+def _word_evidence(training: DataFrame) -> DataFrame:
+    """A row for each ``word`` and ``subject`` seen together. One row of each word ``is_first``, so that words can be counted.
+
+    ``evidence`` is the log of how much rarer the word gets without the subject, and ``per_word`` the log of the
+    smoothed number of words that all other subjects have.
+    """
+    pairs = training.select(F.col("concept").alias("subject"), F.explode("words").alias("word"))
+    # A word has at most one row per subject here, however common it is.
+    of_word, count = Window.partitionBy("word"), F.col("count")
+    uses = F.sum(count).over(of_word)
+    counts = pairs.groupBy("word", "subject").count()
+    counts = counts.withColumns(
+        {
+            "evidence": F.floor(F.log((uses + 1) / (uses - count + 1)) * _UNITS),
+            "is_first": F.col("subject") == F.min("subject").over(of_word),
+        }
+    )
+    counts, total = materialize_measured(counts, "word-counts", smoothed=F.sum(count) + F.count_if("is_first"))
+    subjects = counts.groupBy("subject").agg(F.log((total["smoothed"] or 0) - F.sum(count)).alias("per_word"))
+    return join_skewed(counts, subjects, ["subject"])

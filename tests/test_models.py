@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.models.author_identity import resolve_author_names
 from tarnhouse.models.forecast import forecast_port_traffic
+from tarnhouse.models.kmeans import fit_centres
 from tarnhouse.models.predictions import predict_citations, predict_open_access
 from tarnhouse.models.seasons import cluster_port_seasons
 from tarnhouse.models.subjects import tag_work_concepts
@@ -230,3 +231,27 @@ def test_most_abbreviated_names_find_their_owner_again(spark, sample_dir):
     pairs = [(short, full) for short in owners for full in owners[short] if {short, full} <= person.keys()]
     found = [person[short] == person[full] for short, full in pairs]
     assert len(found) > 50 and statistics.mean(found) >= 0.9
+
+
+def test_a_rare_trait_or_word_counts_among_thousands(spark):
+    def described(work_id: str, names: list[str], is_special: bool, **fields) -> dict:
+        labels = {"open_access": {"is_oa": is_special}, "cited_by_count": 1000 * is_special}
+        return fetch(work_id, title=" ".join(names), authorships=[authorship("Ana", *names)], **labels, **fields)
+
+    usual = [described(f"usual{n}", [f"common{n % 100}x{k}" for k in range(30)], False) for n in range(2000)]
+    special = [described(f"special{n}", ["rare"], True) for n in range(15)]
+    new = [described(name, [name], False, publication_date="2026-03-01") for name in ("rare", "unseen")]
+    raw = frame(spark, "works_raw", usual + special + new)
+    for model in (predict_open_access, predict_citations):
+        scores = {row[0]: row[2] for row in model(raw, TRAINING_CUTOFF).collect()}
+        assert scores["rare"] > 1.5 * scores["unseen"]
+
+    subject = F.when(F.col("open_access.is_oa"), "Tides").otherwise("Winds").alias("display_name")
+    tagged = tag_work_concepts(raw.withColumn("concepts", F.array(F.struct(subject))), TRAINING_CUTOFF)
+    assert dict(tagged.drop("concept").collect()) == {"rare": "Tides", "unseen": "Winds"}
+
+
+def test_centres_do_not_depend_on_the_number_of_partitions(spark):
+    point = F.array(*(F.hash("id", F.lit(axis)) / 2**31 for axis in range(3)))
+    layouts = (spark.range(0, 600, numPartitions=count).withColumn("point", point) for count in (1, 7))
+    assert np.array_equal(*(fit_centres(rows, ["id"], k=4, starts=2, tolerance=0.02) for rows in layouts))
