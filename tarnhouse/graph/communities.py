@@ -6,6 +6,7 @@ whole communities and single members move to where modularity gains most. Instea
 each team invites its members into one of its communities, which keeps a pass linear in the memberships.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,46 +14,65 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import name_groups
 from tarnhouse.graph.teams import Network
-from tarnhouse.runtime.scratch import materialize, materialize_measured
+from tarnhouse.operators.skew import with_group_aggregates
+from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
 # Ties are added up as whole multiples of this fraction, so the order of the rows cannot change a choice.
 _TIE_UNITS = 2**20
 
 
-def communities(network: Network, sweeps: int = 3) -> DataFrame:
+def communities(network: Network, tolerance: float = 0.001) -> DataFrame:
     """Each member (``node``) with their community (``group``, its least member) and its ``group_size``.
 
-    A sweep first merges communities and then lets single members correct their place. Labels only
-    travel along ties, so unconnected members never share one. The result is deterministic.
+    A sweep first merges communities and then lets single members correct their place. Sweeps go on until one
+    gains less than ``tolerance`` in modularity. Labels only travel along ties, so unconnected members never
+    share one. The result is deterministic.
     """
     degree = F.sum(F.when(F.col("size") > 1, F.col("works")).otherwise(0)).alias("degree")
-    members = network.seats.groupBy("member").agg(degree).withColumn("label", F.col("member"))
-    members, whole = materialize_measured(members, "communities", volume=F.sum("degree"))
-    for _ in range(sweeps if whole["volume"] else 0):
-        members = _merge_communities(members, network, whole["volume"])
-        members = _move_members(members, network, whole["volume"])
-    return name_groups(members.select(F.col("member").alias("node"), "label"))
+    alone = network.seats.groupBy("member").agg(degree).withColumns({"label": F.col("member"), "volume": F.col("degree")})
+    best, whole = materialize_measured(alone, "communities", volume=F.sum("degree"))
+    quality, gain = -math.inf, math.inf
+    while whole["volume"] and gain >= tolerance:
+        merged = _merge_communities(best, network, whole["volume"])
+        swept = _move_members(merged, network, whole["volume"])
+        gain = (reached := modularity(swept, network, whole["volume"])) - quality
+        release(merged, best if gain > 0 else swept)
+        if gain > 0:
+            best, quality = swept, reached
+    return name_groups(best.select(F.col("member").alias("node"), "label"))
+
+
+def modularity(members: DataFrame, network: Network, total_volume: int) -> float:
+    """The share of all ties that lie within a community, less the share that chance would put there."""
+    present, works = F.col("count"), F.col("works")
+    shares = network.seats_of(members).where("size > 1").groupBy("team", "size", "works", "label", "volume").count()
+    surplus = works * present * ((present - 1) / (F.col("size") - 1) - F.col("volume") / total_volume)
+    return shares.agg(F.sum(F.round(surplus * _TIE_UNITS).cast("bigint"))).first()[0] / _TIE_UNITS / total_volume
 
 
 def _merge_communities(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
     """Let each community join another as a whole. A team invites into its largest community."""
-    units = _with_volumes(members).withColumns({"unit": F.col("label"), "weight": F.col("volume")})
+    units = members.withColumns({"unit": F.col("label"), "weight": F.col("volume")})
     moves = _best_moves(_invitations(network.seats_of(units), prefer=["volume"]), F.col("present"), total_volume)
     targets = materialize(moves.select(F.col("unit").alias("label"), "target"), "moves")
-    return members.join(targets, "label").select("member", "degree", F.col("target").alias("label"))
+    merged = _with_volumes(members.join(targets, "label").select("member", "degree", F.col("target").alias("label")))
+    release(targets)
+    return merged
 
 
 def _move_members(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
     """Let each member change community. A team invites into the one that holds most of its seats."""
-    units = _with_volumes(members).withColumns({"unit": F.col("member"), "weight": F.col("degree")})
+    units = members.withColumns({"unit": F.col("member"), "weight": F.col("degree")})
     moves = _best_moves(_invitations(network.seats_of(units), prefer=["present", "volume"]), F.lit(1), total_volume)
-    return materialize(moves.toDF("member", "degree", "label"), "communities")
+    moves = materialize(moves.toDF("member", "degree", "label"), "moves")
+    moved = _with_volumes(moves)
+    release(moves)
+    return moved
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:
-    """Add the ``volume`` of each member's community, which is the sum of its degrees."""
-    volumes = materialize(members.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-    return members.join(volumes, "label")
+    """Store the members with the ``volume`` of their community, which is the sum of its degrees."""
+    return materialize(with_group_aggregates(members, ["label"], volume=F.sum("degree")), "communities")
 
 
 def _invitations(seats: DataFrame, prefer: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.runtime.scratch import materialize, materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
 # Finished levels are gathered into one table this often, so that a long chain does not make a long plan.
 LEVELS_PER_PLAN = 32
@@ -23,13 +23,20 @@ def distances_from(network: Network, origins: DataFrame) -> DataFrame:
     frontier = materialize(origins.select("member", F.lit(0).alias("distance")), "level")
     levels, just_seen = [frontier], frontier
     for distance in count(1):
-        teams = materialize(network.seats.join(frontier, "member", "semi").select("team"), "teams")
-        neighbours = network.seats.join(teams, "team", "semi").join(just_seen, "member", "anti")
-        reached = neighbours.select("member").distinct().withColumn("distance", F.lit(distance))
+        teams = materialize(network.hubs.join(network.seats, frontier, "semi").select("team").distinct(), "teams")
+        neighbours = network.seats.join(teams, "team", "semi").select("member").distinct()
+        reached = neighbours.join(just_seen, "member", "anti").withColumn("distance", F.lit(distance))
         reached, found = materialize_measured(reached, "level", members=F.count("*"))
+        release(teams)
+        levels.append(reached)
         if not found["members"]:
-            return union_batches(*levels)
+            return _gather(levels)
         frontier, just_seen = reached, frontier.union(reached)
-        levels.append(reached)
         if len(levels) > LEVELS_PER_PLAN:
-            levels = [materialize(union_batches(*levels), "levels")]
+            levels[:-2] = [_gather(levels[:-2])]
+
+
+def _gather(levels: list[DataFrame]) -> DataFrame:
+    gathered = materialize(union_batches(*levels), "levels")
+    release(*levels)
+    return gathered

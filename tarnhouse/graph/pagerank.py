@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.runtime.scratch import materialize_measured
+from tarnhouse.runtime.scratch import materialize_measured, release
 
 # Per member: D, the estimate, what it still misses of 1, the search direction, and the matrix times that.
 _STATE = ("degree", "x", "residual", "direction", "effect")
@@ -35,8 +35,11 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.0004)
     }
 
     state, last_norm, step = _first_guess(network, damping), float("inf"), 1.0
+    last_pass = state
     while True:
         state, sums = materialize_measured(_with_product(state, network, damping), "pagerank", **measures)
+        release(last_pass)
+        last_pass = state
         if sums["worst"] <= tolerance:
             return state.select("member", (degree * x / F.lit(sums["total"])).alias("score"))
 

@@ -15,6 +15,9 @@ from tarnhouse.runtime.scratch import materialize
 
 _WORD_BITS = 64
 
+# A team's roster is handed to this many of its members in one task.
+SEATS_PER_TILE = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -43,8 +46,15 @@ class Network:
 
 
 def partner_counts(network: Network) -> DataFrame:
-    """The exact number of distinct ``partners`` of each ``member``."""
-    return circles(network).groupBy("member").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
+    """The exact number of distinct ``partners`` of each ``member``.
+
+    For a member of a single team, as most are, that follows from its size without any join.
+    """
+    homes = _homes(network)
+    busy = homes.where("teams > 1").select("member")
+    counted = _circles(network, homes, network.seats_of(busy)).groupBy("member").agg(F.sum(F.bit_count("bits")))
+    settled = homes.where("teams = 1").select("member", F.col("largest.size").cast("bigint"))
+    return settled.union(counted).toDF("member", "circle").select("member", (F.col("circle") - 1).alias("partners"))
 
 
 def circles(network: Network) -> DataFrame:
@@ -54,14 +64,29 @@ def circles(network: Network) -> DataFrame:
     a few 64-bit words, and a member's circle is the bits set in any of their teams' rosters. People
     who keep writing in the same large collaboration share their words, so it is never spelt out in pairs.
     """
-    largest = network.seats.groupBy("member").agg(F.max(F.struct("size", "team", "seat_no")).alias("largest"))
+    return _circles(network, _homes(network), network.seats)
+
+
+def seats_with_rosters(seats: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Each seat with every row of its team's roster. A large team is cut into tiles that different tasks take."""
+    tiles = F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / SEATS_PER_TILE)))
+    tiled = seats.withColumn("tile", F.floor(F.col("seat_no") / SEATS_PER_TILE))
+    return tiled.join(rosters.withColumn("tile", tiles).drop("size").hint("shuffle_hash"), ["team", "tile"])
+
+
+def _homes(network: Network) -> DataFrame:
+    largest = F.max(F.struct("size", "team", "seat_no")).alias("largest")
+    return materialize(network.seats.groupBy("member").agg(largest, F.count("*").alias("teams")), "homes")
+
+
+def _circles(network: Network, homes: DataFrame, seats: DataFrame) -> DataFrame:
     seat_no = F.col("largest.seat_no")
-    member_bits = largest.select(
+    member_bits = homes.select(
         "member",
         F.col("largest.team").alias("home"),
         F.floor(seat_no / _WORD_BITS).alias("word"),
         F.call_function("shiftleft", F.lit(1).cast("bigint"), seat_no % _WORD_BITS).alias("bits"),
     )
     union = F.bit_or("bits").alias("bits")
-    rosters = network.seats_of(member_bits).groupBy("team", "home", "word").agg(union)
-    return network.seats.join(rosters, "team").groupBy("member", "home", "word").agg(union)
+    rosters = network.seats_of(member_bits).groupBy("team", "size", "home", "word").agg(union)
+    return seats_with_rosters(seats, rosters).groupBy("member", "home", "word").agg(union)

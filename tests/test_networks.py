@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +101,12 @@ def test_communities_are_modular_and_do_not_depend_on_row_order(spark, sample_di
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         shuffled = read_raw_table(spark, sample_dir, "works_raw").repartition(5)
         assert_same_rows(networks.research_communities(shuffled), rows)
+
+
+def test_sweeps_go_on_until_a_long_chain_has_settled_and_release_their_passes(spark):
+    teams = list(pairwise(f"{number * 7919 % 2003:04d}" for number in range(2000)))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "tarnhouse")
+    before = set(scratch.glob("*"))
+    rows = networks.research_communities(frame(spark, "works_raw", [fetch(team[0], team) for team in teams])).collect()
+    assert modularity(teams, {row.author_name: row.community for row in rows}) >= 0.94
+    assert len(set(scratch.glob("*")) - before) <= 3
