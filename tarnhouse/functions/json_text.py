@@ -8,6 +8,8 @@ from tarnhouse.functions.binding import let
 # Null fields are written out, and times keep their microseconds.
 ENCODING_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_SEAL = "text_hash"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,10 +25,12 @@ def is_blank(text: Column) -> Column:
 def _enclosed(text: Column) -> Column:
     """Put text inside a larger document.
 
-    Spark's parsers stop after the first value and would accept ``{"id": 1} and so on``. Inside a list
-    with a field behind it, anything that follows the object becomes a syntax error or a second element.
+    Spark's parsers stop after the first value and would accept ``{"id": 1} and so on``. Here the text is the first
+    of two elements in a list, so anything after the object is a syntax error or displaces the second. That
+    holds a hash of the text, which the text therefore cannot supply itself.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
 
 
 def decode_object(text: Column, fields: str) -> Column:
@@ -35,13 +39,13 @@ def decode_object(text: Column, fields: str) -> Column:
     Absent and wrongly typed fields are null; unknown ones are skipped without being built.
     """
     document = _enclosed(text)
-    schema = f"values ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING"
+    schema = f"values ARRAY<STRUCT<{fields}, {_SEAL} BIGINT>>, fault STRING"
 
     def only_object(parsed: Column) -> Column:
         # A fault is a syntax error or merely a wrong type. Only those few texts are parsed again.
         well_formed = parsed["fault"].isNull() | F.try_parse_json(document).isNotNull()
-        whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1) & well_formed
-        return F.when(whole, F.get(parsed["values"], 0))
+        sealed = F.get(parsed["values"], 1)[_SEAL] == F.xxhash64(text)
+        return F.when(sealed & well_formed, F.get(parsed["values"], 0).dropFields(_SEAL))
 
     return let(F.from_json(document, schema, _STANDARD_JSON), only_object)
 
@@ -50,9 +54,8 @@ def decode_any_object(text: Column) -> Column:
     """A variant of all fields if ``text`` is one whole JSON object, else null."""
 
     def only_object(parsed: Column) -> Column:
-        closed = F.try_variant_get(parsed, "$.closed", "boolean")
-        first, second = (F.try_variant_get(parsed, f"$.values[{index}]", "variant") for index in (0, 1))
-        return F.when(text.rlike(r"^\s*+\{") & closed & second.isNull(), first)
+        sealed = F.try_variant_get(parsed, f"$.values[1].{_SEAL}", "bigint") == F.xxhash64(text)
+        return F.when(text.rlike(r"^\s*+\{") & sealed, F.try_variant_get(parsed, "$.values[0]", "variant"))
 
     return let(F.try_parse_json(_enclosed(text)), only_object)
 

@@ -1,8 +1,9 @@
 """Finding out which columns and types the raw files really have."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -14,7 +15,7 @@ from tarnhouse.functions.numbers import DECIMAL, INTEGER, matches, narrow_to_int
 from tarnhouse.operators.csv_lines import data_lines, file_headers
 from tarnhouse.operators.relational import with_column_once
 from tarnhouse.runtime.literals import literal_rows
-from tarnhouse.runtime.scratch import materialize_measured
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 from tarnhouse.runtime.session import session_settings
 from tarnhouse.schemas import WORK
 
@@ -22,8 +23,8 @@ from tarnhouse.schemas import WORK
 _INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
 _NARROWEST_FIRST = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _DATE}
 
-# How the merged types of JSON values are reported. Mixed and always-null values are text.
-_JSON_LEAF_TYPES = {"boolean": "boolean", "long": "bigint", "decimal": "double", "double": "double"}
+# In a shape such as OBJECT<a: ARRAY<BIGINT>>: a type, with any field name before it and any bracket that it opens.
+_SHAPE_PART = r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(<)?|>"
 
 # The kinds of JSON values, by the type that Spark gives them. All other types are numbers.
 _JSON_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "text", "ARRAY": "list", "OBJECT": "object"}
@@ -65,17 +66,28 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
 def infer_json_schema(lines: DataFrame) -> DataFrame:
     """One row per leaf of the schema that covers every ``line_text`` which is a whole JSON object.
 
-    Each task merges the shapes of its lines, so only schemas leave the executors. Spark's JSON reader
-    is not used for this because it would also learn from lists and from objects with trailing text.
+    The distinct shapes of the lines are taken apart into paths, and each path is judged by its own kinds
+    of values. No task holds the whole schema, which has no bound where objects use data as keys. Spark's
+    JSON reader would also learn from lists and from objects with trailing text.
     """
-    spark = lines.sparkSession
-    with session_settings(spark, _JSON_NAME_RULES):
-        merged = lines.agg(F.schema_of_variant_agg(decode_any_object(F.col("line_text")))).first()[0]
-    # A variant's schema is DDL, except that it calls a struct an object. Quoted names are stepped over.
-    schema = DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged))
-    leaves = _leaves(schema) if isinstance(schema, StructType) else []
-    rows = [(path, _JSON_LEAF_TYPES.get(data_type.typeName(), "string")) for path, data_type in leaves]
-    return literal_rows(spark, rows, _FIELDS)
+    with session_settings(lines.sparkSession, _JSON_NAME_RULES):
+        shapes = lines.select(F.schema_of_variant(decode_any_object(F.col("line_text"))).alias("shape")).distinct()
+        paths = shapes.mapInArrow(_paths_in_shapes, "steps ARRAY<STRING>, kind STRING")
+        paths = materialize(paths.groupBy("steps").agg(F.collect_set("kind").alias("kinds")), "json-paths")
+
+    def only(*kinds: str) -> Column:
+        return (F.size("kinds") > 0) & (F.size(F.array_except("kinds", F.lit(list(kinds)))) == 0)
+
+    data_type = (
+        F.when(only("BOOLEAN"), "boolean").when(only("BIGINT"), "bigint").when(only("BIGINT", "DECIMAL", "DOUBLE"), "double")
+    )
+    leaves = paths.where(~only("OBJECT") & ~only("ARRAY"))
+    above = F.explode(F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))).alias("above")
+    mixed = leaves.where(F.arrays_overlap("kinds", F.lit(["OBJECT", "ARRAY"]))).select(F.col("steps").alias("above"))
+    hidden = leaves.select("steps", above).join(mixed, "above", "semi")
+    return leaves.join(hidden, "steps", "anti").select(
+        F.substr(F.array_join("steps", ""), F.lit(2)).alias("field_path"), data_type.otherwise("string").alias("data_type")
+    )
 
 
 def json_field_drift(lines: DataFrame, declared: str = WORK) -> DataFrame:
@@ -119,6 +131,21 @@ def _fitting_types(cell: Column) -> Column:
     )
 
 
+def _paths_in_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct paths of each batch, as ``steps`` such as ``.name`` and ``[]``, with their ``kind``; null has none."""
+    schema = pa.schema({"steps": pa.list_(pa.string()), "kind": pa.string()})
+    for batch in batches:
+        found = set()
+        for shape in batch["shape"].drop_null().to_pylist():
+            inside: tuple[str, ...] = ()
+            for name, kind, opens in re.findall(_SHAPE_PART, shape)[1:]:
+                step = "." + name[1:-1].replace("``", "`") if name.startswith("`") else f".{name}" if name else "[]"
+                if kind:
+                    found.add(((*inside, step), None if kind == "VOID" else kind))
+                inside = (*inside, step) if opens else inside if kind else inside[:-1]
+        yield pa.RecordBatch.from_pylist([{"steps": steps, "kind": kind} for steps, kind in found], schema)
+
+
 def _leaves(data_type: DataType, path: str | None = None) -> Iterator[tuple[str, DataType]]:
     if isinstance(data_type, StructType):
         for field in data_type:
