@@ -13,7 +13,7 @@ from tarnhouse.functions.dates import CROSSING_DATE_FORMATS
 from tarnhouse.operators.paging import USUAL_INGEST, IngestRules
 from tarnhouse.operators.quarantine import rejected_work_lines
 from tarnhouse.operators.schema_inference import infer_json_schema, schema_of
-from tarnhouse.plans import crawling, etl, workflow
+from tarnhouse.plans import crawling, etl, serving, workflow
 from tarnhouse.plans.compaction import compact_landed_files
 from tarnhouse.plans.lake import CLEANED_TABLES, Lake
 from tarnhouse.queries.listing import all_queries
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (workflow.StageFailed, etl.TooFewRowsKept, AnalysisException, FileNotFoundError) as error:
+    except (workflow.StageFailed, etl.TooFewRowsKept, AnalysisException, FileNotFoundError, FileExistsError) as error:
         print(error, error.__cause__ or "", file=sys.stderr)
         return 1
     return 0
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Callable[[argparse.Namespace], None], *positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, also_dates=[])
+        subparser.set_defaults(command=command, also_dates=[], by_year=False)
         for positional in positionals:
             subparser.add_argument(positional)
         return subparser
@@ -64,23 +64,29 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = add("follow", _follow, "lake")
     follow.add_argument("stream", choices=jobs.BY_NAME)
-    follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    feed = add("feed", _feed, "lake")
+    feed.add_argument("--buffered", action="store_true", help="land files of five minutes or 5 MB")
 
     add("status", _status, "lake")
     add("infer", _infer, "source").add_argument("--format", choices=("csv", "json"), default="json")
     sql = add("sql", _sql, "lake", "statement")
+    reports = add("reports", _reports, "lake")
+    reports.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="by default all")
     run = add("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("raw_tables")
     run.add_argument("--lake", help="where a query that writes keeps its tables and progress")
     add("list", _list)
 
-    for command in (refresh, follow):
+    for command in (follow, feed):
+        command.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    for command in (refresh, follow, feed):
         command.add_argument("--raw-tables", help="folder of the raw Parquet tables, if not LAKE/raw")
     for command in (refresh, crossings):
         command.add_argument("--also-dates", nargs="+", metavar="FORMAT", help="more spellings, such as 'MMM yyyy'")
     for command in (refresh, crossings, works):
         command.add_argument("--min-kept", type=float, default=0, metavar="SHARE", help="fail if fewer rows are kept")
+        command.add_argument("--by-year", action="store_true", help="store a folder per year")
     for command in (sql, run):
         command.add_argument("--export", metavar="FOLDER", help="write all rows as CSV instead of showing some")
     return parser
@@ -123,6 +129,23 @@ def _follow(options: argparse.Namespace) -> None:
     jobs.BY_NAME[options.stream].start(lake, options.every).awaitTermination()
 
 
+def _feed(options: argparse.Namespace) -> None:
+    """Land the live feed, clean what lands, and keep the warehouse's works current."""
+    lake = Lake(build_session(), options.lake, options.raw_tables)
+    jobs.feed_to_warehouse(lake, options.every, jobs.BUFFER_WORKS if options.buffered else jobs.LAND_WORKS)
+    if options.every:
+        lake.spark.streams.awaitAnyTermination()
+
+
+def _reports(options: argparse.Namespace) -> None:
+    """Export the saved reports from the cleaned tables, each as a new CSV result."""
+    lake = Lake(build_session(), options.lake)
+    years = tuple(options.years) if options.years else None
+    results = lake.path("results", "reports", "{}-{}".format(*years) if years else "all")
+    for answer in serving.period_reports(crawling.crawl_cleaned_tables(lake), years, results).values():
+        print(f"Exported to {answer.export}")
+
+
 def _status(options: argparse.Namespace) -> None:
     """Crawl the cleaned tables, show their state, and list the folders that they no longer need."""
     lake = Lake(build_session(), options.lake)
@@ -144,9 +167,10 @@ def _infer(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run SQL over the lake's tables border_crossing and works."""
-    warehouse = crawling.crawl_cleaned_tables(Lake(build_session(), options.lake))
-    _deliver(warehouse.sql(options.statement), options)
+    """Run SQL over the lake's tables border_crossing and works. Uploaded names, such as "port name", work too."""
+    lake = Lake(build_session(), options.lake)
+    crawling.crawl_cleaned_tables(lake)
+    _deliver(serving.as_uploaded(lake).sql(options.statement), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -163,7 +187,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _cleaning_rules(options: argparse.Namespace) -> etl.CleaningRules:
-    return etl.CleaningRules((*CROSSING_DATE_FORMATS, *options.also_dates), options.min_kept)
+    return etl.CleaningRules((*CROSSING_DATE_FORMATS, *options.also_dates), options.min_kept, options.by_year)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Splitting CSV lines and naming their columns."""
+"""Splitting CSV lines into cells."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,8 +33,3 @@ def header_cells(line: Column) -> Column:
         return F.when(cell.like('"%"'), inner).otherwise(cell)
 
     return F.transform(cells, unquoted)
-
-
-def snake_case(name: Column) -> Column:
-    """A header cell as a name that SQL can use unquoted: ``Port Name`` becomes ``port_name``."""
-    return F.btrim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))

@@ -101,11 +101,11 @@ def institution_ranking(raw: DataFrame) -> DataFrame:
         F.count_if("is_open_access").alias("open_works"),
     )
     totals = materialize(totals, "institution-totals")
-    # Only the distinct numbers of works are ranked and broadcast. With c credits in all there are fewer
+    # Only the distinct numbers of works are ranked in one task. With c credits in all there are fewer
     # than sqrt(2c) of them: under 1.5 million for a trillion credits.
     ahead = F.sum("count").over(Window.orderBy(F.desc("works"))) - F.col("count")
     places = totals.groupBy("works").count().select("works", (ahead + 1).alias("place"))
-    return totals.join(F.broadcast(places), "works").select(*totals.columns, "place")
+    return totals.join(places, "works").select(*totals.columns, "place")
 
 
 def concept_trends(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.csv_text import header_cells
+from tarnhouse.functions.json_text import is_blank
 from tarnhouse.operators.skew import HotKeys
 
 
@@ -21,4 +22,4 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _filled(lines: DataFrame) -> DataFrame:
-    return lines.where(F.trim("line_text") != "")
+    return lines.where(~is_blank(F.col("line_text")))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import in_lookback, lookback_label, parse_date
 from tarnhouse.functions.json_text import decode_object
 from tarnhouse.operators.relational import top_k_per_group, with_column_once
-from tarnhouse.operators.skew import HotKeys, with_group_aggregates
-from tarnhouse.runtime.scratch import materialize
+from tarnhouse.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, with_group_aggregates
+from tarnhouse.runtime.scratch import materialize, materialize_measured
 from tarnhouse.schemas import WORK
 
 PAGE_KEY = ["run_id", "page_no"]
 
+_BYTES_PER_LISTED_PAGE = 96
+
 
 @dataclass(frozen=True)
 class IngestRules:
@@ -47,29 +49,62 @@ def decode_pages(pages: DataFrame, work_fields: str = WORK) -> DataFrame:
     return decoded.withColumns(parts).drop("body")
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each stored page once. Repeats are found from the keys alone, and only their bodies are shuffled."""
+    repeated = pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY)
+    repeated, found = materialize_measured(repeated, "repeated-pages", pages=F.count("*"))
+    if not found["pages"]:
+        return pages
+    repeated = broadcast_if_small(repeated, found["pages"] * _BYTES_PER_LISTED_PAGE)
+    copies = pages.join(repeated, PAGE_KEY, "semi").dropDuplicates(PAGE_KEY)
+    return pages.join(repeated, PAGE_KEY, "anti").unionByName(copies)
+
+
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """Every work on every readable page, with its ``position`` there. A page stored twice counts once."""
-    listed = decode_pages(pages.dropDuplicates(PAGE_KEY)).select(*PAGE_KEY, F.posexplode("results"))
+    listed = decode_pages(distinct_pages(pages)).select(*PAGE_KEY, F.posexplode("results"))
     return listed.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), "col.*")
 
 
-def ingested_works(
-    runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST, work_fields: str = WORK
+def page_facts(runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST) -> DataFrame:
+    """A few bytes about each distinct page of a known run, from which the course of the run follows."""
+    return _page_facts(runs, pages, HotKeys.of(pages, "run_id"), rules)
+
+
+def with_shares(facts: DataFrame, rules: IngestRules = USUAL_INGEST) -> DataFrame:
+    """Add how many of each page's recent works its run ``takes``, and has ``taken_before``. A failed run takes none."""
+    takes = F.least("recent", rules.cap - F.col("taken_before")).alias("takes")
+    shares = _deciding_pages(facts, rules).where(~_has_failed()).select(*PAGE_KEY, "taken_before", takes)
+    counts = {name: F.zeroifnull(name).cast("int") for name in ("taken_before", "takes")}
+    return facts.join(shares, PAGE_KEY, "left").withColumns(counts)
+
+
+def works_due(
+    pages: DataFrame, shares: DataFrame, n_shares: int, rules: IngestRules = USUAL_INGEST, work_fields: str = WORK
 ) -> DataFrame:
-    """The works that each run takes, with the run's day (``as_of``) and their ``position`` in it.
+    """The works that the ``n_shares`` given pages take beyond those that have ``landed``.
 
-    A failed run takes none. Which pages contribute is settled from their dates alone, and only
-    those are then decoded in full.
+    Each has its ``slot`` among its page's recent works and its ``position`` in the run. A short list of pages is
+    broadcast, so that only these are decoded. Otherwise all are, so that no body has to be shuffled.
     """
-    facts = _page_facts(runs, pages, HotKeys.of(pages, "run_id"), rules)
-    contributing = _deciding_pages(facts, rules).where((F.col("recent") > 0) & ~_has_failed())
-    # JSON compresses so well that Spark could take the bodies for small enough to broadcast.
-    bodies = pages.dropDuplicates(PAGE_KEY).hint("merge")
+    bodies, shares = distinct_pages(pages), shares.select(*PAGE_KEY, "as_of", "taken_before", "takes", "landed")
+    if fits_broadcast(n_shares * _BYTES_PER_LISTED_PAGE):
+        decoded = decode_pages(bodies.join(F.broadcast(shares), PAGE_KEY), work_fields)
+    else:
+        decoded = decode_pages(bodies, work_fields).join(shares.hint("shuffle_hash"), PAGE_KEY)
+    listed = decoded.select(*PAGE_KEY, "taken_before", "takes", "landed", F.posexplode(_recent_results(rules)))
+    slot = F.col("pos") + 1
+    due = listed.where((slot > F.col("landed")) & (slot <= F.col("takes")))
+    return due.select(*PAGE_KEY, slot.alias("slot"), (F.col("taken_before") + slot).alias("position"), "col.*")
+
 
-    decoded = decode_pages(bodies.join(contributing.select(*PAGE_KEY, "as_of", "taken_before"), PAGE_KEY), work_fields)
-    listed = decoded.select("run_id", "as_of", "taken_before", F.posexplode(_recent_results(rules)))
-    position = (F.col("taken_before") + F.col("pos") + 1).cast("int")
-    return listed.where(position <= rules.cap).select("run_id", "as_of", position.alias("position"), "col.*")
+def ingested_works(
+    runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST, work_fields: str = WORK
+) -> DataFrame:
+    """All the works that each run takes, with their ``position`` in it."""
+    shares = with_shares(materialize(page_facts(runs, pages, rules), "page-facts"), rules).where("takes > 0")
+    shares, found = materialize_measured(shares.withColumn("landed", F.lit(0)), "shares", pages=F.count("*"))
+    return works_due(pages, shares, found["pages"], rules, work_fields).drop("page_no", "slot")
 
 
 def ingest_run_summary(runs: DataFrame, pages: DataFrame, rules: IngestRules = USUAL_INGEST) -> DataFrame:
@@ -118,7 +153,7 @@ def _recent_results(rules: IngestRules) -> Column:
 
 
 def _page_facts(runs: DataFrame, pages: DataFrame, long_runs: HotKeys, rules: IngestRules) -> DataFrame:
-    """A few bytes about each distinct page of a known run. The bodies are dropped before any shuffle."""
+    """The bodies are dropped before any shuffle."""
     run_days = runs.select("run_id", F.to_date("started_at").alias("as_of"))
     dated = long_runs.join(decode_pages(pages, "publication_date STRING"), run_days)
     facts = dated.select(

@@ -59,20 +59,20 @@ def top_k(rows: DataFrame, measure: str, k: int) -> DataFrame:
     return sort_largest_first(rows, measure).limit(k)
 
 
-def commonest(rows: DataFrame, value: Column, k: int) -> list:
-    """The ``k`` most frequent values of an expression, such as the vocabulary of a model."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in top_k(counts, "count", k).collect()]
-
-
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every task before the shuffle (for ``k`` up to its
-    ``windowGroupLimitThreshold``), so a group of any size arrives as at most ``k`` rows per task.
+    A group of any size arrives as at most ``k`` rows per task. Spark sees to that for a small ``k``; for a larger
+    one, the rows of each input partition are ranked on their own first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def first_rows(rows: DataFrame, *partition: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows.withColumn("place", F.spark_partition_id()), *keys, "place")
+    return first_rows(rows, *keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **others: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.cleaning import clean_crossings
 from tarnhouse.operators.relational import join_null_safe, latest_per_key, require, union_batches
 from tarnhouse.operators.reports import SUMMARY_KEY
+from tarnhouse.operators.skew import join_skewed
 
 REPORT_KEY = ("port_name", "state", "measure", "date")
 
@@ -28,10 +29,12 @@ def unrevised(history: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_history(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def unmatched_history(stored: DataFrame, winners: DataFrame, is_broadcast: bool = False) -> DataFrame:
     """The stored rows that no revision has replaced, and that none of the winners replaces now."""
-    history = stored.where(F.col("revision_id").isNull())
-    return join_null_safe(history, winners.select(*REPORT_KEY), REPORT_KEY, "anti")
+    history, keys = stored.where(F.col("revision_id").isNull()), winners.select(*REPORT_KEY)
+    if is_broadcast:
+        return join_null_safe(history, F.broadcast(keys), REPORT_KEY, "anti")
+    return join_skewed(history, keys, REPORT_KEY, "anti")
 
 
 def standing_revisions(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def revise_summary(summary: DataFrame, history: DataFrame, winners: DataFrame) -
 
 
 def _replaced_history(history: DataFrame, winners: DataFrame) -> DataFrame:
-    return join_null_safe(history, winners.select(*REPORT_KEY), REPORT_KEY, "semi")
+    return join_skewed(history, winners.select(*REPORT_KEY), REPORT_KEY, "semi")
 
 
 def _last_uploaded(revisions: DataFrame) -> DataFrame:

@@ -75,9 +75,13 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys.of(rows, *keys).join(rows, lookup, how)
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, measured_bytes: int) -> DataFrame:
     """Send a lookup of known size to every executor if that is cheap, so the other side is not shuffled."""
-    return F.broadcast(lookup) if measured_bytes <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(measured_bytes) else lookup
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -1,12 +1,13 @@
 """Crawling folders into the catalog, and reporting what can then be read through it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake import CLEANED_TABLES, Lake
+from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.catalog import Warehouse
 
@@ -19,18 +20,25 @@ _TABLE_STATE = """
 
 
 def crawl_cleaned_tables(lake: Lake) -> Warehouse:
-    """Register or update both cleaned tables in the catalog. One that has gone is marked as deprecated."""
+    """Register or update both cleaned tables in the catalog. One that has gone is marked as deprecated.
+
+    A lake whose works have only ever been cleaned by the stream is served from that stream's folder.
+    """
     warehouse = lake.warehouse()
     for name in CLEANED_TABLES:
         table = lake.cleaned(name)
         if table.exists():
-            warehouse.crawl(name, table.location())
+            # A table by year has no file at all while it is empty.
+            has_files = filesystem.has_data_files(lake.spark, table.path)
+            warehouse.crawl(name, table.path, None if has_files else table.schema())
+        elif name == WORKS and filesystem.has_data_files(lake.spark, lake.streamed_works):
+            warehouse.crawl(name, lake.streamed_works)
         elif warehouse.has_table(name):
             warehouse.deprecate(name)
     return warehouse
 
 
-def table_states(warehouse: Warehouse, names: Sequence[str] = CLEANED_TABLES) -> DataFrame:
+def table_states(warehouse: Warehouse, names: Iterable[str] = CLEANED_TABLES) -> DataFrame:
     """What the catalog holds right now of each listed table. A deprecated one has no ``row_count``."""
     states = []
     for name in filter(warehouse.has_table, names):

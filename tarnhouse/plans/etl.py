@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.functions.dates import CROSSING_DATE_FORMATS
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
-from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake, Source
+from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake, Source
+from tarnhouse.plans.updates import YEAR, grouped_by_year, with_year
 from tarnhouse.schemas import FAILED, SUCCESS, WORK
 from tarnhouse.sources.csv_uploads import read_crossing_uploads
 from tarnhouse.sources.json_lines import read_json_tree
@@ -30,11 +31,13 @@ class CleaningRules:
     """The spellings accepted for crossing dates, and the least share of its rows that a run must keep.
 
     An upload in an unforeseen spelling loses most of its rows without any error. With a
-    ``min_kept_share``, such a run fails instead of replacing a good table.
+    ``min_kept_share``, such a run fails instead of replacing a good table. With ``by_year``, tables get
+    a folder per year, so that reports over some years read only those.
     """
 
     date_formats: Sequence[str] = CROSSING_DATE_FORMATS
     min_kept_share: float = 0.0
+    by_year: bool = False
 
 
 USUAL_CLEANING = CleaningRules()
@@ -77,15 +80,17 @@ def run_cleaning(
     job_id: str,
     source: Source,
     clean: Callable[[DataFrame], DataFrame],
-    target: Table,
+    target: str,
     log: RunLog,
     min_kept_share: float = 0.0,
+    year_of: str | None = None,
 ) -> CleaningRun:
     """Replace ``target`` with the cleaned source. Both row counts are taken during that one pass.
 
+    With ``year_of``, the table has a folder for each year of that date.
     A run that fails is logged as such, leaves the target as it was, and passes its error on.
     """
-    started = time.monotonic()
+    started, table = time.monotonic(), Table(log.spark, target, YEAR if year_of else None)
     read, kept, rows = Observation(), Observation(), F.count("*").alias("rows")
 
     def audit() -> None:
@@ -95,12 +100,16 @@ def run_cleaning(
     try:
         raw = source.read()
         cleaned = clean(raw.observe(read, rows))
-        target.replace(cleaned.observe(kept, rows), audit)
+        counted = cleaned.observe(kept, rows)
+        if year_of:
+            # Spark skips a shuffle of no rows, and with it the counts taken before it.
+            counted = with_year(counted, year_of) if cleaned.isEmpty() else grouped_by_year(with_year(counted, year_of))
+        table.replace(counted, audit)
     except Exception:
         log.record(job_id, source.path, FAILED, time.monotonic() - started)
         raise
     record = log.record(job_id, source.path, SUCCESS, time.monotonic() - started, read.get["rows"], kept.get["rows"])
-    run = CleaningRun(record, target, raw.schema, cleaned.schema)
+    run = CleaningRun(record, table, raw.schema, cleaned.schema)
     logger.info(run.headline())
     return run
 
@@ -110,7 +119,7 @@ def crossings_csv_etl(
 ) -> CleaningRun:
     """Clean the CSV uploads under ``source`` into the table at ``target``. Unknown columns pass through."""
     uploads = Source(source, partial(read_crossing_uploads, spark, source))
-    return _clean_crossings(uploads, Table(spark, target), RunLog(spark, log), rules)
+    return _clean_crossings(uploads, target, RunLog(spark, log), rules)
 
 
 def works_json_etl(
@@ -121,25 +130,31 @@ def works_json_etl(
     The schemas before and after and five cleaned rows go to the application's log.
     """
     landed = Source(source, partial(read_json_tree, spark, source, WORK))
-    run = _clean_works(landed, Table(spark, target), RunLog(spark, log), rules)
+    run = _clean_works(landed, target, RunLog(spark, log), rules)
     logger.info(run.report())
     return run
 
 
 def rebuild_crossings(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> CleaningRun:
     """Rebuild a lake's cleaned crossings from its whole raw zone."""
-    return _clean_crossings(lake.raw_crossings(), lake.cleaned(CROSSINGS), lake.run_log, rules)
+    run = _clean_crossings(lake.raw_crossings(), lake.cleaned(CROSSINGS).path, lake.run_log, rules)
+    lake.refresh_listing(CROSSINGS)
+    return run
 
 
 def rebuild_works(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> CleaningRun:
     """Rebuild a lake's cleaned works from its whole raw zone."""
-    return _clean_works(lake.raw_works(), lake.cleaned(WORKS), lake.run_log, rules)
+    run = _clean_works(lake.raw_works(), lake.cleaned(WORKS).path, lake.run_log, rules)
+    lake.refresh_listing(WORKS)
+    return run
 
 
-def _clean_crossings(source: Source, target: Table, log: RunLog, rules: CleaningRules) -> CleaningRun:
+def _clean_crossings(source: Source, target: str, log: RunLog, rules: CleaningRules) -> CleaningRun:
     clean = partial(clean_crossings, date_formats=rules.date_formats)
-    return run_cleaning(CROSSINGS_JOB, source, clean, target, log, rules.min_kept_share)
+    year_of = CLEANED_TABLES[CROSSINGS] if rules.by_year else None
+    return run_cleaning(CROSSINGS_JOB, source, clean, target, log, rules.min_kept_share, year_of)
 
 
-def _clean_works(source: Source, target: Table, log: RunLog, rules: CleaningRules) -> CleaningRun:
-    return run_cleaning(WORKS_JOB, source, clean_works, target, log, rules.min_kept_share)
+def _clean_works(source: Source, target: str, log: RunLog, rules: CleaningRules) -> CleaningRun:
+    year_of = CLEANED_TABLES[WORKS] if rules.by_year else None
+    return run_cleaning(WORKS_JOB, source, clean_works, target, log, rules.min_kept_share, year_of)

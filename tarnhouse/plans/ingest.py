@@ -1,44 +1,60 @@
 """The jobs that land works from stored API pages in the raw zone."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.paging import USUAL_INGEST, IngestRules, ingested_works, unpack_pages
+from tarnhouse.operators import paging
+from tarnhouse.operators.paging import PAGE_KEY, USUAL_INGEST, IngestRules
 from tarnhouse.operators.skew import join_skewed
-from tarnhouse.runtime import filesystem
-from tarnhouse.runtime.scratch import materialize
-from tarnhouse.schemas import BACKFILLED_WORK, INGESTED_WORK
+from tarnhouse.runtime.scratch import materialize, materialize_measured, release
+from tarnhouse.schemas import BACKFILLED_WORK
+from tarnhouse.sources.ingested import IngestedWorks
 from tarnhouse.sources.json_lines import append_json_lines
 
-_FOLDER = "run_month"
-
 
 def ingest_works(runs: DataFrame, pages: DataFrame, landing: str, rules: IngestRules = USUAL_INGEST) -> int:
-    """Append the works of all runs that have not landed any yet, and return their number.
+    """Land the works that the runs take and that have not landed yet, and return their number.
 
-    Each line has a work's eight fields, plus the run and position it came from. Those let a restarted
-    workflow skip what it already landed, without decoding those pages again. Only the month folders of
-    the given runs are searched.
+    However the pages are spread over calls, the works that count in the end are those of one call with
+    all of them, and none is landed twice. Only runs with a new page are assessed again, from the ledger.
     """
-    spark = runs.sparkSession
-    runs = runs.withColumn(_FOLDER, F.trunc(F.to_date("started_at"), "month"))
-    if filesystem.has_data_files(spark, landing):
-        landed = read_ingested(spark, landing).where(F.col(_FOLDER) >= runs.agg(F.min(_FOLDER)).scalar())
-        runs = materialize(runs.join(landed.select("run_id").distinct(), "run_id", "anti"), "new-runs")
-        pages = join_skewed(pages, runs.select("run_id"), ["run_id"], "semi")
-
-    works = ingested_works(runs, pages, rules).withColumn(_FOLDER, F.trunc("as_of", "month")).drop("as_of")
-    appended = Observation()
-    append_json_lines(works.observe(appended, F.count("*").alias("works")), landing, rules.records_per_file, _FOLDER)
-    return appended.get["works"]
-
-
-def read_ingested(spark: SparkSession, landing: str) -> DataFrame:
-    """Everything that :func:`ingest_works` has landed."""
-    return spark.read.schema(f"{INGESTED_WORK}, {_FOLDER} DATE").json(landing)
+    ingested = IngestedWorks(runs.sparkSession, landing)
+    if ingested.exist():
+        facts = _facts_of_changed_runs(runs, pages, ingested.ledger(), rules)
+    else:
+        facts = paging.page_facts(runs, pages, rules).withColumn("landed", F.lit(0))
+    if facts is None:
+        return 0
+
+    facts = materialize(facts, "page-facts")
+    missing = F.col("takes") - F.col("landed")
+    shares, found = materialize_measured(
+        paging.with_shares(facts, rules),
+        "shares",
+        pages=F.count_if(missing > 0),
+        works=F.zeroifnull(F.sum(F.greatest(missing, F.lit(0)))),
+        withdrawing=F.count_if(missing < 0),
+    )
+    works = paging.works_due(pages, shares.where(missing > 0), found["pages"], rules)
+    ledger = shares.withColumn("landed", F.greatest("landed", "takes"))
+    ingested.deliver(works.drop("position"), ledger, found["withdrawing"] > 0, rules.records_per_file)
+    release(facts, shares)
+    return found["works"]
 
 
 def backfill_from_pages(pages: DataFrame, target: str) -> DataFrame:
     """Write every work of every readable page as JSON lines, with no window or cap, and read them back."""
-    append_json_lines(unpack_pages(pages), target)
+    append_json_lines(paging.unpack_pages(pages), target)
     return pages.sparkSession.read.schema(BACKFILLED_WORK).json(target)
+
+
+def _facts_of_changed_runs(runs: DataFrame, pages: DataFrame, ledger: DataFrame, rules: IngestRules) -> DataFrame | None:
+    """The facts of the pages that the ledger lacks, and its rows for the other pages of their runs. None if it lacks none."""
+    keys = pages.select(*PAGE_KEY).distinct().join(ledger, PAGE_KEY, "anti").join(runs, "run_id", "semi")
+    unseen, span = materialize_measured(keys, "new-pages", first=F.min("run_id"), last=F.max("run_id"))
+    if span["first"] is None:
+        return None
+    in_span = F.col("run_id").between(span["first"], span["last"])
+    fresh = paging.page_facts(runs, pages.where(in_span), rules).join(unseen, PAGE_KEY, "semi")
+    noted = join_skewed(ledger.where(in_span), unseen.select("run_id").distinct(), ["run_id"], "semi")
+    return fresh.withColumn("landed", F.lit(0)).unionByName(noted.drop("taken_before", "takes"))

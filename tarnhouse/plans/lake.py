@@ -3,6 +3,7 @@
     raw/         What arrived. Only ever added to.
       crossings/     uploaded CSV files
       works/         JSON lines landed by ingest runs
+      feed/          JSON lines landed by the stream that follows the raw table ``works_raw``
       *.parquet      raw tables (see ``schemas.RAW_TABLES``); these may also lie elsewhere
     processed/   Staging: compacted files, quarantine and sketches.
     cleaned/     The typed tables that the warehouse serves.
@@ -24,6 +25,7 @@ from tarnhouse.runtime.scratch import new_folder
 from tarnhouse.schemas import WORK
 from tarnhouse.sources.catalog import DATABASE, Warehouse
 from tarnhouse.sources.csv_uploads import read_crossing_uploads
+from tarnhouse.sources.ingested import IngestedWorks
 from tarnhouse.sources.json_lines import read_json_tree
 from tarnhouse.sources.raw_tables import raw_table_path, read_raw_table
 from tarnhouse.sources.run_log import RunLog
@@ -31,7 +33,9 @@ from tarnhouse.sources.tables import Table
 
 CROSSINGS = "border_crossing"
 WORKS = "works"
-CLEANED_TABLES = (CROSSINGS, WORKS)
+
+# Each cleaned table, and the date that says which year a row belongs to.
+CLEANED_TABLES = {CROSSINGS: "date", WORKS: "publication_date"}
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,8 @@ class Lake:
         self.database = database
         self.uploads = self.path("raw", "crossings")
         self.landed_works = self.path("raw", "works")
+        self.landed_feed = self.path("raw", "feed")
+        self.streamed_works = self.path("cleaned", "appended_works")
         self.run_log = RunLog(spark, self.path("run_log"))
 
     @classmethod
@@ -75,6 +81,11 @@ class Lake:
         """The catalog database that serves the cleaned tables."""
         return Warehouse(self.spark, self.path("warehouse"), self.database)
 
+    def refresh_listing(self, name: str) -> None:
+        """If the catalog lists a cleaned table, let it find the files that have just replaced the old ones."""
+        if self.spark.catalog.databaseExists(self.database) and (warehouse := self.warehouse()).has_table(name):
+            warehouse.refresh(name)
+
     def has_raw_table(self, name: str) -> bool:
         return filesystem.exists(self.spark, raw_table_path(self.raw_tables, name))
 
@@ -83,23 +94,25 @@ class Lake:
 
     def raw_crossings(self) -> Source:
         """All raw crossings: the raw table and the uploaded files."""
-        return self._source("crossings_raw", self.uploads, read_crossing_uploads)
+        return self._source("crossings_raw", {self.uploads: partial(read_crossing_uploads, self.spark, self.uploads)})
 
     def raw_works(self) -> Source:
-        """All raw works: the raw table and the landed files."""
-        return self._source("works_raw", self.landed_works, partial(read_json_tree, schema=WORK))
-
-    def _source(self, table: str, folder: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> Source:
+        """All raw works: the landed files, and the raw table unless a stream lands it, which would count it twice."""
+        folders = {
+            self.landed_works: IngestedWorks(self.spark, self.landed_works).read_landing,
+            self.landed_feed: partial(read_json_tree, self.spark, self.landed_feed, WORK),
+        }
+        return self._source("works_raw", folders, unless=self.landed_feed)
+
+    def _source(self, table: str, folders: dict[str, Callable[[], DataFrame]], unless: str | None = None) -> Source:
         table_path = raw_table_path(self.raw_tables, table)
-        readers = {}
-        if self.has_raw_table(table):
+        readers = {folder: read for folder, read in folders.items() if filesystem.has_data_files(self.spark, folder)}
+        if self.has_raw_table(table) and unless not in readers:
             readers[table_path] = partial(self.raw_table, table)
-        if filesystem.has_data_files(self.spark, folder):
-            readers[folder] = partial(read_folder, self.spark, folder)
 
         def read() -> DataFrame:
             if not readers:
-                raise FileNotFoundError(f"There is no raw data in {table_path} or {folder}.")
+                raise FileNotFoundError(f"There is no raw data in {' or '.join([table_path, *folders])}.")
             return union_batches(*(reader() for reader in readers.values()))
 
         return Source(",".join(readers) or table_path, read)

@@ -1,6 +1,7 @@
 """Jobs that partition stored tables and keep them up to date without rebuilding them."""
 
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tarnhouse.functions.dates import epoch_seconds, from_epoch_seconds
 from tarnhouse.operators import revisions
 from tarnhouse.operators.work_versions import merge_work_states, work_states
 from tarnhouse.runtime.scratch import materialize, materialize_measured
-from tarnhouse.sources.tables import KeyedTable, PartitionedTable, Table
+from tarnhouse.sources.tables import Table
+from tarnhouse.sources.updated_tables import KeyedTable, PartitionedTable
 
 YEAR = "year"
 
@@ -23,10 +25,16 @@ def grouped_by_year(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", YEAR)
 
 
-def write_by_year(rows: DataFrame, date_column: str, path: str) -> PartitionedTable:
+def with_year(rows: DataFrame, date_column: str) -> DataFrame:
+    """Add the ``year`` of a date. A column that already has that name is renamed."""
+    free = next(name for number in count(2) if (name := f"{YEAR}_{number}") not in rows.columns)
+    return rows.withColumnRenamed(YEAR, free).withColumn(YEAR, F.year(date_column))
+
+
+def write_by_year(rows: DataFrame, date_column: str, path: str) -> Table:
     """Replace the table at ``path`` with one that has a folder per year, for queries that filter on ``year``."""
-    table = PartitionedTable(rows.sparkSession, path, YEAR)
-    table.replace(grouped_by_year(rows.withColumn(YEAR, F.year(date_column))))
+    table = Table(rows.sparkSession, path, YEAR)
+    table.replace(grouped_by_year(with_year(rows, date_column)))
     return table
 
 
@@ -38,7 +46,7 @@ class RevisedCrossings:
 
     def load(self, history: DataFrame) -> None:
         """Start over from cleaned crossings."""
-        write_by_year(revisions.unrevised(history), "date", self.table.path)
+        self.table.replace(grouped_by_year(with_year(revisions.unrevised(history), "date")))
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Upsert corrections and new months. The order of merges and repeats of them do not matter.
@@ -52,7 +60,7 @@ class RevisedCrossings:
             return
         affected = self.table.read().where(F.col(YEAR).isin(found["years"]))
         if found["size"] <= MAX_BROADCAST_BYTES:
-            history = revisions.unmatched_history(affected, F.broadcast(winners))
+            history = revisions.unmatched_history(affected, winners, is_broadcast=True)
         else:
             history = grouped_by_year(revisions.unmatched_history(affected, winners))
         standing = grouped_by_year(revisions.standing_revisions(affected, winners))

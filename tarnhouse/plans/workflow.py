@@ -20,6 +20,7 @@ from tarnhouse.plans.crawling import crawl_cleaned_tables
 from tarnhouse.plans.etl import USUAL_CLEANING, CleaningRules, CleaningRun
 from tarnhouse.plans.ingest import ingest_works
 from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
+from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.runtime.scratch import materialize
 from tarnhouse.runtime.session import side_by_side
@@ -29,6 +30,7 @@ from tarnhouse.sources.exports import export_csv, finished_exports
 SUMMARY = "crossings_summary"
 
 _OUTCOME = "status STRING, failed_stage STRING, exports INT, crossing_rows BIGINT, works_rows BIGINT"
+_PUBLISHED = "dataset STRING, status STRING, row_count BIGINT, total BIGINT, old_copies INT"
 
 logger = logging.getLogger(__name__)
 
@@ -94,6 +96,32 @@ def attempt_refresh(
     return literal_rows(lake.spark, [(status, failed_stage, len(exports), *rows)], _OUTCOME)
 
 
+def attempt_publishing(lake: Lake, rules: CleaningRules = USUAL_CLEANING) -> DataFrame:
+    """Rebuild both cleaned tables, and report what a reader who knows only each one's path then finds.
+
+    A failure is reported as that ``dataset``'s ``status`` instead of raised. ``total`` adds up its counts or citations,
+    and ``old_copies`` counts the superseded and unfinished versions that are still stored.
+    """
+
+    def publish(name: str, job: Callable[[Lake, CleaningRules], CleaningRun], measure: str) -> tuple:
+        try:
+            status = job(lake, rules).record.status
+        except Exception as error:
+            logger.warning("Publishing %s failed. %s", name, error)
+            status = FAILED
+        table, found = lake.cleaned(name), (0, None)
+        if filesystem.has_data_files(lake.spark, table.path):
+            found = lake.spark.read.parquet(table.path).agg(F.count("*"), F.sum(measure)).first()
+        return name, status, *found, len(table.superseded())
+
+    outcomes = side_by_side(
+        lake.spark,
+        partial(publish, CROSSINGS, etl.rebuild_crossings, "value"),
+        partial(publish, WORKS, etl.rebuild_works, "cited_by_count"),
+    )
+    return literal_rows(lake.spark, outcomes, _PUBLISHED)
+
+
 def export_summary(lake: Lake, crossings: DataFrame) -> tuple[DataFrame, str]:
     """Write the crossings summary as a new CSV result. Returns the exported rows and their folder."""
     summary = sort_largest_first(materialize(summary_totals(crossings), "summary"), "total_crossings")

@@ -10,6 +10,7 @@ from tarnhouse.plans.lake import CROSSINGS, WORKS, Lake
 from tarnhouse.runtime.filesystem import unique_name
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.schemas import RUN_LOG
+from tarnhouse.sources.ingested import IngestedWorks
 
 _WORK_HEAD = ("id", "title", "publication_date", "doi", "cited_by_count")
 
@@ -41,7 +42,7 @@ def ingest_works(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     """Land up to 200 recent works per ingest run in the raw zone."""
     lake = Lake.over(spark, data_dir, lake_root)
     ingest.ingest_works(lake.raw_table("ingest_runs"), lake.raw_table("api_pages"), lake.landed_works)
-    landed = ingest.read_ingested(spark, lake.landed_works)
+    landed = IngestedWorks(spark, lake.landed_works).read()
     return landed.select("run_id", "position", *_WORK_HEAD, F.array_size("authorships").alias("authorship_count"))
 
 

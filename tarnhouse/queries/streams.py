@@ -6,9 +6,10 @@ Called again with the same ``lake_root``, a job resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.lake import Lake
+from tarnhouse.plans.lake import WORKS, Lake
+from tarnhouse.sources.json_lines import read_lines
 from tarnhouse.sources.tables import Table
-from tarnhouse.streaming import crossings, jobs, landing, pages, works
+from tarnhouse.streaming import buffering, crossings, jobs, landing, pages, works
 
 
 def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -28,7 +29,15 @@ def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None
 def stream_buffer_flush(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the feed in files of at most five minutes or 5 MB, and list the files."""
     target = jobs.BUFFER_WORKS.catch_up(Lake.over(spark, data_dir, lake_root))
-    return landing.describe_buffered_files(spark, target)
+    return buffering.describe_buffered_files(spark, target)
+
+
+def stream_feed_to_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the feed, clean what lands and keep the warehouse's works current. Also counts the records landed."""
+    lake = Lake.over(spark, data_dir, lake_root)
+    jobs.feed_to_warehouse(lake)
+    landed = sum(read_lines(spark, folder).count() for folder in (lake.landed_works, lake.landed_feed))
+    return lake.warehouse().table(WORKS).withColumn("records_landed", F.lit(landed).cast("bigint"))
 
 
 def stream_dedupe_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

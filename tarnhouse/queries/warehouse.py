@@ -7,12 +7,20 @@ from tarnhouse.functions.json_text import encode_object
 from tarnhouse.operators.cleaning import clean_crossings, clean_works
 from tarnhouse.operators.relational import union_labelled
 from tarnhouse.operators.reports import SUMMARY_KEY, summary_totals, total_crossings
-from tarnhouse.plans import crawling, updates, workflow
+from tarnhouse.plans import crawling, serving, updates, workflow
+from tarnhouse.plans.etl import CleaningRules
 from tarnhouse.plans.lake import CLEANED_TABLES, CROSSINGS, WORKS, Lake
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources import exports
 from tarnhouse.sources.catalog import Warehouse
 
+PERIODS = {"all": None, "2020-2025": (2020, 2025)}
+
+_REPORT_COLUMNS = """
+    period report position year port_name state border measure total_crossings num_ports avg_per_record
+    title cited_by_count author_names institution_names
+""".split()
+
 
 def _fill_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None) -> Warehouse:
     lake = Lake.over(spark, data_dir, lake_root)
@@ -23,7 +31,7 @@ def _fill_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None) -
 def _register_by_year(lake: Lake, name: str, rows: DataFrame, date_column: str) -> DataFrame:
     table = updates.write_by_year(rows, date_column, lake.path("cleaned", name))
     warehouse = lake.warehouse()
-    warehouse.crawl(name, table.location(), table.schema())
+    warehouse.crawl(name, table.path, table.schema())
     return warehouse.table(name)
 
 
@@ -99,3 +107,17 @@ def write_works_by_year(spark: SparkSession, data_dir: str, lake_root: str | Non
         F.min("publication_date").alias("first_date"),
         F.max("publication_date").alias("last_date"),
     )
+
+
+def warehouse_period_reports(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish both tables by year, then answer and export the five saved reports for each of the ``PERIODS``."""
+    lake = Lake.over(spark, data_dir, lake_root)
+    workflow.rebuild_cleaned_tables(lake, CleaningRules(by_year=True))
+    warehouse = crawling.crawl_cleaned_tables(lake)
+
+    def reports_for(period: str) -> DataFrame:
+        answers = serving.period_reports(warehouse, PERIODS[period], lake.path("results", "reports", period))
+        alike = {name: answer.rows.withColumnRenamed("total", "total_crossings") for name, answer in answers.items()}
+        return union_labelled("report", alike)
+
+    return union_labelled("period", {period: reports_for(period) for period in PERIODS}).select(*_REPORT_COLUMNS)

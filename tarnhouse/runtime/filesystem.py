@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -54,18 +55,55 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
     return any_data_file(spark, folder) is not None
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. Whatever is at the target is never replaced."""
+    store, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if store.exists(destination) or not store.rename(location, destination):
+        raise FileExistsError(target)
+
+
 class TemporaryFolder:
-    """A new, empty folder under ``parent``, which is removed at the latest when the application ends."""
+    """A new, empty folder under ``parent``, which goes when the application ends unless it is kept.
+
+    These are the only folders that the library ever removes.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
         self.path = posixpath.join(parent, f"{label}-{unique_name()}")
-        self._store, self._location = _locate(spark, self.path)
-        self._store.mkdirs(self._location)
-        self._store.deleteOnExit(self._location)
+        store, location = _locate(spark, self.path)
+        store.mkdirs(location)
+        store.deleteOnExit(location)
+
+    def keep_as(self, target: str) -> None:
+        """Rename the folder, and let it outlast the application."""
+        store, location = _locate(self._spark, self.path)
+        move(self._spark, self.path, target)
+        store.cancelDeleteOnExit(location)
+        self.path = target
 
     def remove(self) -> None:
-        self._store.delete(self._location, True)
-        self._store.cancelDeleteOnExit(self._location)
+        store, location = _locate(self._spark, self.path)
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def drafting(spark: SparkSession, target: str) -> Iterator[TemporaryFolder]:
+    """Fill a hidden folder inside a ``with`` block. It becomes ``target`` if the block succeeds, and else goes."""
+    draft = TemporaryFolder(spark, posixpath.dirname(target), "_draft")
+    try:
+        yield draft
+        draft.keep_as(target)
+    except BaseException:
+        draft.remove()
+        raise
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

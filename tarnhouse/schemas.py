@@ -13,9 +13,15 @@ WORK = """
 
 # A work as the live feed delivers it, as an ingest run lands it, and as a backfill recovers it.
 FETCHED_WORK = f"record_id BIGINT, ingest_ts TIMESTAMP_NTZ, {WORK}"
-INGESTED_WORK = f"run_id BIGINT, position INT, {WORK}"
+INGESTED_WORK = f"run_id BIGINT, page_no BIGINT, slot INT, {WORK}"
 BACKFILLED_WORK = f"run_id BIGINT, page_no BIGINT, position INT, {WORK}"
 
+# What ingest notes of a page. Of its recent works, the run takes the first few, and some have landed.
+LEDGER = """
+    run_id BIGINT, page_no BIGINT, as_of DATE, bad BOOLEAN, has_cursor BOOLEAN, empty BOOLEAN, recent INT,
+    taken_before INT, takes INT, landed INT
+"""
+
 CLEANED_WORK = """
     work_id STRING, title STRING, publication_date DATE, cited_by_count INT, is_open_access BOOLEAN,
     open_access_status STRING, author_names STRING, institution_names STRING

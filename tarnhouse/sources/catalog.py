@@ -1,6 +1,6 @@
 """The warehouse: external catalog tables over Parquet folders, kept in step by crawling the files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ DATABASE = "data_warehouse"
 
 _DEPRECATED = "deprecated"
 
-_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+# Names come from uploaded headers, so ${...} in a statement must not be taken for a variable.
+_VERBATIM = {"spark.sql.variable.substitute": "false"}
+_STANDARD_QUOTING = _VERBATIM | {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str = DATABASE):
         self.spark = spark
         self.database = database
-        location = _text(filesystem.qualified(spark, location))
+        location = sql_text(filesystem.qualified(spark, location))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
 
     def use(self) -> None:
@@ -49,6 +51,8 @@ class Warehouse:
         current = self.spark.catalog.currentDatabase()
         self.use()
         try:
+            for listed in self.spark.sql("SHOW TABLES").where("NOT isTemporary").collect():
+                self.refresh(listed.tableName)
             with session_settings(self.spark, _STANDARD_QUOTING):
                 return self.spark.sql(statement)
         finally:
@@ -58,8 +62,22 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def table(self, name: str) -> DataFrame:
+        """The table's rows as they are now, also where a stream keeps adding files."""
+        self.refresh(name)
         return self.spark.table(self._qualified(name))
 
+    def refresh(self, name: str) -> None:
+        """Make the session forget which files it last found for a table."""
+        self.spark.catalog.refreshTable(self._qualified(name))
+
+    def create_view(self, name: str, source: "Warehouse", columns: Mapping[str, str]) -> None:
+        """Offer the table of the same name in ``source``, with a column for each new name in ``columns``."""
+        selected = ", ".join(f"{_identifier(column)} AS {_identifier(alias)}" for alias, column in columns.items())
+        with session_settings(self.spark, _VERBATIM):
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT {selected} FROM {source._qualified(name)}"
+            )
+
     def columns(self, name: str) -> list[tuple[str, str]]:
         """The names and types of a table's columns. The files are not touched."""
         rows = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
@@ -83,10 +101,14 @@ class Warehouse:
 
     def partitions(self, name: str) -> list[str]:
         """The listed partitions, such as ``year=2020``; none for an unpartitioned table."""
-        if not self._is_partitioned(name):
+        if not self.is_partitioned(name):
             return []
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(name)}").collect()]
 
+    def is_partitioned(self, name: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
+        return any(row.col_name == "# Partition Information" for row in rows)
+
     def is_deprecated(self, name: str) -> bool:
         return self._properties(name).get(_DEPRECATED) == "true"
 
@@ -115,7 +137,7 @@ class Warehouse:
             self._update(name, folder, schema, old_columns)
         else:
             self._create(name, folder, schema)
-        if self._is_partitioned(name):
+        if self.is_partitioned(name):
             self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
         return Crawl(
             created=not known,
@@ -133,7 +155,7 @@ class Warehouse:
         partitioned = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
         self.spark.sql(
             f"CREATE TABLE {self._qualified(name)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioned} LOCATION {_text(folder)}"
+            f"USING parquet {partitioned} LOCATION {sql_text(folder)}"
         )
 
     def _update(self, name: str, folder: str, schema: StructType, old_columns: list[tuple[str, str]]) -> None:
@@ -142,14 +164,14 @@ class Warehouse:
         types = {field.name: field.dataType.simpleString() for field in schema}
         retyped = any(types.get(column) != data_type for column, data_type in old_columns)
         moved = filesystem.qualified(self.spark, self.details(name)["Location"]) != folder
-        was_partitioned, is_partitioned = self._is_partitioned(name), bool(self._partition_columns_in(folder))
+        was_partitioned, is_partitioned = self.is_partitioned(name), bool(self._partition_columns_in(folder))
         if retyped or was_partitioned != is_partitioned or (moved and is_partitioned):
             self._declare_again(name, folder, schema)
         else:
             if added := StructType([field for field in schema if field.name not in dict(old_columns)]):
                 self._alter(name, f"ADD COLUMNS ({added.toNullable().toDDL()})")
             if moved:
-                self._alter(name, f"SET LOCATION {_text(folder)}")
+                self._alter(name, f"SET LOCATION {sql_text(folder)}")
         self._alter(name, f"UNSET TBLPROPERTIES IF EXISTS ('{_DEPRECATED}')")
 
     def _declare_again(self, name: str, folder: str, schema: StructType) -> None:
@@ -157,11 +179,11 @@ class Warehouse:
         self.drop(name)
         self._create(name, folder, schema)
         for key, value in properties.items():
-            self._alter(name, f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
+            self._alter(name, f"SET TBLPROPERTIES ({sql_text(key)} = {sql_text(value)})")
 
     def _alter(self, name: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} {change}")
-        self.spark.catalog.refreshTable(self._qualified(name))
+        self.refresh(name)
 
     def _partition_columns_in(self, folder: str) -> list[str]:
         subfolders = (filesystem.any_data_file(self.spark, folder) or "").split("/")[:-1]
@@ -170,10 +192,6 @@ class Warehouse:
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect())
 
-    def _is_partitioned(self, name: str) -> bool:
-        rows = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
-        return any(row.col_name == "# Partition Information" for row in rows)
-
     def _require_external(self, name: str) -> None:
         if self.details(name)["Type"] != "EXTERNAL":
             raise ValueError(f"{self.database}.{name} is not an external table, so it is left alone.")
@@ -186,5 +204,6 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
+    """A text as an SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

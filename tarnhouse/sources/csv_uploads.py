@@ -1,17 +1,41 @@
 """Uploaded CSV files, each of which may have its own columns in its own order."""
 
+import csv
+import io
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.csv_text import CSV_DIALECT, header_cells, positional_schema, snake_case
+from tarnhouse.functions.csv_text import CSV_DIALECT, positional_schema
 from tarnhouse.functions.numbers import to_double, to_int
 from tarnhouse.runtime.scratch import materialize
+from tarnhouse.runtime.task_files import locate
 
-# The columns that a crossings upload usually has, in their usual order.
-CROSSING_COLUMNS = "port_name state port_code border date measure value latitude longitude point".split()
+# The headers that a crossings upload usually has, in lower case and in their usual order, and their raw columns.
+CROSSING_HEADERS = {
+    "port name": "port_name",
+    "state": "state",
+    "port code": "port_code",
+    "border": "border",
+    "date": "date_text",
+    "measure": "measure",
+    "value": "value_text",
+    "latitude": "latitude",
+    "longitude": "longitude",
+    "point": "point_text",
+}
 
-# More column names than this mean that files without a header were uploaded.
-MAX_COLUMNS = 2_000
+# The key under which a column's metadata holds its header.
+UPLOAD_NAME = "upload_name"
+
+# Rows meet their header in stretches of a file of this many bytes, so a large upload is not one join key.
+BYTES_PER_STRETCH = 2**27
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -19,53 +43,102 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, inferSchema=schema is None)
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with differing headers into text columns, one per snake-cased header cell.
+def read_uploads(spark: SparkSession, path: str, known: dict[str, str] | None = None) -> DataFrame:
+    """Read files with differing headers into text columns: the ``known`` headers first, then one for each other.
 
     Spark's CSV reader applies one header to all files and would mix up reordered columns. So cells
-    are read by position, and each file's own header says which position holds which column. Empty
-    and absent cells are null, and surplus cells are ignored. Spark's warning that a header does not
-    match the positional names is expected.
+    are read by position, and each file's own header says which position holds which column. Headers
+    match in any case, and known ones also with padding or underscores. Empty and absent cells are null,
+    and surplus cells are ignored. Spark's warning that a header does not match the positional names is expected.
     """
-    headers = materialize(_headers(spark, path), "csv-headers")
-    last_index = _last_index_by_name(headers)
-    names = sorted(last_index, key=lambda name: (last_index[name], name))
-    indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in names))
-    layouts = headers.select("file", indexes.alias("indexes"))
+    known = known or {}
+    headers = materialize(_headers(spark, path, list(known)), "csv-headers")
+    cells = headers.select(F.posexplode("names").alias("index", "name"))
+    found = sorted(cells.groupBy("name").agg(F.max("index").alias("index")).select("index", "name").collect())
+    columns = known | column_names([name for _, name in found if name not in known], taken=[*known, *known.values()])
+
+    indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
+    stretch = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / BYTES_PER_STRETCH)))
+    layouts = headers.select("file", indexes.alias("indexes"), stretch.alias("stretch"))
 
-    schema = positional_schema(max(last_index.values(), default=0) + 1)
+    schema = positional_schema(found[-1]["index"] + 1 if found else 1)
     files = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(path, schema, header=True)
-    rows = files.select(F.col("_metadata.file_path").alias("file"), F.array(*files.columns).alias("cells"))
-    columns = [F.get("cells", F.col("indexes")[number]).alias(name) for number, name in enumerate(names)]
-    return rows.join(layouts, "file").select(*columns)
+    rows = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.floor(F.col("_metadata.file_block_start") / BYTES_PER_STRETCH).alias("stretch"),
+        F.array(*files.columns).alias("cells"),
+    )
+    return rows.join(layouts, ["file", "stretch"]).select(
+        *(
+            F.get("cells", F.col("indexes")[number]).alias(name, metadata={UPLOAD_NAME: header})
+            for number, (header, name) in enumerate(columns.items())
+        )
+    )
 
 
 def read_crossing_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Read crossing uploads into the columns of the raw table, followed by any unknown ones as text."""
-    cells = read_uploads(spark, path)
-    absent = {name: F.lit(None).cast("string") for name in CROSSING_COLUMNS if name not in cells.columns}
-    unknown = [name for name in cells.columns if name not in CROSSING_COLUMNS]
-    return (
-        cells.withColumns(absent)
-        .select(*CROSSING_COLUMNS, *unknown)
-        .withColumn("port_code", to_int(F.col("port_code"), "bigint"))
-        .withColumns({name: to_double(F.col(name)) for name in ("latitude", "longitude")})
-        .withColumnsRenamed({"date": "date_text", "value": "value_text", "point": "point_text"})
+    degrees = {name: to_double(F.col(name)) for name in ("latitude", "longitude")}
+    return read_uploads(spark, path, CROSSING_HEADERS).withColumns(
+        {"port_code": to_int(F.col("port_code"), "bigint"), **degrees}
     )
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The column ``names`` in the first non-blank line of each ``file``, which lies in the file's first split."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-    placed = opening.withColumns({"file": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()})
-    first = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    return first.select("file", F.transform(header_cells(F.col("header")), snake_case).alias("names"))
+def upload_headers(spark: SparkSession, path: str) -> set[str]:
+    """The lower-case headers that any of the crossing uploads has."""
+    names = _headers(spark, path, list(CROSSING_HEADERS)).select(F.explode("names")).distinct()
+    return {name for (name,) in names.collect()}
+
+
+def column_names(headers: Sequence[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """For each lower-case header, a name of its own that SQL can use unquoted: ``lane no.`` becomes ``lane_no``.
+
+    A name that is taken, or is itself another of the headers, gets a number.
+    """
+    taken, names = set(taken), {}
+    for header in sorted(headers, key=lambda header: (header != _snake_case(header), header)):
+        stem = _snake_case(header) or "column"
+        candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
+        names[header] = next(name for name in candidates if name not in taken)
+        taken.add(names[header])
+    return {header: names[header] for header in headers}
+
+
+def _snake_case(header: str) -> str:
+    return re.sub(r"[\W_]+", "_", header).strip("_")
+
+
+def _headers(spark: SparkSession, path: str, known: Sequence[str]) -> DataFrame:
+    """Each ``file`` with its ``size`` and its header's ``names``. Tasks read a file only as far as its header."""
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    files = listed.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
+    return files.mapInArrow(partial(_read_headers, known=known), "file STRING, size BIGINT, names ARRAY<STRING>")
+
+
+def _read_headers(batches: Iterable[pa.RecordBatch], known: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [_header_names(_first_line(unquote(file)), known) for file in batch["file"].to_pylist()]
+        yield batch.append_column("names", pa.array(names, pa.list_(pa.string())))
 
 
-def _last_index_by_name(headers: DataFrame) -> dict[str, int]:
-    cells = headers.select(F.posexplode("names").alias("index", "name")).where(F.col("name") != "")
-    columns = cells.groupBy("name").agg(F.max("index")).take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The uploads name over {MAX_COLUMNS} columns; do all files start with a header?")
-    return dict(columns)
+def _first_line(uri: str) -> str:
+    """The line that Spark's reader takes for the header: the first with more than spaces and control characters."""
+    store, path = locate(uri)
+    with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
+        return next((line.rstrip("\n") for line in lines if max(line) > " "), "")
+
+
+def _header_names(line: str, known: Sequence[str]) -> list[str]:
+    """The cells in lower case, with known ones in their usual spelling and repeated ones numbered.
+
+    A line with a number in it and no known header is data. Its file has no names, so its rows are all null.
+    """
+    cells = [cell.lower() for cell in next(csv.reader([line]), [])]
+    names: list[str] = []
+    for cell in cells:
+        plain = re.sub(r"[\s_]+", " ", cell).strip()
+        name = plain if plain in known and plain not in cells else cell
+        numbered = (f"{name} ({number})" for number in count(2))
+        names.append(next(other for other in numbered if other not in names + cells) if name in names else name)
+    is_data = not set(names) & set(known) and any(re.fullmatch(r"[-+]?\d+(\.\d+)?", cell) for cell in cells)
+    return [] if is_data else names

@@ -1,174 +1,84 @@
-"""Snappy Parquet tables that are replaced or updated without ever being seen half-written.
+"""Snappy Parquet tables that any tool can read at their path, and that are never seen half-written.
 
 Overwriting a folder in place deletes the old rows before the new ones exist: a failed job leaves
-nothing, and a merge cannot read the table it writes. Here each write goes to a new subfolder, and a
-small numbered file under ``_versions`` then names the subfolders that make up the table. Nothing is
-deleted; :meth:`Table.superseded` lists what a retention policy may remove. A table has one writer
-at a time.
+nothing, and a job cannot read the table it writes. Here the new rows go to a hidden folder beside the
+table, which takes its place by a rename once they are complete. A table has one writer at a time.
 """
 
 import json
 import posixpath
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnhouse.runtime import filesystem
+from tarnhouse.runtime.filesystem import TemporaryFolder
 
+_DESCRIPTION = "_table.json"
 
-@dataclass(frozen=True)
-class _Version:
-    folders: list[str]
-    schema: StructType
+# The copies that this application wrote, by the name of the write, each with the bytes that it had.
+_WRITTEN: dict[str, tuple[TemporaryFolder, int]] = {}
 
 
 class Table:
-    """A table that each write replaces as a whole."""
+    """A table that each write replaces as a whole, optionally with a folder per value of ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self._versions = posixpath.join(path, "_versions")
-        self._number_seen = 0
+        self.partition_by = partition_by
+        parent, name = posixpath.split(filesystem.qualified(spark, path))
+        self._aside = posixpath.join(parent, f"_{name}.copies")
 
     def exists(self) -> bool:
-        return self._latest_number() > 0
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        version = self._current()
-        return self.spark.read.schema(version.schema).parquet(*version.folders)
+        return filesystem.exists(self.spark, posixpath.join(self.path, _DESCRIPTION))
 
     def schema(self) -> StructType:
-        return self._current().schema
+        return StructType.fromJson(self._description()["schema"])
 
-    def replace(self, rows: DataFrame, audit: Callable[[], None] | None = None) -> None:
-        """Make ``rows`` the table's content. If the write or the ``audit`` after it fails, the old content stays."""
-        self._publish(rows, on_top_of=[], audit=audit)
-
-    def location(self) -> str:
-        """The plain Parquet folder with the current rows, for a catalog or another tool to read."""
-        folders = self._current().folders
-        if len(folders) > 1:
-            raise ValueError(f"{self.path} has pending updates; compact it first.")
-        return folders[0]
+    def read(self) -> DataFrame:
+        """The current rows, which can be used until the table is replaced."""
+        return self.spark.read.schema(self.schema()).parquet(self.path)
 
-    def compact(self) -> None:
-        """Gather the rows into one folder, if updates have spread them over several."""
-        if len(self._current().folders) > 1:
-            self.replace(self.read())
+    def replace(self, rows: DataFrame, audit: Callable[[], None] | None = None) -> None:
+        """Make ``rows`` the table's content. If the write or the ``audit`` after it fails, the old content stays.
+
+        A failed write is removed, and so is the old content if this application wrote it and nobody has changed
+        it. Otherwise it is set aside; see :meth:`superseded`. A folder that holds other data is refused.
+        """
+        if not self.exists() and filesystem.has_data_files(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds files but no table, so it is left alone.")
+        write, draft = filesystem.unique_name(), TemporaryFolder(self.spark, self._aside, "unfinished")
+        try:
+            rows.write.parquet(draft.path, "append", self.partition_by, "snappy")
+            if audit:
+                audit()
+            description = json.dumps({"write": write, "schema": rows.schema.jsonValue()})
+            filesystem.create_small_file(self.spark, posixpath.join(draft.path, _DESCRIPTION), description)
+        except BaseException:
+            draft.remove()
+            raise
+        self._swap_in(draft)
+        _WRITTEN[write] = draft, filesystem.size_in_bytes(self.spark, self.path)
 
     def superseded(self) -> list[str]:
-        """Folders of earlier versions and of failed writes. A write still under way is not listed."""
-        in_use = self._current().folders
-        folders = (posixpath.join(self.path, name) for name in filesystem.visible_names(self.spark, self.path))
-        earlier = (folder for folder in folders if folder < in_use[-1] and folder not in in_use)
-        return [folder for folder in earlier if posixpath.basename(folder).startswith("data-")]
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, compression="snappy")
-
-    def _publish(self, rows: DataFrame, on_top_of: Sequence[str], audit: Callable[[], None] | None = None) -> None:
-        number = self._latest_number() + 1
-        name = f"data-{number:09d}-{filesystem.unique_name()}"
-        self._write(rows, posixpath.join(self.path, name))
-        if audit:
-            audit()
-        version = {"folders": [*map(posixpath.basename, on_top_of), name], "schema": rows.schema.jsonValue()}
-        filesystem.create_small_file(self.spark, self._version_file(number), json.dumps(version))
-
-    def _current(self) -> _Version:
-        if not (number := self._latest_number()):
+        """The folders of earlier contents that were set aside, for a retention policy to remove."""
+        return [posixpath.join(self._aside, name) for name in filesystem.visible_names(self.spark, self._aside)]
+
+    def _swap_in(self, draft: TemporaryFolder) -> None:
+        own, size = _WRITTEN.pop(self._description()["write"] if self.exists() else "", (None, None))
+        is_own = own is not None and own.path == self.path and size == filesystem.size_in_bytes(self.spark, self.path)
+        aside = posixpath.join(self._aside, f"replaced-{filesystem.unique_name()}")
+        if is_own:
+            own.keep_as(aside)
+        elif filesystem.exists(self.spark, self.path):
+            filesystem.move(self.spark, self.path, aside)
+        draft.keep_as(self.path)
+        if is_own:
+            own.remove()
+
+    def _description(self) -> dict:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        version = json.loads(filesystem.read_small_file(self.spark, self._version_file(number)))
-        folders = [posixpath.join(self.path, name) for name in version["folders"]]
-        return _Version(folders, StructType.fromJson(version["schema"]))
-
-    def _latest_number(self) -> int:
-        # A stream writes a version per batch, so their folder is listed once and then only probed.
-        if not self._number_seen:
-            names = filesystem.visible_names(self.spark, self._versions)
-            self._number_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while filesystem.exists(self.spark, self._version_file(self._number_seen + 1)):
-            self._number_seen += 1
-        return self._number_seen
-
-    def _version_file(self, number: int) -> str:
-        return posixpath.join(self._versions, f"{number:09d}.json")
-
-
-class PartitionedTable(Table):
-    """A table with one folder per value of a column. Single partitions can be replaced.
-
-    Each task writes a file for every partition that it has rows of, so rows should come grouped by it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition_column: str):
-        super().__init__(spark, path)
-        self.partition_column = partition_column
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
-        self._publish(rows, on_top_of=sorted(self._live_partitions(self._current())))
-
-    def read(self) -> DataFrame:
-        version = self._current()
-        if len(version.folders) == 1:
-            return super().read()
-        parts = [
-            self.spark.read.schema(version.schema).option("basePath", folder).parquet(*partitions)
-            for folder, partitions in self._live_partitions(version).items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    def _live_partitions(self, version: _Version) -> dict[str, list[str]]:
-        """For each write that still counts, the partition folders that no later write replaced."""
-        latest = {
-            name: folder for folder in version.folders for name in filesystem.visible_names(self.spark, folder)
-        }
-        live = {}
-        for name, folder in latest.items():
-            live.setdefault(folder, []).append(posixpath.join(folder, name))
-        return live
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(self.partition_column).parquet(folder, compression="snappy")
-
-
-class KeyedTable(Table):
-    """A table with one row per key, where an upsert writes the batch instead of the whole table.
-
-    ``combine`` reduces rows to one per key. Its result must not depend on the order of the rows, on
-    repeats, or on whether some were combined before; that is what makes a replayed batch harmless.
-    Readers combine the pending batches with the stored rows, until the batches are folded in.
-    """
-
-    MAX_PENDING_SHARE = 0.25
-    MAX_PENDING_BATCHES = 16
-
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
-        self._combine = combine
-
-    def read(self) -> DataFrame:
-        version = self._current()
-        rows = self.spark.read.schema(version.schema).parquet(*version.folders)
-        return self._combine(rows) if len(version.folders) > 1 else rows
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys and update its known ones."""
-        folders = self._current().folders if self.exists() else []
-        kept = self._folders_to_keep(folders)
-        if folded := folders[len(kept) :]:
-            batch = batch.unionByName(self.spark.read.schema(batch.schema).parquet(*folded))
-        self._publish(self._combine(batch), on_top_of=kept)
-
-    def _folders_to_keep(self, folders: list[str]) -> list[str]:
-        """The table is rewritten only once the batches weigh enough to be worth it."""
-        sizes = [filesystem.size_in_bytes(self.spark, folder) for folder in folders]
-        if sum(sizes[1:]) > self.MAX_PENDING_SHARE * sum(sizes[:1]):
-            return []
-        return folders[:1] if len(folders) > self.MAX_PENDING_BATCHES else folders
+        return json.loads(filesystem.read_small_file(self.spark, posixpath.join(self.path, _DESCRIPTION)))

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tarnhouse.plans.lake import Lake
-from tarnhouse.schemas import WORK
+from tarnhouse.operators.relational import union_batches
+from tarnhouse.plans.lake import WORKS, Lake
+from tarnhouse.runtime import filesystem
+from tarnhouse.schemas import CLEANED_WORK, WORK
 from tarnhouse.sources.json_lines import stream_json_tree
 from tarnhouse.sources.raw_tables import stream_raw_table
-from tarnhouse.streaming import crossings, landing, pages, works
+from tarnhouse.streaming import buffering, crossings, landing, pages, works
 
 
 @dataclass(frozen=True)
@@ -22,14 +25,30 @@ class StreamJob:
     zone: str
     name: str
 
+    def target(self, lake: Lake) -> str:
+        return lake.path(self.zone, self.name)
+
     def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped. With ``every``, such as ``"5 minutes"``, it keeps running."""
-        return self.run(self.source(lake), lake.path(self.zone, self.name), lake.path("streams", self.name), every)
+        return self.run(self.source(lake), self.target(lake), lake.path("streams", self.name), every)
 
     def catch_up(self, lake: Lake) -> str:
         """Work off all that has arrived, and return the path of the result."""
         self.start(lake).awaitTermination()
-        return lake.path(self.zone, self.name)
+        return self.target(lake)
+
+
+class LandingJob(StreamJob):
+    """A way to land the feed. A lake keeps to the one that it began with, since a second would land it again."""
+
+    def target(self, lake: Lake) -> str:
+        return lake.landed_feed
+
+    def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
+        is_new = not filesystem.exists(lake.spark, lake.path("streams", self.name))
+        if is_new and filesystem.has_data_files(lake.spark, lake.landed_feed):
+            raise FileExistsError(f"Another job lands the feed in {lake.landed_feed}.")
+        return super().start(lake, every)
 
 
 def _raw_table(name: str) -> Callable[[Lake], DataFrame]:
@@ -37,14 +56,17 @@ def _raw_table(name: str) -> Callable[[Lake], DataFrame]:
 
 
 def _landed_files(lake: Lake) -> DataFrame:
-    return stream_json_tree(lake.spark, lake.landed_works, WORK)
+    folders = (lake.landed_works, lake.landed_feed)
+    for folder in folders:
+        filesystem.make_folder(lake.spark, folder)
+    return union_batches(*(stream_json_tree(lake.spark, folder, WORK) for folder in folders))
 
 
 _FEED = _raw_table("works_raw")
 _COUNTS = _raw_table("crossings_raw")
 
-LAND_WORKS = StreamJob(_FEED, landing.land_works, "raw", "streamed_works")
-BUFFER_WORKS = StreamJob(_FEED, landing.land_works_buffered, "raw", "buffered_works")
+LAND_WORKS = LandingJob(_FEED, landing.land_works, "raw", "streamed_works")
+BUFFER_WORKS = LandingJob(_FEED, buffering.land_works_buffered, "raw", "buffered_works")
 CLEAN_WORKS = StreamJob(_landed_files, works.clean_works, "cleaned", "appended_works")
 DEDUPE_WORKS = StreamJob(_FEED, works.dedupe_works, "cleaned", "distinct_works")
 LATEST_WORKS = StreamJob(_FEED, works.track_latest_works, "cleaned", "live_works")
@@ -56,3 +78,17 @@ SUMMARY = StreamJob(_COUNTS, crossings.track_summary, "cleaned", "live_summary")
 
 _OVER_THE_FEED = (LAND_WORKS, BUFFER_WORKS, DEDUPE_WORKS, LATEST_WORKS, TOP_CITED, ARRIVALS)
 BY_NAME = {job.name: job for job in (*_OVER_THE_FEED, CLEAN_WORKS, PAGING, CLEAN_CROSSINGS, SUMMARY)}
+
+
+def feed_to_warehouse(lake: Lake, every: str | None = None, land: LandingJob = LAND_WORKS) -> list[StreamingQuery]:
+    """Land the feed, clean what lands, and serve the result as the warehouse's ``works``.
+
+    Without ``every``, each stage works off its backlog in turn. With it, both are left running.
+    """
+    queries = []
+    for job in (land, CLEAN_WORKS):
+        queries.append(job.start(lake, every))
+        if not every:
+            queries[-1].awaitTermination()
+    lake.warehouse().crawl(WORKS, CLEAN_WORKS.target(lake), StructType.fromDDL(CLEANED_WORK))
+    return queries

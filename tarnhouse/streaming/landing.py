@@ -1,23 +1,13 @@
 """Landing the live feed in the raw zone as JSON lines, uncleaned and with its repeats."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarnhouse.functions.dates import epoch_seconds
-from tarnhouse.functions.json_text import ENCODING_OPTIONS, encode_object
+from tarnhouse.functions.json_text import ENCODING_OPTIONS
 from tarnhouse.schemas import FETCHED_WORK
 from tarnhouse.streaming.runner import append_to_files
 
-# A buffer is closed after five minutes or at 5 MB, whichever comes first.
-BUFFER_SECONDS = 300
-BUFFER_BYTES = 5_000_000
-
 
 def land_works(feed: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every record to the folder of its ``ingest_date``.
@@ -32,84 +22,3 @@ def land_works(feed: DataFrame, target: str, checkpoint: str, every: str | None
 def read_landed_works(spark: SparkSession, target: str) -> DataFrame:
     """The landed records, each with the ``ingest_date`` of its folder."""
     return spark.read.schema(f"{FETCHED_WORK}, ingest_date DATE").json(target)
-
-
-def land_works_buffered(
-    feed: DataFrame,
-    target: str,
-    checkpoint: str,
-    every: str | None = None,
-    max_seconds: int = BUFFER_SECONDS,
-    max_bytes: int = BUFFER_BYTES,
-) -> StreamingQuery:
-    """Land the feed in files that are closed by size or by time, however small the batches are.
-
-    Records wait in streaming state. A buffer becomes a file when the next record would overfill it, or
-    when ``max_seconds`` have passed since it opened: on the clock, even if the feed has gone quiet, or
-    by the records' own ``ingest_ts``, as when a backlog is worked off. Late records join the open buffer.
-    Without ``every`` nothing is held back, and a record over ``max_bytes`` gets a file of its own.
-
-    Each input partition has its own buffer per day, so a burst is spread over as many tasks as read it.
-    """
-    lines = feed.select(
-        F.to_date("ingest_ts").alias("ingest_date"),
-        F.spark_partition_id().alias("shard"),
-        epoch_seconds(F.col("ingest_ts")).cast("double").alias("second"),
-        encode_object(*feed.columns).cast("binary").alias("line"),
-    )
-    files = lines.groupBy("ingest_date", "shard").applyInPandasWithState(
-        partial(_fill_buffer, max_bytes=max_bytes, max_seconds=max_seconds, may_wait=bool(every)),
-        outputStructType="ingest_date DATE, closed_by STRING, content STRING",
-        stateStructType="content BINARY, first_second DOUBLE, opened_ms BIGINT",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    # Each row is the whole content of a file.
-    return append_to_files(files, target, checkpoint, every, "text", ("ingest_date", "closed_by"), maxRecordsPerFile=1)
-
-
-def describe_buffered_files(spark: SparkSession, target: str) -> DataFrame:
-    """One row per file of :func:`land_works_buffered`: why it was closed, its size, and the time that it covers."""
-    records = spark.read.json(target, "record_id BIGINT, ingest_ts TIMESTAMP_NTZ, ingest_date DATE, closed_by STRING")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    placed = records.select("*", "_metadata.file_path", F.col("_metadata.file_size").alias("byte_count"), place)
-    files = placed.groupBy("file_path", "ingest_date", "closed_by", "byte_count").agg(
-        F.count("*").alias("records"),
-        F.min_by("record_id", "place").alias("first_record_id"),
-        F.min_by("ingest_ts", "place").alias("opened_at"),
-        F.max("ingest_ts").alias("newest_ts"),
-    )
-    return files.drop("file_path")
-
-
-def _fill_buffer(
-    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, max_bytes: int, max_seconds: int, may_wait: bool
-) -> Iterator[pd.DataFrame]:
-    """Add a batch's lines to one buffer and yield the files that this closes. At most one file is in memory."""
-    now_ms = state.getCurrentProcessingTimeMs()
-    held, first_second, opened_ms = state.get if state.exists else (b"", 0.0, now_ms)
-    content = bytearray(held)
-
-    def close(reason: str) -> pd.DataFrame:
-        # The writer adds the last line break.
-        text = content[:-1].decode()
-        content.clear()
-        return pd.DataFrame({"ingest_date": [key[0]], "closed_by": [reason], "content": [text]})
-
-    for batch in () if state.hasTimedOut else batches:
-        for second, line in zip(batch["second"], batch["line"], strict=True):
-            if content and second - first_second >= max_seconds:
-                yield close("time")
-            elif content and len(content) + len(line) + 1 > max_bytes:
-                yield close("size")
-            if not content:
-                first_second, opened_ms = second, now_ms
-            content.extend(line + b"\n")
-
-    remaining_ms = opened_ms + max_seconds * 1000 - now_ms
-    if may_wait and remaining_ms > 0 and len(content) < max_bytes:
-        state.update((bytes(content), first_second, opened_ms))
-        state.setTimeoutDuration(remaining_ms)
-    else:
-        state.remove()
-        yield close("size" if len(content) >= max_bytes else "time")

@@ -3,15 +3,19 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.paging import page_outlines, paging_progress
 from tarnhouse.operators.relational import latest_per_key
 from tarnhouse.operators.skew import join_skewed
 from tarnhouse.runtime.scratch import cached
-from tarnhouse.sources.tables import KeyedTable
+from tarnhouse.sources.updated_tables import KeyedTable
 from tarnhouse.streaming.runner import for_each_batch
 
+# Consecutive runs share a folder of outlines. After the last folder, the first is used again.
+RUNS_PER_FOLDER, FOLDERS = 1024, 4096
+
 
 def progress_table(spark: SparkSession, target: str) -> KeyedTable:
     """One row per run, as :func:`track_paging` maintains it. A run's row with the most pages is its last."""
@@ -21,17 +25,20 @@ def progress_table(spark: SparkSession, target: str) -> KeyedTable:
 def track_paging(pages: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's page counts and completeness current.
 
-    Each body is decoded once. Its outline goes to a table rather than into per-run state, where a long
-    run would have to fit one task, and only the runs that a batch touched are assessed again.
+    Each body is decoded once. Its outline is appended to its run's folder rather than kept in per-run state,
+    where a long run would have to fit one task. A batch reads only the folders of the runs that it touched. A
+    replayed batch appends its outlines again, and they count once like any repeated page.
     """
     spark = pages.sparkSession
-    outlines = KeyedTable(spark, posixpath.join(target, "pages"), lambda rows: rows.distinct())
-    progress = progress_table(spark, target)
+    outlines, progress = posixpath.join(target, "pages"), progress_table(spark, target)
+    folder = F.pmod(F.floor(F.col("run_id") / RUNS_PER_FOLDER), F.lit(FOLDERS)).alias("folder")
 
     def update(batch: DataFrame) -> None:
         with cached(batch):
-            outlines.upsert(batch)
-            touched = join_skewed(outlines.read(), batch.select("run_id").distinct(), ["run_id"], "semi")
+            batch.select("*", folder).hint("rebalance", "folder").write.parquet(outlines, "append", "folder")
+            folders = [f"{outlines}/folder={number}" for (number,) in batch.select(folder).distinct().collect()]
+            nearby = spark.read.schema(batch.schema).parquet(*folders) if folders else batch
+            touched = join_skewed(nearby, batch.select("run_id").distinct(), ["run_id"], "semi").distinct()
             with cached(touched):
                 progress.upsert(paging_progress(touched))
 

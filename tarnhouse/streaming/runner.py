@@ -36,8 +36,14 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each batch to ``handle``. An interrupted batch is passed again, so that must do no harm."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-    return _start(rows, writer, checkpoint, every)
+    return for_each_numbered_batch(rows, lambda batch, _: handle(batch), checkpoint, every, mode)
+
+
+def for_each_numbered_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Pass each batch and its number to ``handle``. An interrupted batch is passed again under the same number."""
+    return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

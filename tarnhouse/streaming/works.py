@@ -1,7 +1,7 @@
 """Keeping tables of works current as the feed arrives.
 
-Records come up to weeks late and all of them count, so no job here drops rows behind a watermark
-unless it is asked to. Most keep no streaming state at all: their table is their state.
+Records come up to weeks late and all of them count, so no job here drops rows behind a watermark.
+Most keep no streaming state at all: their table is their state.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.functions import work_fields
-from tarnhouse.functions.dates import epoch_seconds
 from tarnhouse.functions.json_text import encode_object
 from tarnhouse.operators import cleaning
 from tarnhouse.operators.relational import largest_first, latest_per_key, require
@@ -17,8 +16,9 @@ from tarnhouse.operators.skew import without_nearby_copies
 from tarnhouse.operators.work_versions import fetches, last_fetches
 from tarnhouse.runtime.session import session_settings
 from tarnhouse.schemas import CLEANED_WORK
-from tarnhouse.sources.tables import KeyedTable, Table
-from tarnhouse.streaming.landing import BUFFER_SECONDS
+from tarnhouse.sources.tables import Table
+from tarnhouse.sources.updated_tables import KeyedTable
+from tarnhouse.streaming.buffering import BUFFER_SECONDS
 from tarnhouse.streaming.runner import LARGE_STATE, append_to_files, for_each_batch
 
 COPY_COLUMNS = ("work_id", "title", "publication_date", "cited_by_count")
@@ -40,14 +40,14 @@ def dedupe_works(
     """Append only works that are new, or whose title, date or citation count has changed.
 
     Each distinct row is remembered by a 32-byte digest, by default for good. A ``horizon`` such as
-    ``"31 days"`` bounds that memory: a copy arriving later than that passes again, and a record whose
-    ``ingest_ts`` lags the feed by more is dropped.
+    ``"31 days"`` bounds that memory: a copy arriving later than that passes again. The horizon runs on
+    the clock, not on ``ingest_ts``, so no record is ever too late to pass.
     """
     digest = F.unhex(F.sha2(encode_object(*COPY_COLUMNS), 256)).alias("digest")
-    arrived = F.timestamp_seconds(epoch_seconds(F.col("ingest_ts"))).alias("arrived")
-    works = without_nearby_copies(cleaning.valid_works(feed, *COPY_COLUMNS, digest, arrived), "digest", "arrived")
+    works = without_nearby_copies(cleaning.valid_works(feed, *COPY_COLUMNS, digest, "record_id"), "digest", "record_id")
     if horizon:
-        unseen = works.withWatermark("arrived", horizon).dropDuplicatesWithinWatermark(["digest"])
+        timed = works.withColumn("arrived", F.current_timestamp())
+        unseen = timed.withWatermark("arrived", horizon).dropDuplicatesWithinWatermark(["digest"])
     else:
         unseen = works.dropDuplicates(["digest"])
     with session_settings(feed.sparkSession, LARGE_STATE):

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, at a size where the models have enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -70,3 +72,15 @@ def lake(spark, tmp_path) -> Lake:
     deliver(raw, "ingest_runs", [run(1)])
     deliver(raw, "api_pages", [page(1, 1, 3)])
     return Lake(spark, str(tmp_path))
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query over raw tables that hold just the given rows."""
+
+    def run_query(query, **tables):
+        for name, rows in tables.items():
+            deliver(tmp_path / query.__name__, name, rows)
+        return query(spark, str(tmp_path / query.__name__))
+
+    return run_query

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterable
 from functools import partial, wraps
 from pathlib import Path
@@ -10,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.runtime.session import side_by_side
-from tarnhouse.schemas import RAW_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -38,12 +38,10 @@ def on_all_tables(test: Callable[..., None]) -> Callable[..., None]:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each raw table in the folder."""
+    """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
@@ -81,3 +79,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle of the plan carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)

@@ -32,8 +32,9 @@ def test_refreshing_querying_and_reporting_failure(lake, capsys):
     assert len(finished_exports(lake.spark, lake.path("results", "ports"))) == 1
 
 
-def test_status_shows_the_tables_and_what_a_rerun_left_behind(lake, capsys):
+def test_status_shows_the_tables_and_what_an_earlier_application_left_behind(lake, capsys, monkeypatch):
     for _ in range(2):
+        monkeypatch.setattr("tarnhouse.sources.tables._WRITTEN", {})
         assert main(["clean-crossings", lake.uploads, lake.path("cleaned", "border_crossing"), lake.run_log.path]) == 0
     assert main(["status", lake.root]) == 0
     printed = capsys.readouterr().out
@@ -61,6 +62,20 @@ def test_following_a_stream(lake):
     assert lake.cleaned("live_summary").read().select("measure", "total_crossings").collect() == [("Cars", 10)]
 
 
+def test_reports_by_year_and_sql_by_uploaded_names(lake, capsys):
+    assert main(["refresh", lake.root, "--by-year"]) == 0
+    assert main(["reports", lake.root, "--years", "2020", "2021"]) == 0
+    assert main(["sql", lake.root, 'SELECT max("Port Name") FROM border_crossing WHERE year = 2020']) == 0
+    printed = capsys.readouterr().out
+    assert printed.count("/reports/2020-2021/") == 5 and "|Birch" in printed
+
+
+def test_the_feed_reaches_sql(lake, capsys):
+    assert main(["feed", lake.root]) == 0
+    assert main(["sql", lake.root, "SELECT title FROM works"]) == 0
+    assert capsys.readouterr().out.count("|A title") == 1
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "yearly_crossings: Total crossings per year" in capsys.readouterr().out

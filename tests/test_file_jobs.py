@@ -1,6 +1,7 @@
 """The jobs that read and write real CSV and JSON files. Their corrupted lines are made up for the tests."""
 
 import csv
+import gzip
 import json
 from datetime import date
 from itertools import groupby
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tarnhouse.operators.quarantine import rejected_work_lines
+from tarnhouse.operators.schema_inference import infer_csv_schemas
 from tarnhouse.plans.compaction import compact_landed_files
 from tarnhouse.plans.etl import crossings_csv_etl, works_json_etl
 from tarnhouse.queries.expected import expected_sql
@@ -19,7 +21,7 @@ from tarnhouse.sources import exports
 from tarnhouse.sources.csv_uploads import read_csv, read_uploads
 from tarnhouse.sources.json_lines import read_json_tree, read_lines, read_numbered_lines
 from tarnhouse.sources.run_log import RunLog
-from tests.rows import work, write_file
+from tests.rows import frame, work, write_file
 from tests.support import assert_matches_sql, assert_same_rows, duck
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
@@ -58,6 +60,37 @@ def test_each_upload_is_read_by_its_own_header(spark, tmp_path, paths):
     assert {path: path.read_bytes() for path in raw.rglob("*.csv")} == uploads
 
 
+def test_unknown_headers_neither_displace_known_ones_nor_each_other(spark, tmp_path, paths):
+    header = "Port Name,Date,Value ($),Value,#,Value Text,%,Lane,lane, Port  Name (alt.),port_name"
+    write_file(tmp_path / "raw" / "a.csv", header, "Alder,03/2020,999,5,7,five,8,left,right,Aldor,other")
+    write_file(tmp_path / "raw" / "b.csv", "PORT_NAME, date ,value", "Birch,03/2020,6")
+    table = crossings_csv_etl(spark, *paths).table.read()
+    assert_same_rows(table.select("port_name", "value"), [("Alder", 5), ("Birch", 6)])
+    assert table.where("value = 5").select(table.columns[9:]).first().asDict() == {
+        "value_2": "999",
+        "column": "7",
+        "value_text_2": "five",
+        "column_2": "8",
+        "lane": "left",
+        "lane_2": "right",
+        "port_name_alt": "Aldor",
+        "port_name_2": "other",
+    }
+
+
+def test_a_header_is_the_first_line_that_is_not_white_space_and_data_is_none(spark, tmp_path, paths):
+    lines = ["\t", " ", "Port Name,Date,Value", "Alder,03/2020,5"]
+    write_file(tmp_path / "raw" / "a.csv", *lines)
+    write_file(tmp_path / "raw" / "headless.csv", "Birch,03/2020,1", "Cedar,03/2020,2")
+    (tmp_path / "raw" / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    run = crossings_csv_etl(spark, *paths)
+    assert (run.record.records_processed, run.record.records_cleaned, len(run.cleaned_schema)) == (3, 2, 9)
+
+    numbered = [{"file_name": "a", "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
+    inferred = infer_csv_schemas(frame(spark, "crossing_csv_lines", numbered)).select("column_name", "data_type")
+    assert_same_rows(inferred, [("Port Name", "string"), ("Date", "string"), ("Value", "int")])
+
+
 def test_a_large_upload_is_split_without_losing_its_header(spark, tmp_path):
     write_file(tmp_path / "big.csv", "B,A", *(f"b{n},a{n}" for n in range(200)))
     with session_settings(spark, TINY_SPLITS):

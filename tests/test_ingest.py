@@ -3,9 +3,13 @@ from datetime import datetime
 
 import pytest
 
-from tarnhouse.operators.paging import IngestRules, ingest_run_summary, ingested_works
-from tarnhouse.plans.ingest import ingest_works, read_ingested
-from tests.rows import frame, page, run, work
+from tarnhouse.operators import skew
+from tarnhouse.operators.paging import IngestRules, ingest_run_summary, ingested_works, unpack_pages
+from tarnhouse.plans.ingest import ingest_works
+from tarnhouse.sources.ingested import IngestedWorks
+from tarnhouse.sources.raw_tables import read_raw_table
+from tests.rows import deliver, frame, page, run, work
+from tests.support import assert_same_rows, shuffled_columns
 
 # A deliberately corrupted body, made up for the test.
 BROKEN = {"run_id": 1, "page_no": 2, "body": '{"results": ['}
@@ -53,5 +57,46 @@ def test_landing_appends_small_files_of_the_chosen_fields_and_skips_landed_runs(
 
     both_runs = frame(spark, "ingest_runs", [run(1), run(2)])
     assert [ingest_works(both_runs, pages, str(tmp_path)) for _ in range(2)] == [5, 0]
-    assert read_ingested(spark, str(tmp_path)).count() == 10
+    assert IngestedWorks(spark, str(tmp_path)).read().count() == 10
     assert {path: path.read_bytes() for path in landed} == landed
+
+
+def test_pages_that_arrive_late_give_the_works_of_one_delivery(spark, tmp_path):
+    topped_up = [[page(1, 1, 3)], [page(1, 2, 3), page(1, 1, 3)], [page(1, 3, 3)]]
+    middle_moves_the_cap = [[page(2, 1, 3), page(2, 3, 3)], [], [page(2, 2, 3)]]
+    middle_ends_the_run = [[page(3, 3, 3)], [page(3, 1, 3)], [page(3, 2, 1, cursor=None)]]
+    fails_and_recovers = [[page(4, 1, 3)], [BROKEN | {"run_id": 4, "page_no": 3}], [page(4, 2, 0)]]
+    fails_at_last = [[page(5, 1, 3)], [], [BROKEN | {"run_id": 5}]]
+    courses = (topped_up, middle_moves_the_cap, middle_ends_the_run, fails_and_recovers, fails_at_last)
+    runs, rules = frame(spark, "ingest_runs", map(run, range(1, 6))), IngestRules(cap=7)
+    ingested, arrived = IngestedWorks(spark, str(tmp_path)), []
+
+    for delivery in zip(*courses, strict=True):
+        arrived += [stored for pages in delivery for stored in pages]
+        pages = frame(spark, "api_pages", arrived)
+        ingest_works(runs, pages, str(tmp_path), rules)
+        expected = ingested_works(runs, pages, rules).select("run_id", "position", "id").collect()
+        assert_same_rows(ingested.read().select("run_id", "position", "id"), expected)
+
+    assert_same_rows(ingested.read().groupBy("run_id").count(), [(1, 7), (2, 7), (3, 4), (4, 3)])
+    assert_same_rows(ingested.read_landing().select("id"), [row[2:] for row in expected])
+    lines = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
+    assert len(lines) == len(set(lines))
+
+
+def test_a_rerun_reads_no_landed_json(spark, tmp_path):
+    runs = frame(spark, "ingest_runs", [run(1)])
+    ingest_works(runs, frame(spark, "api_pages", [page(1, 1, 5)]), str(tmp_path))
+    for path in tmp_path.rglob("*.json"):
+        path.write_text("Deliberately corrupted for the test: reading this fails its checksum.")
+    assert ingest_works(runs, frame(spark, "api_pages", [page(1, 1, 5), page(1, 2, 2)]), str(tmp_path)) == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_bodies_that_are_stored_once_are_not_shuffled(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    deliver(tmp_path, "api_pages", [page(1, 1, 5), page(1, 2, 5)])
+    pages = read_raw_table(spark, str(tmp_path), "api_pages")
+    for works in (ingested_works(frame(spark, "ingest_runs", [run(1)]), pages), unpack_pages(pages)):
+        assert "body" not in shuffled_columns(works) and works.count() == 10
+    assert "body" in shuffled_columns(pages.repartition(2))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import dates
-from tarnhouse.functions.csv_text import header_cells, snake_case
+from tarnhouse.functions.csv_text import header_cells
 from tarnhouse.functions.json_text import decode_any_object, decode_object, encode_object
 from tarnhouse.functions.numbers import to_int
 from tarnhouse.runtime.literals import literal_rows
@@ -109,7 +109,13 @@ def test_encoding_keeps_nulls_and_stays_on_one_line(evaluate):
 def test_header_cells_follow_csv_quoting(evaluate):
     lines = ["a,b", ",a,,", '"a,b", c ', '"say ""hi""",""', "a\\,b"]
     assert evaluate(header_cells, lines) == {line: next(csv.reader([line])) for line in lines}
-    assert evaluate(snake_case, [" Port  Name (alt.)"]) == {" Port  Name (alt.)": "port_name_alt"}
+
+
+def test_text_after_an_object_cannot_close_the_document_around_it(evaluate):
+    # Deliberately malformed lines, made up for the test.
+    lines = ['{"title":"a"}],"closed":true}', '{"title":"a"}],"seal":1}', '{"title":"a"}],"more":[1', '{"title":"a"}]}']
+    assert set(evaluate(lambda text: decode_object(text, "title STRING"), lines).values()) == {None}
+    assert set(evaluate(decode_any_object, lines).values()) == {None}
 
 
 def test_times_ignore_daylight_saving(evaluate):

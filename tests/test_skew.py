@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarnhouse.graph.teams import seats_with_rosters
+from tarnhouse.models.author_identity import resolve_author_names
 from tarnhouse.operators import skew
 from tarnhouse.operators.relational import join_null_safe
 from tarnhouse.operators.stretches import number_stretches, number_stretches_in_blocks
@@ -14,8 +16,10 @@ from tarnhouse.queries.expected import expected_sql
 from tarnhouse.queries.listing import all_queries
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.runtime.session import session_settings
+from tarnhouse.sources import csv_uploads
 from tests.brute_networks import pagerank_of, teams_in
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.rows import fetch, frame, write_file
+from tests.support import assert_matches_sql, assert_same_rows, largest_task_share
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +27,7 @@ def as_if_large(spark, monkeypatch):
     """Make a handful of rows a hot key, and everything too large to broadcast or to fit one task."""
     monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 5)
     monkeypatch.setattr(updates, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
@@ -80,6 +85,7 @@ def test_stretches_continue_across_blocks(spark):
         "feed_lateness",
         "latest_run_per_source",
         "merge_crossing_revisions",
+        "revision_audit",
         "stream_ingest_pages",
         "top_ports_per_year",
         "work_change_history",
@@ -92,3 +98,24 @@ def test_queries_with_a_way_for_hot_keys_still_match_their_sql(spark, awkward_di
 def test_hubs_do_not_change_a_network(spark, awkward_dir):
     scores = dict(works.institution_influence(spark, awkward_dir).drop("partners").collect())
     assert scores == pytest.approx(pagerank_of(teams_in(awkward_dir, "institution_name")), rel=0.001)
+
+
+def test_one_huge_upload_meets_its_header_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_uploads, "BYTES_PER_STRETCH", 500)
+    write_file(tmp_path / "huge.csv", "a,b", *(f"a{n},b{n}" for n in range(2000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        rows = csv_uploads.read_uploads(spark, str(tmp_path))
+        assert rows.count() == 2000 and largest_task_share(rows) < 0.4
+
+
+def test_one_huge_byline_meets_its_roster_in_many_tasks(spark):
+    seats = spark.range(2000).selectExpr("0 AS team", "id AS seat_no")
+    rosters = spark.range(50).selectExpr("0 AS team", "2000 AS size", "id AS home")
+    met = seats_with_rosters(seats, rosters)
+    assert met.count() == 100_000 and largest_task_share(met) < 0.4
+
+
+def test_an_author_on_every_work_is_resolved_by_salted_joins(spark):
+    rows = [fetch(f"W{n}", ["Jane Doe" if n % 9 else "J. Doe", f"Colleague{n % 7} Roe"]) for n in range(90)]
+    resolved = resolve_author_names(frame(spark, "works_raw", rows)).where("person = 'Jane Doe'")
+    assert_same_rows(resolved.select("author_name", "works", "person_works"), [("Jane Doe", 80, 90), ("J. Doe", 10, 90)])

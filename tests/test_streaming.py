@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 
 from tarnhouse.operators.cleaning import clean_works
+from tarnhouse.plans.etl import rebuild_works
+from tarnhouse.plans.lake import WORKS, Lake
 from tarnhouse.queries import streams
 from tarnhouse.queries.expected import expected_sql
 from tarnhouse.schemas import FETCHED_WORK, WORK
 from tarnhouse.sources.json_lines import read_json_tree, stream_json_tree
 from tarnhouse.sources.raw_tables import read_raw_table, stream_raw_table
-from tarnhouse.streaming import landing, works
+from tarnhouse.streaming import buffering, jobs, landing, works
 from tests.awkward import awkward_tables
-from tests.rows import NOON, deliver, fetch, work, write_file
+from tests.rows import NOON, deliver, fetch, page, work, write_file
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -70,54 +72,69 @@ def test_the_streaming_cleaner_reads_only_new_files_and_equals_a_rebuild(spark,
     assert spark.read.parquet(target).count() == 6
 
 
-@pytest.mark.parametrize("land", [landing.land_works, landing.land_works_buffered])
-def test_what_a_stream_lands_can_be_cleaned_by_a_stream_or_a_batch(spark, awkward_dir, tmp_path, land):
-    landed, cleaned = str(tmp_path / "landed"), str(tmp_path / "cleaned")
-    land(stream_raw_table(spark, awkward_dir, "works_raw"), landed, str(tmp_path / "landing")).awaitTermination()
-    works.clean_works(stream_json_tree(spark, landed, WORK), cleaned, str(tmp_path / "cleaning")).awaitTermination()
-    for rows in (works.read_cleaned_works(spark, cleaned), clean_works(read_json_tree(spark, landed, WORK))):
-        assert_matches_sql(rows, expected_sql("clean_works"), awkward_dir)
+@pytest.mark.parametrize("land", [jobs.LAND_WORKS, jobs.BUFFER_WORKS], ids=lambda job: job.name)
+def test_the_feed_is_landed_cleaned_and_served_once_across_a_crash(spark, tmp_path, land):
+    lake, rows = Lake(spark, str(tmp_path)), awkward_tables()["works_raw"]
+    for part in range(2):
+        deliver(tmp_path / "raw", "works_raw", rows[part::2])
+        jobs.feed_to_warehouse(lake, land=land)
+        for stage in (land, jobs.CLEAN_WORKS):
+            forget_last_commit(tmp_path / "streams" / stage.name)
+        assert_matches_sql(lake.warehouse().table(WORKS), expected_sql("clean_works"), lake.raw_tables)
+    assert_matches_sql(rebuild_works(lake).table.read(), expected_sql("clean_works"), lake.raw_tables)
+    with pytest.raises(FileExistsError):
+        (jobs.LAND_WORKS if land is jobs.BUFFER_WORKS else jobs.BUFFER_WORKS).start(lake)
 
 
-@pytest.mark.parametrize(("horizon", "passed"), [(None, 1), ("31 days", 2)])
-def test_a_horizon_forgets_old_works(spark, tmp_path, horizon, passed):
+@pytest.mark.parametrize(("horizon", "passed"), [(None, 1), ("31 days", 1), ("1 millisecond", 2)])
+def test_a_horizon_forgets_old_works_but_drops_no_late_one(spark, tmp_path, horizon, passed):
     target = str(tmp_path / "distinct")
-    for work_id, day in [("W1", 0), ("W1", 20), ("W2", 100), ("W3", 101), ("W1", 102)]:
-        deliver(tmp_path, "works_raw", [fetch(work_id, minute=day * 24 * 60)])
+    for work_id, day in [("W1", 100), ("W2", 200), ("W3", 201), ("W4", 0), ("W1", 202)]:
+        deliver(tmp_path, "works_raw", [fetch(work_id, minute=day * 24 * 60)] * 2)
         feed = stream_raw_table(spark, str(tmp_path), "works_raw")
         works.dedupe_works(feed, target, str(tmp_path / "checkpoint"), horizon=horizon).awaitTermination()
-    assert spark.read.parquet(target).where("work_id = 'W1'").count() == passed
-
-
-def test_a_copy_behind_the_horizon_does_not_hide_a_timely_one(spark, tmp_path):
-    target, day = str(tmp_path / "distinct"), 24 * 60
-    for work_id, days in [("W1", [100]), ("W2", [101]), ("W3", [0, 102, 1])]:
-        deliver(tmp_path, "works_raw", [fetch(work_id, minute=number * day) for number in days])
-        feed = stream_raw_table(spark, str(tmp_path), "works_raw")
-        works.dedupe_works(feed, target, str(tmp_path / "checkpoint"), horizon="31 days").awaitTermination()
-    assert_same_rows(works.read_distinct_works(spark, target).select("work_id"), [("W1",), ("W2",), ("W3",)])
+    counts = spark.read.parquet(target).groupBy("work_id").count()
+    assert_same_rows(counts, [("W1", passed), ("W2", 1), ("W3", 1), ("W4", 1)])
 
 
 def test_buffered_files_hold_the_whole_feed_within_their_limits(spark, data_dir, tmp_path):
     files = streams.stream_buffer_flush(spark, data_dir, str(tmp_path)).collect()
     for file in files:
-        assert file.byte_count <= landing.BUFFER_BYTES
+        assert file.byte_count <= buffering.BUFFER_BYTES
         assert file.opened_at <= file.newest_ts < file.opened_at + timedelta(minutes=5)
     raw = read_raw_table(spark, data_dir, "works_raw")
-    landed = spark.read.schema(FETCHED_WORK).json(str(tmp_path / "raw" / "buffered_works"))
+    landed = spark.read.schema(FETCHED_WORK).json(Lake(spark, str(tmp_path)).landed_feed)
     assert_same_rows(landed.select(*raw.columns), raw)
     assert sum(file.records for file in files) == raw.count()
 
 
-def test_a_backlog_is_cut_every_five_minutes_and_late_records_join_the_open_file(spark, tmp_path):
-    minutes = [0, 4.9, 5, 1, 9.9, 60]
-    deliver(tmp_path, "works_raw", [fetch(minute=minute, record_id=n * 10**9) for n, minute in enumerate(minutes)])
-    files = streams.stream_buffer_flush(spark, str(tmp_path)).orderBy("opened_at").collect()
-    assert [(file.opened_at - NOON, file.records) for file in files] == [
-        (timedelta(0), 2),
-        (timedelta(minutes=5), 3),
-        (timedelta(hours=1), 1),
-    ]
+def test_a_backlog_gives_the_same_files_from_one_input_file_or_four(spark, tmp_path):
+    # Two of the long records fill a file.
+    rows = [fetch(minute=minute) for minute in (0, 4.9, 1, 60)]
+    rows += [fetch(minute=minute, title="x" * 1400) for minute in (9.9, 5, 6, 7, 8)]
+    contents = []
+    for n_files in (1, 4):
+        root = tmp_path / str(n_files)
+        for part in range(n_files):
+            deliver(root, "works_raw", rows[part::n_files])
+        feed, target = stream_raw_table(spark, str(root), "works_raw"), str(root / "landed")
+        buffering.land_works_buffered(feed, target, str(root / "checkpoint"), max_bytes=3000).awaitTermination()
+        contents.append(sorted(path.read_text() for path in (root / "landed").rglob("*.txt")))
+    assert contents[0] == contents[1]
+    files = buffering.describe_buffered_files(spark, target).orderBy("opened_at").collect()
+    found = [((file.opened_at - NOON).seconds // 60, file.records, file.closed_by) for file in files]
+    assert found == [(0, 3, "time"), (5, 2, "size"), (7, 2, "size"), (9, 1, "time"), (60, 1, "end")]
+
+
+def test_a_batch_of_pages_reads_only_the_folders_of_its_own_runs(spark, tmp_path):
+    raw, lake = tmp_path / "raw", tmp_path / "lake"
+    deliver(raw, "api_pages", [page(1, 1, 2), page(5000, 1, 2)])
+    streams.stream_ingest_pages(spark, str(raw), str(lake))
+    [outline] = lake.glob("**/folder=0/*.parquet")
+    outline.write_text("Deliberately corrupted for the test.")
+    deliver(raw, "api_pages", [page(5000, 2, 0)])
+    progress = streams.stream_ingest_pages(spark, str(raw), str(lake)).select("run_id", "pages", "complete")
+    assert_same_rows(progress, [(1, 1, False), (5000, 2, True)])
 
 
 def test_a_live_buffer_closes_by_size_at_once_and_by_time_after_a_restart(spark, tmp_path):
@@ -126,13 +143,13 @@ def test_a_live_buffer_closes_by_size_at_once_and_by_time_after_a_restart(spark,
     def start():
         feed = stream_raw_table(spark, str(tmp_path), "works_raw")
         checkpoint = str(tmp_path / "checkpoint")
-        return landing.land_works_buffered(feed, target, checkpoint, "1 second", max_seconds=20, max_bytes=3000)
+        return buffering.land_works_buffered(feed, target, checkpoint, "1 second", max_seconds=20, max_bytes=3000)
 
     def wait_for(query, records: int) -> Counter:
         deadline = time.monotonic() + 90
         try:
             while time.monotonic() < deadline:
-                files = landing.describe_buffered_files(spark, target).collect()
+                files = buffering.describe_buffered_files(spark, target).collect()
                 if sum(file.records for file in files) >= records:
                     return Counter((file.closed_by, file.records) for file in files)
                 time.sleep(0.5)
@@ -140,8 +157,8 @@ def test_a_live_buffer_closes_by_size_at_once_and_by_time_after_a_restart(spark,
         finally:
             query.stop()
 
-    # Two of these records fit a file, and three do not.
-    deliver(tmp_path, "works_raw", [fetch(title="x" * 1000) for _ in range(5)])
+    # Two of the long records fill a file.
+    deliver(tmp_path, "works_raw", [fetch(title="x" * 1400) for _ in range(5)])
     assert wait_for(start(), 4) == {("size", 2): 2}
-    deliver(tmp_path, "works_raw", [fetch(title="x" * 1000)])
+    deliver(tmp_path, "works_raw", [fetch()])
     assert wait_for(start(), 6) == {("size", 2): 2, ("time", 2): 1}

@@ -1,5 +1,7 @@
 from datetime import timedelta
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,24 +12,47 @@ from tarnhouse.plans.updates import LatestWorks, RevisedCrossings
 from tarnhouse.queries import loading
 from tarnhouse.queries.expected import expected_sql
 from tarnhouse.runtime.literals import literal_rows
-from tarnhouse.runtime.scratch import materialize
+from tarnhouse.runtime.scratch import materialize, release
+from tarnhouse.sources import tables
 from tarnhouse.sources.raw_tables import read_raw_table
-from tarnhouse.sources.tables import KeyedTable, Table
-from tests.rows import NOON, crossing, frame
+from tarnhouse.sources.tables import Table
+from tarnhouse.sources.updated_tables import KeyedTable
+from tests.rows import NOON, crossing, frame, write_file
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(spark.range(3))
+def test_any_reader_finds_the_last_good_rows_once_and_no_copies_pile_up(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def rows_found() -> set[int]:
+        by_spark = (spark.read.parquet(path, recursiveFileLookup=deep).count() for deep in (False, True))
+        return {*by_spark, *duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/**/*.parquet'").fetchall()[0]}
+
+    for size in (1, 2, 3):
+        Table(spark, path).replace(spark.range(size))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(1000).select(F.when(F.col("id") == 999, F.raise_error("lost")).otherwise(1)))
-    assert table.read().count() == 3
+        failing = spark.range(1000).select(F.when(F.col("id") == 999, F.raise_error("lost")).otherwise(1))
+        Table(spark, path).replace(failing.coalesce(1))
+    assert rows_found() == {3}
 
-    earlier = table.read()
-    table.replace(spark.range(5))
-    assert (earlier.count(), table.read().count(), spark.read.parquet(table.location()).count()) == (3, 5, 5)
-    assert len(table.superseded()) == 2 and table.location() not in table.superseded()
+    table = Table(spark, path)
+    table.replace(table.read().union(spark.range(2)))
+    assert rows_found() == {5} and not table.superseded()
+
+
+def test_what_this_application_did_not_write_is_never_removed(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(spark.range(1))
+    write_file(tmp_path / "table" / "_notes.txt", "added by hand")
+    table.replace(spark.range(2))
+    monkeypatch.setattr(tables, "_WRITTEN", {})
+    table.replace(spark.range(3))
+    assert [spark.read.parquet(folder).count() for folder in table.superseded()] == [1, 2]
+    assert len(list(tmp_path.rglob("_notes.txt"))) == 1
+
+    write_file(tmp_path / "uploads" / "a.csv", "raw")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path / "uploads")).replace(spark.range(1))
 
 
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
@@ -47,7 +72,7 @@ def test_small_upserts_leave_the_bulk_of_a_table_unwritten(spark, tmp_path, monk
 
     changed = [(7, 4), (-1, 1), (-2, 2), (-3, 3), (-4, 4)]
     assert_same_rows(table.read().where("version > 0"), changed)
-    table.compact()
+    assert len(list(tmp_path.glob("data-*"))) <= 4
     assert_same_rows(spark.read.parquet(table.location()).where("version > 0"), changed)
     assert table.read().count() == 50_004
 
@@ -95,3 +120,12 @@ def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
+
+
+def test_only_a_scratch_copy_itself_can_be_released(spark):
+    numbers = materialize(spark.range(3), "numbers")
+    file = Path.from_uri(numbers.inputFiles()[0])
+    release(numbers.select("id"), spark.read.parquet(str(file.parent)))
+    assert file.exists()
+    release(numbers)
+    assert not file.parent.exists()
