@@ -143,11 +143,13 @@ def _shrink(groups: DataFrame) -> DataFrame:
     """Estimate one level's prior strength, and update each group's ``prior`` mean by its own outcomes.
 
     Under a beta prior of strength s, a group's squared standard score is 1 + (n - 1) / (s + 1) on average.
-    A group that holds all the labels of its ``family`` says nothing about how siblings differ.
+    The group's own share of its ``family`` draws the prior mean towards it, which the score is corrected for;
+    one that holds all the family's labels says nothing about how siblings differ.
     """
     labelled, good, prior = F.col("labelled"), F.col("good"), F.col("prior")
     informative = (labelled > 1) & (labelled < F.col("family"))
-    squared_score = F.try_divide((good - labelled * prior) ** 2, labelled * prior * (1 - prior))
+    variance = labelled * prior * (1 - prior) * (1 - F.try_divide(labelled, F.col("family")))
+    squared_score = F.try_divide((good - labelled * prior) ** 2, variance)
     groups, moments = materialize_measured(
         groups,
         "reputations",
