@@ -30,6 +30,23 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# The pages that a rule decides, stated independently for DuckDB.
+RULED_URLS_SQL = """
+    WITH located AS (
+        SELECT page_id,
+            translate(regexp_extract(url, '://([^/?#]*)', 1),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+            regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    ), rules(verdict, domain, prefix) AS (
+        VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+            ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    )
+    SELECT page_id, host, path, domain || prefix AS rule, verdict
+    FROM located JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 QUERY_EVERY = 20
 FILE_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"

@@ -51,6 +51,17 @@ def repeats(docs: Sequence[tuple], length: int) -> list[tuple]:
     return found
 
 
+def without_spans(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """The characters of which no byte lies in a span."""
+    kept, at = [], 0
+    for character in text:
+        end = at + len(character.encode())
+        if not any(start < end and at < stop for start, stop in spans):
+            kept.append(character)
+        at = end
+    return "".join(kept)
+
+
 def repeat_report(docs: Sequence[tuple], length: int = 200) -> list[tuple]:
     sizes = [len((text or "").encode()) for _, text in docs]
     return [
