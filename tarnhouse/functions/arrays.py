@@ -1,5 +1,8 @@
 """Statistics over the numbers in an array. Null elements are skipped."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,8 @@ def array_median(numbers: Column | str) -> Column:
         return (lower + upper) / 2
 
     return let(F.sort_array(F.array_compact(numbers)), middle)
+
+
+def constant_array(values: np.ndarray) -> Column:
+    """Numbers of any shape as one constant in the plan, where a literal would be an expression for each."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "ARRAY<" * values.ndim + "DOUBLE" + ">" * values.ndim)

@@ -4,13 +4,14 @@ Starting centres are drawn as in k-means++, but by a hash of each row's key, and
 decimals. All starts advance together, so each step is one pass over the rows.
 """
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.arrays import constant_array
+
 _EXACT = "decimal(38, 9)"
 
 
@@ -23,7 +24,7 @@ def fit_centres(rows: DataFrame, key: Sequence[str], k: int, starts: int, tolera
     centres, costs = _seed(trials, key, k, starts), np.full(starts, np.inf)
     while True:
         sums = [F.sum(F.col("point")[axis].cast(_EXACT)) for axis in range(centres.shape[2])]
-        assigned = trials.withColumn("nearest", _nearest(_constant(centres)[F.col("start")]))
+        assigned = trials.withColumn("nearest", _nearest(constant_array(centres)[F.col("start")]))
         totals = assigned.groupBy("start", "nearest.cluster")
         earlier, costs = costs, np.zeros(starts)
         for start, cluster, size, cost, *total in sorted(
@@ -37,14 +38,14 @@ def fit_centres(rows: DataFrame, key: Sequence[str], k: int, starts: int, tolera
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to the ``point`` column."""
-    return _nearest(_constant(centres))["cluster"]
+    return _nearest(constant_array(centres))["cluster"]
 
 
 def _seed(trials: DataFrame, key: Sequence[str], k: int, starts: int) -> np.ndarray:
     """Each next centre wins a race in which a row's chance is its squared distance from the centres so far."""
     chosen: list[list[list[float]]] = [[] for _ in range(starts)]
     for turn in range(k):
-        weight = _nearest(_constant(np.array(chosen))[F.col("start")])["distance"] if turn else F.lit(1.0)
+        weight = _nearest(constant_array(np.array(chosen))[F.col("start")])["distance"] if turn else F.lit(1.0)
         uniform = (F.shiftrightunsigned(F.xxhash64(*key, "start", F.lit(turn)), 12) + 0.5) / 2.0**52
         winners = trials.groupBy("start").agg(F.max(F.struct(weight / -F.log(uniform), "point"))["point"])
         for start, point in winners.collect():
@@ -59,7 +60,3 @@ def _nearest(centres: Column) -> Column:
         return F.struct(distance.alias("distance"), cluster.alias("cluster"))
 
     return F.array_min(F.transform(centres, measured))
-
-
-def _constant(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(values.tolist())), "ARRAY<" * values.ndim + "DOUBLE" + ">" * values.ndim)

@@ -10,12 +10,12 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import work_fields
+from tarnhouse.functions.arrays import constant_array
 from tarnhouse.operators.relational import require
 from tarnhouse.operators.work_versions import fetches, last_fetches
 from tarnhouse.runtime.scratch import materialize_measured
@@ -37,7 +37,7 @@ def predict_open_access(raw: DataFrame, cutoff: date, buckets: int = HASH_BUCKET
     if known["spread"]:
         # The variance of a yes-or-no label is at most a quarter, which scales the penalty.
         learner = LogisticRegression(regParam=PRIOR_WORKS / 4 / known["works"], standardization=False)
-        scored = _fit_and_score(learner, works, buckets).withColumn("prediction", vector_to_array("probability")[1])
+        scored = _fit_and_score(learner, works, buckets).withColumn("prediction", 1 / (1 + F.exp(-F.col("prediction"))))
     else:
         scored = works.withColumn("prediction", F.lit(known["mean"] if known["works"] else 0.5))
     probability = F.round("prediction", _DECIMALS).alias("probability")
@@ -109,6 +109,13 @@ def _label_before(works: DataFrame, label: Column, cutoff: date) -> tuple[DataFr
 
 
 def _fit_and_score(learner: Estimator, works: DataFrame, buckets: int) -> DataFrame:
-    """Learn from the ``traits`` of the works with a ``label``, and apply the model to every work."""
+    """Learn from the ``traits`` of the works with a ``label``, and give every work its linear ``prediction``.
+
+    Only the weights go to the tasks. The fitted model would take its training summary along.
+    """
     encoded = HashingTF(numFeatures=buckets, inputCol="traits", outputCol="features").transform(works)
-    return learner.fit(require(encoded, "label")).transform(encoded)
+    model = learner.fit(require(encoded, "label"))
+    weights, features = constant_array(model.coefficients.toArray()), F.unwrap_udt(F.col("features"))
+    terms = F.zip_with(features["indices"], features["values"], lambda bucket, count: weights[bucket] * count)
+    prediction = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return encoded.withColumn("prediction", prediction)

@@ -46,7 +46,7 @@ def tag_work_concepts(raw: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _word_evidence(training: DataFrame) -> DataFrame:
-    """A row for each ``word`` and ``subject`` seen together. One row of each word ``is_first``, so that words can be counted.
+    """A row for each ``word`` and ``subject`` seen together. To count words by, one row of each ``is_first``.
 
     ``evidence`` is the log of how much rarer the word gets without the subject, and ``per_word`` the log of the
     smoothed number of words that all other subjects have.
