@@ -34,9 +34,12 @@ class HotKeys:
     pieces: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Find the hot keys in one scan of the key columns. A slot is overfull at twice its fair share."""
-        slots = rows.groupBy(_slot(keys)).count()
+    def of(cls, rows: DataFrame, *keys: str, counted_in: str | None = None) -> "HotKeys":
+        """Find the hot keys in one scan of the key columns. A slot is overfull at twice its fair share.
+
+        Where the rows of each key have been counted already, the counts can be scanned instead.
+        """
+        slots = rows.groupBy(_slot(keys)).agg(F.sum(counted_in or F.lit(1)).alias("count"))
         crowded = dict(slots.where(F.col("count") > MIN_ROWS_PER_PIECE).collect())
         piece = max(2 * sum(crowded.values()) // SLOTS, MIN_ROWS_PER_PIECE)
         return cls(keys, {slot: math.ceil(count / piece) for slot, count in crowded.items() if count > piece})
@@ -49,18 +52,18 @@ class HotKeys:
         is_hot = self._piece_count() > 1
         return rows.where(~is_hot), rows.where(is_hot)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the skewed ``rows`` to a ``lookup`` on the keys, with null matching null.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+        """Join the skewed ``rows`` to a ``lookup`` on the keys and ``also_on``, with null matching null.
 
         ``how`` is inner, left, semi or anti. The rows of a hot key are dealt out among its pieces, and
         every piece meets its own copy of the key's lookup rows. The salt is the input partition: that
         also spreads identical rows, and unlike a random number it is the same when a task is retried.
         """
         if not self:
-            return join_null_safe(rows, lookup, self.keys, how)
+            return join_null_safe(rows, lookup, [*self.keys, *also_on], how)
         salted = rows.withColumn("salt", F.spark_partition_id() % self._piece_count())
         copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
-        return join_null_safe(salted, copies, [*self.keys, "salt"], how).drop("salt")
+        return join_null_safe(salted, copies, [*self.keys, *also_on, "salt"], how).drop("salt")
 
     def _piece_count(self) -> Column:
         if not self:
