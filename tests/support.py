@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.runtime.session import side_by_side
 
@@ -91,3 +92,9 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def readme_example(heading: str) -> str:
+    """The first block of Python under a heading of the README."""
+    section = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8").split(f"## {heading}\n")[1]
+    return section.split("```python\n")[1].split("```")[0]
