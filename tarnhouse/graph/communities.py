@@ -29,7 +29,7 @@ def communities(network: Network, tolerance: float = 0.001) -> DataFrame:
     share one. The result is deterministic.
     """
     degree = F.sum(F.when(F.col("size") > 1, F.col("works")).otherwise(0)).alias("degree")
-    alone = network.seats.groupBy("member").agg(degree).withColumns({"label": F.col("member"), "volume": F.col("degree")})
+    alone = network.seats.groupBy("member").agg(degree).selectExpr("*", "member AS label", "degree AS volume")
     best, whole = materialize_measured(alone, "communities", volume=F.sum("degree"))
     quality, gain = -math.inf, math.inf
     while whole["volume"] and gain >= tolerance:

@@ -78,15 +78,14 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     def only(*kinds: str) -> Column:
         return (F.size("kinds") > 0) & (F.size(F.array_except("kinds", F.lit(list(kinds)))) == 0)
 
-    data_type = (
-        F.when(only("BOOLEAN"), "boolean").when(only("BIGINT"), "bigint").when(only("BIGINT", "DECIMAL", "DOUBLE"), "double")
-    )
+    data_type = F.when(only("BOOLEAN"), "boolean").when(only("BIGINT"), "bigint")
+    data_type = data_type.when(only("BIGINT", "DECIMAL", "DOUBLE"), "double").otherwise("string")
     leaves = paths.where(~only("OBJECT") & ~only("ARRAY"))
     above = F.explode(F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))).alias("above")
     mixed = leaves.where(F.arrays_overlap("kinds", F.lit(["OBJECT", "ARRAY"]))).select(F.col("steps").alias("above"))
     hidden = leaves.select("steps", above).join(mixed, "above", "semi")
     return leaves.join(hidden, "steps", "anti").select(
-        F.substr(F.array_join("steps", ""), F.lit(2)).alias("field_path"), data_type.otherwise("string").alias("data_type")
+        F.substr(F.array_join("steps", ""), F.lit(2)).alias("field_path"), data_type.alias("data_type")
     )
 
 
@@ -132,7 +131,7 @@ def _fitting_types(cell: Column) -> Column:
 
 
 def _paths_in_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct paths of each batch, as ``steps`` such as ``.name`` and ``[]``, with their ``kind``; null has none."""
+    """Each batch's distinct paths, as ``steps`` like ``.name`` and ``[]``, with their ``kind``. Null has none."""
     schema = pa.schema({"steps": pa.list_(pa.string()), "kind": pa.string()})
     for batch in batches:
         found = set()

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.lake import CLEANED_TABLES, Lake
+from tarnhouse.plans.lake import CLEANED_TABLES, WORKS, Lake
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.literals import literal_rows
 from tarnhouse.sources.catalog import Warehouse

@@ -20,7 +20,7 @@ def ingest_works(runs: DataFrame, pages: DataFrame, landing: str, rules: IngestR
     """
     ingested = IngestedWorks(runs.sparkSession, landing)
     if ingested.exist():
-        facts = _facts_of_changed_runs(runs, pages, ingested.ledger(), rules)
+        facts = _changed_runs(runs, pages, ingested.ledger(), rules)
     else:
         facts = paging.page_facts(runs, pages, rules).withColumn("landed", F.lit(0))
     if facts is None:
@@ -48,8 +48,8 @@ def backfill_from_pages(pages: DataFrame, target: str) -> DataFrame:
     return pages.sparkSession.read.schema(BACKFILLED_WORK).json(target)
 
 
-def _facts_of_changed_runs(runs: DataFrame, pages: DataFrame, ledger: DataFrame, rules: IngestRules) -> DataFrame | None:
-    """The facts of the pages that the ledger lacks, and its rows for the other pages of their runs. None if it lacks none."""
+def _changed_runs(runs: DataFrame, pages: DataFrame, ledger: DataFrame, rules: IngestRules) -> DataFrame | None:
+    """The facts of all pages of the runs that have one which the ledger lacks. None if there is no such run."""
     keys = pages.select(*PAGE_KEY).distinct().join(ledger, PAGE_KEY, "anti").join(runs, "run_id", "semi")
     unseen, span = materialize_measured(keys, "new-pages", first=F.min("run_id"), last=F.max("run_id"))
     if span["first"] is None:

@@ -40,7 +40,7 @@ class IngestedWorks:
         return (latest_per_key(rows, PAGE_KEY, ["delivery"]) if len(ledgers) > 1 else rows).drop("delivery")
 
     def deliver(self, works: DataFrame, ledger: DataFrame, withdraws: bool, records_per_file: int) -> None:
-        """Add works and ledger rows, all or none. ``withdraws`` says whether a page now takes fewer than have landed."""
+        """Add works and ledger rows, all or none. It ``withdraws`` if a page now takes fewer than have landed."""
         number, marker = len(self._deliveries()) + 1, posixpath.join(self._folder, _HAS_WITHDRAWALS)
         if withdraws and not filesystem.exists(self.spark, marker):
             filesystem.create_small_file(self.spark, marker, "")

@@ -61,7 +61,13 @@ def test_the_seasonal_index_compares_with_the_mean_of_all_monthly_totals(answer)
 
 
 def test_an_unreadable_month_is_a_gap_but_a_zero_is_not(answer):
-    rows = [count("10/2019", 1), count("11/2019", 0), count("01/2020", "n/a"), count("03/2020", 1), count("06/2020", "?")]
+    rows = [
+        count("10/2019", 1),
+        count("11/2019", 0),
+        count("01/2020", "n/a"),
+        count("03/2020", 1),
+        count("06/2020", "?"),
+    ]
     expected = [(*SERIES, date(2019, 12, 1), date(2020, 2, 1), 3)]
     assert_same_rows(answer(crossings.port_reporting_gaps, crossings_raw=rows), expected)
 
@@ -87,7 +93,10 @@ def test_an_outlier_lies_strictly_beyond_three_times_the_median_of_five_peers(an
 
 def test_stored_years_of_crossings(answer):
     rows = [count("2019-12-31", "n/a"), count("01/2020", 2), count("01/2020", 2), count("2020-06-15", 3)]
-    expected = [(2019, 1, None, date(2019, 12, 31), date(2019, 12, 31)), (2020, 3, 7, date(2020, 1, 1), date(2020, 6, 15))]
+    expected = [
+        (2019, 1, None, date(2019, 12, 31), date(2019, 12, 31)),
+        (2020, 3, 7, date(2020, 1, 1), date(2020, 6, 15)),
+    ]
     assert_same_rows(answer(warehouse.write_crossings_by_year, crossings_raw=rows), expected)
 
 
@@ -100,7 +109,8 @@ def test_may_is_a_full_month_name(answer):
         ("unreadable", 3, 0.375, None, None),
         ("missing", 1, 0.125, None, None),
     ]
-    assert_same_rows(answer(quality.crossing_date_spellings, crossings_raw=[count(text, 1) for text in texts]), expected)
+    found = answer(quality.crossing_date_spellings, crossings_raw=[count(text, 1) for text in texts])
+    assert_same_rows(found, expected)
 
 
 def test_a_profile_counts_empty_text_and_nan_as_values(answer):
@@ -111,8 +121,15 @@ def test_a_profile_counts_empty_text_and_nan_as_values(answer):
 
 
 def test_repeats_match_by_date_and_their_excess_leaves_each_value_once(answer):
-    rows = [count("03/2020", 5), count("March 2020", 5), count("2020-03-01", 7), count("03/2020", "n/a"), count("04/2020", 5)]
-    assert_same_rows(answer(quality.repeated_crossing_reports, crossings_raw=rows), [(*SERIES, date(2020, 3, 1), 4, 2, 5)])
+    rows = [
+        count("03/2020", 5),
+        count("March 2020", 5),
+        count("2020-03-01", 7),
+        count("03/2020", "n/a"),
+        count("04/2020", 5),
+    ]
+    found = answer(quality.repeated_crossing_reports, crossings_raw=rows)
+    assert_same_rows(found, [(*SERIES, date(2020, 3, 1), 4, 2, 5)])
 
 
 def test_a_point_gives_the_longitude_first(answer):

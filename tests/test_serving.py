@@ -47,7 +47,9 @@ def test_columns_answer_to_their_uploaded_names_and_their_own(lake, tmp_path):
     crawling.crawl_cleaned_tables(lake)
     views = serving.as_uploaded(lake)
 
-    statement = 'SELECT "Port Name", sum("value"), max("value ($)") FROM border_crossing WHERE port_name < \'C\' GROUP BY 1'
+    statement = """
+        SELECT "Port Name", sum("value"), max("value ($)") FROM border_crossing WHERE port_name < 'C' GROUP BY 1
+    """
     answer = serving.export_sql(views, statement, lake.path("results"))
     assert_same_rows(answer.rows, [("Alder", 10, None), ("Birch", 10, "9")])
     with pytest.raises(AnalysisException):

@@ -118,4 +118,5 @@ def test_one_huge_byline_meets_its_roster_in_many_tasks(spark):
 def test_an_author_on_every_work_is_resolved_by_salted_joins(spark):
     rows = [fetch(f"W{n}", ["Jane Doe" if n % 9 else "J. Doe", f"Colleague{n % 7} Roe"]) for n in range(90)]
     resolved = resolve_author_names(frame(spark, "works_raw", rows)).where("person = 'Jane Doe'")
-    assert_same_rows(resolved.select("author_name", "works", "person_works"), [("Jane Doe", 80, 90), ("J. Doe", 10, 90)])
+    found = resolved.select("author_name", "works", "person_works")
+    assert_same_rows(found, [("Jane Doe", 80, 90), ("J. Doe", 10, 90)])

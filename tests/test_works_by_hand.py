@@ -47,7 +47,12 @@ def test_a_return_to_earlier_values_starts_a_new_version(answer):
 
 def test_an_author_without_institutions_has_position_zero(answer):
     rows = [fetch("W1", authorships=[None, authorship("Ana", "Oak", "Oak"), authorship("Bo")]), fetch("W2")]
-    expected = [(1, 0, None, None, None), (2, 1, "Ana", "Oak", "XA"), (2, 2, "Ana", "Oak", "XA"), (3, 0, "Bo", None, None)]
+    expected = [
+        (1, 0, None, None, None),
+        (2, 1, "Ana", "Oak", "XA"),
+        (2, 2, "Ana", "Oak", "XA"),
+        (3, 0, "Bo", None, None),
+    ]
     assert_same_rows(answer(works.authorship_rows, works_raw=rows), [("W1", *row) for row in expected])
 
 
@@ -83,7 +88,8 @@ def test_tied_institutions_share_a_place_and_leave_a_gap(answer):
         fetch("W1", authorships=[authorship("Ana", "Oak", "Elm"), authorship("Bo", "Oak")], cited_by_count=4),
         fetch("W2", authorships=[authorship("Ana", "Oak", "Elm", "Fir", "Yew")], open_access={"is_oa": True}),
     ]
-    expected = [(name, 2, 0.75, 4, 1, 1) for name in ("Oak", "Elm")] + [(name, 1, 0.25, 0, 1, 3) for name in ("Fir", "Yew")]
+    expected = [(name, 2, 0.75, 4, 1, 1) for name in ("Oak", "Elm")]
+    expected += [(name, 1, 0.25, 0, 1, 3) for name in ("Fir", "Yew")]
     assert_same_rows(answer(works.institution_ranking, works_raw=rows), expected)
 
 
@@ -132,7 +138,15 @@ def test_institutions_are_lost_only_where_there_were_some(answer):
 
 def test_a_work_is_new_on_the_day_of_its_earliest_fetch_however_late_that_is_delivered(answer):
     twice = fetch("W1", minute=DAY)
-    rows = [twice, twice, fetch("W1", minute=DAY), fetch("W2", minute=DAY), fetch("W2", minute=DAY), fetch(None), fetch()]
+    rows = [
+        twice,
+        twice,
+        fetch("W1", minute=DAY),
+        fetch("W2", minute=DAY),
+        fetch("W2", minute=DAY),
+        fetch(None),
+        fetch(),
+    ]
     expected = [(date(2026, 1, 15), 1, 1, 1, 1, 0.0), (date(2026, 1, 16), 5, 4, 2, 1, 0.75)]
     assert_same_rows(answer(quality.refetch_rate_by_day, works_raw=rows), expected)
 
@@ -140,12 +154,18 @@ def test_a_work_is_new_on_the_day_of_its_earliest_fetch_however_late_that_is_del
 def test_daily_health_sums_only_complete_successes_but_times_all_runs(answer):
     rows = [logged("01T00:00:00", 100, 80, seconds="2")] * 2 + [logged("01T01:00:00", 50, None, seconds="-1")]
     rows += [logged("01T23:59:59", 7, 7, "FAILED", seconds="7.0"), logged("01T24:00:00"), logged("02T00:00:00", 0, 0)]
-    expected = [("job", date(2026, 1, 1), 3, 1, 100, 80, 0.2, 4.5, 7.0), ("job", date(2026, 1, 2), 1, 0, 0, 0, None, 1.0, 1.0)]
+    expected = [
+        ("job", date(2026, 1, 1), 3, 1, 100, 80, 0.2, 4.5, 7.0),
+        ("job", date(2026, 1, 2), 1, 0, 0, 0, None, 1.0, 1.0),
+    ]
     assert_same_rows(answer(quality.run_log_daily_health, job_runs=rows), expected)
 
 
 def test_a_failure_in_the_second_of_the_last_success_does_not_count(answer):
-    rows = [logged("01T00:00:10"), *(logged(f"01T00:00:{second}", status="FAILED") for second in ("05", "10", "20", "20"))]
+    rows = [
+        logged("01T00:00:10"),
+        *(logged(f"01T00:00:{second}", status="FAILED") for second in ("05", "10", "20", "20")),
+    ]
     rows += [logged("01T00:01:00", status="FAILED", source="b")]
     ten, twenty, sixty = (datetime(2026, 1, 1) + timedelta(seconds=seconds) for seconds in (10, 20, 60))
     expected = [("job", "a", twenty, ten, 1, 50), ("job", "b", sixty, None, 1, None)]
@@ -162,7 +182,14 @@ def test_the_usual_share_reaches_back_exactly_168_hours_and_excludes_the_runs_ow
 
 
 def test_a_workflow_run_does_not_cover_a_missed_hour(answer):
-    starts = [(59, "schedule"), (60, "workflow"), (179, "workflow"), (180, "schedule"), (240, "schedule"), (999, "workflow")]
+    starts = [
+        (59, "schedule"),
+        (60, "workflow"),
+        (179, "workflow"),
+        (180, "schedule"),
+        (240, "schedule"),
+        (999, "workflow"),
+    ]
     rows = [run(number, NOON + timedelta(minutes=minute), by) for number, (minute, by) in enumerate(starts)]
     expected = [(NOON + timedelta(hours=1), NOON + timedelta(hours=2), 2, 2)]
     assert_same_rows(answer(quality.missed_ingest_hours, ingest_runs=rows), expected)
