@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm import voronoi
 from tarnhouse.operators.relational import top_k_per_group
+from tarnhouse.operators.skew import HotKeys
 from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
 # The shingles that one task joins, and the most sets that they may belong to.
@@ -33,7 +34,7 @@ _MEMBER = ["node", "clan", "weight"]
 
 
 def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLES) -> DataFrame:
-    """Stored links ``a``, ``b`` between sets that are at least ``percent`` similar, connecting all that such pairs connect.
+    """Stored links ``a``, ``b`` between sets that are ``percent`` similar, enough to connect all such pairs.
 
     Each of the stored ``sets`` has a unique ``node`` number, its ``size``, and as ``shingles`` all that it may share
     with others, in one order for all sets. ``capacity`` is the number of shingles that a task joins.
@@ -49,15 +50,16 @@ def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLE
     leaves, links, working = [], [], []
     for level in count():
         regions, found = _classify(members, capacity)
-        members = members.drop("parent_load").join(regions, "region")
+        large = HotKeys.of(regions, "region", counted_in="sets")
+        members = large.join(members.drop("parent_load"), regions)
         leaves.append(members.where("plan = 'join'").select("region", *_MEMBER))
         if found["dense"]:
-            leaves.append(_tiles(members.where("plan = 'tile'"), capacity))
+            leaves.append(_tiles(members.where("plan = 'tile'"), large, capacity))
         if not found["large"]:
             break
         placed = _place(members.where("plan = 'split'"), sets, percent, capacity, level)
         links.append(placed.where("tie != node").select(F.col("node").alias("a"), F.col("tie").alias("b")))
-        members = _subregions(placed, regions)
+        members = _subregions(placed, regions, large)
         working += [placed, members]
 
     filled = reduce(DataFrame.unionByName, leaves).join(sets, "node").groupBy("region")
@@ -68,15 +70,16 @@ def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLE
 
 
 def _classify(members: DataFrame, capacity: int) -> tuple[DataFrame, dict]:
-    """The regions that hold more than one clan, with their ``load`` and the ``plan`` for each."""
+    """The regions that hold more than one clan, each with its number of ``sets``, its ``load`` and its ``plan``."""
     regions = members.groupBy("region").agg(
+        F.count("*").alias("sets"),
         F.sum("weight").alias("load"),
         F.min("parent_load").alias("parent_load"),
         (F.min("clan") != F.max("clan")).alias("is_open"),
     )
     load, plan = F.col("load"), F.col("plan")
     chosen = F.when(load <= capacity, "join").when(load > _MAX_SHARE_OF_PARENT * F.col("parent_load"), "tile")
-    regions = regions.where("is_open").select("region", "load", chosen.otherwise("split").alias("plan"))
+    regions = regions.where("is_open").select("region", "sets", "load", chosen.otherwise("split").alias("plan"))
     return materialize_measured(regions, "regions", dense=F.count_if(plan == "tile"), large=F.count_if(plan == "split"))
 
 
@@ -95,31 +98,33 @@ def _place(members: DataFrame, sets: DataFrame, percent: int, capacity: int, lev
     return placed
 
 
-def _subregions(placed: DataFrame, regions: DataFrame) -> DataFrame:
+def _subregions(placed: DataFrame, regions: DataFrame, large: HotKeys) -> DataFrame:
     """The members of the next level: every set in its cell, and in the window towards each cell that it may reach."""
     cell, other = F.col("cell"), F.col("other")
     entries = placed.select("region", *_MEMBER, "cell", "window", F.explode("prefix").alias("shingle"))
-    straddling = entries.groupBy("region", "shingle").agg(F.bit_or(_bit(cell)).alias("cells"))
+    straddling = entries.groupBy("region", "shingle").agg(F.bit_or(_bit(cell)).alias("cells"), F.count("*").alias("n"))
     straddling = materialize(straddling.where(F.bit_count("cells") > 1), "straddling")
-    reach = entries.join(straddling, ["region", "shingle"]).groupBy("region", *_MEMBER, "cell")
+    common = HotKeys.of(straddling, "region", "shingle", counted_in="n")
+    reach = common.join(entries, straddling).groupBy("region", *_MEMBER, "cell")
     reach = reach.agg(F.bit_or(F.col("window").bitwiseAND(F.col("cells"))).alias("reach"))
     reached = F.filter(F.sequence(F.lit(0), F.lit(voronoi.MAX_PIVOTS - 1)), lambda one: F.bit_get("reach", one) == 1)
     in_windows = reach.select("region", *_MEMBER, "cell", F.explode(reached).alias("other"))
     in_cells = placed.select("region", *_MEMBER, "cell", cell.alias("other"))
-    members = in_cells.unionByName(in_windows).join(regions, "region")
-    members = materialize(members.select(_pair_region(cell, other), *_MEMBER, F.col("load").alias("parent_load")), "members")
+    members = large.join(in_cells.unionByName(in_windows), regions)
+    members = members.select(_pair_region(cell, other), *_MEMBER, F.col("load").alias("parent_load"))
+    stored = materialize(members, "members")
     release(straddling)
-    return members
+    return stored
 
 
-def _tiles(members: DataFrame, capacity: int) -> DataFrame:
+def _tiles(members: DataFrame, large: HotKeys, capacity: int) -> DataFrame:
     """Cut dense regions into tiles, and make a region of every pair of tiles but those within the largest clan."""
     clans = members.groupBy("region", "clan").agg(F.sum("weight").alias("clan_load"))
     cores = clans.groupBy("region").agg(F.max(F.struct("clan_load", "clan")).alias("core"))
     in_core, core_load = F.col("clan") == F.col("core.clan"), F.col("core.clan_load")
     n_outer, n_core = F.ceil(2 * (F.col("load") - core_load) / capacity), F.ceil(2 * core_load / capacity)
     draw = F.xxhash64("node")
-    tiled = members.join(materialize(cores, "cores"), "region").select(
+    tiled = large.join(members, cores).select(
         "region",
         *_MEMBER,
         F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer)).alias("tile"),

@@ -14,7 +14,7 @@ from tarnhouse.graph.components import connected_components
 from tarnhouse.llm.metric_join import REGION_SHINGLES, spanning_links
 from tarnhouse.llm.shingles import set_profile, shingles_of
 from tarnhouse.llm.texts import document_key, unused_name
-from tarnhouse.operators.skew import broadcast_if_small
+from tarnhouse.operators.skew import HotKeys, broadcast_if_small, with_group_aggregates
 from tarnhouse.runtime.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 SHINGLE_WORDS = 5
@@ -58,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
 
 def _with_leaders(docs: DataFrame, words: int, percent: int, capacity: int) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and set ``size``, with its component's least key (``leader``) and ``component_size``."""
+    """Each row's ``doc_id``, ``key`` and set ``size``, with the ``component_size`` and its least key (``leader``)."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent.")
     texts = docs.select("doc_id", document_key().alias("key"), "text")
@@ -66,21 +66,20 @@ def _with_leaders(docs: DataFrame, words: int, percent: int, capacity: int) -> D
         profiles = texts.select("doc_id", "key", set_profile(words, percent).alias("profile"))
         profiles = profiles.select("doc_id", "key", "profile.*", F.monotonically_increasing_id().alias("node"))
         profiles = materialize(profiles, "profiles")
+        rows = materialize(profiles.select("doc_id", "key", "size", "digest"), "documents")
         nodes = profiles.where("size > 0").groupBy("digest")
         nodes = nodes.agg(F.min(F.struct("key", "node", "max_private")).alias("first"), F.count("*").alias("rows"))
         nodes = materialize(nodes.select("digest", "first.*", "rows"), "nodes")
+        suspects = _suspects(nodes, profiles)
+        release(profiles)
 
-        sets = _shared_shingles(texts, _suspects(nodes, profiles), words, percent)
+        sets = _shared_shingles(texts, suspects, words, percent)
         links = spanning_links(sets, percent, capacity)
-        groups = connected_components(links).select("node", "group")
-        grouped = nodes.join(groups, "node", "left").where(F.col("group").isNotNull() | (F.col("rows") > 1))
-        grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")), "grouped")
-        leaders = grouped.groupBy("group").agg(F.min("key").alias("leader"), F.sum("rows").alias("component_size"))
-        leaders = materialize(grouped.select("digest", "group").join(materialize(leaders, "leaders"), "group"), "leaders")
-        release(nodes, sets, links, grouped)
+        leaders = _leaders(nodes, links)
+        release(nodes, sets, links)
 
-    rows = profiles.select("doc_id", "key", "size", "digest").join(leaders, "digest", "left")
-    return rows.withColumns({"leader": F.coalesce("leader", "key"), "component_size": F.coalesce("component_size", F.lit(1))})
+    led = HotKeys.of(leaders, "digest", counted_in="rows").join(rows, leaders.drop("rows"), "left")
+    return led.withColumn("leader", F.coalesce("leader", "key")).fillna(1, "component_size")
 
 
 def _suspects(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -88,19 +87,32 @@ def _suspects(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
     entries = profiles.select("node", F.explode("head").alias("shingle"))
     holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-    suspects = nodes.join(private, "node", "left").where(F.coalesce("private", F.lit(0)) <= F.col("max_private"))
+    suspects = nodes.join(private, "node", "left").where(F.zeroifnull("private") <= F.col("max_private"))
     suspects, found = materialize_measured(suspects.select("key", "node"), "suspects", rows=F.count("*"))
     return broadcast_if_small(suspects, found["rows"] * _KEY_ROW_BYTES)
 
 
 def _shared_shingles(texts: DataFrame, suspects: DataFrame, words: int, percent: int) -> DataFrame:
-    """Store each suspect's ``size`` and the ``shingles`` that another has too, rarest first, if those are enough for a link."""
+    """Store the suspects that share enough for a link: their ``size``, and those ``shingles``, rarest first."""
     whole = texts.join(suspects, "key").dropDuplicates(["node"]).select("node", shingles_of(words).alias("shingles"))
     whole = materialize(whole, "shingles")
     entries = whole.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = materialize(entries.groupBy("shingle").count().where("count > 1"), "shared")
+    counted = HotKeys.of(shared, "shingle", counted_in="count").join(entries, shared.hint("shuffle_hash"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
-    sets = entries.join(shared.hint("shuffle_hash"), "shingle").repartition("node").groupBy("node", "size").agg(by_rarity)
-    sets = materialize(sets.where(100 * F.size("shingles").cast("long") >= percent * F.col("size").cast("long")), "sets")
+    sets = counted.repartition("node").groupBy("node", "size").agg(by_rarity)
+    is_enough = 100 * F.size("shingles").cast("long") >= percent * F.col("size").cast("long")
+    stored = materialize(sets.where(is_enough), "sets")
     release(whole, shared)
-    return sets
+    return stored
+
+
+def _leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Store each ``digest`` in a component of several rows, with its ``rows``, ``leader`` and ``component_size``."""
+    groups = connected_components(links).select("node", "group")
+    grouped = nodes.join(groups, "node", "left").where(F.col("group").isNotNull() | (F.col("rows") > 1))
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")), "grouped")
+    led = with_group_aggregates(grouped, ["group"], leader=F.min("key"), component_size=F.sum("rows"))
+    stored = materialize(led.select("digest", "rows", "leader", "component_size"), "leaders")
+    release(grouped)
+    return stored

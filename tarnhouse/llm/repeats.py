@@ -23,7 +23,7 @@ from tarnhouse.llm import bwt
 from tarnhouse.llm.arrays import flat_bytes, list_array, offsets_of, owners, row_sums, run_heads
 from tarnhouse.llm.segments import MAX_WINDOW, find_segments, split_segments
 from tarnhouse.llm.texts import chunk_ranges, document_key, text_bytes, unused_name
-from tarnhouse.operators.skew import HotKeys
+from tarnhouse.operators.skew import HotKeys, join_skewed
 from tarnhouse.runtime.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 MIN_BYTES = 200
@@ -79,15 +79,16 @@ def _with_covering_spans(docs: DataFrame, name: str, window: int, segments_per_a
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}.")
     texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
     with short_lived_shuffles(docs.sparkSession):
-        places = _with_shared_anchor(find_segments(texts, window))
+        places, hot = _with_shared_anchor(find_segments(texts, window))
         distinct = places.groupBy(*_SEGMENT).agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "start", "length", "lead")).alias("first")
         )
         segments = materialize(_with_bytes(distinct.select(*_SEGMENT, "copies", "first.*"), texts), "segments")
-        found = materialize(_repeated_in(segments, window, window, segments_per_anchor), "repeats")
+        found = materialize(_repeated_in(segments, window, window, segments_per_anchor).distinct(), "repeats")
         release(segments)
         span = F.struct((F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("stop"))
-        covered = places.join(found, _SEGMENT).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias(name))
+        covered = hot.join(places, found, also_on=["digest"]).select("key", span.alias("span")).repartition("key")
+        covered = covered.distinct().groupBy("key").agg(F.sort_array(F.collect_list("span")).alias(name))
         covered = materialize(covered, "spans")
         release(places, found)
 
@@ -97,13 +98,14 @@ def _with_covering_spans(docs: DataFrame, name: str, window: int, segments_per_a
     return marked.withColumn(name, F.coalesce(name, F.array().cast(_SPANS)))
 
 
-def _with_shared_anchor(places: DataFrame) -> DataFrame:
-    """Store the segments whose anchor occurs more than once."""
+def _with_shared_anchor(places: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Store the segments whose anchor occurs more than once. Also returns the anchors too common for one task."""
     places = materialize(places, "places")
     shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    kept = materialize(HotKeys.of(places, "anchor").join(places, shared.hint("shuffle_hash"), "semi"), "places")
+    hot = HotKeys.of(places, "anchor")
+    kept = materialize(hot.join(places, shared.hint("shuffle_hash"), "semi"), "places")
     release(places)
-    return kept
+    return kept, hot
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -137,12 +139,13 @@ def _repeated_in(segments: DataFrame, window: int, offsets_per_part: int, segmen
         return _search(segments, window)
 
     offsets_per_part = max(1, offsets_per_part // 6)
-    parts = materialize(split_segments(segments.join(crowded, "anchor", "semi"), window, offsets_per_part), "parts")
+    hot = HotKeys.of(segments, "anchor")
+    parts = materialize(split_segments(hot.join(segments, crowded, "semi"), window, offsets_per_part), "parts")
     distinct = parts.groupBy(*_SEGMENT, "lead", "bytes").agg(F.sum("copies").alias("copies"))
     in_parts = _repeated_in(materialize(distinct, "segments"), window, offsets_per_part, segments_per_anchor)
     shifted = [(F.col("shift") + F.col(name)).alias(name) for name in ("begin", "end")]
-    in_crowded = parts.join(in_parts, _SEGMENT).select("parent.*", *shifted)
-    return _search(segments.join(crowded, "anchor", "anti"), window).unionByName(in_crowded)
+    in_crowded = join_skewed(parts.select("parent", "shift", *_SEGMENT), in_parts, _SEGMENT)
+    return _search(hot.join(segments, crowded, "anti"), window).unionByName(in_crowded.select("parent.*", *shifted))
 
 
 def _search(segments: DataFrame, window: int) -> DataFrame:
