@@ -77,7 +77,8 @@ class Scanner:
                 spelling = joined[starts[word] : stops[word]]
                 if spent and spelling in self._ordinary:
                     continue
-                near = slice(max(word - WINDOW_WORDS, first_word[text]), min(word + WINDOW_WORDS + 1, first_word[text + 1]))
+                first, last = first_word[text], first_word[text + 1] - 1
+                near = slice(max(word - WINDOW_WORDS, first), min(word + WINDOW_WORDS, last) + 1)
                 window = {joined[start:stop] for start, stop in zip(starts[near].tolist(), stops[near].tolist())}
                 context = _cue_factor(window) * (IF_QUOTED if self._is_quoted(joined, int(starts[word])) else 1.0)
                 yield Hit(text, spelling, spent, self._weights[term] * PER_EDIT**spent * context)

@@ -41,7 +41,8 @@ def mix_sources(
     rows = join_skewed(rows.select("source", draw.alias("draw"), F.struct("*").alias("document")), rates, ["source"])
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     counted = rows.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
-    copies = counted.withColumn("copy", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
+    copies = counted.withColumn("copy", F.explode(numbers))
     shuffle_key = F.xxhash64("draw", "copy").alias("shuffle_key")
     return copies.select("document.*", "target_share", "rate", "copy", shuffle_key).orderBy("shuffle_key")
 

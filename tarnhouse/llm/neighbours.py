@@ -54,8 +54,8 @@ def build_index(
     rows = usable_vectors(vectors).withColumn("largest", largest).withColumn("octave", octave).drop("largest")
     kinds = rows.groupBy("dimensions", "octave").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     kinds, found = materialize_measured(kinds, "shards", shards=F.sum("shards"))
-    rows = rows.join(kinds, ["dimensions", "octave"])
-    rows = rows.select("dimensions", "octave", F.pmod(F.xxhash64("vec_id"), "shards").alias("shard"), "vec_id", "embedding")
+    rows = rows.join(kinds, ["dimensions", "octave"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
+    rows = rows.select(*_SHARD, "vec_id", "embedding")
     shards = rows.repartition(_tasks_for(vectors, found["shards"] or 1), *_SHARD).groupBy(*_SHARD)
     schema = _INDEX.format(vectors.schema["embedding"].dataType.simpleString())
     return materialize(shards.applyInArrow(lambda shard: _index_shard(shard, degree, width, alpha), schema), "index")

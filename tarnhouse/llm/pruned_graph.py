@@ -32,7 +32,7 @@ class Graph:
     entries: np.ndarray
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
-        """For each query the ``width`` nearest nodes found, nearest first. The search ends when all these are opened."""
+        """For each query the ``width`` nearest nodes found, nearest first, once all of them have been opened."""
         none, searches = len(self.points), np.arange(len(queries))
         seen = np.zeros((len(queries), none + 1), bool)
         seen[:, none] = True
@@ -78,8 +78,10 @@ def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> Gr
     return Graph(points, edges, _with_unreached(edges, order[:_ENTRY_POINTS]))
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    """For each node, up to ``degree`` of its candidates such that no kept one is ``alpha`` times nearer to a later one."""
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
+    """For each node, up to ``degree`` candidates, none of them ``alpha`` times nearer to an earlier one than to it."""
     none = len(points)
     kept = np.full((len(nodes), degree), none, np.int32)
     for first in range(0, len(nodes), SEARCHES_AT_ONCE):

@@ -75,7 +75,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     labels = binary_labels(read_table(spark, data_dir, "labels").select("doc_id", is_good.cast("int").alias("label")))
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:\.html?|/)?$", 1).try_cast("long")
-    outcomes = pages.withColumn("doc_id", shown).join(labels, "doc_id").select("url", (F.col("label") == 1).alias("good"))
+    outcomes = pages.withColumn("doc_id", shown).join(labels, "doc_id").withColumn("good", F.col("label") == 1)
     judged = judge_urls(pages, outcomes, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "reputation", "upper_bound")
 

@@ -29,7 +29,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_segments(texts: DataFrame, window: int) -> DataFrame:
-    """The segments of each ``text`` (bytes): its ``key``, their ``start`` and ``length``, and three facts of their bytes.
+    """For each segment of each ``text``: the text's ``key``, its ``start`` and ``length``, and three more facts.
 
     These are the hash of the ``anchor``, its offset in the segment (``lead``), and a ``digest`` of the whole.
     """
@@ -108,7 +108,7 @@ def _anchor_hashes(block: np.ndarray, window: int) -> np.ndarray:
 
 
 def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
-    """For every ``span`` consecutive hashes, the first that is least in its high bits, with its place as the low bits."""
+    """Of every ``span`` consecutive hashes, the least high bits, followed by the place where they first occur."""
     least = (hashes >> np.uint64(32 + _PLACE_BITS)).astype(np.uint32) << _PLACE_BITS
     least |= np.arange(len(hashes), dtype=np.uint32)
     covered = 1

@@ -13,12 +13,10 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from tarnhouse.llm.texts import PerWorker, chunk_ranges, text_bytes
 from tarnhouse.llm.tokenizing import BYTES_AT_ONCE, TOKEN, Encoder, shared_encoder
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.scratch import materialize, release
+from tarnhouse.runtime.task_files import locate
 
 MAGIC = b"TOKDAC01"
 
@@ -74,14 +73,14 @@ class TokenFiles:
         return self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
 
     def documents(self) -> DataFrame:
-        """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (little-endian, 32 bits each)."""
+        """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (32-bit, little-endian)."""
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         files = self.manifest().select("file", "start").repartition(tasks, "file")
         read = partial(_read_documents, folder=self._codes_path)
         return files.mapInArrow(read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``token`` at each ``position`` of the stream, without decoding any other. Positions outside give no row."""
+        """The ``token`` at each ``position`` that lies within the stream, without decoding any other."""
         position, end = F.col("position"), F.col("start") + F.col("n_tokens")
         stretches = F.sequence(F.floor(F.col("start") / _STRETCH), F.floor((end - 1) / _STRETCH))
         files = self.manifest().withColumn("stretch", F.explode(stretches))
@@ -110,7 +109,7 @@ class TokenFile:
     @classmethod
     def open(cls, uri: str) -> "TokenFile":
         """Map a file on a mounted disk into memory, or fetch one from a remote store."""
-        store, path = _locate(uri)
+        store, path = locate(uri)
         with store.open_input_file(path) as file:
             words = np.frombuffer(file.read_buffer(), WORD)
         if words[:1].tobytes() != MAGIC:
@@ -121,17 +120,11 @@ class TokenFile:
         return cls(doc_ids, offsets.view("<i8"), Codes(codes))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(uri).scheme in ("", "file"):
-        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri)
-
-
 def _write_files(
     batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], folder: str, text_per_file: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents under names that no other attempt picks, and describe each file."""
-    store, path = _locate(folder)
+    store, path = locate(folder)
     store.create_dir(path)
     start = 0
     for batch in batches:
@@ -142,10 +135,8 @@ def _write_files(
                 file.write(MAGIC)
                 file.write(np.concatenate([[len(offsets) - 1, len(named)], named.to_numpy(), offsets]).astype("<i8"))
                 file.write(addressable_codes.encode(tokens))
-            first, last = (pa.array([extreme], pa.int64()) for extreme in pc.min_max(named).values())
-            yield pa.record_batch(
-                {"file": [name], "start": [start], "n_tokens": [len(tokens)], "first_doc_id": first, "last_doc_id": last}
-            )
+            span = {"first_doc_id": pa.array([pc.min(named)]), "last_doc_id": pa.array([pc.max(named)])}
+            yield pa.record_batch({"file": [name], "start": [start], "n_tokens": [len(tokens)], **span})
             start += len(tokens)
 
 
@@ -154,8 +145,8 @@ def _read_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[
         for entry in batch.to_pylist():
             file = TokenFile.open(posixpath.join(folder, entry["file"]))
             ids = binary_array(file.codes.all(), file.offsets * TOKEN.itemsize).cast(pa.binary())
-            starts = entry["start"] + file.offsets[:-1]
-            yield pa.record_batch({"doc_id": file.doc_ids, "start": starts, "n_tokens": np.diff(file.offsets), "ids": ids})
+            starts, lengths = entry["start"] + file.offsets[:-1], np.diff(file.offsets)
+            yield pa.record_batch({"doc_id": file.doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

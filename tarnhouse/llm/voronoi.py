@@ -12,7 +12,9 @@ from tarnhouse.llm.shingles import min_overlap
 # A set of cells is a bit mask in a signed 64-bit number.
 MAX_PIVOTS = 63
 
-PLACED = "region BIGINT, node BIGINT, clan BIGINT, weight INT, cell INT, window BIGINT, prefix ARRAY<BIGINT>, tie BIGINT"
+PLACED = """
+    region BIGINT, node BIGINT, clan BIGINT, weight INT, cell INT, window BIGINT, prefix ARRAY<BIGINT>, tie BIGINT
+"""
 
 _ROUNDING = 1e-9
 

@@ -6,7 +6,8 @@ import corpus_pipeline
 from tarnhouse.llm.queries import read_table
 from tarnhouse.runtime.scratch import materialize
 from tests.llm import brute
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
+from tests.support import readme_example
 
 
 def test_every_stage_takes_effect(spark, sample_dir, sample_labels):
@@ -39,3 +40,10 @@ def test_odd_and_empty_tables_run_through(spark, tmp_path):
         rows.write.parquet(str(tmp_path / name / "documents.parquet"))
         rows.selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / name / "labels.parquet"))
         assert corpus_pipeline.run(spark, str(tmp_path / name)).isEmpty() == (name == "empty")
+
+
+def test_the_readme_example_runs(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(20)])
+    docs.selectExpr("*", "'web' AS source").write.parquet(str(tmp_path / "documents.parquet"))
+    exec(readme_example("Preparing training text").replace("/data/corpus", str(tmp_path)), {"spark": spark})
+    assert not spark.read.parquet(str(tmp_path / "sequences")).isEmpty()

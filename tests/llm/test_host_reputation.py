@@ -1,6 +1,7 @@
 """URL parsing, rules, and how reputation passes down from suffixes and domains. All addresses are made up."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_parsing_and_the_longest_rule(spark):
 
 def test_a_host_inherits_its_domains_reputation_until_it_has_its_own(spark):
     counts = {f"{name}.fine{n}.com": (19, 20) for n in range(8) for name in "ab"}
-    counts |= {f"{name}.spam.co.uk": (1, 40) for name in "abcdefgh"} | {"www.shop.co.uk": (40, 40)}
+    counts |= {f"{name}.spam.co.uk": (1, 40) for name in ascii_lowercase} | {"www.shop.co.uk": (40, 40)}
     counts |= {"unlucky.fine1.com": (0, 1), "hacked.fine2.com": (2, 100), "honest.spam.co.uk": (60, 60)}
     verdicts = {
         "new.spam.co.uk": "block",

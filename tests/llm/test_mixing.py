@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ def _quantile(probability: float, mean: float) -> int:
 
 def _skewed(spark):
     source = F.when(F.col("id") < 9000, "web").when(F.col("id") < 10_000, "books")
-    return spark.range(10_040).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), source.alias("source"))
+    return spark.range(10_040).withColumns({"doc_id": F.col("id"), "text": F.lit("0123456789"), "source": source})
 
 
 def test_the_quantile_matches_the_summed_distribution(spark):
-    cases = [(p, mean) for p in (1e-9, 0.01, 0.37, 0.5, 0.99, 1 - 1e-8) for mean in (0.0, 0.001, 1.0, 7.5, 120.0, 5000.0)]
+    cases = list(product((1e-9, 0.01, 0.37, 0.5, 0.99, 1 - 1e-8), (0.0, 0.001, 1.0, 7.5, 120.0, 5000.0)))
     rows = literal_rows(spark, cases, "p DOUBLE, mean DOUBLE")
     found = rows.select("*", poisson_quantile(F.col("p"), F.col("mean")))
     assert_same_rows(found, [(*case, _quantile(*case)) for case in cases])
@@ -60,7 +60,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
 def test_odd_rows_and_no_rows(spark):
     docs = documents(spark, odd_rows(), "source", "draw", "copies", "rate")
     mixed = mix_sources(docs, epochs=30)
-    assert mixed.columns == ["doc_id", "text", "source", "draw", "copies", "target_share", "rate", "copy", "shuffle_key"]
+    assert mixed.columns == [*docs.columns[:-1], "target_share", "rate", "copy", "shuffle_key"]
     assert set(mixed.select("doc_id", "text", "draw", "rate").distinct().collect()) == {
         (*row, "extra", 30.0) for row in odd_rows()
     }

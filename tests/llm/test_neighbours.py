@@ -34,7 +34,8 @@ def _recall(found, vectors: dict, asked: list[int], k: int = 20) -> float:
 
 def test_pruning_keeps_one_edge_per_direction_and_alpha_keeps_long_ones():
     points = np.float32([[0, 0], [1, 0], [1.5, 0], [0, 2], [20, 0]])
-    kept = [robust_prune(points, np.array([0]), np.array([[4, 3, 2, 1, 5]]), 3, alpha)[0].tolist() for alpha in (1, 1.2)]
+    candidates = np.array([[4, 3, 2, 1, 5]])
+    kept = [robust_prune(points, np.array([0]), candidates, 3, alpha)[0].tolist() for alpha in (1, 1.2)]
     assert kept == [[1, 3, 5], [1, 3, 4]]
 
 

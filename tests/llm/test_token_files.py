@@ -80,8 +80,9 @@ def test_odd_rows_make_one_stream_with_random_access(spark, tmp_path):
 
     stored = sorted(files.documents().collect(), key=lambda row: row.start)
     ids = [np.frombuffer(row.ids, TOKEN).tolist() for row in stored]
-    assert_same_rows(zip((row.doc_id for row in stored), ids, strict=True), [(doc_id, _ids(text)) for doc_id, text in rows])
-    assert [row.doc_id for row in stored] == [*sorted(row[0] for row in rows if row[0] is not None), None, None, None]
+    doc_ids = [row.doc_id for row in stored]
+    assert_same_rows(zip(doc_ids, ids, strict=True), [(doc_id, _ids(text)) for doc_id, text in rows])
+    assert doc_ids == [*sorted(row[0] for row in rows if row[0] is not None), None, None, None]
     assert [row.start for row in stored] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
 
     stream = [token for part in ids for token in part]

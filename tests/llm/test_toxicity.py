@@ -26,7 +26,8 @@ from tests.llm.corpora import documents, labels, odd_rows, prose
 )
 def test_the_automaton_finds_the_nearest_term(terms, words, max_edits):
     offsets = offsets_of(np.array([len(word) for word in words]))
-    found = FuzzyLexicon(terms, max_edits, min_fuzzy_length=3).match(code_points("".join(words)), offsets[:-1], offsets[1:])
+    lexicon = FuzzyLexicon(terms, max_edits, min_fuzzy_length=3)
+    found = lexicon.match(code_points("".join(words)), offsets[:-1], offsets[1:])
     expected = []
     for number, word in enumerate(words):
         distances = [(brute.edit_distance(word, term), place) for place, term in enumerate(terms)]
