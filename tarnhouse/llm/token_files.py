@@ -1,16 +1,18 @@
 """A tokenized corpus as a folder of directly addressable files.
 
-``codes/*.dac`` hold the ids of consecutive documents. A file consists of little-endian 64-bit words: a
-magic number; the number of documents, and of those that have an id; these ids; the offset of each
-document's first token, and the total; then the tokens as in :mod:`tarnhouse.llm.addressable_codes`.
+``codes/*.dac`` hold the ids of consecutive documents, in sections of a few megabytes. A section consists of
+little-endian 64-bit words: a magic number; the number of documents, and of those that have an id; these ids;
+the offset of each document's first token, and the total; then the tokens as in
+:mod:`tarnhouse.llm.addressable_codes`.
 
-``manifest/`` is a Parquet table of the files, with the ``start`` of each in the whole stream of tokens. It is
+``manifest/`` is a Parquet table of the sections, with the ``start`` of each in the whole stream of tokens. It is
 written last and names only the files of tasks that succeeded, so what a lost executor left is never read.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,18 +25,22 @@ from pyspark.sql import functions as F
 from tarnhouse.llm import addressable_codes
 from tarnhouse.llm.addressable_codes import WORD, Codes
 from tarnhouse.llm.arrays import binary_array
-from tarnhouse.llm.texts import PerWorker, chunk_ranges, text_bytes
-from tarnhouse.llm.tokenizing import BYTES_AT_ONCE, TOKEN, Encoder, shared_encoder
+from tarnhouse.llm.texts import CHUNK_BYTES, PerWorker, chunk_ranges, text_bytes
+from tarnhouse.llm.tokenizing import TOKEN, Encoder, shared_encoder
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.scratch import materialize, release
 from tarnhouse.runtime.task_files import locate
 
 MAGIC = b"TOKDAC01"
 
-# Positions are matched to files through stretches of the stream that are about as long as a file.
-_STRETCH = 2**21
+# Positions are matched to sections through stretches of the stream that are about as long as one.
+_STRETCH = 2**20
 
-_MANIFEST = "file STRING, start BIGINT, n_tokens BIGINT, first_doc_id BIGINT, last_doc_id BIGINT"
+_SECTION = ["file", "byte_offset", "n_bytes", "start"]
+_MANIFEST = """
+    file STRING, byte_offset BIGINT, n_bytes BIGINT, start BIGINT, n_tokens BIGINT,
+    first_doc_id BIGINT, last_doc_id BIGINT
+"""
 
 
 @dataclass(frozen=True)
@@ -44,30 +50,30 @@ class TokenFiles:
     spark: SparkSession
     folder: str
 
-    def write(self, docs: DataFrame, tokenizer: str, end_id: int = 0, text_per_file: int = BYTES_AT_ONCE) -> None:
+    def write(self, docs: DataFrame, tokenizer: str, end_id: int = 0, text_per_section: int = CHUNK_BYTES) -> None:
         """Encode every ``text`` with the vocabulary file ``tokenizer``, and store the ids by ascending ``doc_id``.
 
-        Each document ends with ``end_id``, which is all that a null or empty text gives. A file holds whole
-        documents, up to about ``text_per_file`` bytes of text. Rows that share an id are all written, ordered
-        by a hash of their text, and null ids come last. Other columns are ignored. An empty table gives an
-        empty manifest. A folder that already has a manifest is refused.
+        Each document ends with ``end_id``, which is all that a null or empty text gives. Each task writes one file,
+        and a section never splits a document. Rows that share an id are all written, ordered by a hash of their
+        text, and null ids come last. Other columns are ignored. An empty table gives an empty manifest. A folder
+        that already has a manifest is refused.
         """
         if filesystem.has_data_files(self.spark, self._manifest_path):
             raise FileExistsError(self._manifest_path)
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), F.hash("text").alias("variant"))
         order = [F.col("doc_id").asc_nulls_last(), "variant"]
         encoder = shared_encoder(self.spark, tokenizer, end_id)
-        write = partial(_write_files, encoder=encoder, folder=self._codes_path, text_per_file=text_per_file)
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        files = materialize(ordered.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id()), "files")
+        write = partial(_write_file, encoder=encoder, folder=self._codes_path, text_per_section=text_per_section)
+        written = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _MANIFEST)
+        sections = materialize(written.withColumn("part", F.spark_partition_id()), "sections")
 
         # This window sees one row per task.
         earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-        parts = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-        manifest = files.join(parts, "part").withColumn("start", F.col("start") + F.col("before"))
+        parts = sections.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+        parts = parts.select("part", F.zeroifnull(F.sum("size").over(earlier)).alias("before"))
+        manifest = sections.join(parts, "part").withColumn("start", F.col("start") + F.col("before"))
         manifest.drop("part", "before").write.parquet(self._manifest_path, mode="append")
-        release(files)
+        release(sections)
 
     def manifest(self) -> DataFrame:
         return self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
@@ -75,18 +81,18 @@ class TokenFiles:
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (32-bit, little-endian)."""
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        files = self.manifest().select("file", "start").repartition(tasks, "file")
+        sections = self.manifest().select(*_SECTION).repartition(tasks, "start")
         read = partial(_read_documents, folder=self._codes_path)
-        return files.mapInArrow(read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
+        return sections.mapInArrow(read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token`` at each ``position`` that lies within the stream, without decoding any other."""
         position, end = F.col("position"), F.col("start") + F.col("n_tokens")
         stretches = F.sequence(F.floor(F.col("start") / _STRETCH), F.floor((end - 1) / _STRETCH))
-        files = self.manifest().withColumn("stretch", F.explode(stretches))
+        sections = self.manifest().withColumn("stretch", F.explode(stretches))
         wanted = positions.select(position.cast("long"), F.floor(position / _STRETCH).alias("stretch"))
-        placed = wanted.join(files, "stretch").where((position >= F.col("start")) & (position < end))
-        placed = placed.select("file", "start", "position").sortWithinPartitions("file")
+        placed = wanted.join(sections, "stretch").where((position >= F.col("start")) & (position < end))
+        placed = placed.select(*_SECTION, "position").sortWithinPartitions("start")
         return placed.mapInArrow(partial(_look_up, folder=self._codes_path), "position BIGINT, token BIGINT")
 
     @property
@@ -99,60 +105,70 @@ class TokenFiles:
 
 
 @dataclass(frozen=True)
-class TokenFile:
-    """One opened file, as a training loader would use it: document i has the ``codes`` from ``offsets[i]`` on."""
+class Section:
+    """An opened section, as a training loader would use it: document i has the ``codes`` from ``offsets[i]`` on."""
 
     doc_ids: pa.Array
     offsets: np.ndarray
     codes: Codes
 
     @classmethod
-    def open(cls, uri: str) -> "TokenFile":
-        """Map a file on a mounted disk into memory, or fetch one from a remote store."""
-        store, path = locate(uri)
+    def open(cls, folder: str, entry: dict) -> "Section":
+        """Map the section that a manifest ``entry`` names into memory, or fetch it alone from a remote store."""
+        store, path = locate(posixpath.join(folder, entry["file"]))
         with store.open_input_file(path) as file:
-            words = np.frombuffer(file.read_buffer(), WORD)
+            file.seek(entry["byte_offset"])
+            words = np.frombuffer(file.read_buffer(entry["n_bytes"]), WORD)
         if words[:1].tobytes() != MAGIC:
-            raise ValueError(f"{uri} is not a token file.")
+            raise ValueError(f"{path} has no section of tokens at byte {entry['byte_offset']}.")
         n_documents, n_named = words[1:3].tolist()
         named, offsets, codes = np.split(words[3:], [n_named, n_named + n_documents + 1])
         doc_ids = pa.concat_arrays([pa.array(named.view("<i8")), pa.nulls(n_documents - n_named, pa.int64())])
         return cls(doc_ids, offsets.view("<i8"), Codes(codes))
 
 
-def _write_files(
-    batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], folder: str, text_per_file: int
+def _write_file(
+    batches: Iterable[pa.RecordBatch], encoder: PerWorker[Encoder], folder: str, text_per_section: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write one task's documents under names that no other attempt picks, and describe each file."""
+    """Write one task's documents under a name that no other attempt picks, and describe each section."""
     store, path = locate(folder)
-    store.create_dir(path)
-    start = 0
-    for batch in batches:
-        for rows in chunk_ranges(batch["text"], text_per_file):
-            tokens, offsets = encoder.get().encode(batch["text"][rows])
-            named, name = batch["doc_id"][rows].drop_null(), f"{uuid.uuid4().hex}.dac"
-            with store.open_output_stream(posixpath.join(path, name)) as file:
-                file.write(MAGIC)
-                file.write(np.concatenate([[len(offsets) - 1, len(named)], named.to_numpy(), offsets]).astype("<i8"))
-                file.write(addressable_codes.encode(tokens))
-            span = {"first_doc_id": pa.array([pc.min(named)]), "last_doc_id": pa.array([pc.max(named)])}
-            yield pa.record_batch({"file": [name], "start": [start], "n_tokens": [len(tokens)], **span})
+    name, file, start = f"{uuid.uuid4().hex}.dac", None, 0
+    with ExitStack() as closing:
+        for docs in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], text_per_section)):
+            if file is None:
+                store.create_dir(path)
+                file = closing.enter_context(store.open_output_stream(posixpath.join(path, name)))
+            tokens, offsets = encoder.get().encode(docs["text"])
+            named, byte_offset = docs["doc_id"].drop_null(), file.tell()
+            file.write(MAGIC)
+            file.write(np.concatenate([[len(docs), len(named)], named.to_numpy(), offsets]).astype("<i8"))
+            file.write(addressable_codes.encode(tokens))
+            yield pa.record_batch(
+                {
+                    "file": [name],
+                    "byte_offset": [byte_offset],
+                    "n_bytes": [file.tell() - byte_offset],
+                    "start": [start],
+                    "n_tokens": [len(tokens)],
+                    "first_doc_id": pa.array([pc.min(named)]),
+                    "last_doc_id": pa.array([pc.max(named)]),
+                }
+            )
             start += len(tokens)
 
 
 def _read_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entry in batch.to_pylist():
-            file = TokenFile.open(posixpath.join(folder, entry["file"]))
-            ids = binary_array(file.codes.all(), file.offsets * TOKEN.itemsize).cast(pa.binary())
-            starts, lengths = entry["start"] + file.offsets[:-1], np.diff(file.offsets)
-            yield pa.record_batch({"doc_id": file.doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
+            section = Section.open(folder, entry)
+            ids = binary_array(section.codes.all(), section.offsets * TOKEN.itemsize).cast(pa.binary())
+            starts, lengths = entry["start"] + section.offsets[:-1], np.diff(section.offsets)
+            yield pa.record_batch({"doc_id": section.doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_file = pa.table(batch).group_by(["file", "start"]).aggregate([("position", "list")])
-        for name, start, positions in zip(by_file["file"], by_file["start"], by_file["position_list"], strict=True):
-            codes = TokenFile.open(posixpath.join(folder, name.as_py())).codes
-            tokens = codes.at(positions.values.to_numpy() - start.as_py())
-            yield pa.record_batch({"position": positions.values, "token": tokens.astype(np.int64)})
+        for entry in pa.table(batch).group_by(_SECTION).aggregate([("position", "list")]).to_pylist():
+            positions = np.array(entry["position_list"])
+            tokens = Section.open(folder, entry).codes.at(positions - entry["start"])
+            yield pa.record_batch({"position": positions, "token": tokens.astype(np.int64)})
