@@ -8,8 +8,8 @@ until they are small, and are then joined exactly (:mod:`tarnhouse.llm.voronoi`)
 Unrelated texts are all at a distance of almost 1, so the triangle inequality alone would put nearly every set
 into every window. A set is therefore only replicated towards cells that also hold one of its prefix shingles.
 
-Sets that are known to be connected form a clan, and are not compared with each other again. The result thus
-connects the same sets as all similar pairs would, but stays linear in the size of a group of near copies.
+Where only groups are wanted, sets that are known to be connected form a clan and are not compared with each
+other again. The links then connect the same sets as all pairs would, but stay linear in a group of near copies.
 """
 
 from functools import reduce
@@ -39,6 +39,15 @@ def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLE
     Each of the stored ``sets`` has a unique ``node`` number, its ``size``, and as ``shingles`` all that it may share
     with others, in one order for all sets. ``capacity`` is the number of shingles that a task joins.
     """
+    return _join(sets, percent, capacity, spanning=True)
+
+
+def all_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLES) -> DataFrame:
+    """Like :func:`spanning_links`, but every similar pair once, with ``a`` < ``b`` and its ``similarity``."""
+    return _join(sets, percent, capacity, spanning=False)
+
+
+def _join(sets: DataFrame, percent: int, capacity: int, spanning: bool) -> DataFrame:
     weight = F.least(F.greatest(F.size("shingles"), F.lit(capacity // REGION_SETS)), F.lit(max(1, capacity // 4)))
     members = sets.select(
         F.lit(0).cast("long").alias("region"),
@@ -47,7 +56,7 @@ def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLE
         weight.alias("weight"),
         F.lit(None).cast("long").alias("parent_load"),
     )
-    leaves, links, working = [], [], []
+    leaves, ties, working = [], [], []
     for level in count():
         regions, found = _classify(members, capacity)
         large = HotKeys.of(regions, "region", counted_in="sets")
@@ -58,13 +67,14 @@ def spanning_links(sets: DataFrame, percent: int, capacity: int = REGION_SHINGLE
         if not found["large"]:
             break
         placed = _place(members.where("plan = 'split'"), sets, percent, capacity, level)
-        links.append(placed.where("tie != node").select(F.col("node").alias("a"), F.col("tie").alias("b")))
-        members = _subregions(placed, regions, large)
+        ties.append(placed.where("tie != node").select("node", "tie"))
+        members = _subregions(placed if spanning else placed.withColumn("clan", F.col("node")), regions, large)
         working += [placed, members]
 
     filled = reduce(DataFrame.unionByName, leaves).join(sets, "node").groupBy("region")
-    links.append(filled.applyInArrow(lambda region: voronoi.join_region(region, percent), "a BIGINT, b BIGINT"))
-    stored = materialize(reduce(DataFrame.unionByName, links), "links")
+    links = filled.applyInArrow(lambda region: voronoi.join_region(region, percent, spanning), voronoi.LINKS)
+    links = reduce(DataFrame.union, ties, links.select("a", "b")) if spanning else links.distinct()
+    stored = materialize(links, "links")
     release(*working)
     return stored
 

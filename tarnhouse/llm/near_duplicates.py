@@ -7,14 +7,14 @@ the shingles of the rest are counted, to drop those that only one has and to put
 The result is exact, except that shingles are compared by their 64-bit hashes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import connected_components
-from tarnhouse.llm.metric_join import REGION_SHINGLES, spanning_links
+from tarnhouse.llm.metric_join import REGION_SHINGLES, all_links, spanning_links
 from tarnhouse.llm.shingles import set_profile, shingles_of
 from tarnhouse.llm.texts import document_key, unused_name
-from tarnhouse.operators.skew import HotKeys, broadcast_if_small, with_group_aggregates
+from tarnhouse.operators.skew import HotKeys, broadcast_if_small, join_skewed, with_group_aggregates
 from tarnhouse.runtime.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ def near_duplicate_groups(
     whether its id is null or repeated; a component without any id has a null name. Other columns are ignored.
     """
     grouped = _with_leaders(docs, words, percent, capacity)
-    component_id = F.when(~F.col("leader.unnamed"), F.col("leader.number")).alias("component_id")
+    component_id = _id_in(F.col("leader")).alias("component_id")
     return grouped.select("doc_id", F.col("size").cast("long").alias("n_shingles"), component_id, "component_size")
 
 
@@ -57,31 +57,57 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     return kept.drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, capacity: int = REGION_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """All links of :func:`near_duplicate_groups` between different sets, and which documents have each set.
+
+    A set is represented by its least id. The links have ``doc_a``, ``doc_b`` and their ``similarity``, and the second
+    result has the ``representative`` of each ``doc_id`` with words. A group of n near copies has up to n² / 2 links.
+    """
+    with short_lived_shuffles(docs.sparkSession):
+        rows, nodes, sets = _prepare(docs, words, percent)
+        links = all_links(sets, percent, capacity)
+        release(sets)
+    for end in ("a", "b"):
+        links = join_skewed(links, nodes.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}")), [end])
+    ends = _id_in(F.least("key_a", "key_b")).alias("doc_a"), _id_in(F.greatest("key_a", "key_b")).alias("doc_b")
+    members = HotKeys.of(nodes, "digest", counted_in="rows").join(rows.drop("key"), nodes)
+    return links.select(*ends, "similarity"), members.select("doc_id", _id_in(F.col("key")).alias("representative"))
+
+
+def _id_in(key: Column) -> Column:
+    return F.when(~key["unnamed"], key["number"])
+
+
 def _with_leaders(docs: DataFrame, words: int, percent: int, capacity: int) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and set ``size``, with the ``component_size`` and its least key (``leader``)."""
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent.")
-    texts = docs.select("doc_id", document_key().alias("key"), "text")
     with short_lived_shuffles(docs.sparkSession):
-        profiles = texts.select("doc_id", "key", set_profile(words, percent).alias("profile"))
-        profiles = profiles.select("doc_id", "key", "profile.*", F.monotonically_increasing_id().alias("node"))
-        profiles = materialize(profiles, "profiles")
-        rows = materialize(profiles.select("doc_id", "key", "size", "digest"), "documents")
-        nodes = profiles.where("size > 0").groupBy("digest")
-        nodes = nodes.agg(F.min(F.struct("key", "node", "max_private")).alias("first"), F.count("*").alias("rows"))
-        nodes = materialize(nodes.select("digest", "first.*", "rows"), "nodes")
-        suspects = _suspects(nodes, profiles)
-        release(profiles)
-
-        sets = _shared_shingles(texts, suspects, words, percent)
+        rows, nodes, sets = _prepare(docs, words, percent)
         links = spanning_links(sets, percent, capacity)
         leaders = _leaders(nodes, links)
         release(nodes, sets, links)
-
     led = HotKeys.of(leaders, "digest", counted_in="rows").join(rows, leaders.drop("rows"), "left")
     return led.withColumn("leader", F.coalesce("leader", "key")).fillna(1, "component_size")
 
 
+def _prepare(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the ``digest`` of each row's set, a ``node`` for each digest, and the sets that have to be joined."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent.")
+    texts = docs.select("doc_id", document_key().alias("key"), "text")
+    profiles = texts.select("doc_id", "key", set_profile(words, percent).alias("profile"))
+    profiles = profiles.select("doc_id", "key", "profile.*", F.monotonically_increasing_id().alias("node"))
+    profiles = materialize(profiles, "profiles")
+    rows = materialize(profiles.select("doc_id", "key", "size", "digest"), "documents")
+    nodes = profiles.where("size > 0").groupBy("digest")
+    nodes = nodes.agg(F.min(F.struct("key", "node", "max_private")).alias("first"), F.count("*").alias("rows"))
+    nodes = materialize(nodes.select("digest", "first.*", "rows"), "nodes")
+    suspects = _suspects(nodes, profiles)
+    release(profiles)
+    return rows, nodes, _shared_shingles(texts, suspects, words, percent)
+
+
 def _suspects(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
     """The ``key`` and ``node`` of the sets whose heads leave open that another set is similar."""
     entries = profiles.select("node", F.explode("head").alias("shingle"))

@@ -15,6 +15,7 @@ MAX_PIVOTS = 63
 PLACED = """
     region BIGINT, node BIGINT, clan BIGINT, weight INT, cell INT, window BIGINT, prefix ARRAY<BIGINT>, tie BIGINT
 """
+LINKS = "a BIGINT, b BIGINT, similarity DOUBLE"
 
 _ROUNDING = 1e-9
 
@@ -94,11 +95,11 @@ def place(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def join_region(members: pa.Table, percent: int) -> pa.Table:
-    """Links ``a``, ``b`` between similar members, enough to connect all that the region's similar pairs connect.
+def join_region(members: pa.Table, percent: int, spanning: bool) -> pa.Table:
+    """The similar pairs of members from different clans, as nodes ``a`` < ``b`` with their ``similarity``.
 
-    A pair is compared if its prefixes meet and it is not connected yet, by a clan or by earlier links. Sets with
-    few shingles of their own go first, since they are the centres of groups and connect the most.
+    A pair is compared if its prefixes meet. If only ``spanning`` links are wanted, each one found unites two clans.
+    Sets with few shingles of their own go first, since they are the centres of groups and connect the most.
     """
     shingles, offsets = flat_lists(members["shingles"])
     encoded = pa.array(shingles).dictionary_encode()
@@ -110,7 +111,7 @@ def join_region(members: pa.Table, percent: int) -> pa.Table:
 
     _, group = np.unique(members["clan"].to_numpy(), return_inverse=True)
     waiting, in_set = np.ones(len(members), bool), np.zeros(len(encoded.dictionary), bool)
-    ones, others = [], []
+    nodes, links = members["node"].to_numpy(), []
     for one in np.argsort(sets.sizes - lengths, kind="stable").tolist():
         waiting[one] = False
         met = np.zeros(len(members), bool)
@@ -121,10 +122,13 @@ def join_region(members: pa.Table, percent: int) -> pa.Table:
         in_set[sets[one]] = True
         shared = row_sums(in_set[sets.shingles[spread(offsets[near], lengths[near])]], offsets_of(lengths[near]))
         in_set[sets[one]] = False
-        similar = near[100 * shared >= percent * (sets.sizes[one] + sets.sizes[near] - shared)]
-        joined, first = np.unique(group[similar], return_index=True)
-        group[np.isin(group, joined)] = group[one]
-        ones += [one] * len(first)
-        others += similar[first].tolist()
-    nodes = members["node"].to_numpy()
-    return pa.table({"a": nodes[np.array(ones, int)], "b": nodes[np.array(others, int)]})
+        union = sets.sizes[one] + sets.sizes[near] - shared
+        similar = np.flatnonzero(100 * shared >= percent * union)
+        if spanning:
+            joined, first = np.unique(group[near[similar]], return_index=True)
+            group[np.isin(group, joined)] = group[one]
+            similar = similar[first]
+        others = nodes[near[similar]]
+        links.append((np.minimum(nodes[one], others), np.maximum(nodes[one], others), (shared / union)[similar]))
+    columns = zip((nodes[:0], nodes[:0], np.empty(0)), *links, strict=True)
+    return pa.table(list(map(np.concatenate, columns)), ["a", "b", "similarity"])

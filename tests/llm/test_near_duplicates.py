@@ -1,10 +1,12 @@
 """The metric-space join against a comparison of all pairs."""
 
+from itertools import combinations
+
 import pytest
 
 from tarnhouse.llm import queries
 from tarnhouse.llm.metric_join import spanning_links
-from tarnhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tarnhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tarnhouse.runtime.literals import literal_rows
 from tests.llm import brute
 from tests.llm.corpora import documents, edited, odd_rows, prose
@@ -41,6 +43,15 @@ def test_small_regions_recurse_and_tile_without_losing_a_link(spark, percent):
     assert_same_rows(found, brute.near_duplicate_groups(rows, percent=percent))
 
 
+def test_the_join_gives_every_similar_pair_once(spark):
+    rows = [(n, edited(prose(min(n // 4, 12), 150), n, 1 + n % 3)) for n in range(90)]
+    sets = [brute.shingle_set(text) for _, text in rows]
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(90), 2)]
+    links, members = similar_pairs(documents(spark, [*rows, (90, rows[7][1]), (91, None)]), capacity=3000)
+    assert_same_rows(links, [pair for pair in pairs if pair[2] >= 0.8])
+    assert_same_rows(members, [*((n, n) for n in range(90)), (90, 7)])
+
+
 def test_a_large_group_of_near_copies_gives_about_one_link_each(spark):
     rows = [(node, 51, list(range(50))) for node in range(3000)]
     sets = literal_rows(spark, rows, "node BIGINT, size INT, shingles ARRAY<BIGINT>")

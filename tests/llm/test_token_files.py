@@ -75,7 +75,8 @@ def test_the_sample_is_read_back_in_order(spark, sample_dir, sample_docs):
 def test_odd_rows_make_one_stream_with_random_access(spark, tmp_path):
     rows = odd_rows() + [(n, prose(n, n)) for n in range(100)]
     files = TokenFiles(spark, str(tmp_path / "with space"))
-    files.write(documents(spark, rows, "start", "variant"), tokenizer_file(queries.FILE_TOKENIZER), text_per_section=2000)
+    docs = documents(spark, rows, "start", "variant")
+    files.write(docs, tokenizer_file(queries.FILE_TOKENIZER), text_per_section=2000)
     (tmp_path / "with space" / "codes" / "left-by-a-lost-task.dac").write_bytes(b"half a file")
 
     stored = sorted(files.documents().collect(), key=lambda row: row.start)
