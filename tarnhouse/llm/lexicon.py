@@ -13,6 +13,8 @@ import numpy as np
 # A trie node, the edits spent, and the letter that is still owed if two letters are being swapped (else 0).
 _Position = tuple[int, int, int]
 
+ANY_ENDING = "*"
+
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
 
@@ -20,12 +22,13 @@ class FuzzyLexicon:
     """Finds, for each word, the term that the fewest edits lead to; of several, the first.
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. Terms shorter than ``min_fuzzy_length``
-    only match exactly, since too many words lie near them.
+    only match exactly, since too many words lie near them. A term that ends in ``*`` is a stem: spelt exactly and
+    followed by any ending, it matches with one edit.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1, min_fuzzy_length: int = 5) -> None:
         self._max_edits = max_edits
-        self._allowed = [max_edits if len(term) >= min_fuzzy_length else 0 for term in terms]
+        self._allowed = [max_edits * (len(term) >= min_fuzzy_length or term.endswith(ANY_ENDING)) for term in terms]
         # Letters are numbered from 1. Every character that no term has is letter 0.
         alphabet = sorted({ord(character) for term in terms for character in term})
         self._letter_of = np.zeros(0x110000, np.int32)
@@ -33,12 +36,18 @@ class FuzzyLexicon:
 
         self._children: list[dict[int, int]] = [{}]
         self._term_at: dict[int, int] = {}
+        # From the end of a stem, any letter leads to a node of its own, and from there back to it.
+        self._ending_of: dict[int, int] = {}
         for number, term in enumerate(terms):
             node = 0
-            for letter in self._letter_of[[ord(character) for character in term]].tolist():
+            for letter in self._letter_of[list(map(ord, term.removesuffix(ANY_ENDING)))].tolist():
                 node = self._children[node].setdefault(letter, len(self._children))
                 if node == len(self._children):
                     self._children.append({})
+            if term.endswith(ANY_ENDING):
+                node = self._ending_of.setdefault(node, len(self._children))
+                self._ending_of[node] = node
+                self._children.append({})
             self._term_at.setdefault(node, number)
 
         self._states: list[frozenset[_Position]] = []
@@ -81,6 +90,8 @@ class FuzzyLexicon:
                 if letter == owed:
                     reached.add((node, edits, 0))
                 continue
+            if (ending := self._ending_of.get(node)) and (ending == node or not edits):
+                reached.add((ending, 1, 0))
             if letter in children:
                 reached.add((children[letter], edits, 0))
             if edits < self._max_edits:

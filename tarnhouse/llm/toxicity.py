@@ -1,7 +1,7 @@
 """A toxicity score from a learned lexicon, matched with misspellings and weighed by context.
 
-Fitting takes three steps over a labelled sample. Words that are far commoner in toxic texts become the
-terms. Near misses of these that clean texts use are noted as ordinary words. Then a logistic curve is
+Fitting takes three steps over a labelled sample. Words and stems that are far commoner in toxic texts become
+the terms. Near misses of these that clean texts use are noted as ordinary words. Then a logistic curve is
 fitted from the weight of a text's hits (:mod:`tarnhouse.llm.abuse_evidence`) and its length to its label.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.abuse_evidence import WORD_PATTERN, Scanner
 from tarnhouse.llm.labels import labelled_sample
+from tarnhouse.llm.lexicon import ANY_ENDING
 from tarnhouse.llm.texts import PerWorker, chunk_ranges, per_text
 from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
@@ -27,6 +28,9 @@ MAX_TRAINING_ROWS = 20_000
 # A term stands in this many different contexts in toxic texts, and is this many times commoner there.
 MIN_CONTEXTS, MIN_LIFT = 3, 20.0
 
+# A stem has one of these lengths, and begins this many different words of toxic texts.
+STEM_LENGTHS, MIN_FORMS = range(3, 10), 4
+
 # The curve that applies without labels, and that few labels are drawn towards: see _features.
 DEFAULT_CURVE = (-4.0, 3.0, 4.0)
 _PULL = 0.3
@@ -89,19 +93,28 @@ def fit_toxicity(
 
 
 def _learn_terms(sample: DataFrame) -> dict[str, float]:
-    """The words that mark toxic texts, each weighted by a cautious estimate of the share of its uses that are toxic.
+    """The words and stems that mark toxic texts, weighted by a cautious estimate of their share of toxic uses.
 
-    Toxic uses are counted by distinct neighbouring words, so a passage that toxic copies share counts once.
+    Toxic uses are counted by distinct neighbouring words, so a passage that toxic copies share counts once. A stem
+    pools the uses of several forms, each of which may be too rare to be learned.
     """
     uses = sample.mapInArrow(_word_uses, "word STRING, context BIGINT, clean BIGINT")
     words = uses.groupBy("word").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
-    words, total = materialize_measured(words, "words", toxic=F.sum("toxic"), clean=F.sum("clean"))
+    sums = {name: F.sum(name).alias(name) for name in ("toxic", "clean")}
+    words, total = materialize_measured(words, "words", **sums)
+
     toxic, clean = F.col("toxic"), F.col("clean")
+    cuts = words.withColumn("cut", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.col("cut") < F.length("word"))
+    stems = cuts.groupBy(F.concat(F.left("word", "cut"), F.lit(ANY_ENDING)).alias("word"))
+    stems = stems.agg(*sums.values(), F.count_if(toxic > 0).alias("forms")).where(F.col("forms") >= MIN_FORMS)
+
     lift = toxic / (total["toxic"] or 1) * (total["clean"] or 0) / (clean + 1)
-    terms = words.where((toxic >= MIN_CONTEXTS) & (lift >= MIN_LIFT))
-    learned = dict(terms.select("word", (toxic - 2) / (toxic + 2 * clean)).collect())
+    terms = words.unionByName(stems.drop("forms")).where((toxic >= MIN_CONTEXTS) & (lift >= MIN_LIFT))
+    learned = terms.collect()
     release(words)
-    return learned
+    # A stem that has no more toxic uses than a longer one would only widen it without evidence.
+    widenings = {(term.word[:-2] + ANY_ENDING, term.toxic) for term in learned if term.word.endswith(ANY_ENDING)}
+    return {word: (toxic - 2) / (toxic + 2 * clean) for word, toxic, clean in learned if (word, toxic) not in widenings}
 
 
 def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,12 @@ def test_the_automaton_finds_the_nearest_term(terms, words, max_edits):
     assert np.column_stack(found).tolist() == expected
 
 
+def test_a_stem_matches_with_any_ending_but_no_misspelling():
+    scanner = Scanner({"oaf*": 1.0}, {"oafland"}, max_edits=1)
+    _, hits = scanner.scan(pa.array([b"oaf oafs Oafishly oafland loafs offish"]))
+    assert [(hit.word, hit.edits) for hit in hits] == [("oafs", 1), ("oafishly", 1)]
+
+
 def test_context_tells_abuse_from_quotation():
     strongest_first = [
         "You are such a NITWIT.",
