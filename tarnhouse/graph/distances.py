@@ -1,5 +1,6 @@
 """Breadth-first search over a network of teams."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.graph.teams import Network
 from tarnhouse.operators.relational import union_batches
-from tarnhouse.runtime.scratch import materialize, materialize_measured, release
+from tarnhouse.runtime.scratch import cached, materialize, materialize_measured, release
 
 # Finished levels are gathered into one table this often, so that a long chain does not make a long plan.
 LEVELS_PER_PLAN = 32
@@ -18,16 +19,29 @@ def distances_from(network: Network, origins: DataFrame) -> DataFrame:
 
     Each pass writes only the members it newly reached. Ties go both ways, so those found from one level
     lie in the level before, the same or the next, and no set of all visited members has to be joined.
-    Both sides of every join are stored, so a level that proves small is found without shuffling the seats.
+    The seats are laid out once by member and once by team, so a pass shuffles only its own level.
     """
+    parts = max(1, len(network.seats.inputFiles()))
+    ordinary, of_hubs = network.hubs.split(seats := network.seats.select("member", "team"))
+    by_member, by_team = ordinary.repartition(parts, "member"), seats.repartition(parts, "team")
+
+    def neighbours(members: DataFrame) -> DataFrame:
+        taken = by_member.join(members.hint("shuffle_hash"), "member", "semi")
+        if network.hubs:
+            taken = taken.union(network.hubs.join(of_hubs, members, "semi"))
+        teams = taken.select("team").distinct()
+        return by_team.join(teams.hint("shuffle_hash"), "team", "semi").select("member").distinct()
+
+    with cached(by_member), cached(by_team):
+        return _search(origins, neighbours)
+
+
+def _search(origins: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) -> DataFrame:
     frontier = materialize(origins.select("member", F.lit(0).alias("distance")), "level")
     levels, just_seen = [frontier], frontier
     for distance in count(1):
-        teams = materialize(network.hubs.join(network.seats, frontier, "semi").select("team").distinct(), "teams")
-        neighbours = network.seats.join(teams, "team", "semi").select("member").distinct()
-        reached = neighbours.join(just_seen, "member", "anti").withColumn("distance", F.lit(distance))
+        reached = neighbours(frontier).join(just_seen, "member", "anti").withColumn("distance", F.lit(distance))
         reached, found = materialize_measured(reached, "level", members=F.count("*"))
-        release(teams)
         levels.append(reached)
         if not found["members"]:
             return _gather(levels)

@@ -114,7 +114,8 @@ def _fit_and_score(learner: Estimator, works: DataFrame, buckets: int) -> DataFr
     Only the weights go to the tasks. The fitted model would take its training summary along.
     """
     encoded = HashingTF(numFeatures=buckets, inputCol="traits", outputCol="features").transform(works)
-    model = learner.fit(require(encoded, "label"))
+    # The solver stops when it has converged, not after a set number of steps.
+    model = learner.setMaxIter(2**31 - 1).fit(require(encoded, "label"))
     weights, features = constant_array(model.coefficients.toArray()), F.unwrap_udt(F.col("features"))
     terms = F.zip_with(features["indices"], features["values"], lambda bucket, count: weights[bucket] * count)
     prediction = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
