@@ -27,8 +27,8 @@ from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 REGION_SHINGLES = 2**21
 REGION_SETS = 2**12
 
-# A region that keeps more than this share of its parent is a dense group that pivots cannot separate.
-_MAX_SHARE_OF_PARENT = 0.75
+# A region that keeps more than this share of its parent's open pairs is a dense group that pivots cannot separate.
+_MAX_SHARE_OF_PARENT = 0.5
 
 _MEMBER = ["node", "clan", "weight"]
 
@@ -54,16 +54,16 @@ def _join(sets: DataFrame, percent: int, capacity: int, spanning: bool) -> DataF
         "node",
         F.col("node").alias("clan"),
         weight.alias("weight"),
-        F.lit(None).cast("long").alias("parent_load"),
+        F.lit(float("inf")).alias("parent_pairs"),
     )
     leaves, ties, working = [], [], []
     for level in count():
         regions, found = _classify(members, capacity)
         large = HotKeys.of(regions, "region", counted_in="sets")
-        members = large.join(members.drop("parent_load"), regions)
+        members = large.join(members.drop("parent_pairs"), regions)
         leaves.append(members.where("plan = 'join'").select("region", *_MEMBER))
         if found["dense"]:
-            leaves.append(_tiles(members.where("plan = 'tile'"), large, capacity))
+            leaves.append(_tiles(members.where("plan = 'tile'"), capacity))
         if not found["large"]:
             break
         placed = _place(members.where("plan = 'split'"), sets, percent, capacity, level)
@@ -80,16 +80,26 @@ def _join(sets: DataFrame, percent: int, capacity: int, spanning: bool) -> DataF
 
 
 def _classify(members: DataFrame, capacity: int) -> tuple[DataFrame, dict]:
-    """The regions that hold more than one clan, each with its number of ``sets``, its ``load`` and its ``plan``."""
-    regions = members.groupBy("region").agg(
-        F.count("*").alias("sets"),
-        F.sum("weight").alias("load"),
-        F.min("parent_load").alias("parent_load"),
-        (F.min("clan") != F.max("clan")).alias("is_open"),
+    """The regions with ``pairs`` left to compare, each with its ``load``, its largest clan (``core``) and a ``plan``.
+
+    A large region is tiled instead of split if little of it lies outside its core, or if splitting has ceased to help.
+    """
+    clans = members.groupBy("region", "parent_pairs", "clan")
+    clans = clans.agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
+    regions = clans.groupBy("region").agg(
+        F.sum("n").alias("sets"),
+        F.sum("load").alias("load"),
+        F.max(F.struct("load", "clan")).alias("core"),
+        F.min("parent_pairs").alias("parent_pairs"),
+    )
+    load, outer, plan = F.col("load"), F.col("load") - F.col("core.load"), F.col("plan")
+    is_dense = (outer <= capacity) | (F.col("pairs") > _MAX_SHARE_OF_PARENT * F.col("parent_pairs"))
+    regions = (
+        regions.where(outer > 0)
+        .withColumn("pairs", outer.cast("double") * load)
+        .withColumn("plan", F.when(load <= capacity, "join").when(is_dense, "tile").otherwise("split"))
+        .drop("parent_pairs")
     )
-    load, plan = F.col("load"), F.col("plan")
-    chosen = F.when(load <= capacity, "join").when(load > _MAX_SHARE_OF_PARENT * F.col("parent_load"), "tile")
-    regions = regions.where("is_open").select("region", "sets", "load", chosen.otherwise("split").alias("plan"))
     return materialize_measured(regions, "regions", dense=F.count_if(plan == "tile"), large=F.count_if(plan == "split"))
 
 
@@ -97,15 +107,12 @@ def _place(members: DataFrame, sets: DataFrame, percent: int, capacity: int, lev
     """Draw each region's pivots, and place its members among them in slices of bounded size."""
     n_slices = F.ceil(2 * F.col("load") / capacity)
     pivots = top_k_per_group(members, ["region"], [F.xxhash64("node", F.lit(level))], voronoi.MAX_PIVOTS)
-    pivots = pivots.where(F.col("place") <= 4 * n_slices).join(sets, "node")
+    pivots = materialize(pivots.where(F.col("place") <= 4 * n_slices), "pivots").join(sets, "node")
     pivots = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1)))
-    pivots = materialize(pivots.select("region", "slice", "place", "node", "clan", "size", "shingles"), "pivots")
     slices = members.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices)).join(sets, "node")
-    grouped = slices.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
-    placed = grouped.applyInArrow(lambda members, pivots: voronoi.place(members, pivots, percent), voronoi.PLACED)
-    placed = materialize(placed, "placed")
-    release(pivots)
-    return placed
+    grouped = slices.groupBy("region", "slice").cogroup(pivots.toDF(*pivots.columns).groupBy("region", "slice"))
+    placed = grouped.applyInArrow(lambda part, pivots: voronoi.place(part, pivots, percent, level), voronoi.PLACED)
+    return materialize(placed, "placed")
 
 
 def _subregions(placed: DataFrame, regions: DataFrame, large: HotKeys) -> DataFrame:
@@ -121,20 +128,18 @@ def _subregions(placed: DataFrame, regions: DataFrame, large: HotKeys) -> DataFr
     in_windows = reach.select("region", *_MEMBER, "cell", F.explode(reached).alias("other"))
     in_cells = placed.select("region", *_MEMBER, "cell", cell.alias("other"))
     members = large.join(in_cells.unionByName(in_windows), regions)
-    members = members.select(_pair_region(cell, other), *_MEMBER, F.col("load").alias("parent_load"))
+    members = members.select(_pair_region(cell, other), *_MEMBER, F.col("pairs").alias("parent_pairs"))
     stored = materialize(members, "members")
     release(straddling)
     return stored
 
 
-def _tiles(members: DataFrame, large: HotKeys, capacity: int) -> DataFrame:
-    """Cut dense regions into tiles, and make a region of every pair of tiles but those within the largest clan."""
-    clans = members.groupBy("region", "clan").agg(F.sum("weight").alias("clan_load"))
-    cores = clans.groupBy("region").agg(F.max(F.struct("clan_load", "clan")).alias("core"))
-    in_core, core_load = F.col("clan") == F.col("core.clan"), F.col("core.clan_load")
+def _tiles(members: DataFrame, capacity: int) -> DataFrame:
+    """Cut dense regions into tiles, and make a region of every pair of tiles but those within the core."""
+    in_core, core_load = F.col("clan") == F.col("core.clan"), F.col("core.load")
     n_outer, n_core = F.ceil(2 * (F.col("load") - core_load) / capacity), F.ceil(2 * core_load / capacity)
     draw = F.xxhash64("node")
-    tiled = large.join(members, cores).select(
+    tiled = members.select(
         "region",
         *_MEMBER,
         F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer)).alias("tile"),

@@ -17,6 +17,7 @@ PLACED = """
 """
 LINKS = "a BIGINT, b BIGINT, similarity DOUBLE"
 
+_OLDEST_CLAN = -(2**62)
 _ROUNDING = 1e-9
 
 
@@ -52,7 +53,7 @@ class Sets:
         return shared, self.sizes[:, None] + pivots.sizes - shared
 
 
-def place(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
+def place(members: pa.Table, pivots: pa.Table, percent: int, level: int) -> pa.Table:
     """Give each member its Voronoi ``cell`` and the ``window`` of other cells that may hold a set similar to it.
 
     Let r be the greatest distance of similar sets. A member goes to any pivot within r / 2 of its nearest,
@@ -60,12 +61,14 @@ def place(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     while near copies tend to stay together. By the triangle inequality, a similar set's pivot is then at most
     2r + r / 2 further from the member than its own nearest.
 
-    A member that is similar to a pivot gets a ``tie`` to it and joins its ``clan``. Of pivots within 2r of each
-    other only the first has a cell, as the windows of such cells would cover each other.
+    Of pivots within 2r of each other only the first has a cell, as the windows of such cells would cover each other.
+    A member joins the oldest ``clan`` among its own and those of the pivots similar to it, by a ``tie`` to that pivot.
     """
     pivots = pivots.sort_by("place")
     sets, centres, radius = Sets.of(members), Sets.of(pivots), 1 - percent / 100
-    apart = 1 - np.divide(*centres.overlaps(centres)) > 2 * radius
+    shared, union = centres.overlaps(centres)
+    clans, steps = _found_clans(pivots["clan"].to_numpy(), 100 * shared >= percent * union, level)
+    apart = 1 - shared / union > 2 * radius
     has_cell = np.zeros(len(pivots), bool)
     for pivot in range(len(pivots)):
         has_cell[pivot] = apart[pivot, has_cell].all()
@@ -78,14 +81,16 @@ def place(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     cell = np.where(detours <= radius / 2, draws, 0).argmax(axis=1)
     window = ((detours <= 2.5 * radius + _ROUNDING) << np.arange(len(pivots))).sum(axis=1) & ~(1 << cell)
 
-    similar = 100 * shared >= percent * union
-    is_tied, first = similar.any(axis=1), similar.argmax(axis=1)
+    oldest_first = np.lexsort((steps, clans))
+    similar = (100 * shared >= percent * union)[:, oldest_first]
+    first = oldest_first[similar.argmax(axis=1)]
+    is_tied = similar.any(axis=1) & (clans[first] < members["clan"].to_numpy())
     prefixes = sets.prefixes(percent)
     return pa.table(
         {
             "region": members["region"],
             "node": members["node"],
-            "clan": np.where(is_tied, pivots["clan"].to_numpy()[first], members["clan"].to_numpy()),
+            "clan": np.where(is_tied, clans[first], members["clan"].to_numpy()),
             "weight": members["weight"],
             "cell": cell.astype(np.int32),
             "window": window,
@@ -95,6 +100,19 @@ def place(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     )
 
 
+def _found_clans(clans: np.ndarray, similar: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Let each pivot without a clan found one, and spread the oldest along similar pivots, counting its steps.
+
+    A set on its own has its node number as its clan. Founded clans are numbered below these, in order of age.
+    """
+    clans = np.minimum(clans, _OLDEST_CLAN + level * MAX_PIVOTS + np.arange(len(clans)))
+    steps = np.zeros(len(clans), np.int64)
+    for step in range(1, len(clans)):
+        offered = np.where(similar, clans, clans[:, None]).min(axis=1)
+        steps[offered < clans], clans = step, offered
+    return clans, steps
+
+
 def join_region(members: pa.Table, percent: int, spanning: bool) -> pa.Table:
     """The similar pairs of members from different clans, as nodes ``a`` < ``b`` with their ``similarity``.
 
