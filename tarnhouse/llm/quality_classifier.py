@@ -34,6 +34,9 @@ NGRAM_LENGTHS = (2, 3, 4)
 # A small shard is passed over several times in an epoch, so that few labels are learned from as thoroughly as many.
 MIN_STEPS_PER_EPOCH = 2_000
 
+# Tasks average the weights in this many slices, so only one copy of the model is ever collected.
+_N_SLICES, _SLICES = 32, "slice BIGINT, weights BINARY"
+
 _DITTO = "〃〃〃〃".encode()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,11 +82,11 @@ def fit_quality(
         rates = learning_rate * (1 - epoch / epochs), learning_rate * (1 - (epoch + 1) / epochs)
         shards = sample.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
         trained = shards.repartitionById(n_shards, "shard").mapInArrow(
-            partial(_train_shard, shared=shared, rates=rates, seed=epoch), "weights BINARY"
+            partial(_train_shard, shared=shared, rates=rates, seed=epoch), _SLICES
         )
-        results = [np.frombuffer(row.weights, np.float32).reshape(weights.shape) for row in trained.collect()]
-        weights = sum(results) / len(results)
-        shared.unpersist()
+        averaged = sorted(trained.groupBy("slice").applyInArrow(_average, _SLICES).collect())
+        weights = np.frombuffer(b"".join(row.weights for row in averaged), np.float32).reshape(weights.shape)
+        shared.destroy()
     release(sample)
     return QualityModel(weights[:-2], weights[-2:])
 
@@ -159,4 +162,11 @@ def _train_shard(
         vectors += np.outer(shares / (shares @ shares), error @ output)
         embeddings[buckets] = vectors
         output += np.outer(error, mean) / (1 + mean @ mean)
-    yield pa.record_batch({"weights": [weights.tobytes()]})
+    slices = [part.tobytes() for part in np.array_split(weights, _N_SLICES)]
+    yield pa.record_batch({"slice": np.arange(_N_SLICES), "weights": slices})
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """The mean of one slice over the shards, added up in an order that does not depend on their arrival."""
+    mean = sum(np.frombuffer(part, np.float32) for part in sorted(copies["weights"].to_pylist())) / len(copies)
+    return pa.table({"slice": copies["slice"][:1], "weights": [mean.tobytes()]})
