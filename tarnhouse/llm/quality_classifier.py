@@ -43,7 +43,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``embeddings``, one row for each of a power of two of hash buckets, and the softmax layer's ``output`` rows."""
+    """The ``embeddings``, a row for each of a power of two of buckets, and the softmax layer's ``output`` rows."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -75,13 +75,13 @@ def fit_quality(
     """
     sample, found = materialize_measured(labelled_sample(docs, labels, max_rows), "sample", rows=F.count("*"))
     n_shards = math.ceil(found["rows"] / ROWS_PER_SHARD)
+    shards = sample.withColumn("draw", F.xxhash64("text"))
     start = np.random.default_rng(0).normal(scale=dimensions**-0.5, size=(2, dimensions))
     weights = np.concatenate([np.zeros((2**bucket_bits, dimensions)), start]).astype(np.float32)
     for epoch in range(epochs if n_shards else 0):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
         rates = learning_rate * (1 - epoch / epochs), learning_rate * (1 - (epoch + 1) / epochs)
-        shards = sample.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
-        trained = shards.repartitionById(n_shards, "shard").mapInArrow(
+        trained = shards.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int")).mapInArrow(
             partial(_train_shard, shared=shared, rates=rates, seed=epoch), _SLICES
         )
         averaged = sorted(trained.groupBy("slice").applyInArrow(_average, _SLICES).collect())
@@ -141,13 +141,17 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, rates: tuple[float, float], seed: int
 ) -> Iterator[pa.RecordBatch]:
     """One epoch over one shard, with a learning rate that falls from the first of ``rates`` to the second."""
-    if not (batches := [batch for batch in batches if len(batch)]):
-        return
-    shard = pa.concat_batches(batches).sort_by([("text", "ascending"), ("label", "ascending")])
     weights = shared.value.copy()
     embeddings, output = weights[:-2], weights[-2:]
-    bags = [_bag(shard["text"][row : row + 1], len(embeddings)) for row in range(len(shard))]
-    targets = np.eye(2, dtype=np.float32)[shard["label"].to_numpy()]
+    examples = [
+        (batch["draw"][row].as_py(), batch["label"][row].as_py(), _bag(batch["text"][row : row + 1], len(embeddings)))
+        for batch in batches
+        for row in range(len(batch))
+    ]
+    if not examples:
+        return
+    _, labels, bags = zip(*sorted(examples, key=lambda example: example[:2]), strict=True)
+    targets = np.eye(2, dtype=np.float32)[list(labels)]
 
     random = np.random.default_rng(seed)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(math.ceil(MIN_STEPS_PER_EPOCH / len(bags)))])
