@@ -65,7 +65,8 @@ def as_uploaded(lake: Lake) -> Warehouse:
     tables, views = lake.warehouse(), Warehouse(lake.spark, lake.path("warehouse"), f"{lake.database}_as_uploaded")
     for name in filter(tables.has_table, CLEANED_TABLES):
         present = {column: column for column, _ in tables.columns(name)}
-        views.create_view(name, tables, present | (upload_names(lake) if name == CROSSINGS else {}))
+        uploaded = upload_names(lake) if name == CROSSINGS and lake.cleaned(name).exists() else {}
+        views.create_view(name, tables, present | uploaded)
     return views
 
 
