@@ -17,11 +17,8 @@ from tarnhouse.llm.texts import PerWorker
 
 TOKEN = np.dtype("<u4")
 
-# The more text is encoded at once, the fewer of its words are distinct.
-BYTES_AT_ONCE = 2**23
-
-# What one worker remembers: this many pieces of text, none longer than this many bytes.
-MEMO_PIECES, MEMO_PIECE_BYTES = 1_300_000, 48
+# What one worker remembers, in about 100 MB: this many pieces of text, none longer than this many bytes.
+MEMO_PIECES, MEMO_PIECE_BYTES = 690_000, 48
 
 # The steps before the model in two families of BPE vocabularies, neither of which joins text across a word's end.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
