@@ -25,7 +25,7 @@ from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 
 # The shingles that one task joins, and the most sets that they may belong to.
 REGION_SHINGLES = 2**21
-REGION_SETS = 2**12
+REGION_SETS = 2**9
 
 # A region that keeps more than this share of its parent's open pairs is a dense group that pivots cannot separate.
 _MAX_SHARE_OF_PARENT = 0.5
