@@ -15,6 +15,7 @@ from tarnhouse.operators.paging import PAGE_KEY
 from tarnhouse.operators.relational import latest_per_key
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import side_by_side
 from tarnhouse.schemas import INGESTED_WORK, LEDGER, WORK
 from tarnhouse.sources.json_lines import append_json_lines, read_json_tree
 
@@ -45,8 +46,11 @@ class IngestedWorks:
         if withdraws and not filesystem.exists(self.spark, marker):
             filesystem.create_small_file(self.spark, marker, "")
         with filesystem.drafting(self.spark, posixpath.join(self._folder, f"{number:09d}")) as draft:
-            append_json_lines(works, draft.path, records_per_file)
-            ledger.withColumn("delivery", F.lit(number)).write.parquet(posixpath.join(draft.path, _LEDGER))
+            side_by_side(
+                self.spark,
+                lambda: append_json_lines(works, draft.path, records_per_file),
+                lambda: ledger.withColumn("delivery", F.lit(number)).write.parquet(posixpath.join(draft.path, _LEDGER)),
+            )
 
     def read(self) -> DataFrame:
         """The works that the runs take, each with its ``run_id`` and its ``position`` in the run."""

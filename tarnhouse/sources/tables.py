@@ -20,6 +20,9 @@ _DESCRIPTION = "_table.json"
 # The copies that this application wrote, by the name of the write, each with the bytes that it had.
 _WRITTEN: dict[str, tuple[TemporaryFolder, int]] = {}
 
+# The failed writes of each table. Tasks that were still running may have made their folder again.
+_ABANDONED: dict[str, list[TemporaryFolder]] = {}
+
 
 class Table:
     """A table that each write replaces as a whole, optionally with a folder per value of ``partition_by``."""
@@ -58,8 +61,11 @@ class Table:
             filesystem.create_small_file(self.spark, posixpath.join(draft.path, _DESCRIPTION), description)
         except BaseException:
             draft.remove()
+            _ABANDONED.setdefault(self._aside, []).append(draft)
             raise
         self._swap_in(draft)
+        for abandoned in _ABANDONED.pop(self._aside, []):
+            abandoned.remove()
         _WRITTEN[write] = draft, filesystem.size_in_bytes(self.spark, self.path)
 
     def superseded(self) -> list[str]:
