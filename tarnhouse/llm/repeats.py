@@ -29,7 +29,7 @@ from tarnhouse.runtime.scratch import materialize, materialize_measured, release
 MIN_BYTES = 200
 
 # An anchor with more distinct segments than this is split further, so that one merge stays small.
-SEGMENTS_PER_ANCHOR = 4096
+SEGMENTS_PER_ANCHOR = 512
 
 # Shards and merges of these sizes stay within a processor's cache.
 SHARD_BYTES, MERGE_BYTES = 2**15, 2**17
