@@ -94,9 +94,10 @@ def host_reputations(
 ) -> DataFrame:
     """One row for each ``host`` in ``hosts`` or ``outcomes``, with the posterior of its share of good pages.
 
-    ``reputation`` is the posterior mean, and ``upper_bound`` its quantile at ``confidence`` in the normal
-    approximation. Hosts that differ only in user name, port or a final dot are one ``site``.
+    ``reputation`` is the posterior mean, and ``upper_bound`` its :func:`beta_upper_bound` at ``confidence``.
+    Hosts that differ only in user name, port or a final dot are one ``site``.
     """
+    bound = beta_upper_bound(F.col("reputation"), F.col("evidence"), confidence)
     seen = outcomes.select(url_host(F.col("url")).alias("host"), "good")
     seen = seen.unionByName(hosts.select("host"), allowMissingColumns=True)
     counts = seen.groupBy("host").agg(F.count("good").alias("labelled"), F.count_if("good").alias("good"))
@@ -116,13 +117,24 @@ def host_reputations(
             groups = join_skewed(groups, parents, keys)
         posterior = _shrink(groups)
 
-    mean = F.col("reputation")
-    deviation = F.sqrt(mean * (1 - mean) / (F.col("evidence") + 1))
-    bound = F.least(F.lit(1.0), mean + NormalDist().inv_cdf(confidence) * deviation)
     sites = posterior.select(*LEVELS, "labelled", "good", "reputation", bound.alias("upper_bound"))
     return counts.select("host", "site").join(sites, "site")
 
 
+def beta_upper_bound(mean: Column, strength: Column, confidence: float) -> Column:
+    """About the quantile at ``confidence`` of the beta distribution whose two parameters add up to ``strength``.
+
+    A poor host with few labels has a long upper tail, which a normal bound would miss and so block it too soon.
+    The first Cornish-Fisher term corrects for that skew.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("The confidence must be at least 0.5 and below 1.")
+    z = NormalDist().inv_cdf(confidence)
+    deviation = F.sqrt(mean * (1 - mean) / (strength + 1))
+    skew = (z**2 - 1) * (1 - 2 * mean) / (3 * (strength + 2))
+    return F.least(F.lit(1.0), mean + F.greatest(F.lit(0.0), z * deviation + skew))
+
+
 def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add the ``site``, its registered ``domain`` and its ``suffix``. An IP address is a domain without a suffix."""
     site = F.col("site")

@@ -3,10 +3,12 @@
 import random
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarnhouse.llm import queries
-from tarnhouse.llm.host_reputation import host_reputations, judge_urls
+from tarnhouse.llm.host_reputation import beta_upper_bound, host_reputations, judge_urls
 from tarnhouse.runtime.literals import literal_rows
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
@@ -65,6 +67,17 @@ def test_shrunken_estimates_are_nearer_the_truth_than_raw_shares(spark):
     assert sum(truth[row.host] <= row.upper_bound for row in rows) / len(rows) == pytest.approx(0.95, abs=0.07)
 
 
+def test_the_bound_follows_the_beta_quantile_where_labels_are_few(spark):
+    draw = np.random.default_rng(0)
+    posteriors = [(0.2, 3.0), (0.2, 6.0), (0.3, 8.0), (0.1, 12.0), (0.5, 5.0), (0.8, 6.0), (0.999, 2.0), (0.4, 100.0)]
+    rows = literal_rows(spark, posteriors, "mean DOUBLE, strength DOUBLE")
+    for mean, strength, bound in rows.select("*", beta_upper_bound(F.col("mean"), F.col("strength"), 0.95)).collect():
+        shares = draw.beta(mean * strength, (1 - mean) * strength, 200_000)
+        assert bound == pytest.approx(np.quantile(shares, 0.95), abs=0.03)
+    with pytest.raises(ValueError, match="confidence"):
+        beta_upper_bound(F.col("mean"), F.col("strength"), 1.0)
+
+
 def test_the_sample_follows_the_rules(spark, sample_dir):
     ruled = queries.url_verdicts(spark, sample_dir).where("rule IS NOT NULL")
     assert_matches_sql(ruled.drop("reputation", "upper_bound"), queries.RULED_URLS_SQL, sample_dir)
