@@ -25,16 +25,18 @@ def busiest_ports(crossings: DataFrame, k: int = 10) -> DataFrame:
     return top_k(crossings.groupBy("port_name", "state").agg(F.sum("value").alias("total")), "total", k)
 
 
-def top_cited_works(works: DataFrame, k: int = 20) -> DataFrame:
+def top_cited_works(works: DataFrame, k: int = 20, is_stored: bool = True) -> DataFrame:
     """The ``k`` most-cited distinct rows. A work fetched with two different counts is two rows.
 
     Those rows are all among the ones with the ``k`` highest counts. Finding these counts first, in a
-    narrow scan, spares the shuffle of every title and byline that removing repeats would take, and lets
-    Parquet's statistics skip the parts of a stored table that hold none of them.
+    narrow scan, spares the shuffle of every title and byline that removing repeats would take. For a table
+    that ``is_stored``, the lowest of them is fetched at once, so that Parquet's statistics skip the parts
+    below it. Rows that are cleaned on the way cannot be skipped, and for them it stays a subquery.
     """
     counts = require(works, "cited_by_count").select("cited_by_count").distinct()
-    highest = [count for (count,) in top_k(counts, "cited_by_count", k).collect()]
-    contenders = works.where(F.col("cited_by_count") >= min(highest)) if 0 < k == len(highest) else works
+    kth = top_k(counts, "cited_by_count", k).agg(F.when(F.count("*") == k, F.min("cited_by_count")))
+    lowest = F.lit(kth.first()[0]) if is_stored else kth.scalar()
+    contenders = works.where(lowest.isNull() | (F.col("cited_by_count") >= lowest))
     listed = contenders.select("title", "cited_by_count", "author_names", "institution_names")
     return top_k(listed.distinct(), "cited_by_count", k)
 

@@ -19,7 +19,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most-cited papers, with identical refetches listed once."""
-    return reports.top_cited_works(cleaning.clean_works(_feed(spark, data_dir)))
+    return reports.top_cited_works(cleaning.clean_works(_feed(spark, data_dir)), is_stored=False)
 
 
 def primary_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,9 @@ def test_top_cited_removes_repeats_before_cutting_and_fills_up_with_unknown_coun
     works = clean_works(frame(spark, "works_raw", [fetch(cited_by_count=n) for n in (5, 5, 5, 6, None)]))
     assert [row.cited_by_count for row in reports.top_cited_works(works, k=2).collect()] == [6, 5]
     assert [row.cited_by_count for row in reports.top_cited_works(works, k=4).collect()] == [6, 5, None]
+    for k in (0, 2, 4):
+        lazily = reports.top_cited_works(works, k, is_stored=False)
+        assert lazily.collect() == reports.top_cited_works(works, k).collect()
 
 
 def test_batches_with_different_columns_are_concatenated(spark):

@@ -70,6 +70,10 @@ def test_only_contenders_for_the_most_cited_are_read_from_a_stored_table(spark,
     assert "GreaterThanOrEqual(cited_by_count" in plan_of(most_cited)
 
 
+def test_the_most_cited_of_the_raw_feed_are_one_lazy_plan(spark, sample_dir):
+    assert "Subquery" in plan_of(works.top_cited_works(spark, sample_dir))
+
+
 def test_no_report_needs_a_cross_join_or_python_per_row(spark, empty_dir):
     def unwanted_steps(query) -> list[str]:
         session = spark.newSession()
