@@ -21,6 +21,7 @@ from tarnhouse.runtime.session import build_session
 from tarnhouse.sources.csv_uploads import read_csv
 from tarnhouse.sources.exports import export_csv
 from tarnhouse.sources.json_lines import read_lines, read_numbered_lines
+from tarnhouse.sources.run_log import RunLog
 from tarnhouse.sources.tables import Table
 from tarnhouse.streaming import jobs
 
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     works = add("clean-works", _clean_works, "source", "target", "log")
     works.add_argument("--quarantine", metavar="TABLE", help="also store the rejected lines there")
     add("compact", _compact, "source", "target")
+    add("compact-log", _compact_log, "log", "target")
 
     follow = add("follow", _follow, "lake")
     follow.add_argument("stream", choices=jobs.BY_NAME)
@@ -123,6 +125,12 @@ def _compact(options: argparse.Namespace) -> None:
     days.orderBy("delivery_date").show(ROWS_SHOWN)
 
 
+def _compact_log(options: argparse.Namespace) -> None:
+    """Copy a run log, which has a file per run, into a new one with few large files."""
+    compacted = RunLog(build_session(), options.log).compact(options.target)
+    print(f"Copied {compacted.read().count()} records to {compacted.path}")
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     lake = Lake(build_session(), options.lake, options.raw_tables)

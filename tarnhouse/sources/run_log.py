@@ -42,6 +42,17 @@ class RunLog:
         """Add records, such as those of an older log that is taken over."""
         records.select(*RunRecord._fields).write.parquet(posixpath.join(self.path, filesystem.unique_name()))
 
+    def compact(self, target: str) -> "RunLog":
+        """Copy all records into a new log of few large files, for later runs to append to. This log stays as it is."""
+        compacted = RunLog(self.spark, target)
+        if not self.exists():
+            raise FileNotFoundError(f"There is no run log in {self.path}.")
+        own, other = (posixpath.join(filesystem.qualified(self.spark, path), "") for path in (self.path, target))
+        if compacted.exists() or other.startswith(own):
+            raise FileExistsError(f"{target} already belongs to a run log.")
+        compacted.append(self.read().hint("rebalance"))
+        return compacted
+
     def record(
         self,
         job_id: str,

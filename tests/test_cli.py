@@ -4,6 +4,7 @@ import pytest
 
 from tarnhouse.cli import main
 from tarnhouse.sources.exports import finished_exports
+from tarnhouse.sources.run_log import RunLog
 from tarnhouse.sources.tables import Table
 from tests.rows import work, write_file
 
@@ -57,6 +58,17 @@ def test_compacting_and_inferring_schemas(lake, tree, capsys):
     assert all(part in printed for part in ("2026-01-02|", "cited_by_count: bigint", "Value: int"))
 
 
+def test_a_compacted_log_has_every_record_once_in_one_file(lake):
+    log, compacted = lake.run_log, RunLog(lake.spark, lake.path("run_log_compacted"))
+    assert main(["compact-log", log.path, compacted.path]) == 1
+    records = [log.record("works-clean", f"source-{number}", "SUCCESS", 1.0, 2, 1) for number in range(3)]
+    assert main(["compact-log", log.path, compacted.path]) == 0
+    assert main(["compact-log", log.path, compacted.path]) == 1
+    assert main(["compact-log", log.path, f"{log.path}/inside"]) == 1
+    assert sorted(compacted.read().collect()) == sorted(log.read().collect()) == records
+    assert len(compacted.read().inputFiles()) == 1
+
+
 def test_following_a_stream(lake):
     assert main(["follow", lake.root, "live_summary"]) == 0
     assert lake.cleaned("live_summary").read().select("measure", "total_crossings").collect() == [("Cars", 10)]
