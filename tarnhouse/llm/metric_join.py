@@ -8,10 +8,15 @@ until they are small, and are then joined exactly (:mod:`tarnhouse.llm.voronoi`)
 Unrelated texts are all at a distance of almost 1, so the triangle inequality alone would put nearly every set
 into every window. A set is therefore only replicated towards cells that also hold one of its prefix shingles.
 
+The pairs within a cell belong to the cell's region alone. A window therefore has two sides, 1 and -1, and only
+pairs across them are compared, so every pair lies in at most one region. Elsewhere all sets are on side 0.
+Regions are worked off in waves, so the copies of the sets never all lie on disk together.
+
 Where only groups are wanted, sets that are known to be connected form a clan and are not compared with each
 other again. The links then connect the same sets as all pairs would, but stay linear in a group of near copies.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm import voronoi
 from tarnhouse.operators.relational import top_k_per_group
 from tarnhouse.operators.skew import HotKeys
-from tarnhouse.runtime.scratch import materialize, materialize_measured, release
+from tarnhouse.runtime.scratch import in_waves, materialize, materialize_measured, materialize_waves, release
 
 # The shingles that one task joins, and the most sets that they may belong to.
 REGION_SHINGLES = 2**21
@@ -30,6 +35,11 @@ REGION_SETS = 2**9
 # A region that keeps more than this share of its parent's open pairs is a dense group that pivots cannot separate.
 _MAX_SHARE_OF_PARENT = 0.5
 
+# A wave may weigh this many times as much as all sets, or as much as this many full regions if that is more.
+_WAVE_COPIES = 1.5
+_WAVE_REGIONS = 128
+
+_SIDES = (-1, 0, 1)
 _MEMBER = ["node", "clan", "weight"]
 
 
@@ -51,56 +61,90 @@ def _join(sets: DataFrame, percent: int, capacity: int, spanning: bool) -> DataF
     weight = F.least(F.greatest(F.size("shingles"), F.lit(capacity // REGION_SETS)), F.lit(max(1, capacity // 4)))
     members = sets.select(
         F.lit(0).cast("long").alias("region"),
+        F.lit(0).alias("side"),
         "node",
         F.col("node").alias("clan"),
         weight.alias("weight"),
         F.lit(float("inf")).alias("parent_pairs"),
     )
-    leaves, ties, working = [], [], []
+    leaves, ties, working, leaf_load = [], [], [], 0
     for level in count():
         regions, found = _classify(members, capacity)
+        if not level:
+            wave_load = max(_WAVE_COPIES * found["load"], _WAVE_REGIONS * capacity)
         large = HotKeys.of(regions, "region", counted_in="sets")
         members = large.join(members.drop("parent_pairs"), regions)
-        leaves.append(members.where("plan = 'join'").select("region", *_MEMBER))
-        if found["dense"]:
+        leaves.append(members.where("plan = 'join'").select("region", "side", *_MEMBER))
+        if found["tiled"]:
             leaves.append(_tiles(members.where("plan = 'tile'"), capacity))
-        if not found["large"]:
+        leaf_load += found["joined"] + found["tiled"]
+        working.append(regions)
+        if not found["split"]:
             break
-        placed = _place(members.where("plan = 'split'"), sets, percent, capacity, level)
-        ties.append(placed.where("tie != node").select("node", "tie"))
-        members = _subregions(placed if spanning else placed.withColumn("clan", F.col("node")), regions, large)
-        working += [placed, members]
-
-    filled = reduce(DataFrame.unionByName, leaves).join(sets, "node").groupBy("region")
-    links = filled.applyInArrow(lambda region: voronoi.join_region(region, percent, spanning), voronoi.LINKS)
-    links = reduce(DataFrame.union, ties, links.select("a", "b")) if spanning else links.distinct()
-    stored = materialize(links, "links")
-    release(*working)
+        below = []
+        for wave in in_waves(members.where("plan = 'split'"), "region", math.ceil(found["split"] / wave_load)):
+            placed = _place(wave, sets, percent, capacity, level)
+            if spanning:
+                ties.append(materialize(placed.where("tie != node").select("node", "tie"), "ties"))
+            below.append(_subregions(placed if spanning else placed.withColumn("clan", F.col("node")), regions, large))
+            release(placed)
+        members = reduce(DataFrame.union, below)
+        working += below
+
+    def join_regions(wave: DataFrame) -> DataFrame:
+        filled = wave.join(sets, "node").groupBy("region")
+        links = filled.applyInArrow(lambda region: voronoi.join_region(region, percent, spanning), voronoi.LINKS)
+        return links.select("a", "b") if spanning else links
+
+    waves = in_waves(reduce(DataFrame.unionByName, leaves), "region", math.ceil(leaf_load / wave_load))
+    first, *others = map(join_regions, waves)
+    stored = materialize_waves([reduce(DataFrame.union, ties, first), *others], "links")
+    release(*working, *ties)
     return stored
 
 
 def _classify(members: DataFrame, capacity: int) -> tuple[DataFrame, dict]:
     """The regions with ``pairs`` left to compare, each with its ``load``, its largest clan (``core``) and a ``plan``.
 
-    A large region is tiled instead of split if little of it lies outside its core, or if splitting has ceased to help.
+    A large region is tiled instead of split if little of it lies outside its core or on one of its sides, or if
+    splitting has ceased to help. The load to be ``joined``, ``tiled`` and ``split`` is measured, copies included.
     """
+    side_loads = F.array(*(F.sum(F.when(F.col("side") == side, F.col("weight")).otherwise(0)) for side in _SIDES))
     clans = members.groupBy("region", "parent_pairs", "clan")
-    clans = clans.agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
+    clans = clans.agg(F.count("*").alias("n"), F.sum("weight").alias("load"), side_loads.alias("loads"))
     regions = clans.groupBy("region").agg(
         F.sum("n").alias("sets"),
         F.sum("load").alias("load"),
-        F.max(F.struct("load", "clan")).alias("core"),
+        F.array(*(F.sum(F.col("loads")[side + 1]) for side in _SIDES)).alias("loads"),
+        F.max(F.struct("load", "clan", "loads")).alias("core"),
         F.min("parent_pairs").alias("parent_pairs"),
     )
-    load, outer, plan = F.col("load"), F.col("load") - F.col("core.load"), F.col("plan")
-    is_dense = (outer <= capacity) | (F.col("pairs") > _MAX_SHARE_OF_PARENT * F.col("parent_pairs"))
+    pairs = copies = F.lit(0)
+    for side in _SIDES:
+        (outer, core), (n_outer, n_core) = _loads(side), _tile_counts(-side, capacity)
+        pairs += outer.cast("double") * sum(_loads(-side))
+        copies += outer * (n_outer + n_core) + core * n_outer
+    load, lighter_side = F.col("load"), F.array_min(F.array_remove("loads", 0))
+    is_narrow = F.least(load - F.col("core.load"), lighter_side) <= capacity
+    is_dense = F.col("pairs") > _MAX_SHARE_OF_PARENT * F.col("parent_pairs")
     regions = (
-        regions.where(outer > 0)
-        .withColumn("pairs", outer.cast("double") * load)
-        .withColumn("plan", F.when(load <= capacity, "join").when(is_dense, "tile").otherwise("split"))
+        regions.withColumn("pairs", pairs)
+        .where("pairs > 0")
+        .withColumn("plan", F.when(load <= capacity, "join").when(is_narrow | is_dense, "tile").otherwise("split"))
         .drop("parent_pairs")
     )
-    return materialize_measured(regions, "regions", dense=F.count_if(plan == "tile"), large=F.count_if(plan == "split"))
+
+    def total(amount: Column, *plans: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("plan").isin(*plans), amount)), F.lit(0))
+
+    return materialize_measured(
+        regions,
+        "regions",
+        load=total(load, "join", "tile", "split"),
+        joined=total(load, "join"),
+        tiled=total(copies, "tile"),
+        split=total(load, "split"),
+    )
 
 
 def _place(members: DataFrame, sets: DataFrame, percent: int, capacity: int, level: int) -> DataFrame:
@@ -118,38 +162,53 @@ def _place(members: DataFrame, sets: DataFrame, percent: int, capacity: int, lev
 def _subregions(placed: DataFrame, regions: DataFrame, large: HotKeys) -> DataFrame:
     """The members of the next level: every set in its cell, and in the window towards each cell that it may reach."""
     cell, other = F.col("cell"), F.col("other")
-    entries = placed.select("region", *_MEMBER, "cell", "window", F.explode("prefix").alias("shingle"))
+    entries = placed.select("region", "side", *_MEMBER, "cell", "window", F.explode("prefix").alias("shingle"))
     straddling = entries.groupBy("region", "shingle").agg(F.bit_or(_bit(cell)).alias("cells"), F.count("*").alias("n"))
     straddling = materialize(straddling.where(F.bit_count("cells") > 1), "straddling")
     common = HotKeys.of(straddling, "region", "shingle", counted_in="n")
-    reach = common.join(entries, straddling).groupBy("region", *_MEMBER, "cell")
+    reach = common.join(entries, straddling).groupBy("region", "side", *_MEMBER, "cell")
     reach = reach.agg(F.bit_or(F.col("window").bitwiseAND(F.col("cells"))).alias("reach"))
     reached = F.filter(F.sequence(F.lit(0), F.lit(voronoi.MAX_PIVOTS - 1)), lambda one: F.bit_get("reach", one) == 1)
-    in_windows = reach.select("region", *_MEMBER, "cell", F.explode(reached).alias("other"))
-    in_cells = placed.select("region", *_MEMBER, "cell", cell.alias("other"))
+    in_windows = reach.select("region", "side", *_MEMBER, "cell", F.explode(reached).alias("other"))
+    in_cells = placed.select("region", "side", *_MEMBER, "cell", cell.alias("other"))
     members = large.join(in_cells.unionByName(in_windows), regions)
-    members = members.select(_pair_region(cell, other), *_MEMBER, F.col("pairs").alias("parent_pairs"))
+    members = members.select(*_pair_region(cell, other), *_MEMBER, F.col("pairs").alias("parent_pairs"))
     stored = materialize(members, "members")
     release(straddling)
     return stored
 
 
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """Cut dense regions into tiles, and make a region of every pair of tiles but those within the core."""
-    in_core, core_load = F.col("clan") == F.col("core.clan"), F.col("core.load")
-    n_outer, n_core = F.ceil(2 * (F.col("load") - core_load) / capacity), F.ceil(2 * core_load / capacity)
-    draw = F.xxhash64("node")
-    tiled = members.select(
+    """Cut dense regions into tiles, and make a region of every two facing tiles but those within the core."""
+    in_core, draw = F.col("clan") == F.col("core.clan"), F.xxhash64("node")
+    n_outer, n_core = _tile_counts(F.col("side"), capacity)
+    facing_outer, facing_core = _tile_counts(-F.col("side"), capacity)
+    n_facing = F.when(in_core, facing_outer).otherwise(facing_outer + facing_core)
+    tiled = members.where(n_facing > 0).select(
         "region",
+        "side",
         *_MEMBER,
         F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)).alias("other"),
+        F.explode(F.sequence(F.lit(0), n_facing - 1)).alias("other"),
     )
-    return tiled.select(_pair_region(F.col("tile"), F.col("other")), *_MEMBER)
+    return tiled.select(*_pair_region(F.col("tile"), F.col("other")), *_MEMBER)
+
+
+def _loads(side: Column | int) -> tuple[Column, Column]:
+    """What one side of a region weighs outside its core, and within."""
+    core = F.col("core.loads")[side + 1]
+    return F.col("loads")[side + 1] - core, core
+
+
+def _tile_counts(side: Column | int, capacity: int) -> list[Column]:
+    return [F.ceil(2 * load / capacity) for load in _loads(side)]
 
 
-def _pair_region(one: Column, other: Column) -> Column:
-    return F.xxhash64("region", F.least(one, other), F.greatest(one, other)).alias("region")
+def _pair_region(own: Column, other: Column) -> tuple[Column, Column]:
+    """The ``region`` in which a member of one cell or tile faces those of another, and its ``side`` there."""
+    side = F.when(F.col("side") != 0, F.col("side")).otherwise(F.signum(other - own).cast("int"))
+    first, second = F.when(side > 0, own).otherwise(other), F.when(side > 0, other).otherwise(own)
+    return F.xxhash64("region", first, second).alias("region"), side.alias("side")
 
 
 def _bit(place: Column) -> Column:

@@ -6,20 +6,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarnhouse.llm.arrays import combine, flat_lists, list_array, offsets_of, row_sums, spread
+from tarnhouse.llm.arrays import combine, flat_lists, list_array, offsets_of, owners, row_sums, spread
 from tarnhouse.llm.shingles import min_overlap
 
 # A set of cells is a bit mask in a signed 64-bit number.
 MAX_PIVOTS = 63
 
 PLACED = """
-    region BIGINT, node BIGINT, clan BIGINT, weight INT, cell INT, window BIGINT, prefix ARRAY<BIGINT>, tie BIGINT
+    region BIGINT, side INT, node BIGINT, clan BIGINT, weight INT,
+    cell INT, window BIGINT, prefix ARRAY<BIGINT>, tie BIGINT
 """
 LINKS = "a BIGINT, b BIGINT, similarity DOUBLE"
 
 _OLDEST_CLAN = -(2**62)
 _ROUNDING = 1e-9
 
+# A table of sets by shingles is dense if one cell in this many is filled. It is multiplied in blocks of columns.
+_DENSE_CELLS = 32
+_BLOCK_COLUMNS = 2**12
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -41,6 +46,12 @@ class Sets:
         lengths = np.diff(self.offsets) - min_overlap(self.sizes, percent) + 1
         return Sets(self.shingles[spread(self.offsets[:-1], lengths)], offsets_of(lengths), lengths)
 
+    def signatures(self, percent: int) -> np.ndarray:
+        """The least of each set's commonest shingles. Edits make rare ones, so near copies mostly agree in it."""
+        lengths = min_overlap(self.sizes, percent)
+        commonest = self.shingles[spread(self.offsets[1:] - lengths, lengths)]
+        return np.minimum.reduceat(commonest, offsets_of(lengths)[:-1]).view(np.uint64)
+
     def overlaps(self, pivots: "Sets") -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and of the union of every set with every pivot."""
         known, place = np.unique(pivots.shingles, return_inverse=True)
@@ -57,7 +68,7 @@ def place(members: pa.Table, pivots: pa.Table, percent: int, level: int) -> pa.T
     """Give each member its Voronoi ``cell`` and the ``window`` of other cells that may hold a set similar to it.
 
     Let r be the greatest distance of similar sets. A member goes to any pivot within r / 2 of its nearest,
-    chosen by its least shingle: most sets are about equally far from all pivots, and this spreads them evenly
+    chosen by its signature: most sets are about equally far from all pivots, and this spreads them evenly
     while near copies tend to stay together. By the triangle inequality, a similar set's pivot is then at most
     2r + r / 2 further from the member than its own nearest.
 
@@ -76,8 +87,7 @@ def place(members: pa.Table, pivots: pa.Table, percent: int, level: int) -> pa.T
     shared, union = sets.overlaps(centres)
     distances = np.where(has_cell, 1 - shared / union, np.inf)
     detours = distances - distances.min(axis=1, keepdims=True)
-    least = np.minimum.reduceat(sets.shingles, sets.offsets[:-1]).view(np.uint64)
-    draws = combine(least[:, None], pivots["node"].to_numpy().view(np.uint64)) | np.uint64(1)
+    draws = combine(sets.signatures(percent)[:, None], pivots["node"].to_numpy().view(np.uint64)) | np.uint64(1)
     cell = np.where(detours <= radius / 2, draws, 0).argmax(axis=1)
     window = ((detours <= 2.5 * radius + _ROUNDING) << np.arange(len(pivots))).sum(axis=1) & ~(1 << cell)
 
@@ -89,6 +99,7 @@ def place(members: pa.Table, pivots: pa.Table, percent: int, level: int) -> pa.T
     return pa.table(
         {
             "region": members["region"],
+            "side": members["side"],
             "node": members["node"],
             "clan": np.where(is_tied, clans[first], members["clan"].to_numpy()),
             "weight": members["weight"],
@@ -116,25 +127,21 @@ def _found_clans(clans: np.ndarray, similar: np.ndarray, level: int) -> tuple[np
 def join_region(members: pa.Table, percent: int, spanning: bool) -> pa.Table:
     """The similar pairs of members from different clans, as nodes ``a`` < ``b`` with their ``similarity``.
 
-    A pair is compared if its prefixes meet. If only ``spanning`` links are wanted, each one found unites two clans.
+    A pair is compared if it is a candidate and each one's ``side`` is the negative of the other's.
+    If only ``spanning`` links are wanted, each one found unites two clans.
     Sets with few shingles of their own go first, since they are the centres of groups and connect the most.
     """
     shingles, offsets = flat_lists(members["shingles"])
     encoded = pa.array(shingles).dictionary_encode()
     sets = Sets(encoded.indices.to_numpy(), offsets, members["size"].to_numpy().astype(np.int64))
-    lengths, prefixes = np.diff(offsets), sets.prefixes(percent)
-    holders = np.repeat(np.arange(len(members)), prefixes.sizes)[np.argsort(prefixes.shingles)]
-    n_holders = np.bincount(prefixes.shingles, minlength=len(encoded.dictionary))
-    first_holder = offsets_of(n_holders)
+    lengths, candidates = np.diff(offsets), _candidates(sets, percent)
 
     _, group = np.unique(members["clan"].to_numpy(), return_inverse=True)
     waiting, in_set = np.ones(len(members), bool), np.zeros(len(encoded.dictionary), bool)
-    nodes, links = members["node"].to_numpy(), []
+    nodes, sides, links = members["node"].to_numpy(), members["side"].to_numpy(), []
     for one in np.argsort(sets.sizes - lengths, kind="stable").tolist():
         waiting[one] = False
-        met = np.zeros(len(members), bool)
-        met[holders[spread(first_holder[prefixes[one]], n_holders[prefixes[one]])]] = True
-        near = np.flatnonzero(met & waiting & (group != group[one]))
+        near = np.flatnonzero(candidates[one] & waiting & (group != group[one]) & (sides == -sides[one]))
         if not len(near):
             continue
         in_set[sets[one]] = True
@@ -150,3 +157,29 @@ def join_region(members: pa.Table, percent: int, spanning: bool) -> pa.Table:
         links.append((np.minimum(nodes[one], others), np.maximum(nodes[one], others), (shared / union)[similar]))
     columns = zip((nodes[:0], nodes[:0], np.empty(0)), *links, strict=True)
     return pa.table(list(map(np.concatenate, columns)), ["a", "b", "similarity"])
+
+
+def _candidates(sets: Sets, percent: int) -> np.ndarray:
+    """For every two sets, whose shingles are numbered from 0, whether they may be similar.
+
+    As a rule that is so if their prefixes meet. Among variants of one text nearly all prefixes do, so
+    there the overlaps are taken from the product of the table of sets by shingles with itself.
+    """
+    n_sets, is_shared = len(sets.sizes), np.bincount(sets.shingles) > 1
+    if n_sets * is_shared.sum() <= _DENSE_CELLS * len(sets.shingles):
+        # Column 0 takes the shingles that only one set has.
+        table = np.zeros((n_sets, is_shared.sum() + 1), bool)
+        table[owners(sets.offsets), (np.cumsum(is_shared) * is_shared)[sets.shingles]] = True
+        shared = np.zeros((n_sets, n_sets), np.int64)
+        for first in range(1, table.shape[1], _BLOCK_COLUMNS):
+            block = table[:, first : first + _BLOCK_COLUMNS].astype(np.float32)
+            shared += (block @ block.T).astype(np.int64)
+        return 100 * shared >= percent * (sets.sizes[:, None] + sets.sizes - shared)
+
+    prefixes = sets.prefixes(percent)
+    holders = owners(prefixes.offsets)[np.argsort(prefixes.shingles)]
+    n_holders = np.bincount(prefixes.shingles, minlength=len(is_shared))
+    first_holder, met = offsets_of(n_holders), np.zeros((n_sets, n_sets), bool)
+    for one in range(n_sets):
+        met[one, holders[spread(first_holder[prefixes[one]], n_holders[prefixes[one]])]] = True
+    return met

@@ -4,13 +4,14 @@ import atexit
 import posixpath
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.runtime.filesystem import TemporaryFolder, unique_name
 from tarnhouse.runtime.session import is_local, session_settings
@@ -49,14 +50,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the rows, so a later join broadcasts them only if they are in fact small, and shuffles otherwise.
     The copy lasts until :func:`release` or the end of the application.
     """
-    spark = rows.sparkSession
+    return materialize_waves([rows], label)
+
+
+def materialize_waves(waves: Sequence[DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize` for the union of the ``waves``, which are computed one after the other.
+
+    With :func:`short_lived_shuffles`, the disk then holds the shuffle files of only one wave at a time.
+    """
+    spark = waves[0].sparkSession
     folder = TemporaryFolder(spark, posixpath.join(shared_folder(spark), "tarnhouse"), label)
-    rows.write.parquet(folder.path, mode="append")
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    for rows in waves:
+        rows.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(waves[0].schema).parquet(folder.path)
     _COPIES[stored] = folder
     return stored
 
 
+def in_waves(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """Deal rows that are cheap to scan into ``count`` even waves, or at least one. Equal keys share a wave."""
+    if count <= 1:
+        return [rows]
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == wave) for wave in range(count)]
+
+
 def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregates over the rows in the same pass."""
     observation = Observation()

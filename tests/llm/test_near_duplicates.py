@@ -1,16 +1,17 @@
 """The metric-space join against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import pytest
 
-from tarnhouse.llm import queries
-from tarnhouse.llm.metric_join import spanning_links
+from tarnhouse.llm import metric_join, queries
+from tarnhouse.llm.metric_join import all_links, spanning_links
 from tarnhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tarnhouse.runtime.literals import literal_rows
 from tests.llm import brute
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, disk_traffic
 
 
 def _numbered(first: int, stop: int) -> str:
@@ -58,6 +59,39 @@ def test_a_large_group_of_near_copies_gives_about_one_link_each(spark):
     assert 2999 <= spanning_links(sets, 80, capacity=10_000).count() <= 3100
 
 
+def _variants(count: int) -> list[tuple]:
+    """Sets that each have, in place of some of a template's 60 shingles, rare ones that a few other sets have too."""
+    draw = random.Random(1)
+    rows = []
+    for node in range(count):
+        rare = sorted(draw.sample(range(count), 2 + node % 8))
+        rows.append((node, 60, rare + sorted(draw.sample(range(count, count + 60), 60 - len(rare)))))
+    return rows
+
+
+def _similar_variants(rows: list[tuple]) -> list[tuple]:
+    sets = [set(shingles) for _, _, shingles in rows]
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return [(a, b, shared / (120 - shared)) for a, b, shared in pairs if 100 * shared >= 80 * (120 - shared)]
+
+
+def test_variants_of_one_text_are_not_copied_into_window_after_window(spark):
+    rows = _variants(600)
+    unrelated = [(node, 60, list(range(100 * node, 100 * node + 60))) for node in range(600, 1200)]
+    sets = literal_rows(spark, rows + unrelated, "node BIGINT, size INT, shingles ARRAY<BIGINT>")
+    with disk_traffic(spark) as traffic:
+        links = all_links(sets, 80, capacity=12_000)
+    assert_same_rows(links, _similar_variants(rows))
+    assert traffic["shuffled_rows"] <= 24 * sets.count()
+
+
+def test_regions_in_several_waves_give_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(metric_join, "_WAVE_REGIONS", 1)
+    rows = _variants(200)
+    sets = literal_rows(spark, rows, "node BIGINT, size INT, shingles ARRAY<BIGINT>")
+    assert_same_rows(all_links(sets, 80, capacity=4000), _similar_variants(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(7, text), (3, edited(text, 1, 1)), (None, text), (8, other), (8, other), (9, other), (1, ""), (2, None)]

@@ -3,7 +3,10 @@
 import inspect
 import math
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial, wraps
 from pathlib import Path
 
@@ -94,6 +97,25 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+@contextmanager
+def disk_traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once a ``with`` block has ended: the ``shuffled_rows`` of its jobs, and the ``bytes`` shuffled or written."""
+    context, group, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield traffic
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            traffic["shuffled_rows"] += stage.shuffleWriteRecords()
+            traffic["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+
+
 def readme_example(heading: str) -> str:
     """The first block of Python under a heading of the README."""
     section = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8").split(f"## {heading}\n")[1]
