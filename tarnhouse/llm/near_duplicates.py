@@ -2,20 +2,31 @@
 
 Three steps that lose no link come before the join (:mod:`tarnhouse.llm.metric_join`). Documents with the same
 set become one node. A node is set aside if too many of its least shingles are in no other document. And
-the shingles of the rest are counted, to drop those that only one has and to put the rarest first.
+the shingles of the rest are counted, to drop those that only one has and to put the rarest first
+(:mod:`tarnhouse.llm.shingle_counts`). Large steps run in waves, so their disk does not depend on how much is set aside.
 
 The result is exact, except that shingles are compared by their 64-bit hashes.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import connected_components
 from tarnhouse.llm.metric_join import REGION_SHINGLES, all_links, spanning_links
-from tarnhouse.llm.shingles import set_profile, shingles_of
+from tarnhouse.llm.shingle_counts import in_chunks, shared_shingles
+from tarnhouse.llm.shingles import set_profile
 from tarnhouse.llm.texts import document_key, unused_name
-from tarnhouse.operators.skew import HotKeys, broadcast_if_small, join_skewed, with_group_aggregates
-from tarnhouse.runtime.scratch import materialize, materialize_measured, release, short_lived_shuffles
+from tarnhouse.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, join_skewed, with_group_aggregates
+from tarnhouse.runtime.scratch import (
+    in_waves,
+    materialize,
+    materialize_measured,
+    materialize_waves,
+    release,
+    short_lived_shuffles,
+)
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -23,6 +34,13 @@ MIN_PERCENT = 80
 # The memory that a document's key and a number take in a broadcast.
 _KEY_ROW_BYTES = 96
 
+# A wave shuffles one in this many of the corpus's shingles, or the capacity of this many tasks if that is more.
+_WAVES = 3
+_WAVE_TASKS = 8
+
+# A shingle in a row of its own takes the room of this many in an array.
+_ROW_WEIGHT = 2
+
 
 def near_duplicate_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, capacity: int = REGION_SHINGLES
@@ -66,13 +84,13 @@ def similar_pairs(
     result has the ``representative`` of each ``doc_id`` with words. A group of n near copies has up to n² / 2 links.
     """
     with short_lived_shuffles(docs.sparkSession):
-        rows, nodes, sets = _prepare(docs, words, percent)
+        rows, nodes, sets = _prepare(docs, words, percent, capacity)
         links = all_links(sets, percent, capacity)
         release(sets)
     for end in ("a", "b"):
         links = join_skewed(links, nodes.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}")), [end])
     ends = _id_in(F.least("key_a", "key_b")).alias("doc_a"), _id_in(F.greatest("key_a", "key_b")).alias("doc_b")
-    members = HotKeys.of(nodes, "digest", counted_in="rows").join(rows.drop("key"), nodes)
+    members = HotKeys.of(nodes, "digest", counted_in="rows").join(rows.drop("key", "size"), nodes)
     return links.select(*ends, "similarity"), members.select("doc_id", _id_in(F.col("key")).alias("representative"))
 
 
@@ -83,7 +101,7 @@ def _id_in(key: Column) -> Column:
 def _with_leaders(docs: DataFrame, words: int, percent: int, capacity: int) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and set ``size``, with the ``component_size`` and its least key (``leader``)."""
     with short_lived_shuffles(docs.sparkSession):
-        rows, nodes, sets = _prepare(docs, words, percent)
+        rows, nodes, sets = _prepare(docs, words, percent, capacity)
         links = spanning_links(sets, percent, capacity)
         leaders = _leaders(nodes, links)
         release(nodes, sets, links)
@@ -91,48 +109,54 @@ def _with_leaders(docs: DataFrame, words: int, percent: int, capacity: int) -> D
     return led.withColumn("leader", F.coalesce("leader", "key")).fillna(1, "component_size")
 
 
-def _prepare(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _prepare(docs: DataFrame, words: int, percent: int, capacity: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store the ``digest`` of each row's set, a ``node`` for each digest, and the sets that have to be joined."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent.")
     texts = docs.select("doc_id", document_key().alias("key"), "text")
     profiles = texts.select("doc_id", "key", set_profile(words, percent).alias("profile"))
     profiles = profiles.select("doc_id", "key", "profile.*", F.monotonically_increasing_id().alias("node"))
-    profiles = materialize(profiles, "profiles")
+    profiles, corpus = materialize_measured(profiles, "profiles", shingles=_total("size"), heads=_total(F.size("head")))
+    per_wave = max(math.ceil(corpus["shingles"] / _WAVES), _WAVE_TASKS * capacity)
     rows = materialize(profiles.select("doc_id", "key", "size", "digest"), "documents")
-    nodes = profiles.where("size > 0").groupBy("digest")
-    nodes = nodes.agg(F.min(F.struct("key", "node", "max_private")).alias("first"), F.count("*").alias("rows"))
+    first = F.min(F.struct("key", "node", "size", "max_private")).alias("first")
+    nodes = profiles.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("rows"))
     nodes = materialize(nodes.select("digest", "first.*", "rows"), "nodes")
-    suspects = _suspects(nodes, profiles)
+    suspects, found = _suspects(nodes, profiles, math.ceil(_ROW_WEIGHT * corpus["heads"] / per_wave))
     release(profiles)
-    return rows, nodes, _shared_shingles(texts, suspects, words, percent)
+
+    # Suspects that are too many to broadcast can only be picked out by shuffling all texts.
+    key_bytes = found["rows"] * _KEY_ROW_BYTES
+    shuffled = found["shingles"] if fits_broadcast(key_bytes) else corpus["shingles"]
+    keys = broadcast_if_small(suspects.select("key", "node"), key_bytes)
+    waves = in_waves(texts.drop("doc_id"), "key", math.ceil(shuffled / per_wave))
+    chunks = materialize_waves([in_chunks(wave.join(keys, "key").dropDuplicates(["key"])) for wave in waves], "texts")
+    sets = shared_shingles(chunks, words, percent, found["shingles"], math.ceil(capacity / 2), per_wave)
+    release(suspects, chunks)
+    return rows, nodes, sets
 
 
-def _suspects(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``key`` and ``node`` of the sets whose heads leave open that another set is similar."""
-    entries = profiles.select("node", F.explode("head").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
+def _suspects(nodes: DataFrame, profiles: DataFrame, n_waves: int) -> tuple[DataFrame, dict]:
+    """Store the sets whose heads leave open that another set is similar, and count their ``rows`` and ``shingles``."""
+
+    def private_in(entries: DataFrame) -> DataFrame:
+        holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        return holders.where("holders = 1").groupBy("node").count()
+
+    waves = in_waves(profiles.select("node", F.explode("head").alias("shingle")), "shingle", n_waves)
+    counted = materialize_waves([private_in(wave) for wave in waves], "private")
+    private = counted.groupBy("node").agg(F.sum("count").alias("private"))
     suspects = nodes.join(private, "node", "left").where(F.zeroifnull("private") <= F.col("max_private"))
-    suspects, found = materialize_measured(suspects.select("key", "node"), "suspects", rows=F.count("*"))
-    return broadcast_if_small(suspects, found["rows"] * _KEY_ROW_BYTES)
-
-
-def _shared_shingles(texts: DataFrame, suspects: DataFrame, words: int, percent: int) -> DataFrame:
-    """Store the suspects that share enough for a link: their ``size``, and those ``shingles``, rarest first."""
-    whole = texts.join(suspects, "key").dropDuplicates(["node"]).select("node", shingles_of(words).alias("shingles"))
-    whole = materialize(whole, "shingles")
-    entries = whole.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = materialize(entries.groupBy("shingle").count().where("count > 1"), "shared")
-    counted = HotKeys.of(shared, "shingle", counted_in="count").join(entries, shared.hint("shuffle_hash"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
-    sets = counted.repartition("node").groupBy("node", "size").agg(by_rarity)
-    is_enough = 100 * F.size("shingles").cast("long") >= percent * F.col("size").cast("long")
-    stored = materialize(sets.where(is_enough), "sets")
-    release(whole, shared)
+    suspects = suspects.select("key", "node", "size")
+    stored = materialize_measured(suspects, "suspects", rows=F.count("*"), shingles=_total("size"))
+    release(counted)
     return stored
 
 
+def _total(amount: Column | str) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
 def _leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Store each ``digest`` in a component of several rows, with its ``rows``, ``leader`` and ``component_size``."""
     groups = connected_components(links).select("node", "group")

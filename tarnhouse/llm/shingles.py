@@ -51,11 +51,6 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], offsets_of(row_sums(distinct, offsets))
 
 
-def shingles_of(width: int) -> Column:
-    """The set of the ``text`` column, as a sorted array."""
-    return per_text(lambda texts: list_array(*shingle_sets(texts, width)), "ARRAY<BIGINT>")
-
-
 def set_profile(width: int, percent: int) -> Column:
     """A struct that describes the set of the ``text`` column by its ``size``, a ``digest`` and its ``head``.
 

@@ -46,11 +46,11 @@ class Sets:
         lengths = np.diff(self.offsets) - min_overlap(self.sizes, percent) + 1
         return Sets(self.shingles[spread(self.offsets[:-1], lengths)], offsets_of(lengths), lengths)
 
-    def signatures(self, percent: int) -> np.ndarray:
-        """The least of each set's commonest shingles. Edits make rare ones, so near copies mostly agree in it."""
+    def signatures(self, percent: int, seed: int) -> np.ndarray:
+        """A min-hash of each set's commonest shingles. Edits make rare ones, so near copies mostly agree in it."""
         lengths = min_overlap(self.sizes, percent)
-        commonest = self.shingles[spread(self.offsets[1:] - lengths, lengths)]
-        return np.minimum.reduceat(commonest, offsets_of(lengths)[:-1]).view(np.uint64)
+        commonest = self.shingles[spread(self.offsets[1:] - lengths, lengths)].view(np.uint64)
+        return np.minimum.reduceat(combine(commonest, np.uint64(seed)), offsets_of(lengths)[:-1])
 
     def overlaps(self, pivots: "Sets") -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and of the union of every set with every pivot."""
@@ -87,7 +87,7 @@ def place(members: pa.Table, pivots: pa.Table, percent: int, level: int) -> pa.T
     shared, union = sets.overlaps(centres)
     distances = np.where(has_cell, 1 - shared / union, np.inf)
     detours = distances - distances.min(axis=1, keepdims=True)
-    draws = combine(sets.signatures(percent)[:, None], pivots["node"].to_numpy().view(np.uint64)) | np.uint64(1)
+    draws = combine(sets.signatures(percent, level)[:, None], pivots["node"].to_numpy().view(np.uint64)) | np.uint64(1)
     cell = np.where(detours <= radius / 2, draws, 0).argmax(axis=1)
     window = ((detours <= 2.5 * radius + _ROUNDING) << np.arange(len(pivots))).sum(axis=1) & ~(1 << cell)
 

@@ -9,6 +9,7 @@ from tarnhouse.llm import metric_join, queries
 from tarnhouse.llm.metric_join import all_links, spanning_links
 from tarnhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tarnhouse.runtime.literals import literal_rows
+from tarnhouse.runtime.session import session_settings
 from tests.llm import brute
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, disk_traffic
@@ -92,6 +93,25 @@ def test_regions_in_several_waves_give_each_pair_once(spark, monkeypatch):
     assert_same_rows(all_links(sets, 80, capacity=4000), _similar_variants(rows))
 
 
+def test_common_phrases_do_not_fill_the_disk(spark):
+    phrases = [prose(-n, 40) for n in range(1, 400)]
+    draw = random.Random(1)
+    texts = [" ".join(f"{prose(50 * n + k, 50)} {draw.choice(phrases)}" for k in range(20)) for n in range(200)]
+    rows = list(enumerate([*texts, edited(texts[0], 1, 5)]))
+    docs = documents(spark, rows).localCheckpoint()
+    with disk_traffic(spark) as traffic:
+        found = near_duplicate_groups(docs).collect()
+    assert_same_rows(found, brute.near_duplicate_groups(rows))
+    assert traffic["bytes"] <= 32 * sum(row.n_shingles for row in found)
+
+
+def test_shingles_are_counted_in_waves_and_across_cut_chunks(spark):
+    rows = [(n, edited(prose(n // 3, 300), n, 4 * (n % 3))) for n in range(150)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = near_duplicate_groups(documents(spark, rows), capacity=2000)
+    assert_same_rows(found, brute.near_duplicate_groups(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(7, text), (3, edited(text, 1, 1)), (None, text), (8, other), (8, other), (9, other), (1, ""), (2, None)]
