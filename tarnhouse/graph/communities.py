@@ -4,23 +4,44 @@ A team of n adds 1/(n-1) per work to the tie between every two of its members, s
 degree is simply their number of co-written works. As in the Louvain method (Blondel et al., 2008),
 whole communities and single members move to where modularity gains most. Instead of forming pairs,
 each team invites its members into one of its communities, which keeps a pass linear in the memberships.
+
+Only a team that several communities share can invite anyone. A sweep therefore reads all seats just once, and
+goes on with those teams alone. Members stand as numbers meanwhile, in the order of their names.
 """
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.graph.components import name_groups
 from tarnhouse.graph.teams import Network
-from tarnhouse.operators.skew import with_group_aggregates
-from tarnhouse.runtime.scratch import materialize, materialize_measured, release
+from tarnhouse.operators.skew import HotKeys, with_group_aggregates
+from tarnhouse.runtime.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 # Ties are added up as whole multiples of this fraction, so the order of the rows cannot change a choice.
 _TIE_UNITS = 2**20
 
 
+@dataclass(frozen=True)
+class _Division:
+    """The stored ``members`` with their ``degree`` and ``label``, and the ``volumes``: each label's sum of degrees.
+
+    ``shares`` has a row for each community in a team of several, with its ``members`` there.
+    The ``large`` communities are too much for one task.
+    """
+
+    members: DataFrame
+    volumes: DataFrame
+    large: HotKeys
+    shares: DataFrame
+    modularity: float
+
+    def release(self) -> None:
+        release(self.members, self.volumes, self.shares)
+
+
 def communities(network: Network, tolerance: float = 0.001) -> DataFrame:
     """Each member (``node``) with their community (``group``, its least member) and its ``group_size``.
 
@@ -28,80 +49,130 @@ def communities(network: Network, tolerance: float = 0.001) -> DataFrame:
     gains less than ``tolerance`` in modularity. Labels only travel along ties, so unconnected members never
     share one. The result is deterministic.
     """
+    with short_lived_shuffles(network.seats.sparkSession):
+        names, total_volume = _numbered_members(network)
+        if not total_volume:
+            return name_groups(names.selectExpr("member AS node", "number AS label"))
+        seats = network.seats_of(names.drop("degree")).where("size > 1")
+        seats = materialize(seats.selectExpr("team", "number AS member", "works"), "seats")
+        alone = names.selectExpr("number AS member", "degree", "number AS label")
+        best = _settle(alone, Network(seats, HotKeys.of(seats, "member")), total_volume, tolerance)
+        labels = names.join(best.members.selectExpr("member AS number", "label"), "number")
+        labels = materialize(labels.selectExpr("member AS node", "label"), "communities")
+        best.release()
+        release(names, seats)
+    return name_groups(labels)
+
+
+def _numbered_members(network: Network) -> tuple[DataFrame, int | None]:
+    """Store each ``member`` with their ``degree`` and a ``number`` that sorts as they do, and add up the degrees."""
     degree = F.sum(F.when(F.col("size") > 1, F.col("works")).otherwise(0)).alias("degree")
-    alone = network.seats.groupBy("member").agg(degree).selectExpr("*", "member AS label", "degree AS volume")
-    best, whole = materialize_measured(alone, "communities", volume=F.sum("degree"))
-    quality, gain = -math.inf, math.inf
-    while whole["volume"] and gain >= tolerance:
-        merged = _merge_communities(best, network, whole["volume"])
-        swept = _move_members(merged, network, whole["volume"])
-        gain = (reached := modularity(swept, network, whole["volume"])) - quality
-        release(merged, best if gain > 0 else swept)
+    ordered = network.seats.groupBy("member").agg(degree).orderBy("member")
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    names, whole = materialize_measured(numbered, "names", volume=F.sum("degree"))
+    return names, whole["volume"]
+
+
+def _settle(members: DataFrame, network: Network, total_volume: int, tolerance: float) -> _Division:
+    """The best division that sweeps reach from the members' labels."""
+    best, quality, gain = _divide(members, network, total_volume), -math.inf, math.inf
+    while gain >= tolerance:
+        merged = _merge_communities(best, total_volume)
+        swept = _divide(_move_members(best, merged, total_volume), network, total_volume)
+        gain = swept.modularity - quality
+        release(merged)
+        (best if gain > 0 else swept).release()
         if gain > 0:
-            best, quality = swept, reached
-    return name_groups(best.select(F.col("member").alias("node"), "label"))
+            best, quality = swept, swept.modularity
+    return best
+
 
+def _divide(members: DataFrame, network: Network, total_volume: int) -> _Division:
+    """Bring the members' labels to their teams, and measure the modularity on the way.
 
-def modularity(members: DataFrame, network: Network, total_volume: int) -> float:
-    """The share of all ties that lie within a community, less the share that chance would put there."""
-    present, works = F.col("count"), F.col("works")
-    shares = network.seats_of(members).where("size > 1").groupBy("team", "size", "works", "label", "volume").count()
+    That is the share of all ties that lie within a community, less the share that chance would put there.
+    """
+    volumes = materialize(members.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
+    large = HotKeys.of(volumes, "label", counted_in="volume")
+    seats = network.seats_of(large.join(members.drop("degree"), volumes)).repartition("team")
+    shares = (
+        seats.groupBy("team", "works", "label", "volume")
+        .agg(F.collect_list("member").alias("members"), F.count("*").alias("present"))
+        .withColumn("size", F.sum("present").over(Window.partitionBy("team")))
+        .withColumn("inviting", _greatest_in_team("volume", "label", "present"))
+    )
+    present, works = F.col("present"), F.col("works")
     surplus = works * present * ((present - 1) / (F.col("size") - 1) - F.col("volume") / total_volume)
-    return shares.agg(F.sum(F.round(surplus * _TIE_UNITS).cast("bigint"))).first()[0] / _TIE_UNITS / total_volume
+    observation = Observation()
+    shares = shares.observe(observation, F.sum(F.round(surplus * _TIE_UNITS).cast("bigint")).alias("surplus"))
+    shares = materialize(shares.where("present < size"), "shares")
+    return _Division(members, volumes, large, shares, observation.get["surplus"] / _TIE_UNITS / total_volume)
 
 
-def _merge_communities(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
-    """Let each community join another as a whole. A team invites into its largest community."""
-    units = members.withColumns({"unit": F.col("label"), "weight": F.col("volume")})
-    moves = _best_moves(_invitations(network.seats_of(units), prefer=["volume"]), F.col("present"), total_volume)
-    targets = materialize(moves.select(F.col("unit").alias("label"), "target"), "moves")
-    merged = _with_volumes(members.join(targets, "label").select("member", "degree", F.col("target").alias("label")))
-    release(targets)
+def _merge_communities(division: _Division, total_volume: int) -> DataFrame:
+    """Let each community join another as a whole. A team invites into its largest community.
+
+    The stored result has each ``label`` with its ``target``, and the target's ``volume`` after all merges.
+    """
+    ties = (
+        division.shares.where(F.col("label") != F.col("inviting.label"))
+        .groupBy("label", "volume", F.col("inviting.label").alias("target"), F.col("inviting.volume").alias("others"))
+        .agg(F.sum(F.col("present") * _tie(F.col("inviting.present"))).alias("tie"))
+    )
+    gain = _gain(F.col("tie"), F.col("volume"), F.col("others"), total_volume)
+    moves = ties.where(gain > 0).groupBy("label").agg(F.max_by("target", F.struct(gain, "target")).alias("target"))
+    moves = division.volumes.join(moves, "label", "left").withColumn("target", F.coalesce("target", "label"))
+    moves = materialize(moves.withColumnRenamed("volume", "weight"), "moves")
+    merged = materialize(with_group_aggregates(moves, ["target"], volume=F.sum("weight")).drop("weight"), "merged")
+    release(moves)
     return merged
 
 
-def _move_members(members: DataFrame, network: Network, total_volume: int) -> DataFrame:
-    """Let each member change community. A team invites into the one that holds most of its seats."""
-    units = members.withColumns({"unit": F.col("member"), "weight": F.col("degree")})
-    moves = _best_moves(_invitations(network.seats_of(units), prefer=["present", "volume"]), F.lit(1), total_volume)
-    moves = materialize(moves.toDF("member", "degree", "label"), "moves")
-    moved = _with_volumes(moves)
-    release(moves)
-    return moved
+def _move_members(division: _Division, merged: DataFrame, total_volume: int) -> DataFrame:
+    """After the merges, let each member change community. A team invites into the one that holds most of its seats.
 
+    A member's tie to their own community is their whole degree, less what is ``lost`` to others in shared teams.
+    """
 
-def _with_volumes(members: DataFrame) -> DataFrame:
-    """Store the members with the ``volume`` of their community, which is the sum of its degrees."""
-    return materialize(with_group_aggregates(members, ["label"], volume=F.sum("degree")), "communities")
+    def relabelled(rows: DataFrame) -> DataFrame:
+        return division.large.join(rows, merged).drop("label").withColumnRenamed("target", "label")
+
+    is_invited = F.col("label") != F.col("inviting.label")
+    ties = (
+        relabelled(division.shares.select("team", "works", "label", "members"))
+        .repartition("team")
+        .withColumn("present", F.sum(F.size("members")).over(Window.partitionBy("team", "label")))
+        .withColumn("size", F.sum(F.size("members")).over(Window.partitionBy("team")))
+        .withColumn("inviting", _greatest_in_team("present", "volume", "label"))
+        .where("present < size")
+        .withColumn("member", F.explode("members"))
+        .withColumn("target", F.when(is_invited, F.col("inviting.label")))
+        .withColumn("others", F.when(is_invited, F.col("inviting.volume")))
+        .groupBy("member", "target", "others")
+        .agg(
+            F.sum(F.when(is_invited, _tie(F.col("inviting.present")))).alias("tie"),
+            F.sum(F.col("works") * _TIE_UNITS - _tie(F.col("present") - 1)).alias("lost"),
+        )
+    )
+    degree = F.col("degree")
+    offer = F.struct(_gain(F.col("tie"), degree, F.col("others"), total_volume).alias("gain"), "target")
+    choices = relabelled(division.members).join(ties, "member", "left").groupBy("member", "degree", "label", "volume")
+    choices = choices.agg(F.max(offer).alias("offer"), F.sum("lost").alias("lost"))
+    staying = _gain(degree * _TIE_UNITS - F.zeroifnull("lost"), degree, F.col("volume") - degree, total_volume)
+    label = F.when(F.col("offer.gain") > staying, F.col("offer.target")).otherwise(F.col("label"))
+    return materialize(choices.select("member", "degree", label.alias("label")), "communities")
 
 
-def _invitations(seats: DataFrame, prefer: Sequence[str]) -> DataFrame:
-    """A row per seat and ``choice`` of community: its own, and the one of its team that is greatest in ``prefer``.
+def _greatest_in_team(*order: str) -> Column:
+    """A team is the byline of one work, which bounds the window."""
+    return F.max(F.struct(*order)).over(Window.partitionBy("team"))
 
-    ``present`` counts a community's seats in the team. A team is the byline of one work, which bounds the windows.
-    """
-    inviting = F.max_by("community", F.struct(*prefer, "label")).over(Window.partitionBy("team"))
-    return (
-        seats.repartition("team")
-        .withColumn("present", F.count("*").over(Window.partitionBy("team", "label")))
-        .withColumn("community", F.struct("label", "volume", "present"))
-        .withColumn("inviting", inviting)
-        .withColumn("choice", F.explode(F.array_distinct(F.array("community", "inviting"))))
-    )
 
+def _tie(companions: Column) -> Column:
+    """What ties one seat to so many others of its team."""
+    return F.floor(F.col("works") * companions * _TIE_UNITS / (F.col("size") - 1))
 
-def _best_moves(choices: DataFrame, own_seats: Column, total_volume: int) -> DataFrame:
-    """For each ``unit`` that can move, with its ``weight``, the ``target`` community where modularity gains most.
 
-    A unit that stays is not tied to itself, so its ``own_seats`` in a team and its weight are left out there.
-    """
-    stays = F.col("choice.label") == F.col("label")
-    companions = F.col("choice.present") - F.when(stays, own_seats).otherwise(0)
-    other_volume = F.col("choice.volume") - F.when(stays, F.col("weight")).otherwise(0)
-    tie = F.floor(F.col("works") * companions * _TIE_UNITS / F.greatest(F.col("size") - 1, F.lit(1)))
-    ties = choices.groupBy(
-        "unit", "weight", F.col("choice.label").alias("target"), stays.alias("stays"), other_volume.alias("others")
-    ).agg(F.sum(tie).alias("tie"))
-
-    gain = F.col("tie") / _TIE_UNITS - F.col("weight") / total_volume * F.col("others")
-    return ties.groupBy("unit", "weight").agg(F.max_by("target", F.struct(gain, "stays", "target")).alias("target"))
+def _gain(tie: Column, weight: Column, others: Column, total_volume: int) -> Column:
+    """By how much the ``tie`` of a unit of this ``weight`` to a volume of ``others`` exceeds chance."""
+    return tie / _TIE_UNITS - weight / total_volume * others

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from tarnhouse.graph import distances, networks
+from tarnhouse.graph.communities import communities
 from tarnhouse.graph.components import connected_components
+from tarnhouse.graph.teams import Network
 from tarnhouse.graph.ties import member_pairs
 from tarnhouse.queries import works
 from tarnhouse.runtime.literals import literal_rows
@@ -16,7 +18,7 @@ from tarnhouse.runtime.session import session_settings
 from tarnhouse.sources.raw_tables import read_raw_table
 from tests.brute_networks import components_of, modularity, pagerank_of, partners_of, steps_from, teams_in
 from tests.rows import authorship, fetch, frame
-from tests.support import assert_same_rows, on_all_tables
+from tests.support import assert_same_rows, disk_traffic, on_all_tables
 
 
 @on_all_tables
@@ -110,3 +112,14 @@ def test_sweeps_go_on_until_a_long_chain_has_settled_and_release_their_passes(sp
     rows = networks.research_communities(frame(spark, "works_raw", [fetch(team[0], team) for team in teams])).collect()
     assert modularity(teams, {row.author_name: row.community for row in rows}) >= 0.94
     assert len(set(scratch.glob("*")) - before) <= 3
+
+
+def test_sweeps_shuffle_neither_names_nor_settled_teams_again_and_again(spark):
+    draw = random.Random(1)
+    circles = [[draw.randbytes(20).hex() for _ in range(5)] for _ in range(1000)]
+    teams = [(list(team),) for circle in circles for team in combinations(circle, 4)]
+    network = Network.of(literal_rows(spark, teams, "members ARRAY<STRING>"), "members")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), disk_traffic(spark) as traffic:
+        found = communities(network).collect()
+    assert_same_rows(found, [(name, min(circle), 5) for circle in circles for name in circle])
+    assert traffic["bytes"] <= 500 * network.seats.count()
