merge_crossing_revisions: load history without a shuffle

Symptom: Merging into a new table shuffled 235 MB for 47 MB of input.
Evidence: 220 MB of it came from regrouping the whole history by year, only to lay out the files that the merge then rewrites.
Fix: Each task writes its rows straight into one open file per year, with small page buffers, so no sort takes the shuffle's place. The loaded table now has a file per input split and year.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 643 s, shuffle 4.37 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3304 -> 3111 s, shuffle 37.24 -> 24.41 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 10.05 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 369 -> 269 MB; with hot keys, at 1 GB of input CPU 633 -> 673 s, shuffle 4.30 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -45,8 +45,8 @@ class RevisedCrossings:
         self.table = PartitionedTable(spark, path, YEAR)
 
     def load(self, history: DataFrame) -> None:
-        """Start over from cleaned crossings."""
-        self.table.replace(grouped_by_year(with_year(revisions.unrevised(history), "date")))
+        """Start over from cleaned crossings. Each task writes its rows straight into the folders of their years."""
+        self.table.replace(with_year(revisions.unrevised(history), "date"))
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Upsert corrections and new months. The order of merges and repeats of them do not matter.

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.filesystem import TemporaryFolder
+from tarnhouse.runtime.session import session_settings
 
 _WRITTEN: dict[str, TemporaryFolder] = {}
 
@@ -90,9 +91,15 @@ class UpdatedTable(ABC):
 class PartitionedTable(UpdatedTable):
     """A table with one folder per value of ``partition_by``. Single partitions can be replaced.
 
-    Each task writes a file for every partition that it has rows of, so rows should come grouped by it.
+    Each task writes a file for every partition that it has rows of. It keeps them open side by side, so its
+    rows need no sorting unless they reach ``MAX_OPEN_FILES`` partitions. Rows that are spread thinly over the
+    tasks should come grouped by partition, or their files will be tiny.
     """
 
+    MAX_OPEN_FILES = 64
+    # Every open file reserves a buffer of one page, which would otherwise be a megabyte.
+    PAGE_BYTES = 128 * 2**10
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
         self._publish(rows, on_top_of=sorted(self._live_partitions(self._current())))
@@ -107,6 +114,14 @@ class PartitionedTable(UpdatedTable):
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def _publish(self, rows: DataFrame, on_top_of: Sequence[str]) -> None:
+        settings = {
+            "spark.sql.maxConcurrentOutputFileWriters": str(self.MAX_OPEN_FILES),
+            "parquet.page.size": str(self.PAGE_BYTES),
+        }
+        with session_settings(rows.sparkSession, settings):
+            super()._publish(rows, on_top_of)
+
     def _live_partitions(self, version: _Version) -> dict[str, list[str]]:
         """For each write that still counts, the partition folders that no later write replaced."""
         latest = {name: folder for folder in version.folders for name in filesystem.visible_names(self.spark, folder)}

@@ -99,7 +99,10 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @contextmanager
 def disk_traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once a ``with`` block has ended: the ``shuffled_rows`` of its jobs, and the ``bytes`` shuffled or written."""
+    """Once a ``with`` block has ended: the ``shuffled_rows`` of its jobs, and the ``bytes`` shuffled or written.
+
+    ``task_memory`` adds up what their tasks held for sorts, joins and aggregates.
+    """
     context, group, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -114,6 +117,7 @@ def disk_traffic(spark: SparkSession) -> Iterator[Counter]:
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             traffic["shuffled_rows"] += stage.shuffleWriteRecords()
             traffic["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+            traffic["task_memory"] += stage.peakExecutionMemory()
 
 
 def readme_example(heading: str) -> str:

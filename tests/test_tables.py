@@ -16,9 +16,9 @@ from tarnhouse.runtime.scratch import materialize, release
 from tarnhouse.sources import tables
 from tarnhouse.sources.raw_tables import read_raw_table
 from tarnhouse.sources.tables import Table
-from tarnhouse.sources.updated_tables import KeyedTable
+from tarnhouse.sources.updated_tables import KeyedTable, PartitionedTable
 from tests.rows import NOON, crossing, frame, write_file
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, disk_traffic
 
 
 def test_any_reader_finds_the_last_good_rows_once_and_no_copies_pile_up(spark, tmp_path):
@@ -95,6 +95,31 @@ def test_merging_revisions_touches_only_their_years_and_ignores_their_order(spar
     assert files_of_2019 < set(stored.read().inputFiles())
 
 
+def test_the_history_is_stored_by_year_without_a_shuffle_or_a_sort(spark, tmp_path):
+    history = [crossing(date_text=f"03/{2018 + number % 3}") for number in range(300)]
+    stored = RevisedCrossings(spark, str(tmp_path))
+    with disk_traffic(spark) as traffic:
+        stored.load(clean_crossings(frame(spark, "crossings_raw", history).coalesce(1)))
+    assert traffic["bytes"] and (traffic["shuffled_rows"], traffic["task_memory"]) == (0, 0)
+    folders = sorted(Path(file).parent.name for file in stored.read().inputFiles())
+    assert folders == ["year=2018", "year=2019", "year=2020"]
+
+
+@pytest.mark.parametrize("years", [0, 3, 70])
+def test_nulls_and_repeats_are_merged_alike_however_many_years_a_task_holds(spark, tmp_path, years):
+    kinds = [{}, {"state": None, "measure": None}, {"value_text": "many"}, {"port_name": None}]
+    history = [crossing(date_text=f"03/{2020 - age}", **cells) for cells in kinds for age in range(years)] * 2
+    revision = {"revision_id": 1, "uploaded_at": NOON, **crossing(value_text="7", state=None, measure=None)}
+    stored = RevisedCrossings(spark, str(tmp_path))
+    stored.load(clean_crossings(frame(spark, "crossings_raw", history).coalesce(1)))
+    stored.merge(frame(spark, "crossing_revisions", [revision] * 2))
+
+    kept = [(2020 - age, "North", value, None) for age in range(years) for value in (10, None)]
+    kept += [(2020 - age, None, 10, None) for age in range(1, years)]
+    merged = stored.read().select(F.year("date"), "state", "value", "revision_id")
+    assert_same_rows(merged, [(2020, None, 7, 1), *kept, *kept])
+
+
 def test_latest_works_do_not_depend_on_batch_order_or_replays(spark, awkward_dir, tmp_path):
     raw = read_raw_table(spark, awkward_dir, "works_raw")
     latest = LatestWorks(spark, str(tmp_path))
