stream_feed_to_warehouse: read the landed feed once

Symptom: Every landed JSON file was read twice, once to clean it and once more to count its lines.
Evidence: With 400,000 records the query read 1,583,793 rows; the count alone scanned 400,000 lines and 330 MB that the cleaner had just read.
Fix: The feed's line count comes from the cleaner's progress reports. Where they do not cover every batch, as in a resumed lake, the files are still counted by reading them.
Effect: at 1 GB of input CPU 429 -> 376 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1395 -> 1541 s, shuffle 8.13 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 43.57 -> 23.66 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 402 -> 399 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -10,6 +10,7 @@ from tarnhouse.plans.lake import WORKS, Lake
 from tarnhouse.sources.json_lines import read_lines
 from tarnhouse.sources.tables import Table
 from tarnhouse.streaming import buffering, crossings, jobs, landing, pages, works
+from tarnhouse.streaming.runner import rows_ever_read
 
 
 def stream_land_works(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -35,8 +36,12 @@ def stream_buffer_flush(spark: SparkSession, data_dir: str, lake_root: str | Non
 def stream_feed_to_warehouse(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the feed, clean what lands and keep the warehouse's works current. Also counts the records landed."""
     lake = Lake.over(spark, data_dir, lake_root)
-    jobs.feed_to_warehouse(lake)
-    landed = sum(read_lines(spark, folder).count() for folder in (lake.landed_works, lake.landed_feed))
+    _, cleaner = jobs.feed_to_warehouse(lake)
+    # Only this job lands the feed, so the cleaner has seen every line of it. Ingest may add its files at any time.
+    from_feed = rows_ever_read(spark, cleaner, lake.landed_feed)
+    if from_feed is None:
+        from_feed = read_lines(spark, lake.landed_feed).count()
+    landed = from_feed + read_lines(spark, lake.landed_works).count()
     return lake.warehouse().table(WORKS).withColumn("records_landed", F.lit(landed).cast("bigint"))
 
 

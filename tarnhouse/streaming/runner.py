@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tarnhouse.runtime import filesystem
 from tarnhouse.runtime.session import is_local, session_settings
 
 # State that grows with the feed is kept on disk rather than on the heap, and only its changes are uploaded.
@@ -46,6 +47,20 @@ def for_each_numbered_batch(
     return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
 
 
+def rows_ever_read(spark: SparkSession, query: StreamingQuery, folder: str) -> int | None:
+    """How many rows a stream has taken from ``folder`` since its first batch, or None if its reports cannot tell.
+
+    They cover only the latest batches of this run, and show no rows for a replayed batch that was already stored.
+    The stream must not shuffle, as rows before a shuffle are counted again when their task is repeated.
+    """
+    reports = query.recentProgress
+    if not reports or reports[0].batchId > 0 or not reports[0].numInputRows:
+        return None
+    name = f"FileStreamSource[{filesystem.qualified(spark, folder)}]"
+    counts = [source.numInputRows for report in reports for source in report.sources if source.description == name]
+    return sum(counts) if counts else None
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     spark = rows.sparkSession
     settings = {

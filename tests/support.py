@@ -101,7 +101,8 @@ def largest_task_share(rows: DataFrame) -> float:
 def disk_traffic(spark: SparkSession) -> Iterator[Counter]:
     """Once a ``with`` block has ended: the ``shuffled_rows`` of its jobs, and the ``bytes`` shuffled or written.
 
-    ``task_memory`` adds up what their tasks held for sorts, joins and aggregates.
+    ``task_memory`` adds up what their tasks held for sorts, joins and aggregates, and ``rows_read`` what they scanned.
+    The batches of streams are not included.
     """
     context, group, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -118,6 +119,7 @@ def disk_traffic(spark: SparkSession) -> Iterator[Counter]:
             traffic["shuffled_rows"] += stage.shuffleWriteRecords()
             traffic["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
             traffic["task_memory"] += stage.peakExecutionMemory()
+            traffic["rows_read"] += stage.inputRecords()
 
 
 def readme_example(heading: str) -> str:

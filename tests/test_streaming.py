@@ -2,6 +2,7 @@ import json
 import time
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from tarnhouse.plans.etl import rebuild_works
 from tarnhouse.plans.lake import WORKS, Lake
 from tarnhouse.queries import streams
 from tarnhouse.queries.expected import expected_sql
+from tarnhouse.runtime.session import session_settings
 from tarnhouse.schemas import FETCHED_WORK, WORK
 from tarnhouse.sources.json_lines import read_json_tree, stream_json_tree
 from tarnhouse.sources.raw_tables import read_raw_table, stream_raw_table
 from tarnhouse.streaming import buffering, jobs, landing, works
 from tests.awkward import awkward_tables
 from tests.rows import NOON, deliver, fetch, page, work, write_file
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, disk_traffic
 
 
 def forget_last_commit(checkpoints: Path) -> None:
@@ -86,6 +88,40 @@ def test_the_feed_is_landed_cleaned_and_served_once_across_a_crash(spark, tmp_pa
         (jobs.LAND_WORKS if land is jobs.BUFFER_WORKS else jobs.BUFFER_WORKS).start(lake)
 
 
+def records_landed(spark, root: Path) -> set[int]:
+    served = streams.stream_feed_to_warehouse(spark, str(root / "raw"), str(root))
+    return {row.records_landed for row in served.collect()}
+
+
+def test_a_new_lakes_feed_is_counted_without_reading_it_again(spark, tmp_path):
+    rows = [fetch(), fetch(None), fetch(title=None), fetch(title=""), fetch(title="Two\nlines", publication_date=None)]
+    deliver(tmp_path / "raw", "works_raw", rows * 2)
+    # The last line is deliberately cut off, and made up for the test.
+    write_file(tmp_path / "raw" / "works" / "a.json", json.dumps(work()), "", '{"id": "W')
+    with disk_traffic(spark) as traffic:
+        served = streams.stream_feed_to_warehouse(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert [row.records_landed for row in served.collect()] == [13] * 7
+    assert traffic["rows_read"] == 3
+
+
+def test_landed_records_are_counted_once_across_replays_and_restarts(spark, tmp_path):
+    for total in (2, 4, 6):
+        deliver(tmp_path / "raw", "works_raw", [fetch(), fetch(title=None)])
+        assert records_landed(spark, tmp_path) == {total}
+        if total == 2:
+            for stage in (jobs.LAND_WORKS, jobs.CLEAN_WORKS):
+                forget_last_commit(tmp_path / "streams" / stage.name)
+    assert records_landed(spark, tmp_path) == {6}
+
+
+@pytest.mark.parametrize("reports_kept", ["2", "100"])
+def test_landed_records_are_counted_over_all_batches(spark, tmp_path, monkeypatch, reports_kept):
+    monkeypatch.setattr(jobs, "stream_json_tree", partial(stream_json_tree, bytes_per_batch=1))
+    deliver(tmp_path / "raw", "works_raw", [fetch(minute=day * 24 * 60) for day in range(4)])
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": reports_kept}):
+        assert records_landed(spark, tmp_path) == {4}
+
+
 @pytest.mark.parametrize(("horizon", "passed"), [(None, 1), ("31 days", 1), ("1 millisecond", 2)])
 def test_a_horizon_forgets_old_works_but_drops_no_late_one(spark, tmp_path, horizon, passed):
     target = str(tmp_path / "distinct")
